@@ -16,9 +16,9 @@ from ratecast.sources.workspace import checkpoint, stage
 
 # Residuals beyond this many least-squares RMSEs count by their size instead of its square.
 HUBER_THRESHOLD = 1.345
-# How much curvature the outlying rows lend to a step. 1 is reweighted least squares, which always
-# lowers the loss; almost 0 is Newton's step, which ends the search once the right rows lie outside.
-DAMPINGS = (1.0, 0.1, 0.003, 1e-7)
+# How much curvature the outlying rows lend to a step. Almost 0 is Newton's step, which ends the
+# search once the right rows lie outside; 1 is reweighted least squares, which always lowers the loss.
+DAMPINGS = (1e-7, 0.003, 0.1, 1.0)
 TOLERANCE = 1e-8
 MOST_STEPS = 200
 
@@ -95,8 +95,7 @@ def _step(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     fields = [name for name in measured.columns if name not in keys]
     best = measured.groupBy(*keys).agg(F.min_by(F.struct(*fields), "loss").alias("best")).select(*keys, "best.*")
     proposals = best.selectExpr("*", *(f"{_damped_step(d)} AS line{index}" for index, d in enumerate(DAMPINGS)))
-    boldest = f"line{len(DAMPINGS) - 1}"
-    distance = f"abs({boldest}.level - level) + abs({boldest}.slope - slope)"
+    distance = "abs(line0.level - level) + abs(line0.slope - slope)"
     return proposals.selectExpr(
         *keys,
         "threshold",

@@ -51,8 +51,11 @@ def is_year_in(text: Column, years: YearRange) -> Column:
 
 
 def to_finite_double(text: Column) -> Column:
-    """The finite number that the text states, else null."""
-    return F.when(is_finite_decimal(text), text.try_cast("double"))
+    """The finite number that the text states, else null.
+
+    Whatever can begin a number sorts before the colon, so words are turned away without a pattern.
+    """
+    return F.when((text < ":") & is_finite_decimal(text), text.try_cast("double"))
 
 
 def to_bigint(text: Column) -> Column:

@@ -4,26 +4,16 @@ from functools import cached_property, reduce
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.models.mllib import random_forest
 from ratecast.operators.forecasts import calendar_coefficients, each_year, forecast, with_fit_errors
 from ratecast.operators.trends import fit_trends, r_squared
 from ratecast.settings import FOREST, HORIZON, NATION, OBSERVED, ForestSettings, YearRange
 from ratecast.sources.workspace import checkpoint
 
 
-def random_forest(settings: ForestSettings = FOREST) -> RandomForestRegressor:
-    """MLlib's forest with the given size and seed."""
-    return RandomForestRegressor(numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed)
-
-
-def least_squares() -> LinearRegression:
-    """MLlib's exact linear regression, without a penalty."""
-    return LinearRegression(solver="normal")
-
-
 def regressor_curve(regressor: Estimator, points: DataFrame, horizon: YearRange = HORIZON) -> DataFrame:
     """Fit any MLlib regressor of ``rate`` on ``year`` to one series, and predict past and future.
 

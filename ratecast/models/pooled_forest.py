@@ -3,10 +3,15 @@
 Levels differ a hundredfold between series, and a tree of limited depth can't tell them all apart.
 So the forest predicts only how a series moves away from its recent level. It learns that by
 forecasting the last training years of every series from the years before them.
+
+Features are graded into a few steps each, as a forest would bin them anyway. Examples with equal
+grades can never be separated by a split, so they are merged into one weighted example. Every
+series takes part, and yet the training set stops growing with the data.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,18 +19,20 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.models.national import random_forest
+from ratecast.models.mllib import random_forest
 from ratecast.session import run_together
 from ratecast.settings import FOREST, OBSERVED, SERIES, ForestSettings, YearRange
 from ratecast.sources.workspace import checkpoint, fixed_layout
 
 YEARS_AHEAD = 2
-# Split candidates per feature. Causes and strata are hashed into as many categories, so any
-# number of labels fits.
-BINS = 16
+# Causes and strata are hashed into this many categories, so that any number of labels fits.
+CATEGORIES = 16
+# No leaf may rest on a smaller share of the examples.
+LEAST_LEAF_SHARE = 0.002
 
-_PAST = ("years_ahead", "last_change", "mean_change", "drift", "spread")
-FEATURE_SETS = {"past": _PAST, "past_and_group": (*_PAST, "log_scale", "topic_code", "stratum_code")}
+_PAST = ("years_ahead", "last_change", "mean_change", "spread")
+FEATURES = ("topic_code", *_PAST, "stratum_code")
+FEATURE_SETS = {"past": _PAST, "past_and_group": FEATURES}
 
 
 @dataclass(frozen=True)
@@ -37,10 +44,16 @@ class Candidate:
 
 
 CANDIDATES = tuple(
-    Candidate(features, ForestSettings(trees, depth)) for features, depth, trees in product(FEATURE_SETS, (4, 8), (20, 50))
+    Candidate(features, ForestSettings(trees, depth))
+    for features, depth, trees in product(FEATURE_SETS, (4, 8), (20, 50))
 )
 
 
+def _graded(change: str, steps: float) -> str:
+    """SQL for a relative change in whole grades, which are fine near zero and coarse for large changes."""
+    return f"rint({steps}D * asinh(greatest(-1D, least(1D, ({change}) / scale)) / 0.02D)) + 0D"
+
+
 def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED) -> DataFrame:
     """One row per point of the ``targets`` years, described by its series' earlier points alone.
 
@@ -49,29 +62,21 @@ def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED)
     """
     known = max(targets.first - years.first, 0)
     past = series.selectExpr("*", f"array_compact(slice(rates, 1, {known})) AS past").where("size(past) > 0")
-    ends = past.selectExpr(
-        "*",
-        "element_at(past, -1) AS latest",
-        "IF(size(past) < 3, element_at(past, -1), sort_array(slice(past, -3, 3))[1]) AS baseline",
-        "IF(size(past) < 3, past[0], sort_array(slice(past, 1, 3))[1]) AS outset",
-    ).withColumn("scale", F.expr("greatest(abs(baseline), 1D)"))
-    described = ends.selectExpr(
-        *SERIES,
-        "rates",
-        "baseline",
-        "scale",
-        "CAST((latest - baseline) / scale AS FLOAT) AS last_change",
-        "CAST((aggregate(past, 0D, (a, b) -> a + b) / size(past) - baseline) / scale AS FLOAT) AS mean_change",
-        "CAST((baseline - outset) / scale / greatest(size(past) - 3, 1) AS FLOAT) AS drift",
-        "CAST((array_max(past) - array_min(past)) / scale AS FLOAT) AS spread",
-        "CAST(ln(scale) AS FLOAT) AS log_scale",
+    levelled = past.selectExpr(
+        "*", "IF(size(past) < 3, element_at(past, -1), sort_array(slice(past, -3, 3))[1]) AS baseline"
+    ).selectExpr("*", "greatest(abs(baseline), 1D) AS scale")
+    described = levelled.selectExpr(
+        "* EXCEPT (past)",
+        f"{_graded('element_at(past, -1) - baseline', 1.5)} AS last_change",
+        f"{_graded('aggregate(past, 0D, (a, b) -> a + b) / size(past) - baseline', 1.5)} AS mean_change",
+        f"{_graded('array_max(past) - array_min(past)', 1)} AS spread",
     )
-    category = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
+    category = {"ml_attr": {"type": "nominal", "num_vals": CATEGORIES}}
     return (
         described.select(
             "*",
-            F.pmod(F.xxhash64("topic"), F.lit(BINS)).cast("double").alias("topic_code", metadata=category),
-            F.pmod(F.xxhash64("stratification1"), F.lit(BINS)).cast("double").alias("stratum_code", metadata=category),
+            F.expr(f"pmod(xxhash64(topic), {CATEGORIES})").alias("topic_code", metadata=category),
+            F.expr(f"pmod(xxhash64(stratification1), {CATEGORIES})").alias("stratum_code", metadata=category),
             F.posexplode(F.slice("rates", known + 1, len(targets))).alias("slot", "actual"),
         )
         .where("actual IS NOT NULL")
@@ -80,18 +85,23 @@ def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED)
 
 
 def training_examples(series: DataFrame, last_year: int, years: YearRange = OBSERVED) -> DataFrame:
-    """Labelled examples from the points up to ``last_year``, laid out so that training repeats.
+    """Merged examples from the points up to ``last_year``, laid out so that training repeats.
 
     Labels are clipped, so that tenfold slips don't dominate the squared error.
     """
-    recent = examples(series, YearRange(last_year - YEARS_AHEAD + 1, last_year), years)
-    label = F.expr("CAST(greatest(-1D, least(1D, (actual - baseline) / scale)) AS FLOAT)")
-    laid_out, count = fixed_layout(recent.withColumn("label", label), [*SERIES, "year"])
+    merged = (
+        examples(series, YearRange(last_year - YEARS_AHEAD + 1, last_year), years)
+        .groupBy(*FEATURES)
+        .agg(
+            F.expr("CAST(avg(greatest(-1D, least(1D, (actual - baseline) / scale))) AS FLOAT) AS label"),
+            F.count("*").alias("weight"),
+        )
+    )
+    laid_out, count = fixed_layout(merged, FEATURES)
     if count:
         return checkpoint(laid_out)
     # No series shows a change yet. One neutral example gives a forest that predicts none.
-    columns = {name for features in FEATURE_SETS.values() for name in features}
-    return series.sparkSession.range(1).withColumns(dict.fromkeys([*columns, "label"], F.lit(0.0)))
+    return series.sparkSession.range(1).selectExpr(*(f"0D AS {name}" for name in FEATURES), "0D AS label", "1 AS weight")
 
 
 def _with_features(frame: DataFrame, candidate: Candidate) -> DataFrame:
@@ -100,12 +110,17 @@ def _with_features(frame: DataFrame, candidate: Candidate) -> DataFrame:
 
 def train(training: DataFrame, candidate: Candidate = Candidate()) -> RandomForestRegressionModel:
     """Fit a forest to the output of ``training_examples``."""
-    return random_forest(candidate.forest).setMaxBins(BINS).fit(_with_features(training, candidate))
+    forest = random_forest(candidate.forest).setParams(weightCol="weight", minWeightFractionPerNode=LEAST_LEAF_SHARE)
+    return forest.fit(_with_features(training, candidate))
 
 
 def score(model: RandomForestRegressionModel, later: DataFrame, candidate: Candidate = Candidate()) -> DataFrame:
-    """``actual`` and ``pred`` for each row of ``examples``."""
-    predicted = model.transform(_with_features(later, candidate))
+    """``actual`` and ``pred`` for each row of ``examples``.
+
+    Rows with equal grades take the same path through every tree. Scoring them one after another
+    keeps those nodes in the processor's cache, which is several times faster.
+    """
+    predicted = model.transform(_with_features(later.sortWithinPartitions(*FEATURES), candidate))
     return predicted.selectExpr(*SERIES, "year", "actual", "baseline + scale * prediction AS pred")
 
 
@@ -129,4 +144,4 @@ def validate(
     def try_out(candidate: Candidate) -> dict:
         return accuracy(score(train(training, candidate), later, candidate)).first().asDict()
 
-    return run_together(series.sparkSession, [lambda c=candidate: try_out(c) for candidate in candidates])
+    return run_together(series.sparkSession, [partial(try_out, candidate) for candidate in candidates])

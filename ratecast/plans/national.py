@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.jobs import outputs
-from ratecast.models.national import NationalModels, least_squares, regressor_curve
+from ratecast.models.mllib import least_squares
+from ratecast.models.national import NationalModels, regressor_curve
 from ratecast.operators.forecasts import compare_degrees, forecast
 from ratecast.operators.trends import fit_trends
 from ratecast.plans.inputs import output_folder, points_of

@@ -1,3 +1,10 @@
 """Cleaning, exploration and trend forecasting of yearly death rates on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

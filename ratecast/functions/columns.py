@@ -17,7 +17,7 @@ def all_present(names: Iterable[str]) -> Column:
 
 
 def weighted_mean(value: str, weight: str) -> Column:
-    """Aggregate: the mean of a never-null ``value`` by ``weight``; null for an empty group."""
+    """Aggregate: the mean of ``value`` by ``weight``, which must be 0 where the value is null."""
     return F.expr(f"try_divide(sum({value} * {weight}), sum(CAST({weight} AS DOUBLE)))")
 
 

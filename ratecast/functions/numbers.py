@@ -43,19 +43,20 @@ def is_any_double(text: Column) -> Column:
 
 
 def is_year_in(text: Column, years: YearRange) -> Column:
-    """Whether the text is an integer numeral for one of ``years``."""
+    """Whether the text is an integer numeral for one of ``years``.
+
+    Only text that is longer than a plain year can hold padding, a sign or leading zeros.
+    """
     numerals = [str(year) for year in years]
     if not numerals:
         return F.lit(False)
-    return text.isin(numerals) | matches(text, rf"\+?+0*+(?:{'|'.join(numerals)})")
+    decorated = matches(text, rf"\+?+0*+(?:{'|'.join(numerals)})")
+    return text.isin(numerals) | ((F.octet_length(text) > len(numerals[0])) & decorated)
 
 
 def to_finite_double(text: Column) -> Column:
-    """The finite number that the text states, else null.
-
-    Whatever can begin a number sorts before the colon, so words are turned away without a pattern.
-    """
-    return F.when((text < ":") & is_finite_decimal(text), text.try_cast("double"))
+    """The finite number that the text states, else null."""
+    return F.when(is_finite_decimal(text), text.try_cast("double"))
 
 
 def to_bigint(text: Column) -> Column:

@@ -1,17 +1,15 @@
-"""A full load of CSV extracts into one typed table, with a quarantine for everything else."""
-
-from functools import partial
+"""Checking CSV extracts, and loading them into one typed table with a quarantine for everything else."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.numbers import to_bigint
 from ratecast.operators.cleaning import clean, rejected
-from ratecast.session import run_together
+from ratecast.operators.csv_lines import infer_file_schemas, validate_files
 from ratecast.settings import OBSERVED, YearRange
-from ratecast.sources.csv_folder import read_csv_folder
-from ratecast.sources.sinks import publish_table
-from ratecast.sources.workspace import stage
+from ratecast.sources.csv_folder import list_files, numbered_lines, read_csv_folder
+from ratecast.sources.sinks import publish_tables
+from ratecast.sources.workspace import staged
 
 LOADED_COLUMNS = ("year", "locationabbr", "data_value", "stratification1", "topic", "locationid")
 OBSERVATION_SCHEMA = (
@@ -20,6 +18,15 @@ OBSERVATION_SCHEMA = (
 )
 
 
+def check_csv_files(
+    spark: SparkSession, data_path: str, out_dir: str, years: YearRange = OBSERVED
+) -> dict[str, DataFrame]:
+    """Write what is known of each file before a load: its ``paths``, its ``validation`` and its ``schemas``."""
+    with numbered_lines(spark, data_path) as lines:
+        checks = {"validation": validate_files(lines, years), "schemas": infer_file_schemas(lines)}
+        return publish_tables({"paths": list_files(spark, data_path), **checks}, out_dir)
+
+
 def typed_observations(records: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
     """The clean ones among text records, in ``OBSERVATION_SCHEMA``. An unreadable county id becomes null."""
     typed = clean(records, years).withColumn("locationid", to_bigint(F.col("locationid")))
@@ -28,17 +35,11 @@ def typed_observations(records: DataFrame, years: YearRange = OBSERVED) -> DataF
 
 def load_csv_files(
     spark: SparkSession, data_path: str, out_dir: str, years: YearRange = OBSERVED
-) -> tuple[DataFrame, DataFrame]:
-    """Replace the tables ``observations`` and ``quarantine`` of a folder, and return the two.
+) -> dict[str, DataFrame]:
+    """Replace the tables ``observations`` and ``quarantine`` of a folder, and return them by name.
 
     The quarantine keeps each rejected record's fields as text, with its file and the reason.
     """
-    records = stage(read_csv_folder(spark, data_path, LOADED_COLUMNS, with_origin=True), "csv-records")
-    observations, quarantine = run_together(
-        spark,
-        [
-            partial(publish_table, typed_observations(records, years), out_dir, "observations"),
-            partial(publish_table, rejected(records, years), out_dir, "quarantine"),
-        ],
-    )
-    return observations, quarantine
+    with staged(read_csv_folder(spark, data_path, LOADED_COLUMNS, with_origin=True)) as records:
+        tables = {"observations": typed_observations(records, years), "quarantine": rejected(records, years)}
+        return publish_tables(tables, out_dir)

@@ -1,7 +1,5 @@
 """The whole exploration: what a folder of CSV files holds, before anyone fits a model to it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +8,10 @@ from ratecast.operators import profiling
 from ratecast.operators.averages import group_means, ranked
 from ratecast.operators.cleaning import clean
 from ratecast.operators.csv_lines import REQUIRED_COLUMNS
-from ratecast.session import run_together
 from ratecast.settings import OBSERVED, YearRange
 from ratecast.sources.csv_folder import read_csv_folder
-from ratecast.sources.sinks import publish_table
-from ratecast.sources.workspace import checkpoint, stage
+from ratecast.sources.sinks import publish_tables
+from ratecast.sources.workspace import checkpoint, staged
 
 TOP_STATES = 10
 
@@ -22,41 +19,43 @@ TOP_STATES = 10
 def run_exploration(
     spark: SparkSession, data_path: str, out_dir: str, years: YearRange = OBSERVED
 ) -> dict[str, DataFrame]:
-    """Write each section of the report as a table, and return the sections by name.
-
-    The files are parsed once. The three tables for charts come from one shared aggregation and
-    are stored in the order in which they are drawn.
-    """
+    """Write each section of the report as a table, and return the sections by name. The files are parsed once."""
     parsed = read_csv_folder(spark, data_path)
     absent = {name: F.lit(None).cast("string") for name in REQUIRED_COLUMNS if name not in parsed.columns}
-    raw = stage(parsed.withColumns(absent), "exploration-rows")
-    rows = clean(raw, years)
+    with staged(parsed.withColumns(absent)) as raw:
+        rows = clean(raw, years)
+        profiles = {
+            "schema": profiling.infer_schema(raw),
+            "statistics": profiling.summary_statistics(raw),
+            "raw_preview": profiling.preview(raw),
+            "clean_preview": profiling.preview(rows),
+            "missing": profiling.missing_counts(rows),
+        }
+        return publish_tables(profiles | _chart_tables(rows), out_dir)
+
+
+def _chart_tables(rows: DataFrame) -> dict[str, DataFrame]:
+    """Mean rates by year, state and stratum from one shared aggregation, each in the order it is drawn in."""
     cells = checkpoint(group_means(rows, ["year", "locationabbr", "stratification1"]))
 
     def means_by(key: str) -> DataFrame:
         return cells.groupBy(key).agg(weighted_mean("avg_rate", "row_count").alias("avg_rate"))
 
-    sections = {
-        "schema": profiling.infer_schema(raw),
-        "statistics": profiling.summary_statistics(raw),
-        "raw_preview": profiling.preview(raw),
-        "clean_preview": profiling.preview(rows),
-        "missing": profiling.missing_counts(rows),
+    return {
         "years": means_by("year").withColumn("place", F.row_number().over(Window.orderBy("year"))),
         "top_states": ranked(means_by("locationabbr"), "locationabbr", TOP_STATES),
         "strata": ranked(means_by("stratification1"), "stratification1"),
     }
-    written = run_together(spark, [partial(publish_table, section, out_dir, name) for name, section in sections.items()])
-    return dict(zip(sections, written))
 
 
 def digest(report: dict[str, DataFrame]) -> DataFrame:
     """The report's headline numbers as one table of ``section``, ``place``, ``label`` and ``amount``."""
     place = F.array_position(F.lit(list(REQUIRED_COLUMNS)), F.col("column_name")).cast("int")
     missing = report["missing"].withColumn("place", place).where("place > 0")
-    return (
-        missing.selectExpr("'missing' AS section", "place", "column_name AS label", "CAST(missing AS DOUBLE) AS amount")
+    sections = (
+        missing.selectExpr("'missing'", "place", "column_name", "CAST(missing AS DOUBLE)")
         .union(report["years"].selectExpr("'year'", "place", "CAST(year AS STRING)", "avg_rate"))
         .union(report["top_states"].selectExpr("'top_state'", "place", "locationabbr", "avg_rate"))
         .union(report["strata"].selectExpr("'stratum'", "place", "stratification1", "avg_rate"))
     )
+    return sections.toDF("section", "place", "label", "amount")

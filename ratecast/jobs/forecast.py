@@ -1,5 +1,6 @@
 """The whole forecast: from raw observations to a folder of national and state results."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,16 @@ from ratecast.operators.series import pool_points, yearly_points
 from ratecast.session import run_together
 from ratecast.settings import HORIZON, NATION, OBSERVED, STATE, TARGET_YEAR, YearRange
 from ratecast.sources.csv_folder import read_csv_folder
+from ratecast.sources.sinks import CsvOutput, RecordOutput
 from ratecast.sources.workspace import checkpoint
 
 INPUT_COLUMNS = ("year", "locationabbr", "data_value")
 
 
+class UnfinishedRunError(RuntimeError):
+    """The outputs in a folder may stem from different runs."""
+
+
 def run_forecast(
     spark: SparkSession,
     data_path: str,
@@ -28,65 +34,59 @@ def run_forecast(
     data_format: str = "csv",
     years: YearRange = OBSERVED,
     target_year: int = TARGET_YEAR,
-    stop_after: str | None = None,
+    only: Collection[CsvOutput | RecordOutput] | None = None,
 ) -> None:
     """Write the national rates, three national forecasts, the state forecasts, chart data and metrics.
 
     The observations are reduced once to a point per state and year, and everything else is
     derived from those. Every output is replaced, so the cure for a failed run is to run again.
-    The record ``run_status`` says ``complete`` only while all outputs stem from the same run.
-    ``stop_after`` names the output after which to leave off.
+    The record ``run_status`` says ``complete`` only while all outputs stem from the same run,
+    which they don't after a run of ``only`` some of them.
     """
-    if data_format == "csv":
-        raw = read_csv_folder(spark, data_path, INPUT_COLUMNS)
-    else:
-        raw = spark.read.format(data_format).load(data_path).select(*INPUT_COLUMNS)
-    state_points = checkpoint(yearly_points(clean(raw, years), STATE, years))
+    rows = clean(_read_observations(spark, data_path, data_format), years)
+    state_points = checkpoint(yearly_points(rows, STATE, years))
     nation = NationalModels(pool_points(state_points, NATION), YearRange(start_year, end_year), years)
     named_states = state_points.where("locationabbr IS NOT NULL")
-    steps = [
-        (outputs.NATIONAL_RATES, nation.rates),
-        (outputs.LINEAR_FORECAST, partial(nation.trend_forecast, 1)),
-        (outputs.FOREST_FORECAST, nation.forest_forecast),
-        (outputs.POLY2_FORECAST, partial(nation.trend_forecast, 2)),
-        (outputs.STATE_FORECAST, partial(target_year_forecast, named_states, STATE, target_year)),
-        (outputs.COMPARISON_CHART, nation.comparison),
-        (outputs.EVALUATION, nation.evaluation),
-    ]
-    wanted = steps if stop_after is None else steps[: [output.name for output, _ in steps].index(stop_after) + 1]
-
-    def record_status(complete: bool) -> None:
-        status = {"complete": complete, "start_year": start_year, "end_year": end_year, "target_year": target_year}
-        row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in status.items()))
-        outputs.RUN_STATUS.write(row, out_dir)
-
+    builders = {
+        outputs.NATIONAL_RATES: nation.rates,
+        outputs.LINEAR_FORECAST: partial(nation.trend_forecast, 1),
+        outputs.FOREST_FORECAST: nation.forest_forecast,
+        outputs.POLY2_FORECAST: partial(nation.trend_forecast, 2),
+        outputs.STATE_FORECAST: partial(target_year_forecast, named_states, STATE, target_year),
+        outputs.COMPARISON_CHART: nation.comparison,
+        outputs.EVALUATION: nation.evaluation,
+    }
     # The models are fitted before anything is replaced, so bad input leaves earlier results alone.
-    writes = [partial(output.write, build(), out_dir) for output, build in wanted]
-    record_status(complete=False)
-    run_together(spark, writes)
-    if len(wanted) == len(steps):
-        record_status(complete=True)
+    results = {output: build() for output, build in builders.items() if only is None or output in only}
+
+    options = {"start_year": start_year, "end_year": end_year, "target_year": target_year}
+    outputs.RUN_STATUS.write_values(spark, {"complete": False, **options}, out_dir)
+    run_together(spark, [partial(output.write, result, out_dir) for output, result in results.items()])
+    if len(results) == len(builders):
+        outputs.RUN_STATUS.write_values(spark, {"complete": True, **options}, out_dir)
+
+
+def _read_observations(spark: SparkSession, data_path: str, data_format: str) -> DataFrame:
+    if data_format == "csv":
+        return read_csv_folder(spark, data_path, INPUT_COLUMNS)
+    return spark.read.format(data_format).load(data_path).select(*INPUT_COLUMNS)
 
 
 def read_forecast(spark: SparkSession, out_dir: str) -> DataFrame:
     """The results in a folder as one table: a row per national year (null state) and per state.
 
-    Refuses a folder whose last run didn't finish, as its outputs may be of different runs.
+    Refuses a folder whose last run didn't finish.
     """
     status = outputs.RUN_STATUS.read(spark, out_dir).first()
     if status is None or not status.complete:
-        raise RuntimeError(f"The last forecast run in {out_dir} did not finish; run it again.")
-
-    def forecast_of(output, model: str) -> DataFrame:
-        return output.read(spark, out_dir).withColumnsRenamed({c: f"{model}_{c}" for c in ("pred", "lower", "upper")})
-
-    national = (
-        outputs.NATIONAL_RATES.read(spark, out_dir)
-        .unionByName(forecast_of(outputs.LINEAR_FORECAST, "linear"), allowMissingColumns=True)
-        .unionByName(forecast_of(outputs.POLY2_FORECAST, "poly2"), allowMissingColumns=True)
-        .unionByName(forecast_of(outputs.FOREST_FORECAST, "forest"), allowMissingColumns=True)
-    )
-    measures = national.columns[1:]
+        raise UnfinishedRunError(f"The last forecast run in {out_dir} did not finish; run it again.")
+
+    national = outputs.NATIONAL_RATES.read(spark, out_dir)
+    models = {"linear": outputs.LINEAR_FORECAST, "poly2": outputs.POLY2_FORECAST, "forest": outputs.FOREST_FORECAST}
+    for model, output in models.items():
+        names = {name: f"{model}_{name}" for name in ("pred", "lower", "upper")}
+        national = national.unionByName(output.read(spark, out_dir).withColumnsRenamed(names), allowMissingColumns=True)
+    measures = national.drop("year").columns
     by_year = national.groupBy("year").agg(*(F.max(measure).alias(measure) for measure in measures))
     states = outputs.STATE_FORECAST.read(spark, out_dir).withColumnRenamed("predicted_rate", "linear_pred")
     return by_year.unionByName(states, allowMissingColumns=True).select("locationabbr", "year", *measures)

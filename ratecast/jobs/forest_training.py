@@ -10,7 +10,7 @@ from ratecast.models.pooled_forest import CANDIDATES, YEARS_AHEAD, Candidate
 from ratecast.operators.series import yearly_series
 from ratecast.settings import OBSERVED, SERIES, YearRange
 from ratecast.sources.sinks import RecordOutput, publish_table
-from ratecast.sources.workspace import stage
+from ratecast.sources.workspace import staged
 
 MODEL_FOLDER = "forest_model"
 HOLDOUT_ACCURACY = RecordOutput("holdout_accuracy", "points bigint, mae double, rmse double, r2 double")
@@ -30,13 +30,18 @@ _TUNING_SCHEMA = pa.schema(
 
 
 def _county_series(rows: DataFrame, years: YearRange) -> DataFrame:
-    return stage(yearly_series(rows.where(all_present(SERIES)), SERIES, years).drop("row_counts"), "county-series")
+    return yearly_series(rows.where(all_present(SERIES)), SERIES, years).drop("row_counts")
 
 
 def _last_years(years: YearRange) -> YearRange:
     return YearRange(years.last - YEARS_AHEAD + 1, years.last)
 
 
+def _train_and_save(series: DataFrame, last_year: int, candidate: Candidate, years: YearRange, out_dir: str) -> None:
+    model = pooled_forest.train(pooled_forest.training_examples(series, last_year, years), candidate)
+    model.write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
+
+
 def run_holdout(
     rows: DataFrame, out_dir: str, candidate: Candidate = Candidate(), years: YearRange = OBSERVED
 ) -> DataFrame:
@@ -44,14 +49,14 @@ def run_holdout(
 
     Returns each held-out point with its ``pred``. The folder also gets their overall accuracy.
     """
-    series = _county_series(rows, years)
     held_out = _last_years(years)
-    model = pooled_forest.train(pooled_forest.training_examples(series, held_out.first - 1, years), candidate)
-    model.write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
-    saved = RandomForestRegressionModel.load(f"{out_dir}/{MODEL_FOLDER}")
-    scored = pooled_forest.score(saved, pooled_forest.examples(series, held_out, years), candidate)
-    predictions = publish_table(scored, out_dir, "holdout_predictions")
-    HOLDOUT_ACCURACY.write(pooled_forest.accuracy(predictions), out_dir)
+    with staged(_county_series(rows, years)) as series:
+        _train_and_save(series, held_out.first - 1, candidate, years, out_dir)
+        saved = RandomForestRegressionModel.load(f"{out_dir}/{MODEL_FOLDER}")
+        with staged(pooled_forest.examples(series, held_out, years)) as later:
+            scored = pooled_forest.score(later, {"pred": (candidate, saved)})
+            predictions = publish_table(scored, out_dir, "holdout_predictions")
+    HOLDOUT_ACCURACY.write(predictions.agg(*pooled_forest.accuracy("pred")), out_dir)
     return predictions
 
 
@@ -63,11 +68,10 @@ def run_tuning(
     Returns one row per candidate. The least absolute error wins, because squared errors are ruled
     by mistyped values that no model could foresee; of equals, the first does.
     """
-    series = _county_series(rows, years)
-    scores = pooled_forest.validate(series, _last_years(years), candidates, years)
-    best = min(range(len(candidates)), key=lambda index: round(scores[index]["mae"] or 0, 6))
-    model = pooled_forest.train(pooled_forest.training_examples(series, years.last, years), candidates[best])
-    model.write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
+    with staged(_county_series(rows, years)) as series:
+        scores = pooled_forest.validate(series, _last_years(years), candidates, years)
+        best = min(range(len(candidates)), key=lambda index: round(scores[index]["mae"] or 0, 6))
+        _train_and_save(series, years.last, candidates[best], years, out_dir)
     report = [
         {"features": c.features, "depth": c.forest.depth, "trees": c.forest.trees, **score, "chosen": index == best}
         for index, (c, score) in enumerate(zip(candidates, scores))

@@ -1,15 +1,19 @@
 """State and year totals that grow as CSV files are delivered, with no file counted twice."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.operators.cleaning import clean
 from ratecast.operators.csv_lines import file_headers, fingerprints, parse_lines
-from ratecast.operators.lookups import lookup
+from ratecast.operators.lookups import lookup, size_in_bytes
 from ratecast.settings import OBSERVED, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
+from ratecast.sources.csv_folder import list_files, numbered_lines
 from ratecast.sources.workspace import checkpoint
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _KEYS = ("locationabbr", "year")
 _FILE_SCHEMA = "file_id bigint, fingerprint string, status string, copy_of bigint"
 _TOTALS_SCHEMA = "locationabbr string, year int, file_count bigint, row_count bigint, total double"
@@ -24,6 +28,7 @@ class FileTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
+        self.spark = spark
         self.journal = AppendTable(spark, f"{folder}/journal", f"{_FILE_SCHEMA}, {_TOTALS_SCHEMA}")
         self.totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _KEYS)
         self.years = years
@@ -37,20 +42,31 @@ class FileTotals:
         """Files, rows and mean ``rate`` per state and year."""
         return self.totals.read().selectExpr(*_KEYS, "file_count", "row_count", "total / row_count AS rate")
 
+    def load_folder(self, data_path: str) -> None:
+        """Take in the new CSV files below a folder. Those seen before are listed, but not read again."""
+        new_files = list_files(self.spark, data_path).join(self.files(), "file_id", "left_anti")
+        patterns = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in new_files.select("source_file").collect()]
+        if not patterns:
+            self._finish_last_run()
+            return
+        with numbered_lines(self.spark, patterns) as lines:
+            self.load(lines)
+
     def load(self, lines: DataFrame) -> None:
         """Take in those files among the numbered ``lines`` whose ``file_id`` is new."""
-        runs = self.journal.batches()
-        if runs:
-            self._apply(runs[-1])
+        last_run = self._finish_last_run()
+        new_lines = lines
+        if last_run:
             seen = self.files().select("file_id", "status")
-            lines = lookup(lines, seen, ["file_id"], "left").where("status IS NULL").drop("status")
-        verdicts = checkpoint(self._verdicts(fingerprints(lines)))
-        if verdicts.isEmpty():
+            new_lines = lookup(lines, seen, ["file_id"], "left").where("status IS NULL")
+        verdicts = checkpoint(self._verdicts(fingerprints(new_lines)).join(file_headers(lines), "file_id"))
+        verdict_bytes = verdicts.agg(size_in_bytes()).first()[0]
+        if not verdict_bytes:
             return
-        loaded = file_headers(lines).join(verdicts.where("status = 'loaded'"), "file_id", "left_semi")
-        run = max(runs, default=0) + 1
-        self.journal.append(verdicts.unionByName(self._amounts(lines, loaded), allowMissingColumns=True), run)
-        self._apply(run)
+        headers = verdicts.where("status = 'loaded'").select("file_id", "names")
+        records = parse_lines(lines, headers, ["year", "locationabbr", "data_value"], header_bytes=verdict_bytes)
+        self.journal.append(verdicts.unionByName(self._amounts(records), allowMissingColumns=True), last_run + 1)
+        self._finish_last_run()
 
     def _verdicts(self, new_files: DataFrame) -> DataFrame:
         """Of files with the same content, one loaded earlier wins, or else the lowest new id."""
@@ -67,24 +83,28 @@ class FileTotals:
             "nullif(original, file_id) AS copy_of",
         )
 
-    def _amounts(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
-        rows = clean(parse_lines(lines, headers, ["year", "locationabbr", "data_value"]), self.years)
-        return rows.groupBy(*_KEYS).agg(
-            F.count_distinct("file_id").alias("file_count"),
-            F.count("*").alias("row_count"),
-            F.sum("data_value").alias("total"),
-        )
-
-    def _apply(self, run: int) -> None:
-        """Add a journalled run to the totals that it touches."""
-        if self.totals.has(run):
-            return
-        added = self.journal.read([run]).where("status IS NULL")
-        sums = [F.sum(measure).alias(measure) for measure in ("file_count", "row_count", "total")]
-        touched = (
-            added.unionByName(self.totals.read(), allowMissingColumns=True)
+    def _amounts(self, records: DataFrame) -> DataFrame:
+        return (
+            clean(records, self.years)
             .groupBy(*_KEYS)
-            .agg(*sums, F.max("batch").alias("run"))
-            .where("run IS NOT NULL")
+            .agg(
+                F.count_distinct("file_id").alias("file_count"),
+                F.count("*").alias("row_count"),
+                F.sum("data_value").alias("total"),
+            )
         )
-        self.totals.upsert(touched, run)
+
+    def _finish_last_run(self) -> int:
+        """Add the journal's last run to the totals it touches, unless done before. Returns its number, or 0."""
+        run = max(self.journal.batches(), default=0)
+        if run and not self.totals.has(run):
+            added = self.journal.read([run]).where("status IS NULL")
+            sums = [F.sum(measure).alias(measure) for measure in ("file_count", "row_count", "total")]
+            touched = (
+                added.unionByName(self.totals.read(), allowMissingColumns=True)
+                .groupBy(*_KEYS)
+                .agg(*sums, F.max("batch").alias("run"))
+                .where("run IS NOT NULL")
+            )
+            self.totals.upsert(touched, run)
+        return run

@@ -3,19 +3,22 @@
 from ratecast.sources.sinks import CsvOutput, RecordOutput
 
 _BANDED = "Year int, pred double, lower double, upper double"
+_BY_YEAR = ("year",)
 
-NATIONAL_RATES = CsvOutput("national_yearly_rates", "Year int, death_rate double", ["year"])
-LINEAR_FORECAST = CsvOutput("predictions_linear", _BANDED, ["year"])
-FOREST_FORECAST = CsvOutput("predictions_forest", _BANDED, ["year"])
-POLY2_FORECAST = CsvOutput("predictions_poly2", "Year int, pred double", ["year"])
-POLY2_BANDED_FORECAST = CsvOutput("predictions_poly2_banded", _BANDED, ["year"])
+NATIONAL_RATES = CsvOutput("national_yearly_rates", "Year int, death_rate double", _BY_YEAR)
+LINEAR_FORECAST = CsvOutput("predictions_linear", _BANDED, _BY_YEAR)
+FOREST_FORECAST = CsvOutput("predictions_forest", _BANDED, _BY_YEAR)
+POLY2_FORECAST = CsvOutput("predictions_poly2", "Year int, pred double", _BY_YEAR)
+POLY2_BANDED_FORECAST = CsvOutput("predictions_poly2_banded", _BANDED, _BY_YEAR)
 STATE_FORECAST = CsvOutput("state_predictions", "LocationAbbr string, Year int, Predicted_Rate double")
 SERIES_FORECAST = CsvOutput(
     "series_predictions",
     "locationid bigint, topic string, stratification1 string, row_count bigint, year_count int, predicted_rate double",
 )
 COMPARISON_CHART = CsvOutput(
-    "forecast_comparison", "curve string, year int, kind string, rate double, lower double, upper double", ["curve", "year"]
+    "forecast_comparison",
+    "curve string, year int, kind string, rate double, lower double, upper double",
+    ("curve", "year"),
 )
 EVALUATION = RecordOutput(
     "evaluation_summary",

@@ -5,17 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.functions.columns import all_present
 from ratecast.operators import revisions
 from ratecast.operators.cleaning import clean
 from ratecast.operators.forecasts import line_value
+from ratecast.operators.series import yearly_points
 from ratecast.session import run_together
 from ratecast.settings import FIGURE, OBSERVED, SERIES, TARGET_YEAR, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
-from ratecast.sources.tables import SCHEMAS
+from ratecast.sources.tables import SCHEMAS, SERIES_SCHEMA
 
-_SERIES_SCHEMA = "locationid bigint, topic string, stratification1 string"
-_FIGURE_SCHEMA = f"{_SERIES_SCHEMA}, year int, rate double, revision_id bigint, published_at timestamp_ntz"
-_FORECAST_SCHEMA = f"{_SERIES_SCHEMA}, year_count int, predicted_rate double"
+_FIGURE_SCHEMA = f"{SERIES_SCHEMA}, year int, rate double, revision_id bigint, published_at timestamp_ntz"
+_FORECAST_SCHEMA = f"{SERIES_SCHEMA}, year_count int, predicted_rate double"
 
 
 class RateStore:
@@ -32,18 +33,21 @@ class RateStore:
         self.years = years
 
     def start(self, rates: DataFrame) -> None:
-        """Store the figures of the raw ``rates``, unless the store has been started before."""
+        """Store the figures of the raw ``rates``, unless the store has been started before.
+
+        A series' figures are written side by side, so a later fit shrinks them before its shuffle.
+        """
+        figures = yearly_points(clean(rates, self.years).where(all_present(SERIES)), SERIES, self.years)
         unrevised = {"revision_id": F.lit(None).cast("bigint"), "published_at": F.lit(None).cast("timestamp_ntz")}
-        self.figures.create(revisions.published_figures(clean(rates, self.years)).withColumns(unrevised))
+        self.figures.create(figures.withColumns(unrevised))
 
     def merge(self, messages: DataFrame, batch: int) -> None:
         """Apply a batch of raw messages, numbered from 1. Applying it again changes nothing."""
         winners = revisions.winning_revisions(revisions.usable_revisions(messages, self.years))
         changes = revisions.newer_than(winners, self.figures.read(with_deleted=True))
         unusable = revisions.unusable_revisions(messages, self.years)
-        run_together(
-            self.spark, [partial(self.figures.upsert, changes, batch), partial(self.quarantine.append, unusable, batch)]
-        )
+        writes = [partial(self.figures.upsert, changes, batch), partial(self.quarantine.append, unusable, batch)]
+        run_together(self.spark, writes)
 
     def rates(self, up_to: int | None = None) -> DataFrame:
         """Each figure's ``rate`` and the ``revision_id`` that set it, now or after batch ``up_to``."""
@@ -71,7 +75,9 @@ class ForecastStore:
             return
         self.rates.merge(messages, batch)
         touched = revisions.usable_revisions(messages, self.rates.years).select(*SERIES).distinct()
-        self.forecasts.upsert(self._fit(touched.join(self.rates.rates(batch), list(SERIES), "left")), batch)
+        # Withdrawn figures take part with a null rate, so a series that lost all its years is refitted too.
+        figures = self.rates.figures.read(batch, with_deleted=True)
+        self.forecasts.upsert(self._fit(figures.join(touched, list(SERIES), "left_semi")), batch)
 
     def report(self, batch: int) -> DataFrame:
         """For each series that a batch touched, its years and forecast before and after."""

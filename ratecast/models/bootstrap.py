@@ -6,12 +6,10 @@ batches, then among a batch's counties. So the resamples are exact, and no count
 resample.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ from ratecast.operators.trends import fit_trends
 from ratecast.settings import HORIZON, OBSERVED, YearRange
 from ratecast.sources.workspace import checkpoint, fixed_layout
 
-# Tasks receive this module's code with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def draws_in_block(block: int, sizes: Sequence[int], resamples: int, seed: int) -> np.ndarray:
     """How many of each resample's draws fall into one of the blocks of counties with these ``sizes``.

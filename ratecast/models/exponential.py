@@ -4,20 +4,15 @@ The curve is the log-link (quasi-Poisson) regression of rate on year. Unlike a l
 logarithms it keeps the series' total, and one very low point doesn't tip it over.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.settings import NEGLIGIBLE, OBSERVED, TARGET_YEAR, YearRange
 
-# Tasks receive this module's code with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TOLERANCE = 1e-13
 _MOST_STEPS = 200
 

@@ -4,21 +4,16 @@ MLlib trains one model per job, so a forest per group would be a loop of jobs. A
 only a point per year, though, and its trees are grown all at once inside the task that holds it.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.forecasts import with_fit_errors
 from ratecast.settings import FOREST, MIN_ROWS, OBSERVED, TARGET_YEAR, ForestSettings, YearRange
 
-# Tasks receive this module's code with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def forest_fit(rates: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
     """The mean prediction at each point of regression trees, one per row of bootstrap ``weights``.

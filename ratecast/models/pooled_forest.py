@@ -6,23 +6,25 @@ forecasting the last training years of every series from the years before them.
 
 Features are graded into a few steps each, as a forest would bin them anyway. Examples with equal
 grades can never be separated by a split, so they are merged into one weighted example. Every
-series takes part, and yet the training set stops growing with the data.
+series takes part, and yet the training set stops growing with the data. Likewise, a forest is
+evaluated once per combination of grades and not once per point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.models.mllib import random_forest
+from ratecast.operators.lookups import lookup
 from ratecast.session import run_together
 from ratecast.settings import FOREST, OBSERVED, SERIES, ForestSettings, YearRange
-from ratecast.sources.workspace import checkpoint, fixed_layout
+from ratecast.sources.workspace import checkpoint, fixed_layout, staged
 
 YEARS_AHEAD = 2
 # Causes and strata are hashed into this many categories, so that any number of labels fits.
@@ -101,7 +103,8 @@ def training_examples(series: DataFrame, last_year: int, years: YearRange = OBSE
     if count:
         return checkpoint(laid_out)
     # No series shows a change yet. One neutral example gives a forest that predicts none.
-    return series.sparkSession.range(1).selectExpr(*(f"0D AS {name}" for name in FEATURES), "0D AS label", "1 AS weight")
+    neutral = [f"0D AS {name}" for name in (*FEATURES, "label")]
+    return series.sparkSession.range(1).selectExpr(*neutral, "1 AS weight")
 
 
 def _with_features(frame: DataFrame, candidate: Candidate) -> DataFrame:
@@ -114,34 +117,37 @@ def train(training: DataFrame, candidate: Candidate = Candidate()) -> RandomFore
     return forest.fit(_with_features(training, candidate))
 
 
-def score(model: RandomForestRegressionModel, later: DataFrame, candidate: Candidate = Candidate()) -> DataFrame:
-    """``actual`` and ``pred`` for each row of ``examples``.
+def score(later: DataFrame, forests: Mapping[str, tuple[Candidate, RandomForestRegressionModel]]) -> DataFrame:
+    """``actual`` for each row of ``examples``, and each forest's prediction under its name.
 
-    Rows with equal grades take the same path through every tree. Scoring them one after another
-    keeps those nodes in the processor's cache, which is several times faster.
+    ``later`` is read twice, so it should be stored.
     """
-    predicted = model.transform(_with_features(later.sortWithinPartitions(*FEATURES), candidate))
-    return predicted.selectExpr(*SERIES, "year", "actual", "baseline + scale * prediction AS pred")
+    grades = later.select(*FEATURES).distinct()
+    for name, (candidate, model) in forests.items():
+        grades = model.transform(_with_features(grades, candidate)).withColumnRenamed("prediction", name)
+        grades = grades.drop("features")
+    predictions = [f"baseline + scale * {name} AS {name}" for name in forests]
+    return lookup(later, checkpoint(grades), FEATURES).selectExpr(*SERIES, "year", "actual", *predictions)
 
 
-def accuracy(scored: DataFrame) -> DataFrame:
-    """One row with the number of scored ``points`` and their ``mae``, ``rmse`` and ``r2``."""
-    return scored.selectExpr(
-        "count(*) AS points",
-        "avg(abs(actual - pred)) AS mae",
-        "sqrt(avg(pow(actual - pred, 2))) AS rmse",
-        "1 - try_divide(avg(pow(actual - pred, 2)), var_pop(actual)) AS r2",
-    )
+def accuracy(prediction: str) -> list[Column]:
+    """Aggregates: the number of scored ``points``, and the ``mae``, ``rmse`` and ``r2`` of a column."""
+    mean_square = f"avg(pow(actual - {prediction}, 2))"
+    return [
+        F.expr("count(*) AS points"),
+        F.expr(f"avg(abs(actual - {prediction})) AS mae"),
+        F.expr(f"sqrt({mean_square}) AS rmse"),
+        F.expr(f"1 - try_divide({mean_square}, var_pop(actual)) AS r2"),
+    ]
 
 
 def validate(
     series: DataFrame, validation: YearRange, candidates: Sequence[Candidate] = CANDIDATES, years: YearRange = OBSERVED
 ) -> list[dict]:
-    """Train each candidate on the years before ``validation`` and return its ``accuracy`` on them."""
+    """Train each candidate on the years before ``validation``, then measure them all in one pass over those."""
     training = training_examples(series, validation.first - 1, years)
-    later = checkpoint(examples(series, validation, years))
-
-    def try_out(candidate: Candidate) -> dict:
-        return accuracy(score(train(training, candidate), later, candidate)).first().asDict()
-
-    return run_together(series.sparkSession, [partial(try_out, candidate) for candidate in candidates])
+    models = run_together(series.sparkSession, [partial(train, training, candidate) for candidate in candidates])
+    forests = {f"pred{index}": forest for index, forest in enumerate(zip(candidates, models))}
+    with staged(examples(series, validation, years)) as later:
+        scores = score(later, forests).agg(*(F.struct(*accuracy(name)).alias(name) for name in forests)).first()
+    return [scores[name].asDict() for name in forests]

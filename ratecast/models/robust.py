@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecast.operators.lookups import lookup, size_in_bytes
 from ratecast.settings import OBSERVED, TARGET_YEAR, YearRange
-from ratecast.sources.workspace import checkpoint, stage
+from ratecast.sources.workspace import checkpoint, staged
 
 # Residuals beyond this many least-squares RMSEs count by their size instead of its square.
 HUBER_THRESHOLD = 1.345
@@ -31,29 +31,30 @@ def robust_trends(
     min_years: int = 5,
 ) -> DataFrame:
     """Each group's ``row_count`` and its robust line's value in the centre year and the target year."""
-    values = stage(
-        rows.groupBy(*keys, F.expr(f"CAST(year - {years.centre} AS DOUBLE) AS x"), F.col("data_value").alias("y")).agg(
-            F.count("*").alias("copies")
-        ),
-        "robust-values",
+    offset = F.expr(f"CAST(year - {years.centre} AS DOUBLE) AS x")
+    distinct_values = rows.groupBy(*keys, offset, F.col("data_value").alias("y")).agg(F.count("*").alias("copies"))
+    with staged(distinct_values) as values:
+        lines = _minimise(values, keys, checkpoint(_least_squares(values, keys, years, min_years)))
+    return lines.selectExpr(
+        *keys,
+        "row_count",
+        f"lines[0].level AS fit_{years.centre}",
+        f"lines[0].level + lines[0].slope * {target_year - years.centre} AS pred_{target_year}",
     )
-    moving = checkpoint(_least_squares(values, keys, years, min_years))
+
+
+def _minimise(values: DataFrame, keys: Sequence[str], moving: DataFrame) -> DataFrame:
+    """Step all groups from their starting lines until each has settled."""
     settled = []
+    moving_bytes = moving.agg(size_in_bytes()).first()[0]
     for _ in range(MOST_STEPS):
-        moving_bytes = moving.agg(size_in_bytes()).first()[0]
-        if settled and not moving_bytes:
-            break
         stepped = checkpoint(_step(lookup(values, moving, keys, table_bytes=moving_bytes), keys))
         settled.append(stepped.where("settled"))
         moving = stepped.where("NOT settled")
-    else:
-        raise ArithmeticError(f"Some robust trends still move after {MOST_STEPS} steps.")
-    return reduce(DataFrame.union, settled).selectExpr(
-        *keys,
-        "row_count",
-        f"lines[0].level AS fit_{years.centre}",
-        f"lines[0].level + lines[0].slope * {target_year - years.centre} AS pred_{target_year}",
-    )
+        moving_bytes = moving.agg(size_in_bytes()).first()[0]
+        if not moving_bytes:
+            return reduce(DataFrame.union, settled)
+    raise ArithmeticError(f"Some robust trends still move after {MOST_STEPS} steps.")
 
 
 def _least_squares(values: DataFrame, keys: Sequence[str], years: YearRange, min_years: int) -> DataFrame:

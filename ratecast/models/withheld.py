@@ -18,7 +18,7 @@ from ratecast.operators.lookups import lookup
 from ratecast.operators.population import COUNTY_AND_STRATUM, population_series
 from ratecast.operators.series import yearly_series
 from ratecast.settings import CAUSE_AND_STRATUM, COUNTY_AND_CAUSE, NEGLIGIBLE, OBSERVED, SERIES, YearRange
-from ratecast.sources.workspace import checkpoint, stage
+from ratecast.sources.workspace import checkpoint
 
 # What stands in place of a withheld value, besides null.
 WITHHELD_MARKS = "~|NA"
@@ -36,7 +36,7 @@ def completed_figures(
     Published figures have a ``rate``. Withheld ones have an ``estimated_rate`` and its ``basis``,
     the finest evidence behind it; without any rate for their cause and stratum, they have neither.
     """
-    series = stage(_series_with_context(rates, counties, population, years), "withheld-series")
+    series = checkpoint(_series_with_context(rates, counties, population, years))
     levelled = lookup(series, checkpoint(_national_levels(series, years)), CAUSE_AND_STRATUM, "left")
     distances = [f"{_log_rate(slot)} - levels[{slot}]" for slot in range(len(years))]
     own = levelled.selectExpr(

@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.numbers import zero_below
+from ratecast.operators.forecasts import each_year
 from ratecast.operators.series import points_in
-from ratecast.operators.trends import fit_running_trends, fit_trends, leverage, model_name, predict, trend_value
+from ratecast.operators.trends import fit_series, fit_trends, leverage, model_name, predict, trend_value
 from ratecast.settings import NEGLIGIBLE, OBSERVED, TARGET_YEAR, TREND_MODELS, YearRange
 
 TRAINING_YEARS = YearRange(OBSERVED.first, 2017)
 TEST_YEARS = YearRange(2018, OBSERVED.last)
 ORIGIN_YEARS = YearRange(2013, 2019)
 
+# The naive model is a trend of degree 0 whose level is the latest point.
+_NAIVE = 0
 _ABOVE_BAND = f"rate > upper + {NEGLIGIBLE}D"
 _BELOW_BAND = f"rate < lower - {NEGLIGIBLE}D"
 
@@ -94,7 +97,7 @@ def outliers(points: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED
 
 
 def rolling_origin_errors(
-    points: DataFrame,
+    series: DataFrame,
     keys: Sequence[str],
     origins: YearRange = ORIGIN_YEARS,
     years: YearRange = OBSERVED,
@@ -102,38 +105,32 @@ def rolling_origin_errors(
 ) -> DataFrame:
     """Errors by model, origin year and distance, had every group forecast from each origin.
 
-    The ``naive`` model repeats the latest point. A group's fit only changes at a point, so one
-    running fit per point serves all origins up to the next point.
+    ``series`` comes from ``yearly_series``. The ``naive`` model repeats the latest point.
     """
-    by_year = Window.partitionBy(*keys).orderBy("year")
-    whole_group = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    with_future = points.select(
-        "*",
-        F.lead("year").over(by_year).alias("next_year"),
-        F.collect_list(F.struct("year", "rate")).over(whole_group).alias("all_points"),
-    )
+    replays = series.withColumn("origin_year", each_year(origins))
+    known_rates = [f"IF({year} <= origin_year, rates[{slot}], NULL)" for slot, year in enumerate(years)]
     trends = (
-        fit_running_trends(with_future, keys, [0, *TREND_MODELS.values()], years)
-        .withColumns(
-            {
-                "model": F.when(F.col("degree") == 0, "naive").otherwise(model_name()),
-                "c0": F.expr("IF(degree = 0, rate, c0)"),
-                "first_origin": F.expr(f"greatest(year, {origins.first})"),
-                "last_origin": F.expr(f"least(next_year - 1, {origins.last})"),
-            }
-        )
-        .where(f"point_count >= {min_points} AND next_year IS NOT NULL AND first_origin <= last_origin")
+        fit_series(replays, "origin_year", [_NAIVE, *TREND_MODELS.values()], years)
+        .where(F.col("point_count") >= min_points)
+        .withColumn("c0", F.expr(f"IF(degree = {_NAIVE}, coalesce({', '.join(reversed(known_rates))}), c0)"))
     )
     targets = (
-        trends.selectExpr("* EXCEPT (year, rate)", "explode(sequence(first_origin, last_origin)) AS origin_year")
-        .selectExpr("*", "inline(all_points)")
-        .where("year > origin_year")
+        trends.withColumn("years_ahead", each_year(YearRange(1, years.last - origins.first)))
+        .withColumn("year", F.col("origin_year") + F.col("years_ahead"))
+        .withColumn("rate", F.expr(f"get(rates, year - {years.first})"))
+        .where("rate IS NOT NULL")
     )
-    return (
+    errors = (
         targets.withColumn("error", F.col("rate") - trend_value(targets))
-        .groupBy("model", "origin_year", F.expr("year - origin_year AS years_ahead"))
-        .agg(F.expr("count(*) AS forecasts"), F.expr("avg(abs(error)) AS mae"), F.expr("sqrt(avg(error * error)) AS rmse"))
+        .groupBy("degree", "origin_year", "years_ahead")
+        .agg(
+            F.expr("count(*) AS forecasts"),
+            F.expr("avg(abs(error)) AS mae"),
+            F.expr("sqrt(avg(error * error)) AS rmse"),
+        )
     )
+    model = F.when(F.col("degree") == _NAIVE, "naive").otherwise(model_name())
+    return errors.select(model.alias("model"), *errors.drop("degree").columns)
 
 
 def select_degree(

@@ -21,15 +21,19 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").select("file_id", csv_text.column_names(F.col("line_text")).alias("names"))
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str], key: str = "file_id") -> DataFrame:
+def parse_lines(
+    lines: DataFrame, headers: DataFrame, columns: Sequence[str], key: str = "file_id", header_bytes: int | None = None
+) -> DataFrame:
     """Add ``columns`` to each line as text, taken from wherever its file's header puts them.
 
     Empty and absent fields are null. ``headers`` has a row per ``key`` with the column ``names``;
-    its other columns come along, and so does the ``field_count`` of the line.
+    its other columns come along, and so does the ``field_count`` of the line. ``header_bytes`` is
+    its size, if that is known already.
     """
     positions = F.array(*(csv_text.position_of(F.col("names"), column) for column in columns))
     layouts = headers.withColumn("positions", positions).drop("names")
-    split = lookup(lines, layouts, [key]).withColumn("fields", csv_text.split_fields(F.col("line_text")))
+    matched = lookup(lines, layouts, [key], table_bytes=header_bytes)
+    split = matched.withColumn("fields", csv_text.split_fields(F.col("line_text")))
     picked = split.selectExpr(
         "* EXCEPT (fields, positions)",
         "size(fields) AS field_count",

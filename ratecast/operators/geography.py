@@ -1,9 +1,6 @@
 """Rates on a grid of longitude and latitude."""
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +8,6 @@ from ratecast.functions.columns import all_present, weighted_mean
 from ratecast.operators.averages import group_means
 from ratecast.settings import COUNTY_AND_CAUSE, NEGLIGIBLE
 
-# Tasks receive this module's code with their work, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _ON_THE_MAP = "abs(longitude) <= 180 AND abs(latitude) <= 90"
 AROUND = tuple((dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1))
 

@@ -1,4 +1,4 @@
-"""First looks at a table of any schema. Each profile covers all columns in a single scan."""
+"""First looks at a table of any schema. Each profile covers all columns and reads each of them once."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from ratecast.functions import csv_text, numbers
-from ratecast.functions.columns import named
+from ratecast.functions.columns import named, weighted_mean
 
 
 def _per_column(frame: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
@@ -30,30 +30,32 @@ def describe_schema(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.tvf.inline(F.array(*rows))
 
 
+def value_counts(text: DataFrame) -> DataFrame:
+    """For a frame of text columns: ``column_name``, ``value`` and its number of ``copies``.
+
+    Text repeats a lot, so patterns and comparisons are far cheaper on these rows than on the
+    table. Nulls aren't counted, but every column has a null row with 0 copies.
+    """
+    values = text.unpivot([], [named(name) for name in text.columns], "column_name", "value")
+    counted = values.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+    return counted.union(describe_schema(text).selectExpr("column_name", "CAST(NULL AS STRING)", "0L"))
+
+
 def infer_schema(text: DataFrame) -> DataFrame:
     """For a frame of text columns, the narrowest type that holds all values of each."""
-    return _per_column(
-        text,
-        {
-            name: [
-                F.lit(ordinal).alias("ordinal"),
-                csv_text.type_name(F.max(csv_text.type_rank(named(name)))).alias("inferred_type"),
-                F.count(named(name)).alias("filled"),
-            ]
-            for ordinal, name in enumerate(text.columns, start=1)
-        },
+    return (
+        value_counts(text)
+        .groupBy("column_name")
+        .agg(F.max(csv_text.type_rank(F.col("value"))).alias("widest"), F.sum("copies").alias("filled"))
+        .select(
+            F.array_position(F.lit(text.columns), F.col("column_name")).cast("int").alias("ordinal"),
+            "column_name",
+            csv_text.type_name(F.col("widest")).alias("inferred_type"),
+            "filled",
+        )
     )
 
 
-def _finite_number(field: StructField) -> Column:
-    column = named(field.name)
-    if isinstance(field.dataType, StringType):
-        return numbers.to_finite_double(column)
-    if isinstance(field.dataType, NumericType):
-        return F.when(numbers.is_finite(column), column.cast("double"))
-    return F.lit(None).cast("double")
-
-
 def summary_statistics(frame: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and extremes of every column.
 
@@ -61,23 +63,50 @@ def summary_statistics(frame: DataFrame) -> DataFrame:
     that one NaN or one stray word doesn't blank them. Text columns also get their least and
     greatest value in code point order.
     """
-    inputs, measures = [], {}
-    for index, field in enumerate(frame.schema):
-        value, number = f"value{index}", f"number{index}"
-        inputs += [named(field.name).alias(value), _finite_number(field).alias(number)]
-        is_text = isinstance(field.dataType, StringType)
-        aggregates = {
-            "filled": f"count({value})",
-            "number_count": f"count({number})",
-            "mean": f"avg({number})",
-            "stddev": f"stddev_samp({number})",
-            "min_number": f"min({number})",
-            "max_number": f"max({number})",
-            "min_text": f"min({value})" if is_text else "CAST(NULL AS STRING)",
-            "max_text": f"max({value})" if is_text else "CAST(NULL AS STRING)",
-        }
-        measures[field.name] = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return _per_column(frame.select(*inputs), measures)
+    texts = [named(field.name) for field in frame.schema if isinstance(field.dataType, StringType)]
+    others = [field for field in frame.schema if not isinstance(field.dataType, StringType)]
+    if not others:
+        return _text_statistics(frame)
+    typed = _per_column(frame, {field.name: _typed_statistics(field) for field in others})
+    return _text_statistics(frame.select(*texts)).unionByName(typed) if texts else typed
+
+
+def _text_statistics(text: DataFrame) -> DataFrame:
+    """The deviation is taken around the mean, which is broadcast as one row per column."""
+    values = value_counts(text).withColumn("number", numbers.to_finite_double(F.col("value")))
+    values = values.withColumn("weight", F.expr("IF(number IS NULL, 0, copies)"))
+    means = values.groupBy("column_name").agg(weighted_mean("number", "weight").alias("mean"))
+    return (
+        values.join(F.broadcast(means), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(copies) AS filled"),
+            F.expr("sum(weight) AS number_count"),
+            F.expr("max(mean) AS mean"),
+            F.expr("sqrt(try_divide(sum(weight * pow(number - mean, 2)), sum(weight) - 1)) AS stddev"),
+            F.expr("min(number) AS min_number"),
+            F.expr("max(number) AS max_number"),
+            F.expr("min(value) AS min_text"),
+            F.expr("max(value) AS max_text"),
+        )
+    )
+
+
+def _typed_statistics(field: StructField) -> list[Column]:
+    column = named(field.name)
+    is_numeric = isinstance(field.dataType, NumericType)
+    number = (F.when(numbers.is_finite(column), column) if is_numeric else F.lit(None)).cast("double")
+    no_text = F.lit(None).cast("string")
+    return [
+        F.count(column).alias("filled"),
+        F.count(number).alias("number_count"),
+        F.avg(number).alias("mean"),
+        F.stddev_samp(number).alias("stddev"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        no_text.alias("min_text"),
+        no_text.alias("max_text"),
+    ]
 
 
 def is_missing(field: StructField) -> Column:

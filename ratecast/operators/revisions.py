@@ -68,10 +68,11 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def newer_than(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners that were published after whatever revision ``stored`` holds for their figure."""
-    applied = stored.where("revision_id IS NOT NULL").selectExpr(*FIGURE, "struct(published_at, revision_id) AS applied")
+    order = "struct(published_at, revision_id)"
+    applied = stored.where("revision_id IS NOT NULL").selectExpr(*FIGURE, f"{order} AS applied")
     return (
         winners.join(applied, list(FIGURE), "left")
-        .where("applied IS NULL OR struct(published_at, revision_id) > applied")
+        .where(f"applied IS NULL OR {order} > applied")
         .drop("applied")
     )
 
@@ -120,7 +121,7 @@ def weekly_activity(messages: DataFrame) -> DataFrame:
 
 
 def outside_band(revisions: DataFrame, trends: DataFrame) -> DataFrame:
-    """The new values that miss the band of their series' trend. Works on a stream of revisions too."""
+    """The new values that miss the band of their series' trend."""
     return (
         predict(revisions.where("rate IS NOT NULL").join(trends, list(SERIES)))
         .where(f"rate < lower - {NEGLIGIBLE}D OR rate > upper + {NEGLIGIBLE}D")

@@ -17,7 +17,7 @@ import re
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.settings import BAND_Z, OBSERVED, TREND_MODELS, YearRange
@@ -42,13 +42,33 @@ def fit_trends(
     return _solve(_with_terms(points, max(degrees), years).groupBy(*keys).agg(*moments, *also), degrees, years)
 
 
-def fit_running_trends(
-    points: DataFrame, keys: Sequence[str], degrees: Sequence[int], years: YearRange = OBSERVED
-) -> DataFrame:
-    """Give every point the trends of its group's points up to and including itself."""
-    so_far = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    moments = [F.expr(sql).over(so_far).alias(name) for name, sql in _moments(max(degrees)).items()]
-    return _solve(_with_terms(points, max(degrees), years).select("*", *moments), degrees, years)
+def fit_series(series: DataFrame, until: str, degrees: Sequence[int], years: YearRange = OBSERVED) -> DataFrame:
+    """Fit the ``rates`` on each row of ``yearly_series`` up to the year that the column ``until`` holds.
+
+    A row has all its points at hand, so the moments are plain arithmetic and nothing is grouped.
+    That makes it cheap to refit a series from many origins.
+    """
+    terms = _terms(max(degrees))
+    slots = range(len(years))
+    marked = series.selectExpr(
+        "*",
+        *(f"IF({year} <= {until} AND rates[{n}] IS NOT NULL, 1D, 0D) AS used{n}" for n, year in zip(slots, years)),
+        *(f"coalesce(rates[{n}], 0D) AS rate{n}" for n in slots),
+    ).selectExpr("*", " + ".join(f"used{n}" for n in slots) + " AS point_count")
+
+    def mean(*factors: str) -> str:
+        rate_power = factors.count("y")
+        year_power = sum(terms.index(factor) + 1 for factor in factors if factor != "y")
+        products = (
+            f"{(year - years.centre) ** year_power}D * used{n}" + f" * rate{n}" * rate_power
+            for n, year in zip(slots, years)
+        )
+        return f"({' + '.join(products)}) / greatest(point_count, 1)"
+
+    means = marked.selectExpr("*", *(f"{mean(term)} AS mean_{term}" for term in terms))
+    pairs = combinations_with_replacement(terms, 2)
+    moments = means.selectExpr("*", *(f"{mean(a, b)} - mean_{a} * mean_{b} AS cov_{a}_{b}" for a, b in pairs))
+    return _solve(moments, degrees, years)
 
 
 def _terms(degree: int) -> list[str]:
@@ -61,7 +81,8 @@ def _with_terms(points: DataFrame, degree: int, years: YearRange) -> DataFrame:
     offset = f"CAST(year - {years.centre} AS DOUBLE)"
     values = [*(" * ".join([offset] * power) for power in range(1, degree + 1)), "rate"]
     fitted = f"year >= {years.first} AND year <= {years.last}"
-    return points.selectExpr("*", *(f"IF({fitted}, {sql}, NULL) AS {term}" for term, sql in zip(_terms(degree), values)))
+    terms = [f"IF({fitted}, {sql}, NULL) AS {term}" for term, sql in zip(_terms(degree), values)]
+    return points.selectExpr("*", *terms)
 
 
 def _moments(degree: int) -> dict[str, str]:
@@ -93,7 +114,8 @@ def _solve(moments: DataFrame, degrees: Sequence[int], years: YearRange) -> Data
         for column in terms[degree:]:
             scaled = f"try_divide({matrix[pivot, column]}, {matrix[pivot, pivot]})"
             for row in terms:
-                step[row, column] = scaled if row == pivot else f"{matrix[row, column]} - {matrix[row, pivot]} * {scaled}"
+                step[row, column] = f"{matrix[row, column]} - {matrix[row, pivot]} * {scaled}"
+            step[pivot, column] = scaled
         names = {cell: f"step{degree}_{cell[0]}_{cell[1]}" for cell in step}
         moments = moments.selectExpr("*", *(f"{sql} AS {names[cell]}" for cell, sql in step.items()))
         matrix |= names

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import backtests
-from ratecast.plans.inputs import points_of
+from ratecast.plans.inputs import points_of, series_of
 from ratecast.settings import SERIES, STATE
 
 
@@ -14,7 +14,7 @@ def state_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's error grows with distance, forecasting all county series from 2013 to 2019."""
-    return backtests.rolling_origin_errors(points_of(spark, data_dir, SERIES), SERIES)
+    return backtests.rolling_origin_errors(series_of(spark, data_dir, SERIES), SERIES)
 
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

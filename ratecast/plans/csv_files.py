@@ -22,8 +22,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load files of all layouts into one typed table, with the rejected records in a quarantine."""
-    observations, _ = load_csv_files(spark, restore_csv_files(spark, data_dir), output_folder(spark, out_dir))
-    return observations
+    return load_csv_files(spark, restore_csv_files(spark, data_dir), output_folder(spark, out_dir))["observations"]
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ def forecast_job_rerun(
     """A recovery drill: stop a default run halfway, then run again in its folder with another horizon."""
     out_dir = output_folder(spark, out_dir)
     data_path = table_path(data_dir, "mortality_rates")
-    run_forecast(spark, data_path, out_dir, data_format="parquet", stop_after=outputs.LINEAR_FORECAST.name)
+    first_half = [outputs.NATIONAL_RATES, outputs.LINEAR_FORECAST]
+    run_forecast(spark, data_path, out_dir, data_format="parquet", only=first_half)
     run_forecast(spark, data_path, out_dir, start_year, end_year, data_format="parquet")
     return read_forecast(spark, out_dir)
 

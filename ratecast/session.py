@@ -1,17 +1,15 @@
 """A Spark session for the command line. Library functions use the session they are given."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,8 +21,24 @@ def create_session(master: str | None = None, options: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't wait for each other."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -8,22 +8,29 @@ Files under a folder called ``file_id=<n>`` are the parts, in path order, of the
 and each repeats the header. Any other file gets a hash of its path as its id.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions import csv_text
 from ratecast.operators.lookups import lookup, size_in_bytes
-from ratecast.sources.workspace import checkpoint, stage
+from ratecast.sources.workspace import checkpoint, staged
 
 LINES_PER_PART = 1_000_000
 
 
-def _file_id(path: Column) -> Column:
+def _file_id(path: str) -> Column:
     return F.coalesce(F.regexp_extract(path, r".*/file_id=(-?\d+)/", 1).try_cast("bigint"), F.xxhash64(path))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id`` and ``source_file`` of the files below a folder. None of them is opened."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.select(_file_id("_metadata.file_path").alias("file_id"), F.col("path").alias("source_file"))
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """Lines of a text scan or stream, with their ``source_file`` and the start of their split."""
     return text.selectExpr(
@@ -39,19 +46,15 @@ def find_headers(lines: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.min_by("line_text", "read_order").alias("header"))
     )
-    return checkpoint(
-        first_lines.select(
-            "source_file",
-            _file_id(F.col("source_file")).alias("file_id"),
-            csv_text.column_names(F.col("header")).alias("names"),
-        )
-    )
+    names = csv_text.column_names(F.col("header"))
+    return checkpoint(first_lines.select("source_file", _file_id("source_file").alias("file_id"), names.alias("names")))
 
 
 def _all_column_names(headers: DataFrame) -> list[str]:
     """Every name that some header has, roughly in the order of the headers."""
     names = headers.select(F.posexplode("names").alias("position", "name")).where("name != ''")
-    return [name for _, name in sorted(names.groupBy("name").agg(F.min("position")).select("min(position)", "name").collect())]
+    earliest = names.groupBy("name").agg(F.min("position").alias("position"))
+    return [name for _, name in sorted(earliest.select("position", "name").collect())]
 
 
 def read_csv_folder(
@@ -64,7 +67,7 @@ def read_csv_folder(
     """
     headers = find_headers(locate_lines(spark.read.text(path, recursiveFileLookup=True)))
     columns = _all_column_names(headers) if columns is None else columns
-    positions = {f"position{index}": csv_text.position_of(F.col("names"), name) for index, name in enumerate(columns)}
+    positions = {f"position{n}": csv_text.position_of(F.col("names"), name) for n, name in enumerate(columns)}
     layouts = headers.withColumns(positions).drop("names")
     layouts_bytes, *positions_in_use = layouts.agg(size_in_bytes(), *map(F.collect_set, positions)).first()
 
@@ -75,42 +78,44 @@ def read_csv_folder(
         path, ", ".join(f"field{n} string" for n in range(width)), header=True, escape='"', recursiveFileLookup=True
     ).withColumn("source_file", F.col("_metadata.file_path"))
 
-    def pick(position: str, used: Sequence[int]) -> Column:
-        cases = "".join(f" WHEN {n} THEN field{n}" for n in sorted(used) if n >= 0)
-        return F.expr(f"CASE {position} WHEN -1 THEN CAST(NULL AS STRING){cases} END")
-
+    picked = [_field_at(*choice).alias(name) for name, *choice in zip(columns, positions, positions_in_use)]
     origin = ["file_id", "source_file"] if with_origin else []
-    return lookup(fields, layouts, ["source_file"], table_bytes=layouts_bytes).select(
-        *origin, *(pick(position, used).alias(name) for name, position, used in zip(columns, positions, positions_in_use))
-    )
+    return lookup(fields, layouts, ["source_file"], table_bytes=layouts_bytes).select(*origin, *picked)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files below a folder as rows of ``file_id``, ``line_no`` and ``line_text``.
+def _field_at(position: str, in_use: Sequence[int]) -> Column:
+    """The field that a column of positions points to. Only those ``in_use`` are named, so only they are parsed."""
+    cases = "".join(f" WHEN {n} THEN field{n}" for n in sorted(in_use) if n >= 0)
+    return F.expr(f"CASE {position} WHEN -1 THEN CAST(NULL AS STRING){cases} END")
+
+
+@contextmanager
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> Iterator[DataFrame]:
+    """Files or folders as rows of ``file_id``, ``line_no`` and ``line_text``, for the length of a block.
 
     A line's number is its place within its split plus the lines of the splits before, so no task
     has to see a whole file.
     """
-    located = locate_lines(spark.read.text(path, recursiveFileLookup=True))
-    lines = stage(located.withColumn("read_order", F.monotonically_increasing_id()), "csv-lines")
+    located = locate_lines(spark.read.text(paths, recursiveFileLookup=True))
     in_file = Window.partitionBy("file_id").orderBy("source_file", "split_start")
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_file) > 1)
-    splits = (
-        lines.groupBy("source_file", "split_start")
-        .agg(F.min("read_order").alias("first_read"), F.max("read_order").alias("last_read"))
-        .withColumn("file_id", _file_id(F.col("source_file")))
-        .withColumn("first_read", F.col("first_read") + repeats_header.cast("int"))
-        .withColumn("last_line_no", F.sum(F.expr("last_read - first_read + 1")).over(in_file))
-    )
-    return (
-        lookup(lines, checkpoint(splits), ["source_file", "split_start"])
-        .where("read_order >= first_read")
-        .selectExpr("file_id", "last_line_no - (last_read - read_order) AS line_no", "line_text")
-    )
+    with staged(located.withColumn("read_order", F.monotonically_increasing_id())) as lines:
+        splits = (
+            lines.groupBy("source_file", "split_start")
+            .agg(F.min("read_order").alias("first_read"), F.max("read_order").alias("last_read"))
+            .withColumn("file_id", _file_id("source_file"))
+            .withColumn("first_read", F.col("first_read") + repeats_header.cast("int"))
+            .withColumn("last_line_no", F.sum(F.expr("last_read - first_read + 1")).over(in_file))
+        )
+        yield (
+            lookup(lines, checkpoint(splits), ["source_file", "split_start"])
+            .where("read_order >= first_read")
+            .selectExpr("file_id", "last_line_no - (last_read - read_order) AS line_no", "line_text")
+        )
 
 
 def write_csv_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Turn numbered lines back into CSV files below a new folder: the reverse of ``read_numbered_lines``.
+    """Turn numbered lines back into CSV files below a new folder: the reverse of ``numbered_lines``.
 
     A long file becomes several parts, so that no task writes more than ``lines_per_part`` of it.
     """

@@ -1,33 +1,35 @@
 """Folder operations through Hadoop's file system, so that they work wherever Spark can write."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's own type."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that fit a glob pattern."""
-    file_system, located = _locate(spark, pattern)
+    file_system, located = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.mkdirs(located)
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that doesn't exist yet, on the same file system."""
-    file_system, located = _locate(spark, source)
-    if not file_system.rename(located, _locate(spark, target)[1]):
+    file_system, located = locate(spark, source)
+    if not file_system.rename(located, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files below a folder."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()

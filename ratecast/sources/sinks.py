@@ -1,11 +1,14 @@
 """Published outputs. Each is a named subfolder of an output folder and is replaced as a whole."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.session import run_together
+
 # RFC 4180 with a header, and no trimming: 'BR ' and 'BR' are different codes.
 _CSV_FORMAT = {
     "header": True,
@@ -28,12 +31,12 @@ class CsvOutput:
 
     name: str
     columns: str
-    order_by: Sequence[str] = ()
+    order_by: tuple[str, ...] = ()
 
     def write(self, frame: DataFrame, out_dir: str) -> None:
         """Replace the output with the rows of ``frame``."""
         if self.order_by:
-            frame = frame.repartition(1).sortWithinPartitions(*self.order_by)
+            frame = frame.coalesce(1).sortWithinPartitions(*self.order_by)
         header = [column.split()[0] for column in self.columns.split(",")]
         headed = frame.select(*(F.col(name.lower()).alias(name) for name in header))
         headed.write.mode("overwrite").options(**_CSV_FORMAT).csv(f"{out_dir}/{self.name}")
@@ -60,6 +63,11 @@ class RecordOutput:
         """Replace the record with the one row of ``frame``."""
         frame.write.mode("overwrite").json(f"{out_dir}/{self.name}", ignoreNullFields=False)
 
+    def write_values(self, spark: SparkSession, values: Mapping[str, object], out_dir: str) -> None:
+        """Replace the record with plain values by name."""
+        literals = [F.lit(value).alias(name) for name, value in values.items()]
+        self.write(spark.range(1, numPartitions=1).select(*literals), out_dir)
+
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
         """The record as a frame of one row."""
         return spark.read.schema(self.columns).json(f"{out_dir}/{self.name}")
@@ -69,3 +77,10 @@ def publish_table(frame: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` of an output folder and return it as read back."""
     frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{out_dir}/{name}")
+
+
+def publish_tables(frames: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """``publish_table`` for several frames by name, side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = [partial(publish_table, frame, out_dir, name) for name, frame in frames.items()]
+    return dict(zip(frames, run_together(spark, writes)))

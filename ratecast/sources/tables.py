@@ -20,6 +20,8 @@ SCHEMAS = {
     "forecast_requests": "request_id bigint, locationabbr string, model string, start_year int, end_year int",
     "state_codes": "locationabbr string, state_name string, region_name string",
 }
+# The columns that identify a county series.
+SERIES_SCHEMA = "locationid bigint, topic string, stratification1 string"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -4,10 +4,13 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecast.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MOST_ROWS_PER_PARTITION = 500_000
 
@@ -39,11 +42,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet. Suits large frames whose readers need only some columns."""
-    path = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a large frame as Parquet for the length of a block, so that readers skip what they don't need.
+
+    The copy lies in a folder that is made here under a random name and removed at the end of the
+    block. Whatever is derived from it must have been written or checkpointed by then.
+    """
+    spark = frame.sparkSession
+    own_folder = new_folder(spark, "staged")
+    frame.write.mode("errorifexists").parquet(own_folder)
+    try:
+        yield spark.read.schema(frame.schema).parquet(own_folder)
+    finally:
+        file_system, located = locate(spark, own_folder)
+        file_system.delete(located, True)
 
 
 def fixed_layout(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:

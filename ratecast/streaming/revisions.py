@@ -2,9 +2,13 @@
 
 A message can be delivered again, or for the first time, any number of months late, and still has
 to count exactly once. A watermark would forget ids and drop such messages, so there is none. The
-ids are kept in disk-backed state instead.
+ids are kept on disk instead.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,25 +19,42 @@ from ratecast.operators.series import yearly_points
 from ratecast.operators.trends import fit_trends
 from ratecast.settings import FIGURE, OBSERVED, SERIES, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
-from ratecast.sources.folders import make_folder
+from ratecast.sources.tables import SERIES_SCHEMA
 from ratecast.streaming import runner
 from ratecast.streaming.runner import StreamOptions
 
-_SERIES_SCHEMA = "locationid bigint, topic string, stratification1 string"
+_LATEST_SCHEMA = f"{SERIES_SCHEMA}, year int, revision_id bigint, withdrawn boolean, rate double, revision_count bigint"
+_ACTIVITY_SCHEMA = "week_start date, locationabbr string, messages bigint, withdrawals bigint, late_messages bigint"
+_LINE_SCHEMA = f"{SERIES_SCHEMA}, centre int, c0 double, c1 double, rmse double"
+_ALERT_SCHEMA = f"revision_id bigint, {SERIES_SCHEMA}, year int, data_value double, lower double, upper double"
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["revision_id"]
+        yield batch.take(pc.index_in(ids.unique(), ids))
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each ``revision_id`` of a stream once, in the batch that first brings it.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of one message
+    would land in a single task. Copies are thinned out where they are read, before that shuffle.
+    """
+    return messages.mapInArrow(_without_copies, messages.schema).dropDuplicates(["revision_id"])
 
 
 class LatestRevisions:
     """Holds the winning correction of every figure, and how many different ones it has had."""
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
-        schema = f"{_SERIES_SCHEMA}, year int, revision_id bigint, withdrawn boolean, rate double, revision_count bigint"
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/figures", schema, FIGURE)
+        self.table = KeyedTable(spark, f"{folder}/figures", _LATEST_SCHEMA, FIGURE)
         self.years = years
 
     def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start or resume on a stream of raw messages."""
-        distinct = revisions.usable_revisions(stream, self.years).dropDuplicates(["revision_id"])
+        distinct = first_deliveries(revisions.usable_revisions(stream, self.years).drop("received_at"))
         winners = revisions.winning_revisions(distinct).withColumn("withdrawn", F.col("rate").isNull())
         writer = runner.each_batch_once(winners, "update", self.table.upsert)
         return runner.start(stream.sparkSession, writer, self.folder, options, growing_state=True)
@@ -47,14 +68,15 @@ class RevisionActivity:
     """Counts messages per state and week of publication. Late ones update weeks already published."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "week_start date, locationabbr string, messages bigint, withdrawals bigint, late_messages bigint"
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/weeks", schema, ["week_start", "locationabbr"])
+        self.table = KeyedTable(spark, f"{folder}/weeks", _ACTIVITY_SCHEMA, ["week_start", "locationabbr"])
 
     def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start or resume on a stream of raw messages."""
-        activity = revisions.weekly_activity(stream.dropDuplicates(["revision_id"]))
-        writer = runner.each_batch_once(activity, "update", self.table.upsert)
+        distinct = first_deliveries(
+            stream.select("revision_id", "published_at", "received_at", "change_type", "locationabbr")
+        )
+        writer = runner.each_batch_once(revisions.weekly_activity(distinct), "update", self.table.upsert)
         return runner.start(stream.sparkSession, writer, self.folder, options, growing_state=True)
 
     def read(self) -> DataFrame:
@@ -65,31 +87,33 @@ class RevisionActivity:
 class BandAlerts:
     """Appends an alert for each new value that misses the band of its series' line.
 
-    The lines are fitted once, by ``fit``, so that a bad correction can't widen its own band.
-    Repeats are dropped after the check, so the state holds only the ids of alerts.
+    The lines are fitted once, by ``fit``, so that a bad correction can't widen its own band. The
+    table of alerts itself tells which messages have had one, so the stream needs no state. That
+    leaves adaptive execution on, which splits the join of a series with very many messages.
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
-        self.spark = spark
         self.folder = folder
-        self.trends = AppendTable(spark, f"{folder}/trends", f"{_SERIES_SCHEMA}, centre int, c0 double, c1 double, rmse double")
+        self.lines = AppendTable(spark, f"{folder}/lines", _LINE_SCHEMA)
+        self.alerts = AppendTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
         self.years = years
 
     def fit(self, rows: DataFrame) -> None:
         """Store the line of every series with three points among the clean ``rows``, unless done before."""
         points = yearly_points(rows.where(all_present(SERIES)), SERIES, self.years)
-        self.trends.append(fit_trends(points, SERIES, years=self.years).where("point_count >= 3"), batch=0)
-        make_folder(self.spark, f"{self.folder}/alerts")
+        self.lines.append(fit_trends(points, SERIES, years=self.years).where("point_count >= 3"), batch=0)
 
     def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start or resume on a stream of raw messages."""
-        if not self.trends.has(0):
+        if not self.lines.has(0):
             raise RuntimeError("Fit the trends before starting the alerts.")
-        alerts = revisions.outside_band(revisions.usable_revisions(stream, self.years), self.trends.read())
-        writer = alerts.dropDuplicates(["revision_id"]).writeStream.format("parquet")
-        return runner.start(self.spark, writer.option("path", f"{self.folder}/alerts"), self.folder, options, True)
+        writer = revisions.usable_revisions(stream, self.years).writeStream.foreachBatch(self._append)
+        return runner.start(stream.sparkSession, writer, self.folder, options)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        schema = f"revision_id bigint, {_SERIES_SCHEMA}, year int, data_value double, lower double, upper double"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/alerts")
+        return self.alerts.read().drop("batch")
+
+    def _append(self, usable: DataFrame, batch: int) -> None:
+        outside = revisions.outside_band(usable, self.lines.read()).distinct()
+        self.alerts.append(outside.join(self.alerts.read(), "revision_id", "left_anti"), batch)

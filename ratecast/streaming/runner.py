@@ -1,12 +1,13 @@
 """Starting streams: bounded batches, saved progress, and writes that happen exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratecast.session import session_settings
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -52,7 +53,8 @@ def start(
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    with _session_settings(spark, settings):
+    # A stream copies the settings of its session as it starts.
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
@@ -68,19 +70,3 @@ def each_batch_once(changes: DataFrame, output_mode: str, write: Callable[[DataF
             rows.write.format("noop").mode("append").save()
 
     return changes.writeStream.outputMode(output_mode).foreachBatch(handle)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream copies its session's settings as it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,8 +1,5 @@
 """Helpers for building small frames and comparing results."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -58,16 +55,3 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, relative: float = 1e-
         else:
             differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
             assert not differences[:5], f"{len(differences)} values of {name} differ"
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from ratecast.plans import inputs_sql, models, national, profiles
+from ratecast.session import session_settings
 from ratecast.settings import SERIES
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 KEYS = list(SERIES)
 STATE_GROUP = ["locationabbr", "topic", "stratification1"]
@@ -30,7 +31,7 @@ def points(rows) -> pd.DataFrame:
 def repeatable(spark, data_dir, query) -> pd.DataFrame:
     """A query's result, after checking that other file splits and partitions don't change it."""
     first = query(spark, data_dir).toArrow()
-    with settings(spark, OTHER_LAYOUT):
+    with session_settings(spark, OTHER_LAYOUT):
         assert_same_rows(query(spark, data_dir).toArrow(), first)
     return first.to_pandas()
 

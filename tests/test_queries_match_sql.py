@@ -1,34 +1,40 @@
 """Every query with an exact result gives the same rows as its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from ratecast.plans import national, national_sql, reports, reports_sql
+from ratecast.plans.catalog import QUERIES
 from tests.support import assert_same_rows
 
-MODULES = ["quality", "profiles", "averages", "national", "forecasts", "backtests", "csv_files", "reports"]
-MODULES += ["revisions", "streams"]
 FOREST_COLUMNS = ["forest_pred", "forest_lower", "forest_upper"]
 
 
-def queries_with_sql():
-    for name in MODULES:
-        queries, statements = import_module(f"ratecast.plans.{name}"), import_module(f"ratecast.plans.{name}_sql")
-        for constant, sql in vars(statements).items():
-            query = getattr(queries, constant.lower(), None)
-            if constant.isupper() and callable(query):
-                yield pytest.param(query, sql, id=query.__name__)
+def statement_of(name: str) -> str | None:
+    """The constant of the query's name in the SQL module beside it, if there is one."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, duck, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir).toArrow(), duck.sql(sql).to_arrow_table())
+STATEMENTS = {name: statement_of(name) for name in QUERIES if statement_of(name)}
+STATEMENTS["national_regression_forecast"] = national_sql.NATIONAL_LINEAR_FORECAST
 
 
-def test_mllib_line_matches_sql(spark, duck, data_dir):
-    expected = duck.sql(national_sql.NATIONAL_LINEAR_FORECAST).to_arrow_table()
-    assert_same_rows(national.national_regression_forecast(spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected queries, started side by side: on small tables they mostly wait for the scheduler."""
+    tests = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(lambda q: q(spark.newSession(), data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_sql(running, duck, name):
+    assert_same_rows(running[name].result(), duck.sql(STATEMENTS[name]).to_arrow_table())
 
 
 @pytest.mark.parametrize(

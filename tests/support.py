@@ -1,5 +1,9 @@
 """Helpers for building small frames and comparing results."""
 
+import io
+from contextlib import redirect_stdout
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -55,3 +59,33 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, relative: float = 1e-
         else:
             differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
             assert not differences[:5], f"{len(differences)} values of {name} differ"
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write text files by relative name, with their line ends as given, and return the folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def written_lines(output: Path) -> list[str]:
+    """The lines of an output that must consist of one file."""
+    (part,) = output.glob("part-*")
+    return part.read_text().splitlines()
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints for a frame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*_args, **_options):
+    """Put in place of a function, to make a job crash there."""
+    raise Stopped

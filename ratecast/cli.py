@@ -91,6 +91,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_table(run(spark, args.data_path, **options), args.out_dir, f"{args.name}_result").show()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="ratecast", description="Clean, explore and forecast yearly death rates.")
@@ -101,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.add_argument("--data-path", "--data_path", required=True, help=reads)
         command.add_argument("--out-dir", "--out_dir", default="outputs", help="folder for the results")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
         command.set_defaults(run=run)
         return command
 
@@ -135,4 +143,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, run in QUERIES.items():
             print(f"{name}: {run.__doc__.splitlines()[0]}")
     else:
-        args.run(create_session(), args)
+        args.run(create_session(options=dict(args.conf)), args)

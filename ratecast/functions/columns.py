@@ -16,6 +16,15 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "true")
 
 
+def computed_once(*columns: Column) -> Column:
+    """Generator of one row with these ``columns``, for expressions that are costly or long.
+
+    Behind a plain projection, every later filter would compute them again. A generator also starts
+    a new method in the generated code, which keeps each method small enough for the JVM to compile.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate: the mean of ``value`` by ``weight``, which must be 0 where the value is null."""
     return F.expr(f"try_divide(sum({value} * {weight}), sum(CAST({weight} AS DOUBLE)))")

@@ -44,7 +44,7 @@ def run_forecast(
     which they don't after a run of ``only`` some of them.
     """
     rows = clean(_read_observations(spark, data_path, data_format), years)
-    state_points = checkpoint(yearly_points(rows, STATE, years))
+    state_points = checkpoint(yearly_points(rows, STATE))
     nation = NationalModels(pool_points(state_points, NATION), YearRange(start_year, end_year), years)
     named_states = state_points.where("locationabbr IS NOT NULL")
     builders = {

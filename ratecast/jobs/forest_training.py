@@ -30,7 +30,7 @@ _TUNING_SCHEMA = pa.schema(
 
 
 def _county_series(rows: DataFrame, years: YearRange) -> DataFrame:
-    return yearly_series(rows.where(all_present(SERIES)), SERIES, years).drop("row_counts")
+    return yearly_series(rows.where(all_present(SERIES)), SERIES, years).drop("row_count")
 
 
 def _last_years(years: YearRange) -> YearRange:

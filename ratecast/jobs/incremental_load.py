@@ -5,9 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.operators.cleaning import clean
-from ratecast.operators.csv_lines import file_headers, fingerprints, parse_lines
-from ratecast.operators.lookups import lookup, size_in_bytes
+from ratecast.operators.cleaning import is_clean
+from ratecast.operators.csv_lines import file_headers, fingerprint, line_checksums, parse_lines
+from ratecast.operators.lookups import measure
 from ratecast.settings import OBSERVED, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
 from ratecast.sources.csv_folder import list_files, numbered_lines
@@ -55,19 +55,28 @@ class FileTotals:
     def load(self, lines: DataFrame) -> None:
         """Take in those files among the numbered ``lines`` whose ``file_id`` is new."""
         last_run = self._finish_last_run()
-        new_lines = lines
-        if last_run:
-            seen = self.files().select("file_id", "status")
-            new_lines = lookup(lines, seen, ["file_id"], "left").where("status IS NULL")
-        verdicts = checkpoint(self._verdicts(fingerprints(new_lines)).join(file_headers(lines), "file_id"))
-        verdict_bytes = verdicts.agg(size_in_bytes()).first()[0]
-        if not verdict_bytes:
+        headers = checkpoint(file_headers(lines).join(self.files(), "file_id", "left_anti"))
+        header_bytes = measure(headers)
+        if not header_bytes:
             return
-        headers = verdicts.where("status = 'loaded'").select("file_id", "names")
-        records = parse_lines(lines, headers, ["year", "locationabbr", "data_value"], header_bytes=verdict_bytes)
-        self.journal.append(verdicts.unionByName(self._amounts(records), allowMissingColumns=True), last_run + 1)
+        cells = checkpoint(self._cells(parse_lines(lines, headers, [*_KEYS, "data_value"], header_bytes=header_bytes)))
+        verdicts = self._verdicts(cells.groupBy("file_id").agg(fingerprint().alias("fingerprint")))
+        amounts = (
+            cells.where("year IS NOT NULL")
+            .join(verdicts.where("status = 'loaded'"), "file_id", "left_semi")
+            .groupBy(*_KEYS)
+            .agg(F.count("*").alias("file_count"), F.sum("lines").alias("row_count"), F.sum("total").alias("total"))
+        )
+        self.journal.append(verdicts.unionByName(amounts, allowMissingColumns=True), last_run + 1)
         self._finish_last_run()
 
+    def _cells(self, records: DataFrame) -> DataFrame:
+        """Totals and checksums per file, state and year, from one pass. Unusable lines fall under the null year."""
+        year = F.when(is_clean(records, self.years), F.col("year").try_cast("int"))
+        value = F.when(F.col("year").isNotNull(), F.col("data_value").try_cast("double"))
+        cells = records.withColumn("year", year).groupBy("file_id", *_KEYS)
+        return cells.agg(F.sum(value).alias("total"), *line_checksums())
+
     def _verdicts(self, new_files: DataFrame) -> DataFrame:
         """Of files with the same content, one loaded earlier wins, or else the lowest new id."""
         earlier = self.files().where("status = 'loaded'").selectExpr("fingerprint", "file_id AS earlier_id")
@@ -83,17 +92,6 @@ class FileTotals:
             "nullif(original, file_id) AS copy_of",
         )
 
-    def _amounts(self, records: DataFrame) -> DataFrame:
-        return (
-            clean(records, self.years)
-            .groupBy(*_KEYS)
-            .agg(
-                F.count_distinct("file_id").alias("file_count"),
-                F.count("*").alias("row_count"),
-                F.sum("data_value").alias("total"),
-            )
-        )
-
     def _finish_last_run(self) -> int:
         """Add the journal's last run to the totals it touches, unless done before. Returns its number, or 0."""
         run = max(self.journal.batches(), default=0)

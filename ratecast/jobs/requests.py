@@ -22,7 +22,7 @@ _AREA = "IF(locationabbr IS NULL, 'nation', concat('state:', locationabbr))"
 def store_trends(rows: DataFrame, out_dir: str, years: YearRange = OBSERVED) -> None:
     """Fit every model for the nation and each state in one scan, and replace the stored trends."""
     areas = F.expr(f"explode(array_distinct(array('nation', {_AREA})))")
-    points = pool_points(yearly_points(rows, STATE, years).withColumn("area", areas), ["area"])
+    points = pool_points(yearly_points(rows, STATE).withColumn("area", areas), ["area"])
     trends = supported_trends(points, ["area"], list(TREND_MODELS.values()), years).withColumn("model", model_name())
     publish_table(trends.select("area", "model", "centre", "c0", "c1", "c2", "rmse"), out_dir, TRENDS_TABLE)
 

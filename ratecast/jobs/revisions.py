@@ -9,7 +9,7 @@ from ratecast.functions.columns import all_present
 from ratecast.operators import revisions
 from ratecast.operators.cleaning import clean
 from ratecast.operators.forecasts import line_value
-from ratecast.operators.series import yearly_points
+from ratecast.operators.series import series_points, yearly_series
 from ratecast.session import run_together
 from ratecast.settings import FIGURE, OBSERVED, SERIES, TARGET_YEAR, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
@@ -37,9 +37,9 @@ class RateStore:
 
         A series' figures are written side by side, so a later fit shrinks them before its shuffle.
         """
-        figures = yearly_points(clean(rates, self.years).where(all_present(SERIES)), SERIES, self.years)
+        series = yearly_series(clean(rates, self.years).where(all_present(SERIES)), SERIES, self.years)
         unrevised = {"revision_id": F.lit(None).cast("bigint"), "published_at": F.lit(None).cast("timestamp_ntz")}
-        self.figures.create(figures.withColumns(unrevised))
+        self.figures.create(series_points(series, self.years).withColumns(unrevised))
 
     def merge(self, messages: DataFrame, batch: int) -> None:
         """Apply a batch of raw messages, numbered from 1. Applying it again changes nothing."""

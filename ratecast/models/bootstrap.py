@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.forecasts import forecast
-from ratecast.operators.series import yearly_series
+from ratecast.operators.series import per_year
 from ratecast.operators.trends import fit_trends
 from ratecast.settings import HORIZON, OBSERVED, YearRange
 from ratecast.sources.workspace import checkpoint, fixed_layout
@@ -38,11 +38,11 @@ def draws_in_block(block: int, sizes: Sequence[int], resamples: int, seed: int)
 
 def resampled_points(rows: DataFrame, resamples: int, seed: int, years: YearRange = OBSERVED) -> DataFrame:
     """The yearly mean ``rate`` of every ``resample`` of the counties. Number 0 is the data as it is."""
-    series = yearly_series(rows.where("locationid IS NOT NULL"), ["locationid"], years)
-    laid_out, _ = fixed_layout(series, ["locationid"])
-    totals = [f"coalesce(rates[{slot}] * row_counts[{slot}], 0D) AS total{slot}" for slot in range(len(years))]
-    counts = [f"CAST(row_counts[{slot}] AS DOUBLE) AS count{slot}" for slot in range(len(years))]
-    counties = checkpoint(laid_out.selectExpr("spark_partition_id() AS block", *totals, *counts))
+    sums = rows.where("locationid IS NOT NULL").groupBy("locationid").agg(
+        F.concat(per_year("sum(data_value)", years), per_year("count(*)", years)).alias("totals_then_counts")
+    )
+    laid_out, _ = fixed_layout(sums, ["locationid"])
+    counties = checkpoint(laid_out.select(F.spark_partition_id().alias("block"), "totals_then_counts"))
     size_of = dict(counties.groupBy("block").count().collect())
     sizes = [size_of.get(block, 0) for block in range(max(size_of, default=0) + 1)]
     calendar = list(years)
@@ -50,13 +50,13 @@ def resampled_points(rows: DataFrame, resamples: int, seed: int, years: YearRang
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((resamples + 1, 2 * len(calendar)))
         for index, batch in enumerate(batches):
-            block = int(batch.pop("block").iloc[0])
+            block = int(batch["block"].iloc[0])
             if index == 0:
                 random = np.random.default_rng([seed, block, block + 1])
                 draws_left, counties_left = draws_in_block(block, sizes, resamples, seed), sizes[block]
             draws = random.binomial(draws_left, len(batch) / counties_left)
             draws_left, counties_left = draws_left - draws, counties_left - len(batch)
-            values = batch.to_numpy()
+            values = np.nan_to_num(np.stack(batch["totals_then_counts"]))
             sums[0] += values.sum(axis=0)
             for number, drawn in enumerate(draws, start=1):
                 sums[number] += np.bincount(random.integers(len(batch), size=drawn), minlength=len(batch)) @ values

@@ -45,4 +45,5 @@ def cluster_trends(
     slots = range(len(years))
     means = assigned.groupBy("cluster_id").agg(*(F.expr(f"avg(shape[{slot}]) AS mean{slot}") for slot in slots))
     squares = " + ".join(f"pow(shape[{slot}] - mean{slot}, 2)" for slot in slots)
-    return assigned.join(F.broadcast(means), "cluster_id").selectExpr(*keys, "cluster_id", f"sqrt({squares}) AS distance")
+    beside_means = assigned.join(F.broadcast(means), "cluster_id")
+    return beside_means.selectExpr(*keys, "cluster_id", f"sqrt({squares}) AS distance")

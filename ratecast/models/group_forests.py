@@ -74,7 +74,7 @@ def forest_curves(
         return rates.map(fit_series)
 
     curves = (
-        series.where(f"aggregate(row_counts, 0L, (a, b) -> a + b) >= {MIN_ROWS} AND size(array_compact(rates)) >= 2")
+        series.where(f"row_count >= {MIN_ROWS} AND size(array_compact(rates)) >= 2")
         .select(*keys, "rates", F.posexplode_outer(fit("rates")).alias("slot", "pred"))
         .selectExpr(
             *keys,

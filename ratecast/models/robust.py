@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.lookups import lookup, size_in_bytes
+from ratecast.operators.lookups import lookup, measure
 from ratecast.settings import OBSERVED, TARGET_YEAR, YearRange
 from ratecast.sources.workspace import checkpoint, staged
 
@@ -46,12 +46,12 @@ def robust_trends(
 def _minimise(values: DataFrame, keys: Sequence[str], moving: DataFrame) -> DataFrame:
     """Step all groups from their starting lines until each has settled."""
     settled = []
-    moving_bytes = moving.agg(size_in_bytes()).first()[0]
+    moving_bytes = measure(moving)
     for _ in range(MOST_STEPS):
         stepped = checkpoint(_step(lookup(values, moving, keys, table_bytes=moving_bytes), keys))
         settled.append(stepped.where("settled"))
         moving = stepped.where("NOT settled")
-        moving_bytes = moving.agg(size_in_bytes()).first()[0]
+        moving_bytes = measure(moving)
         if not moving_bytes:
             return reduce(DataFrame.union, settled)
     raise ArithmeticError(f"Some robust trends still move after {MOST_STEPS} steps.")

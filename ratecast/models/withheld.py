@@ -16,7 +16,7 @@ from ratecast.operators.cleaning import has_usable_year
 from ratecast.operators.geography import AROUND, county_cells
 from ratecast.operators.lookups import lookup
 from ratecast.operators.population import COUNTY_AND_STRATUM, population_series
-from ratecast.operators.series import yearly_series
+from ratecast.operators.series import per_year, yearly_series
 from ratecast.settings import CAUSE_AND_STRATUM, COUNTY_AND_CAUSE, NEGLIGIBLE, OBSERVED, SERIES, YearRange
 from ratecast.sources.workspace import checkpoint
 
@@ -89,11 +89,10 @@ def _series_with_context(rates: DataFrame, counties: DataFrame, population: Data
         numbers.to_finite_double(value).alias("data_value"),
         (value.isNull() | numbers.matches(value, WITHHELD_MARKS)).alias("is_withheld"),
     )
-    withheld = ", ".join(f"bool_or(year = {year} AND is_withheld)" for year in years)
     places = counties.select("locationid", "locationabbr").join(county_cells(counties, 1), "locationid", "left")
     return (
-        yearly_series(marked, SERIES, years, also=[F.expr(f"array({withheld}) AS withheld")])
-        .drop("row_counts")
+        yearly_series(marked, SERIES, years, also=[per_year("bool_or(is_withheld)", years).alias("withheld")])
+        .drop("row_count")
         .join(population_series(population, years), COUNTY_AND_STRATUM, "left")
         .join(places, "locationid", "left")
         .withColumn("weight", F.expr("sqrt(coalesce(array_max(populations), 1))"))

@@ -128,4 +128,5 @@ def approximate_quantiles(
         F.count("*").alias("row_count"), F.percentile_approx("data_value", fractions, accuracy).alias("rate")
     )
     paired = sketched.withColumn("pct", F.lit(list(percentages)))
-    return paired.select(*keys, "row_count", F.inline(F.arrays_zip("pct", "rate"))).select(*keys, "pct", "row_count", "rate")
+    quantiles = paired.select(*keys, "row_count", F.inline(F.arrays_zip("pct", "rate")))
+    return quantiles.select(*keys, "pct", "row_count", "rate")

@@ -1,52 +1,43 @@
-"""How well trends hold up against points, above all against points they were not fitted to."""
+"""How well trends hold up against points, above all against points they were not fitted to.
+
+All functions take the output of ``yearly_series``. A series carries its points through the fit, so
+trends are never joined back to them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.numbers import zero_below
-from ratecast.operators.forecasts import each_year
-from ratecast.operators.series import points_in
-from ratecast.operators.trends import fit_series, fit_trends, leverage, model_name, predict, trend_value
+from ratecast.operators.forecasts import above_band, below_band, each_year
+from ratecast.operators.series import series_points
+from ratecast.operators.trends import fit_series, model_name, nested_fits, predict, trend_value
 from ratecast.settings import NEGLIGIBLE, OBSERVED, TARGET_YEAR, TREND_MODELS, YearRange
 
-TRAINING_YEARS = YearRange(OBSERVED.first, 2017)
-TEST_YEARS = YearRange(2018, OBSERVED.last)
+LAST_TRAINING_YEAR = 2017
 ORIGIN_YEARS = YearRange(2013, 2019)
 
 # The naive model is a trend of degree 0 whose level is the latest point.
 _NAIVE = 0
-_ABOVE_BAND = f"rate > upper + {NEGLIGIBLE}D"
-_BELOW_BAND = f"rate < lower - {NEGLIGIBLE}D"
 
 
 def score_points(
-    points: DataFrame,
-    keys: Sequence[str],
-    fitted: YearRange,
-    scored: YearRange,
-    degrees: Sequence[int] = (1,),
-    min_points: int = 3,
+    series: DataFrame, fit_until: int, degrees: Sequence[int] = (1,), years: YearRange = OBSERVED, min_points: int = 3
 ) -> DataFrame:
-    """Set each point of the ``scored`` years beside its group's trends over the ``fitted`` years.
-
-    The scored points ride through the aggregation that fits, so there is no join back.
-    """
-    trends = fit_trends(points, keys, degrees, fitted, also=[points_in(scored).alias("scored")])
-    paired = trends.where(F.col("point_count") >= min_points).selectExpr("* EXCEPT (scored)", "inline(scored)")
-    return predict(paired.where("rate IS NOT NULL"))
+    """Set every point beside the ``pred`` and band of its series' trends up to the year ``fit_until``."""
+    trends = fit_series(series, degrees, YearRange(years.first, fit_until)).where(F.col("point_count") >= min_points)
+    return predict(series_points(trends, years))
 
 
 def holdout_errors(
-    points: DataFrame, keys: Sequence[str], training: YearRange = TRAINING_YEARS, test: YearRange = TEST_YEARS
+    series: DataFrame, keys: Sequence[str], fit_until: int = LAST_TRAINING_YEAR, years: YearRange = OBSERVED
 ) -> DataFrame:
-    """Each group's error on its training points and on the later test points, per model."""
-    both = YearRange(training.first, test.last)
-    scored = score_points(points, keys, training, both, list(TREND_MODELS.values()), min_points=4)
+    """Each series' error on its training points and on the later test points, per model."""
+    scored = score_points(series, fit_until, list(TREND_MODELS.values()), years, min_points=4)
     error = F.col("rate") - F.col("pred")
-    test_error = F.when(F.col("year") >= test.first, error)
-    training_error = F.when(F.col("year") <= training.last, error)
+    test_error = F.when(F.col("year") > fit_until, error)
+    training_error = F.when(F.col("year") <= fit_until, error)
     errors = {
         "train_rmse": F.sqrt(F.avg(training_error**2)),
         "test_rmse": F.sqrt(F.avg(test_error**2)),
@@ -63,107 +54,102 @@ def holdout_errors(
 
 
 def band_coverage(
-    points: DataFrame,
-    keys: Sequence[str],
-    report_by: Sequence[str],
-    training: YearRange = TRAINING_YEARS,
-    test: YearRange = TEST_YEARS,
+    series: DataFrame, report_by: Sequence[str], fit_until: int = LAST_TRAINING_YEAR, years: YearRange = OBSERVED
 ) -> DataFrame:
-    """How many test points fall below, inside and above the band of their group's line."""
+    """How many of the later points fall below, inside and above the band of their series' line."""
+    below, above = below_band(), above_band()
+    inside = F.count_if(~(below | above))
     return (
-        score_points(points, keys, training, test)
+        score_points(series, fit_until, years=years)
+        .where(F.col("year") > fit_until)
         .groupBy(*report_by, "year")
         .agg(
-            F.expr(f"count_if({_BELOW_BAND}) AS below_band"),
-            F.expr(f"count_if(NOT ({_BELOW_BAND} OR {_ABOVE_BAND})) AS inside_band"),
-            F.expr(f"count_if({_ABOVE_BAND}) AS above_band"),
+            F.count_if(below).alias("below_band"),
+            inside.alias("inside_band"),
+            F.count_if(above).alias("above_band"),
+            (inside / F.count("*")).alias("coverage"),
         )
-        .withColumn("coverage", F.expr("inside_band / (below_band + inside_band + above_band)"))
     )
 
 
-def excess_rates(points: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED) -> DataFrame:
-    """How far each group's point of the last year lies from the line through its earlier ones."""
-    earlier, last = YearRange(years.first, years.last - 1), YearRange(years.last, years.last)
-    return score_points(points, keys, earlier, last).selectExpr(
-        *keys, "rate AS observed", "pred AS expected", "rate - pred AS excess", f"{_ABOVE_BAND} AS above_band"
+def excess_rates(series: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED) -> DataFrame:
+    """How far each series' point of the last year lies from the line through its earlier ones."""
+    last_points = score_points(series, years.last - 1, years=years).where(F.col("year") == years.last)
+    return last_points.withColumn("above_band", above_band()).selectExpr(
+        *keys, "rate AS observed", "pred AS expected", "rate - pred AS excess", "above_band"
     )
 
 
-def outliers(points: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED) -> DataFrame:
-    """The points outside the band of their own group's line, scored in units of its RMSE."""
-    outside = score_points(points, keys, years, years).where(f"{_BELOW_BAND} OR {_ABOVE_BAND}")
+def outliers(series: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED) -> DataFrame:
+    """The points outside the band of their own series' line, scored in units of its RMSE."""
+    outside = score_points(series, years.last, years=years).where(below_band() | above_band())
     return outside.selectExpr(*keys, "year", "rate", "pred AS fitted", "try_divide(rate - pred, rmse) AS score")
 
 
 def rolling_origin_errors(
-    series: DataFrame,
-    keys: Sequence[str],
-    origins: YearRange = ORIGIN_YEARS,
-    years: YearRange = OBSERVED,
-    min_points: int = 4,
+    series: DataFrame, origins: YearRange = ORIGIN_YEARS, years: YearRange = OBSERVED, min_points: int = 4
 ) -> DataFrame:
-    """Errors by model, origin year and distance, had every group forecast from each origin.
+    """Errors by model, origin year and distance, had every series been forecast from each origin.
 
-    ``series`` comes from ``yearly_series``. The ``naive`` model repeats the latest point.
+    The ``naive`` model repeats the latest point.
     """
-    replays = series.withColumn("origin_year", each_year(origins))
-    known_rates = [f"IF({year} <= origin_year, rates[{slot}], NULL)" for slot, year in enumerate(years)]
-    trends = (
-        fit_series(replays, "origin_year", [_NAIVE, *TREND_MODELS.values()], years)
-        .where(F.col("point_count") >= min_points)
-        .withColumn("c0", F.expr(f"IF(degree = {_NAIVE}, coalesce({', '.join(reversed(known_rates))}), c0)"))
+    known_years = F.col("origin_year") - years.first + 1
+    replays = series.select("rates", each_year(origins).alias("origin_year")).select(
+        "origin_year",
+        F.slice("rates", 1, known_years).alias("known"),
+        F.slice("rates", known_years + 1, len(years)).alias("later"),
     )
+    latest = F.coalesce(*(F.expr(f"get(known, {slot})") for slot in reversed(range(len(years)))))
     targets = (
-        trends.withColumn("years_ahead", each_year(YearRange(1, years.last - origins.first)))
-        .withColumn("year", F.col("origin_year") + F.col("years_ahead"))
-        .withColumn("rate", F.expr(f"get(rates, year - {years.first})"))
+        fit_series(replays, [_NAIVE, *TREND_MODELS.values()], YearRange(years.first, origins.last), column="known")
+        .where(F.col("point_count") >= min_points)
+        .withColumn("c0", F.when(F.col("degree") == _NAIVE, latest).otherwise(F.col("c0")))
+        .select("*", F.posexplode("later").alias("slot", "rate"))
         .where("rate IS NOT NULL")
+        .withColumn("years_ahead", F.col("slot") + 1)
     )
-    errors = (
-        targets.withColumn("error", F.col("rate") - trend_value(targets))
-        .groupBy("degree", "origin_year", "years_ahead")
-        .agg(
-            F.expr("count(*) AS forecasts"),
-            F.expr("avg(abs(error)) AS mae"),
-            F.expr("sqrt(avg(error * error)) AS rmse"),
-        )
+    error = F.col("rate") - trend_value(targets, F.col("origin_year") + F.col("years_ahead"))
+    errors = targets.groupBy("degree", "origin_year", "years_ahead").agg(
+        F.count("*").alias("forecasts"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
     )
     model = F.when(F.col("degree") == _NAIVE, "naive").otherwise(model_name())
-    return errors.select(model.alias("model"), *errors.drop("degree").columns)
+    return errors.select(model.alias("model"), "origin_year", "years_ahead", "forecasts", "mae", "rmse")
 
 
 def select_degree(
-    points: DataFrame,
+    series: DataFrame,
     keys: Sequence[str],
-    degrees: Sequence[int] = (0, 1, 2),
+    highest_degree: int = 2,
     target_year: int = TARGET_YEAR,
     years: YearRange = OBSERVED,
     min_points: int = 5,
 ) -> DataFrame:
-    """Choose each group's degree by leave-one-out error and forecast with it.
+    """Choose each series' degree by leave-one-out error and forecast with it.
 
     The lowest degree that is as good as the best wins. Nothing is refitted: a point's error when
     left out is its residual divided by one minus its leverage.
     """
-    scored = score_points(points, keys, years, years, degrees, min_points)
-    left_out = scored.select(
-        *keys,
-        "degree",
-        F.try_divide(F.col("rate") - F.col("pred"), 1 - leverage(scored)).alias("error"),
-        trend_value(scored, target_year).alias("target"),
-    )
-    candidate = (
-        "struct({0} AS degree, sqrt(avg(IF(degree = {0}, error * error, NULL))) AS cv_rmse,"
-        " max(IF(degree = {0}, target, NULL)) AS target) AS candidate{0}"
+    trends = fit_series(series, [highest_degree], years).where(F.col("point_count") >= min_points)
+    degrees = range(highest_degree + 1)
+    forecasts = {f"pred{degree}": fit.value for degree, fit in zip(degrees, nested_fits(trends, target_year))}
+    errors = [F.try_divide(F.col("rate") - fit.value, 1 - fit.leverage) for fit in nested_fits(trends, F.col("year"))]
+    scores = (
+        series_points(trends.withColumns(forecasts), years)
+        .groupBy(*keys)
+        .agg(
+            *(F.sqrt(F.avg(errors[degree] ** 2)).alias(f"score{degree}") for degree in degrees),
+            *(F.max(name).alias(name) for name in forecasts),
+        )
     )
-    candidates = left_out.groupBy(*keys).agg(*(F.expr(candidate.format(degree)) for degree in degrees))
-    names = [f"candidate{degree}" for degree in sorted(degrees)]
-    good_enough = F.array_min(F.array(*(f"{name}.cv_rmse" for name in names))) + NEGLIGIBLE
-    winner = F.coalesce(*(F.when(F.col(f"{name}.cv_rmse") <= good_enough, F.col(name)) for name in names))
-    return candidates.withColumn("winner", winner).select(
+    good_enough = F.array_min(F.array(*(f"score{degree}" for degree in degrees))) + NEGLIGIBLE
+    winner = F.coalesce(*(F.when(F.col(f"score{degree}") <= good_enough, degree) for degree in degrees))
+
+    def of_winner(measure: str) -> Column:
+        return F.get(F.array(*(f"{measure}{degree}" for degree in degrees)), "degree")
+
+    return scores.withColumn("degree", winner).select(
         *keys,
-        "winner.degree",
-        zero_below(F.col("winner.cv_rmse"), NEGLIGIBLE).alias("cv_rmse"),
-        F.col("winner.target").alias(f"pred_{target_year}"),
+        "degree",
+        zero_below(of_winner("score"), NEGLIGIBLE).alias("cv_rmse"),
+        of_winner("pred").alias(f"pred_{target_year}"),
     )

@@ -5,10 +5,11 @@ Lines are handled where they lie. Only headers travel, so a very large file is n
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions import csv_text
+from ratecast.functions.columns import computed_once
 from ratecast.operators.cleaning import is_clean
 from ratecast.operators.lookups import lookup
 from ratecast.settings import OBSERVED, YearRange
@@ -39,9 +40,8 @@ def parse_lines(
         "size(fields) AS field_count",
         *(f"get(fields, positions[{index}]) AS {column}" for index, column in enumerate(columns)),
     )
-    # Filters are not pushed through a generator. Without it, each would split the line again.
-    values = F.struct(*(csv_text.field_value(F.col(column)).alias(column) for column in columns))
-    return picked.select(*(name for name in picked.columns if name not in columns), F.inline(F.array(values)))
+    values = computed_once(*(csv_text.field_value(F.col(column)).alias(column) for column in columns))
+    return picked.select(*(name for name in picked.columns if name not in columns), values)
 
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
@@ -81,11 +81,19 @@ def validate_files(lines: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
     )
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """A ``fingerprint`` per file that is equal for files with the same lines in the same order.
+def line_checksums() -> list[Column]:
+    """Aggregates over any part of a file's lines, from which ``fingerprint`` puts the whole together.
 
     Each line is hashed together with its number, so the hashes can be combined in any order and
     on any executor. Two 64-bit hashes and the line count make a chance match negligible.
     """
-    parts = "count(*), hex(bit_xor(xxhash64(line_no, line_text))), hex(bit_xor(xxhash64(line_text, line_no)))"
-    return lines.groupBy("file_id").agg(F.expr(f"format_string('%d-%s-%s', {parts}) AS fingerprint"))
+    return [
+        F.count("*").alias("lines"),
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("first_hash"),
+        F.bit_xor(F.xxhash64("line_text", "line_no")).alias("second_hash"),
+    ]
+
+
+def fingerprint() -> Column:
+    """Aggregate over a file's ``line_checksums``: text that is equal for the same lines in the same order."""
+    return F.format_string("%d-%x-%x", F.sum("lines"), F.bit_xor("first_hash"), F.bit_xor("second_hash"))

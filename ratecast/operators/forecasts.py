@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.columns import highest_first, weighted_mean
 from ratecast.functions.numbers import zero_below
-from ratecast.operators.trends import coefficient_names, fit_trends, predict, r_squared, trend_value, with_band
+from ratecast.operators.trends import (
+    coefficient_names,
+    fit_series,
+    fit_trends,
+    predict,
+    r_squared,
+    trend_value,
+    with_band,
+)
 from ratecast.settings import BAND_Z, HORIZON, MIN_ROWS, NEGLIGIBLE, OBSERVED, TARGET_YEAR, YearRange
 
 
@@ -34,6 +42,16 @@ def forecast(trends: DataFrame, horizon: YearRange = HORIZON, z: float = BAND_Z)
     return predict(trends.withColumn("year", each_year(horizon)), z)
 
 
+def above_band() -> Column:
+    """Whether a row's ``rate`` lies above its ``upper`` bound by more than rounding could explain."""
+    return F.col("rate") > F.col("upper") + NEGLIGIBLE
+
+
+def below_band() -> Column:
+    """Whether a row's ``rate`` lies below its ``lower`` bound by more than rounding could explain."""
+    return F.col("rate") < F.col("lower") - NEGLIGIBLE
+
+
 def with_fit_errors(curves: DataFrame, keys: Sequence[str], z: float = BAND_Z) -> DataFrame:
     """Add ``rmse``, ``variance`` and a band to the curves of a model that is no polynomial.
 
@@ -74,6 +92,15 @@ def target_year_forecast(points: DataFrame, keys: Sequence[str], target_year: in
     return outlook.where("predicted_rate IS NOT NULL").withColumn("year", F.lit(target_year))
 
 
+def series_forecast(
+    series: DataFrame, keys: Sequence[str], target_year: int = TARGET_YEAR, years: YearRange = OBSERVED
+) -> DataFrame:
+    """The forecasts of ``target_year_forecast`` for groups that are held as series, as counties are."""
+    lines = fit_series(series.where(F.col("row_count") >= MIN_ROWS), years=years)
+    predicted_rate = trend_value(lines, target_year).alias("predicted_rate")
+    return lines.select(*keys, "row_count", F.col("point_count").alias("year_count"), predicted_rate)
+
+
 def calendar_coefficients(degree: int) -> Column:
     """A trend's coefficients for powers of the calendar year itself, highest power first.
 

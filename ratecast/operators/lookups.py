@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.sources.workspace import checkpoint
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-SALTS = 32
+# Once this many of the commonest keys are set aside, none of the rest holds more than one row in as many.
+HOT_KEYS = 20_000
 
 
 def size_in_bytes() -> Column:
@@ -14,19 +17,30 @@ def size_in_bytes() -> Column:
     return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
 
 
+def measure(table: DataFrame) -> int:
+    """The ``size_in_bytes`` of a frame; 0 only if it is empty."""
+    return table.agg(size_in_bytes()).first()[0]
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_bytes: int | None = None
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` (``inner`` or ``left``) without sending a key's rows to one task.
+    """Join ``rows`` to ``table`` (``inner`` or ``left``) without sending a common key's rows to one task.
 
-    A table within the size limit is broadcast. A larger one is repeated once per salt, and the
-    rows of a key are spread over the salts by the partition they come from. Unless ``table_bytes``
-    is known already, measuring it runs a job, so the table should be stored or cheap to compute.
+    A table within the size limit is broadcast. Of a larger one only the entries of the commonest
+    keys are, so that their rows stay where they lie, and the other rows are joined by a shuffle.
+    Unless ``table_bytes`` is known already it is measured, so the table should be stored or cheap.
     """
+    keys = list(keys)
     if table_bytes is None:
-        table_bytes = table.agg(size_in_bytes()).first()[0]
+        table_bytes = measure(table)
     if table_bytes <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted_rows.join(salted_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), keys, how)
+
+    commonest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot_keys = F.broadcast(checkpoint(commonest.select(F.struct(*keys).alias("hot_key"))))
+    is_hot = F.struct(*keys) == F.col("hot_key")
+    hot_entries = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
+    hot_rows = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, keys, how)
+    other_rows = rows.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), keys, how)
+    return hot_rows.union(other_rows)

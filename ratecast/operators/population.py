@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import all_present, weighted_mean
-from ratecast.operators.forecasts import target_year_forecast
-from ratecast.operators.series import series_points, yearly_points, yearly_series
+from ratecast.operators.forecasts import series_forecast
+from ratecast.operators.series import per_year, series_points, yearly_series
 from ratecast.settings import (
     CAUSE_AND_STRATUM,
     COUNTY_AND_CAUSE,
@@ -27,9 +27,8 @@ RATE_BASE = 100_000
 
 def population_series(population: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
     """Per county and stratum, an array ``populations`` with each year's largest positive estimate."""
-    slots = ", ".join(f"max(IF(year = {year}, population, NULL))" for year in years)
     usable = population.where(F.col("year").between(years.first, years.last)).where("population > 0")
-    return usable.groupBy(*COUNTY_AND_STRATUM).agg(F.expr(f"array({slots}) AS populations"))
+    return usable.groupBy(*COUNTY_AND_STRATUM).agg(per_year("max(population)", years).alias("populations"))
 
 
 def weighted_rates(rows: DataFrame, population: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
@@ -61,7 +60,7 @@ def bottom_up_forecast(
 ) -> DataFrame:
     """Each state's rate and deaths per cause, from its counties' own lines and latest populations."""
     everyone = F.col("stratification1") == WHOLE_POPULATION
-    points = yearly_points(rows.where(everyone & all_present(COUNTY_AND_CAUSE)), COUNTY_AND_CAUSE, years)
+    series = yearly_series(rows.where(everyone & all_present(COUNTY_AND_CAUSE)), COUNTY_AND_CAUSE, years)
     weights = (
         population.where(everyone & (F.col("population") > 0))
         .groupBy("locationid")
@@ -69,7 +68,7 @@ def bottom_up_forecast(
         .join(counties.where("locationabbr IS NOT NULL").select("locationid", "locationabbr"), "locationid")
     )
     return (
-        target_year_forecast(points, COUNTY_AND_CAUSE, target_year)
+        series_forecast(series, COUNTY_AND_CAUSE, target_year, years)
         .join(weights, "locationid")
         .groupBy("locationabbr", "topic")
         .agg(

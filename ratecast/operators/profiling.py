@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from ratecast.functions import csv_text, numbers
-from ratecast.functions.columns import named, weighted_mean
+from ratecast.functions.columns import computed_once, named, weighted_mean
 
 
 def _per_column(frame: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
@@ -123,17 +123,13 @@ def is_missing(field: StructField) -> Column:
 def missing_counts(frame: DataFrame, scopes: Mapping[str, Column] | None = None) -> DataFrame:
     """Missing values per column. ``scopes`` names each count and says which rows it covers."""
     scopes = scopes or {"missing": F.lit(True)}
-    flags = frame.select(
-        *(is_missing(field).alias(f"missing{index}") for index, field in enumerate(frame.schema)),
-        *(covered.alias(scope) for scope, covered in scopes.items()),
-    )
-    return _per_column(
-        flags,
-        {
-            name: [F.expr(f"count_if(missing{index} AND {scope}) AS {scope}") for scope in scopes]
-            for index, name in enumerate(frame.columns)
-        },
-    )
+    flags = [F.sum(is_missing(field).cast("int")).alias(f"missing{index}") for index, field in enumerate(frame.schema)]
+    by_scope = frame.groupBy(*(covered.alias(scope) for scope, covered in scopes.items())).agg(*flags)
+    counts = {
+        name: [F.expr(f"coalesce(sum(missing{index}) FILTER (WHERE {scope}), 0) AS {scope}") for scope in scopes]
+        for index, name in enumerate(frame.columns)
+    }
+    return _per_column(by_scope, counts)
 
 
 def distinct_estimates(frame: DataFrame, log2_entries: int = 14) -> DataFrame:
@@ -142,12 +138,13 @@ def distinct_estimates(frame: DataFrame, log2_entries: int = 14) -> DataFrame:
     A theta sketch keeps the smallest hashes, so neither the order of rows nor repeats can move
     the estimate. Values are hashed beforehand because the sketch would ignore empty text.
     """
-    measures = {}
+    hashes, measures = [], {}
     for name in frame.columns:
         column = named(name)
-        sketch = F.theta_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), log2_entries)
-        measures[name] = [F.count(column).alias("filled"), F.theta_sketch_estimate(sketch).alias("distinct_estimate")]
-    return _per_column(frame, measures)
+        hashes.append(F.when(column.isNotNull(), F.xxhash64(column)).alias(name))
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(column, log2_entries))
+        measures[name] = [F.count(column).alias("filled"), estimate.alias("distinct_estimate")]
+    return _per_column(frame.select(computed_once(*hashes)), measures)
 
 
 def preview(frame: DataFrame, rows: int = 5) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.columns import all_present
 from ratecast.operators.cleaning import has_usable_value, has_usable_year
+from ratecast.operators.forecasts import above_band, below_band
+from ratecast.operators.lookups import lookup
 from ratecast.operators.trends import predict
-from ratecast.settings import FIGURE, NEGLIGIBLE, OBSERVED, SERIES, YearRange
+from ratecast.settings import FIGURE, OBSERVED, SERIES, YearRange
 
 LATE_AFTER_HOURS = 168
 # Structs compare field by field, so the greatest of these is a figure's winning revision.
@@ -120,10 +122,10 @@ def weekly_activity(messages: DataFrame) -> DataFrame:
     )
 
 
-def outside_band(revisions: DataFrame, trends: DataFrame) -> DataFrame:
-    """The new values that miss the band of their series' trend."""
+def outside_band(revisions: DataFrame, trends: DataFrame, trend_bytes: int | None = None) -> DataFrame:
+    """The new values that miss the band of their series' trend. ``trend_bytes`` is the size of ``trends``, if known."""
     return (
-        predict(revisions.where("rate IS NOT NULL").join(trends, list(SERIES)))
-        .where(f"rate < lower - {NEGLIGIBLE}D OR rate > upper + {NEGLIGIBLE}D")
+        predict(lookup(revisions.where("rate IS NOT NULL"), trends, SERIES, table_bytes=trend_bytes))
+        .where(below_band() | above_band())
         .selectExpr("revision_id", *FIGURE, "rate AS data_value", "lower", "upper")
     )

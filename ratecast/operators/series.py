@@ -1,78 +1,82 @@
-"""Yearly series of any grouping of the clean rows.
+"""Yearly means of any grouping of the clean rows, in two shapes.
 
-A *point* is a group's mean rate in one year. A *series* is a group's points on one row.
+*Points* have a row per group and ``year``. They suit few large groups, such as states.
+
+*Series* have one row per group, whose array ``rates`` has a slot for each year. They suit millions
+of small groups, such as counties: after one shuffle, all work on a group is arithmetic on its row.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import weighted_mean
-from ratecast.settings import OBSERVED, YearRange
+from ratecast.settings import NATION, OBSERVED, YearRange
 
 
-def yearly_series(
-    rows: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED, also: Sequence[Column] = ()
-) -> DataFrame:
-    """One row per group, with arrays ``rates`` and ``row_counts`` that have a slot for each year.
+def yearly_points(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every group's mean ``rate`` and ``row_count`` per ``year``. Null keys are groups too."""
+    return rows.groupBy(*keys, "year").agg(F.avg("data_value").alias("rate"), F.count("*").alias("row_count"))
 
-    Years without rows have a null rate. Every slot is a plain sum and count, so a group of any
-    size shrinks to one fixed-width row per input partition before the only shuffle. ``also`` lists
-    further aggregates. Works on streams too.
-    """
-    counts = [f"count_if(year = {year})" for year in years]
-    rates = [f"try_divide(sum(IF(year = {year}, data_value, NULL)), {count})" for year, count in zip(years, counts)]
-    return rows.groupBy(*keys).agg(
-        F.expr(f"array({', '.join(rates)}) AS rates"), F.expr(f"array({', '.join(counts)}) AS row_counts"), *also
-    )
 
+def national_points(rows: DataFrame) -> DataFrame:
+    """The points of all rows together. Being one per year, they share a partition, so a fit needs no shuffle."""
+    return yearly_points(rows, NATION).coalesce(1)
 
-def series_points(series: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
-    """Unfold series into ``year``, ``rate`` and ``row_count``, keeping their other columns."""
-    slots = series.selectExpr("*", "posexplode(rates) AS (slot, rate)").where("rate IS NOT NULL")
-    return slots.selectExpr(
-        "* EXCEPT (rates, row_counts, slot, rate)", f"slot + {years.first} AS year", "rate", "row_counts[slot] AS row_count"
+
+def pool_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Points of coarser groups: the mean over all rows behind the points, not a mean of means."""
+    return points.groupBy(*keys, "year").agg(
+        weighted_mean("rate", "row_count").alias("rate"), F.sum("row_count").alias("row_count")
     )
 
 
-def yearly_points(rows: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED) -> DataFrame:
-    """Every group's mean ``rate`` and ``row_count`` per ``year``. Null keys are groups too.
+def per_year(aggregate: str, years: YearRange = OBSERVED) -> Column:
+    """Aggregate: an array with the value that an SQL ``aggregate``, such as ``max(rate)``, has in each year."""
+    slots = ", ".join(f"{aggregate} FILTER (WHERE year = {year})" for year in years)
+    return F.expr(f"array({slots})")
+
 
-    Unlike a grouping by keys and year, the result is partitioned by the keys alone. Fits and
-    windows per group that follow need no shuffle of their own.
+def yearly_series(
+    rows: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Every group's ``rates``, null in years without a value, and the ``row_count`` behind them.
+
+    A group of any size shrinks to one fixed-width row per input partition before the shuffle.
+    ``also`` lists further aggregates. Works on streams too.
     """
-    return series_points(yearly_series(rows, keys, years), years)
+    rates = per_year("avg(data_value)", years)
+    return rows.groupBy(*keys).agg(rates.alias("rates"), F.count("data_value").alias("row_count"), *also)
 
 
-def pool_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Points of coarser groups: the mean over all rows behind the points, not a mean of means."""
-    return points.groupBy(*keys, "year").agg(
-        weighted_mean("rate", "row_count").alias("rate"), F.sum("row_count").alias("row_count")
+def series_points(series: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
+    """Unfold series into a row per ``year`` that has a ``rate``, keeping their other columns."""
+    return (
+        series.select("*", F.posexplode("rates").alias("slot", "rate"))
+        .where("rate IS NOT NULL")
+        .withColumn("year", F.col("slot") + years.first)
+        .drop("rates", "slot")
     )
 
 
-def points_in(years: Iterable[int]) -> Column:
-    """Aggregate over a group's points: one ``(year, rate)`` per given year, null where it has none."""
-    slots = (f"struct({year} AS year, max(IF(year = {year}, rate, NULL)) AS rate)" for year in years)
-    return F.expr(f"CAST(array({', '.join(slots)}) AS array<struct<year: int, rate: double>>)")
+def fill_gaps(series: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED) -> DataFrame:
+    """One row for each year missing between two points, on the straight line that joins them."""
 
+    def filled_slots(side: str) -> Column:
+        slots = ", ".join(f"IF({n} {side} slot AND rates[{n}] IS NOT NULL, {n}, NULL)" for n in range(len(years)))
+        return F.expr(f"array({slots})")
 
-def fill_gaps(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each year missing between two points, on the straight line that joins them."""
-    by_year = Window.partitionBy(*keys).orderBy("year")
-    gaps = points.select(
-        *keys,
-        F.col("year").alias("previous_year"),
-        F.col("rate").alias("previous_rate"),
-        F.lead("year").over(by_year).alias("next_year"),
-        F.lead("rate").over(by_year).alias("next_rate"),
-    ).where("next_year > previous_year + 1")
-    return gaps.selectExpr("*", "explode(sequence(previous_year + 1, next_year - 1)) AS year").selectExpr(
+    gaps = (
+        series.select("*", F.posexplode("rates").alias("slot", "rate"))
+        .where("rate IS NULL")
+        .withColumns({"before": F.array_max(filled_slots("<")), "after": F.array_min(filled_slots(">"))})
+        .where("before IS NOT NULL AND after IS NOT NULL")
+    )
+    return gaps.selectExpr(
         *keys,
-        "year",
-        "previous_year",
-        "next_year",
-        "previous_rate + (next_rate - previous_rate) * (year - previous_year) / (next_year - previous_year)"
-        " AS filled_rate",
+        f"{years.first} + slot AS year",
+        f"{years.first} + before AS previous_year",
+        f"{years.first} + after AS next_year",
+        "rates[before] + (rates[after] - rates[before]) * (slot - before) / (after - before) AS filled_rate",
     )

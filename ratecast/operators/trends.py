@@ -1,7 +1,9 @@
 """Least-squares polynomial trends for any number of groups at once.
 
-One aggregation collects the means and covariances of the powers of the year and the rate. The
-normal equations are then solved as column arithmetic, so fitting stays in generated JVM code.
+A fit depends only on the means and covariances of its variables: the powers ``x1``, ``x2``, ... of
+the year, and the rate ``y``. Years count from the centre of their range, since powers of the calendar
+year would cancel each other's digits. The normal equations are solved as column arithmetic, so
+fitting stays in generated JVM code.
 
 A frame of *trends* has one row per group and ``degree``, with these columns:
 
@@ -11,21 +13,32 @@ A frame of *trends* has one row per group and ``degree``, with these columns:
     in-sample root mean squared error, with the number of fitted points as divisor
 ``variance``, ``point_count``
     population variance and number of the fitted points
+
+A degree needs more points than itself, or it gives no row.
 """
 
 import re
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.columns import computed_once
 from ratecast.settings import BAND_Z, OBSERVED, TREND_MODELS, YearRange
 
 # The unexplained variance is a difference of larger numbers. Below this share of them it is noise.
 _NOISE_SHARE = 1e-13
 
 
+class FitAtYear(NamedTuple):
+    """A fit's ``value`` in a year, and how strongly a point in that year pulls it (its entry of the hat matrix)."""
+
+    value: Column
+    leverage: Column
+
+
 def fit_trends(
     points: DataFrame,
     keys: Sequence[str],
@@ -33,106 +46,92 @@ def fit_trends(
     years: YearRange = OBSERVED,
     also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Fit each group's points of ``years``, all weighing the same, with a polynomial per degree.
-
-    A degree needs more points than itself, or it gives no row. ``also`` lists further aggregates,
-    which see all the group's points and not only the fitted ones.
-    """
-    moments = [F.expr(f"{sql} AS {name}") for name, sql in _moments(max(degrees)).items()]
-    return _solve(_with_terms(points, max(degrees), years).groupBy(*keys).agg(*moments, *also), degrees, years)
-
-
-def fit_series(series: DataFrame, until: str, degrees: Sequence[int], years: YearRange = OBSERVED) -> DataFrame:
-    """Fit the ``rates`` on each row of ``yearly_series`` up to the year that the column ``until`` holds.
+    """Fit each group's points, all weighing the same, in one aggregation. ``also`` lists further aggregates."""
+    powers = {name: f"pow(year - {years.centre}, {n})" for n, name in enumerate(_powers(max(degrees)), start=1)}
+    variables = powers | {"y": "rate"}
+    means = [f"avg({value}) AS mean_{name}" for name, value in variables.items()]
+    covariances = [
+        f"covar_pop({variables[a]}, {variables[b]}) AS {_entry(0, a, b)}"
+        for a, b in combinations_with_replacement(variables, 2)
+    ]
+    moments = map(F.expr, ["CAST(count(rate) AS INT) AS point_count", *means, *covariances])
+    return _solve(points.groupBy(*keys).agg(*moments, *also), degrees, years)
+
+
+def fit_series(
+    series: DataFrame, degrees: Sequence[int] = (1,), years: YearRange = OBSERVED, column: str = "rates"
+) -> DataFrame:
+    """Fit the array ``column`` of each series, keeping its other columns. Nothing is grouped or shuffled.
 
-    A row has all its points at hand, so the moments are plain arithmetic and nothing is grouped.
-    That makes it cheap to refit a series from many origins.
+    ``years`` starts with the array's first slot. If it ends before the array does, later slots are ignored.
     """
-    terms = _terms(max(degrees))
     slots = range(len(years))
-    marked = series.selectExpr(
-        "*",
-        *(f"IF({year} <= {until} AND rates[{n}] IS NOT NULL, 1D, 0D) AS used{n}" for n, year in zip(slots, years)),
-        *(f"coalesce(rates[{n}], 0D) AS rate{n}" for n in slots),
-    ).selectExpr("*", " + ".join(f"used{n}" for n in slots) + " AS point_count")
-
-    def mean(*factors: str) -> str:
-        rate_power = factors.count("y")
-        year_power = sum(terms.index(factor) + 1 for factor in factors if factor != "y")
-        products = (
-            f"{(year - years.centre) ** year_power}D * used{n}" + f" * rate{n}" * rate_power
-            for n, year in zip(slots, years)
-        )
+    offsets = [year - years.centre for year in years]
+
+    def mean(term: str, year_power: int = 0) -> str:
+        """SQL for the mean over a series' points of a power of the year times ``term``, a pattern per slot."""
+        products = (f"{offsets[n] ** year_power} * has{n} * {term.format(n)}" for n in slots)
         return f"({' + '.join(products)}) / greatest(point_count, 1)"
 
-    means = marked.selectExpr("*", *(f"{mean(term)} AS mean_{term}" for term in terms))
-    pairs = combinations_with_replacement(terms, 2)
-    moments = means.selectExpr("*", *(f"{mean(a, b)} - mean_{a} * mean_{b} AS cov_{a}_{b}" for a, b in pairs))
+    powers = dict(enumerate(_powers(max(degrees)), start=1))
+    deviation = "(rate{0} - mean_y)"
+    cells = [f"IF(get({column}, {n}) IS NULL, 0D, 1D) AS has{n}" for n in slots]
+    cells += [f"coalesce(get({column}, {n}), 0D) AS rate{n}" for n in slots]
+    means = [f"{mean('rate{0}')} AS mean_y", *(f"{mean('1', n)} AS mean_{x}" for n, x in powers.items())]
+    covariances = [f"{mean(f'{deviation} * {deviation}')} AS {_entry(0, 'y', 'y')}"]
+    covariances += [f"{mean(deviation, n)} AS {_entry(0, x, 'y')}" for n, x in powers.items()]
+    covariances += [
+        f"{mean('1', m + n)} - mean_{a} * mean_{b} AS {_entry(0, a, b)}"
+        for (m, a), (n, b) in combinations_with_replacement(powers.items(), 2)
+    ]
+    moments = (
+        series.select("*", computed_once(*map(F.expr, cells)))
+        .selectExpr("*", f"CAST({' + '.join(f'has{n}' for n in slots)} AS INT) AS point_count")
+        .selectExpr("*", *means)
+        .select("*", computed_once(*map(F.expr, covariances)))
+    )
     return _solve(moments, degrees, years)
 
 
-def _terms(degree: int) -> list[str]:
-    """Names of the variables of a fit: the powers of the centred year, then the rate."""
-    return [*(f"x{power}" for power in range(1, degree + 1)), "y"]
-
-
-def _with_terms(points: DataFrame, degree: int, years: YearRange) -> DataFrame:
-    """Add the variables of a fit. They are null outside ``years``, where aggregates skip them."""
-    offset = f"CAST(year - {years.centre} AS DOUBLE)"
-    values = [*(" * ".join([offset] * power) for power in range(1, degree + 1)), "rate"]
-    fitted = f"year >= {years.first} AND year <= {years.last}"
-    terms = [f"IF({fitted}, {sql}, NULL) AS {term}" for term, sql in zip(_terms(degree), values)]
-    return points.selectExpr("*", *terms)
+def _powers(degree: int) -> list[str]:
+    """Names of the powers of the centred year that a fit of this degree uses."""
+    return [f"x{power}" for power in range(1, degree + 1)]
 
 
-def _moments(degree: int) -> dict[str, str]:
-    """The aggregates that determine every fit up to ``degree``, as SQL by column name."""
-    terms = _terms(degree)
-    means = {f"mean_{term}": f"avg({term})" for term in terms}
-    covariances = {f"cov_{a}_{b}": f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(terms, 2)}
-    return {"point_count": "count(y)", **means, **covariances}
+def _entry(step: int, row: str, column: str) -> str:
+    """The column that holds an entry of the covariance matrix after ``step`` eliminations.
 
-
-def _covariance_matrix(terms: Sequence[str]) -> dict[tuple[str, str], str]:
-    upper = {(a, b): f"cov_{a}_{b}" for a, b in combinations_with_replacement(terms, 2)}
-    return upper | {(b, a): name for (a, b), name in upper.items()}
+    By then each later variable has been regressed on the first ``step`` powers: their rows hold its
+    coefficients, and its own row holds the variance that they leave unexplained.
+    """
+    return f"step{step}_{row}_{column}" if step else "cov_" + "_".join(sorted([row, column]))
 
 
 def _solve(moments: DataFrame, degrees: Sequence[int], years: YearRange) -> DataFrame:
-    """Gauss-Jordan elimination of the covariance matrix, with one projection per pivot.
-
-    After k pivots the rate's column holds the coefficients of the fit of degree k and its
-    unexplained variance, so all lower degrees fall out on the way to the highest.
-    """
-    terms = _terms(max(degrees))
-    powers = terms[:-1]
-    matrix = _covariance_matrix(terms)
-    kept = moments.columns
-    fits = [_fit(matrix, powers, 0)]
-    for degree, pivot in enumerate(powers, start=1):
-        step = {}
-        for column in terms[degree:]:
-            scaled = f"try_divide({matrix[pivot, column]}, {matrix[pivot, pivot]})"
-            for row in terms:
-                step[row, column] = f"{matrix[row, column]} - {matrix[row, pivot]} * {scaled}"
-            step[pivot, column] = scaled
-        names = {cell: f"step{degree}_{cell[0]}_{cell[1]}" for cell in step}
-        moments = moments.selectExpr("*", *(f"{sql} AS {names[cell]}" for cell, sql in step.items()))
-        matrix |= names
-        fits.append(_fit(matrix, powers, degree))
-    wanted = ", ".join(fits[degree] for degree in degrees)
-    trends = moments.selectExpr(*kept, f"{years.centre} AS centre", "cov_y_y AS variance", f"inline(array({wanted}))")
+    """Gauss-Jordan elimination, one projection per power. All lower degrees fall out on the way to the highest."""
+    variables = [*_powers(max(degrees)), "y"]
+    for done, pivot in enumerate(variables[:-1]):
+        entries = []
+        for column in variables[done + 1 :]:
+            factor = f"try_divide({_entry(done, pivot, column)}, {_entry(done, pivot, pivot)})"
+            for row in variables:
+                reduced = f"{_entry(done, row, column)} - {_entry(done, row, pivot)} * {factor}"
+                entries.append(f"{factor if row == pivot else reduced} AS {_entry(done + 1, row, column)}")
+        moments = moments.selectExpr("*", *entries)
+    fits = ", ".join(_fit(degree, max(degrees)) for degree in degrees)
+    trends = moments.selectExpr("*", f"{years.centre} AS centre", "cov_y_y AS variance", f"inline(array({fits}))")
     return trends.where("point_count > degree")
 
 
-def _fit(matrix: dict[tuple[str, str], str], powers: Sequence[str], degree: int) -> str:
-    """SQL for the fit that the matrix holds after ``degree`` pivots, as a struct."""
-    slopes = [matrix[power, "y"] for power in powers[:degree]]
-    constant = " - ".join(["mean_y", *(f"{slope} * mean_{power}" for slope, power in zip(slopes, powers))])
-    values = [constant, *slopes, *["CAST(NULL AS DOUBLE)"] * (len(powers) - degree)]
-    coefficients = ", ".join(f"{sql} AS c{power}" for power, sql in enumerate(values))
-    exact = f"point_count = {degree + 1} OR {matrix['y', 'y']} < {_NOISE_SHARE} * cov_y_y"
-    return f"struct({degree} AS degree, {coefficients}, IF({exact}, 0D, sqrt({matrix['y', 'y']})) AS rmse)"
+def _fit(degree: int, highest_degree: int) -> str:
+    """SQL for the struct of one degree's coefficients and error, read off the eliminated matrix."""
+    slopes = {power: _entry(degree, power, "y") for power in _powers(degree)}
+    constant = " - ".join(["mean_y", *(f"{slope} * mean_{power}" for power, slope in slopes.items())])
+    values = [constant, *slopes.values(), *["CAST(NULL AS DOUBLE)"] * (highest_degree - degree)]
+    coefficients = ", ".join(f"{value} AS c{power}" for power, value in enumerate(values))
+    unexplained = _entry(degree, "y", "y")
+    exact = f"point_count = {degree + 1} OR {unexplained} < {_NOISE_SHARE} * cov_y_y"
+    return f"struct({degree} AS degree, {coefficients}, IF({exact}, 0D, sqrt({unexplained})) AS rmse)"
 
 
 def coefficient_names(trends: DataFrame) -> list[str]:
@@ -140,44 +139,47 @@ def coefficient_names(trends: DataFrame) -> list[str]:
     return sorted((name for name in trends.columns if re.fullmatch(r"c\d+", name)), key=lambda name: int(name[1:]))
 
 
-def trend_value(trends: DataFrame, year: int | str = "year") -> Column:
-    """The value of each row's trend in a given year, or in the year that a column holds."""
-    *lower, highest = coefficient_names(trends)
-    value = f"coalesce({highest}, 0D)"
-    for coefficient in reversed(lower):
-        value = f"coalesce({coefficient}, 0D) + ({year} - centre) * ({value})"
-    return F.expr(value)
+def trend_value(trends: DataFrame, year: int | Column) -> Column:
+    """The value of each row's trend in a year."""
+    offset = F.lit(year) - F.col("centre")
+    value, *lower = (F.expr(f"coalesce({name}, 0D)") for name in reversed(coefficient_names(trends)))
+    for coefficient in lower:
+        value = coefficient + offset * value
+    return value
 
 
 def with_band(predictions: DataFrame, z: float = BAND_Z) -> DataFrame:
     """Add ``lower`` and ``upper`` at ``z`` times ``rmse`` around ``pred``, however far ahead it is."""
-    return predictions.selectExpr("*", f"pred - {z}D * rmse AS lower", f"pred + {z}D * rmse AS upper")
+    pred, half_width = F.col("pred"), z * F.col("rmse")
+    return predictions.withColumns({"lower": pred - half_width, "upper": pred + half_width})
 
 
 def predict(trends: DataFrame, z: float = BAND_Z) -> DataFrame:
     """Add ``pred``, ``lower`` and ``upper`` for the ``year`` of each row."""
-    return with_band(trends.withColumn("pred", trend_value(trends)), z)
+    return with_band(trends.withColumn("pred", trend_value(trends, F.col("year"))), z)
 
 
-def leverage(trends: DataFrame) -> Column:
-    """How strongly a point in each row's ``year`` pulls the trend: its entry of the hat matrix."""
-    powers = _terms(len(coefficient_names(trends)) - 1)[:-1]
-    matrix = _covariance_matrix(powers)
-    deviation = {term: f"(pow(year - centre, {power}) - mean_{term})" for power, term in enumerate(powers, start=1)}
-    shares = ["1"]
-    for degree, pivot in enumerate(powers, start=1):
-        shares.append(f"IF(degree >= {degree}, try_divide(pow({deviation[pivot]}, 2), {matrix[pivot, pivot]}), 0)")
-        for row in powers[degree:]:
-            scaled = f"try_divide({matrix[row, pivot]}, {matrix[pivot, pivot]})"
-            deviation[row] = f"({deviation[row]} - {scaled} * {deviation[pivot]})"
-            for column in powers[degree:]:
-                matrix[row, column] = f"({matrix[row, column]} - {scaled} * {matrix[pivot, column]})"
-    return F.expr(f"try_divide({' + '.join(shares)}, point_count)")
+def nested_fits(trends: DataFrame, year: int | Column) -> list[FitAtYear]:
+    """Each row's fits of degree 0 up to the frame's highest, side by side, as they stand in one year.
+
+    A further power adds only the part of itself that the lower powers don't explain.
+    """
+    powers = _powers(len(coefficient_names(trends)) - 1)
+    offset = F.lit(year) - F.col("centre")
+    deviations = {x: offset**n - F.col(f"mean_{x}") for n, x in enumerate(powers, start=1)}
+    share = F.expr("try_divide(1, point_count)")
+    fits = [FitAtYear(F.col("mean_y"), share)]
+    for done, power in enumerate(powers):
+        new_part = deviations[power] - sum(F.col(_entry(done, x, power)) * deviations[x] for x in powers[:done])
+        value = fits[-1].value + F.col(_entry(done + 1, power, "y")) * new_part
+        leverage = fits[-1].leverage + share * F.try_divide(new_part**2, _entry(done, power, power))
+        fits.append(FitAtYear(value, leverage))
+    return fits
 
 
 def r_squared(least_variance: float = 1e-12) -> Column:
     """The share of ``variance`` that a model explains; null where the points hardly vary."""
-    return F.expr(f"IF(variance >= {least_variance}D, 1 - try_divide(rmse * rmse, variance), NULL)")
+    return F.when(F.col("variance") >= least_variance, 1 - F.try_divide(F.col("rmse") ** 2, "variance"))
 
 
 def model_name() -> Column:

@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import backtests
-from ratecast.plans.inputs import points_of, series_of
+from ratecast.plans.inputs import series_of
 from ratecast.settings import SERIES, STATE
 
 
 def state_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's in-sample error beside its true error on 2018 to 2020, for line and parabola."""
-    return backtests.holdout_errors(points_of(spark, data_dir, STATE), STATE)
+    return backtests.holdout_errors(series_of(spark, data_dir, STATE), STATE)
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's error grows with distance, forecasting all county series from 2013 to 2019."""
-    return backtests.rolling_origin_errors(series_of(spark, data_dir, SERIES), SERIES)
+    return backtests.rolling_origin_errors(series_of(spark, data_dir, SERIES))
 
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cause, how often the 95% band of a line up to 2017 holds the points of 2018 to 2020."""
-    return backtests.band_coverage(points_of(spark, data_dir, SERIES), SERIES, report_by=["topic"])
+    return backtests.band_coverage(series_of(spark, data_dir, SERIES), report_by=["topic"])
 
 
 def series_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat, straight or curved trend for each county series, chosen by cross-validation, at 2030."""
-    return backtests.select_degree(points_of(spark, data_dir, SERIES), SERIES)
+    return backtests.select_degree(series_of(spark, data_dir, SERIES), SERIES)
 
 
 def excess_rates_2020(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each county series' 2020 rate lay from the line through its earlier years."""
-    return backtests.excess_rates(points_of(spark, data_dir, SERIES), SERIES)
+    return backtests.excess_rates(series_of(spark, data_dir, SERIES), SERIES)
 
 
 def trend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures outside the 95% band of their own series, such as misplaced decimal points."""
-    return backtests.outliers(points_of(spark, data_dir, SERIES), SERIES)
+    return backtests.outliers(series_of(spark, data_dir, SERIES), SERIES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratecast.jobs.csv_load import load_csv_files
 from ratecast.jobs.incremental_load import FileTotals
 from ratecast.operators import csv_lines
-from ratecast.plans.inputs import output_folder, restore_csv_files
+from ratecast.plans.inputs import output_folder, restored_csv_files
 from ratecast.sources.tables import read_table
 
 
@@ -22,7 +22,8 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load files of all layouts into one typed table, with the rejected records in a quarantine."""
-    return load_csv_files(spark, restore_csv_files(spark, data_dir), output_folder(spark, out_dir))["observations"]
+    with restored_csv_files(spark, data_dir) as files:
+        return load_csv_files(spark, files, output_folder(spark, out_dir))["observations"]
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.jobs import outputs, requests
 from ratecast.operators import forecasts, population, series
-from ratecast.operators.trends import fit_trends, model_name
-from ratecast.plans.inputs import clean_rows, output_folder, points_of, whole_population_rows
+from ratecast.operators.trends import fit_series, model_name
+from ratecast.plans.inputs import clean_rows, output_folder, points_of, series_of, whole_population_rows
 from ratecast.settings import CAUSE_AND_STRATUM, COUNTY_AND_CAUSE, SERIES, STATE, TREND_MODELS
 from ratecast.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def state_forecast_2030(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def series_forecast_2030(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The line at 2030 of every county, cause and population group. Written as CSV."""
-    counties = forecasts.target_year_forecast(points_of(spark, data_dir, SERIES), SERIES)
+    counties = forecasts.series_forecast(series_of(spark, data_dir, SERIES), SERIES)
     return outputs.SERIES_FORECAST.publish(counties, output_folder(spark, out_dir))
 
 
@@ -45,7 +45,7 @@ def stratum_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_quadratic_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parabola of every county's overall rate per cause for 2021 to 2030, with 95% bands."""
     rows = whole_population_rows(spark, data_dir).where("locationid IS NOT NULL AND topic IS NOT NULL")
-    trends = fit_trends(series.yearly_points(rows, COUNTY_AND_CAUSE), COUNTY_AND_CAUSE, [2])
+    trends = fit_series(series.yearly_series(rows, COUNTY_AND_CAUSE), [TREND_MODELS["poly2"]])
     return forecasts.forecast(trends).select(*COUNTY_AND_CAUSE, *_BANDED)
 
 
@@ -69,4 +69,4 @@ def bottom_up_state_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years missing inside each county series, interpolated from the years around them."""
-    return series.fill_gaps(points_of(spark, data_dir, SERIES), SERIES)
+    return series.fill_gaps(series_of(spark, data_dir, SERIES), SERIES)

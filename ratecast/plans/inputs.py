@@ -1,17 +1,18 @@
 """The views of the table of rates that queries start from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import all_present
 from ratecast.operators.cleaning import clean
-from ratecast.operators.series import series_points, yearly_series
+from ratecast.operators.series import national_points, yearly_points, yearly_series
 from ratecast.settings import WHOLE_POPULATION
 from ratecast.sources.csv_folder import write_csv_files
 from ratecast.sources.tables import read_table
-from ratecast.sources.workspace import new_folder
+from ratecast.sources.workspace import new_folder, scratch_folder
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +32,20 @@ def series_of(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFr
 
 def points_of(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
     """The yearly points of the groups that have all their ``keys``."""
-    return series_points(series_of(spark, data_dir, keys))
+    return yearly_points(clean_rows(spark, data_dir).where(all_present(keys)), keys)
 
 
-def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived CSV extracts out as the files they were delivered as, and return the folder."""
-    folder = new_folder(spark, "csv-files")
-    write_csv_files(read_table(spark, data_dir, "rate_csv_lines"), folder)
-    return folder
+def nation_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly points of all usable observations together."""
+    return national_points(clean_rows(spark, data_dir))
+
+
+@contextmanager
+def restored_csv_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder that holds the archived CSV extracts as the files they were delivered as, for the length of a block."""
+    with scratch_folder(spark, "extracts") as folder:
+        write_csv_files(read_table(spark, data_dir, "rate_csv_lines"), f"{folder}/files")
+        yield f"{folder}/files"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -7,14 +7,14 @@ from ratecast.models.mllib import least_squares
 from ratecast.models.national import NationalModels, regressor_curve
 from ratecast.operators.forecasts import compare_degrees, forecast
 from ratecast.operators.trends import fit_trends
-from ratecast.plans.inputs import output_folder, points_of
+from ratecast.plans.inputs import nation_of, output_folder
 from ratecast.settings import HORIZON, NATION, YearRange
 from ratecast.sources.workspace import checkpoint
 
 
 def national_yearly_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The mean of all clean rows per year, which every national model is trained on. Written as CSV."""
-    rates = points_of(spark, data_dir, NATION).withColumnRenamed("rate", "death_rate")
+    rates = nation_of(spark, data_dir).withColumnRenamed("rate", "death_rate")
     return outputs.NATIONAL_RATES.publish(rates, output_folder(spark, out_dir))
 
 
@@ -26,7 +26,7 @@ def national_linear_forecast(
     end_year: int = HORIZON.last,
 ) -> DataFrame:
     """The national line over the horizon, with its 95% band. Written as CSV."""
-    line = forecast(fit_trends(points_of(spark, data_dir, NATION), NATION), YearRange(start_year, end_year))
+    line = forecast(fit_trends(nation_of(spark, data_dir), NATION), YearRange(start_year, end_year))
     return outputs.LINEAR_FORECAST.publish(line, output_folder(spark, out_dir))
 
 
@@ -38,27 +38,27 @@ def national_quadratic_forecast(
     end_year: int = HORIZON.last,
 ) -> DataFrame:
     """The national parabola over the horizon, with its 95% band. Written as CSV."""
-    parabola = forecast(fit_trends(points_of(spark, data_dir, NATION), NATION, [2]), YearRange(start_year, end_year))
+    parabola = forecast(fit_trends(nation_of(spark, data_dir), NATION, [2]), YearRange(start_year, end_year))
     return outputs.POLY2_BANDED_FORECAST.publish(parabola, output_folder(spark, out_dir))
 
 
 def national_forest_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The national random forest's fitted history and its banded forecast, which is written as CSV."""
-    models = NationalModels(points_of(spark, data_dir, NATION))
+    models = NationalModels(nation_of(spark, data_dir))
     outputs.FOREST_FORECAST.write(models.forest_forecast(), output_folder(spark, out_dir))
     return models.forest_curve.selectExpr("year", "rate AS death_rate", "pred", "lower", "upper")
 
 
 def national_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national line as MLlib's linear regression fits it: a cross-check of the closed form."""
-    curve = regressor_curve(least_squares(), checkpoint(points_of(spark, data_dir, NATION)))
+    curve = regressor_curve(least_squares(), checkpoint(nation_of(spark, data_dir)))
     return curve.where("rate IS NULL").select("year", "pred", "lower", "upper")
 
 
 def evaluation_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """In-sample metrics and coefficients of the three national models. Written as one JSON record."""
     out_dir = output_folder(spark, out_dir)
-    outputs.EVALUATION.write(NationalModels(points_of(spark, data_dir, NATION)).evaluation(), out_dir)
+    outputs.EVALUATION.write(NationalModels(nation_of(spark, data_dir)).evaluation(), out_dir)
     return (
         outputs.EVALUATION.read(spark, out_dir)
         .where("poly2_coeffs IS NOT NULL")
@@ -78,9 +78,9 @@ def evaluation_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed national rates beside the three forecasts, as one table for a chart."""
-    return NationalModels(points_of(spark, data_dir, NATION)).comparison()
+    return NationalModels(nation_of(spark, data_dir)).comparison()
 
 
 def polynomial_degree_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """National polynomials of degree one to four: coefficients around 2015, fit and 2030 forecast."""
-    return compare_degrees(points_of(spark, data_dir, NATION), NATION, [1, 2, 3, 4])
+    return compare_degrees(nation_of(spark, data_dir), NATION, [1, 2, 3, 4])

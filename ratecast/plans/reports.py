@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ratecast.jobs import outputs
 from ratecast.jobs.exploration import digest, run_exploration
 from ratecast.jobs.forecast import read_forecast, run_forecast
-from ratecast.plans.inputs import output_folder, restore_csv_files
+from ratecast.plans.inputs import output_folder, restored_csv_files
 from ratecast.sources.tables import table_path
 
 
 def forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole forecast on the CSV extracts and return what it wrote."""
     out_dir = output_folder(spark, out_dir)
-    run_forecast(spark, restore_csv_files(spark, data_dir), out_dir)
+    with restored_csv_files(spark, data_dir) as files:
+        run_forecast(spark, files, out_dir)
     return read_forecast(spark, out_dir)
 
 
@@ -30,4 +31,5 @@ def forecast_job_rerun(
 
 def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the exploration report of the CSV extracts and return its headline numbers."""
-    return digest(run_exploration(spark, restore_csv_files(spark, data_dir), output_folder(spark, out_dir)))
+    with restored_csv_files(spark, data_dir) as files:
+        return digest(run_exploration(spark, files, output_folder(spark, out_dir)))

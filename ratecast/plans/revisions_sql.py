@@ -24,5 +24,6 @@ versions AS (
     FROM (FROM points UNION ALL BY NAME FROM usable)),
 known AS (
     FROM versions WHERE revision_id IS NULL OR received_at < as_of
-    QUALIFY row_number() OVER (PARTITION BY as_of, {FIGURE} ORDER BY published_at DESC NULLS LAST, revision_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, {FIGURE} ORDER BY published_at DESC NULLS LAST, revision_id DESC) = 1)
 SELECT as_of, year, count(*) AS figure_count, avg(rate) AS death_rate FROM known WHERE rate IS NOT NULL GROUP BY ALL"""

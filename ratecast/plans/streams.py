@@ -8,11 +8,14 @@ from ratecast.operators.revisions import receipt_periods
 from ratecast.plans.inputs import clean_rows
 from ratecast.sources.tables import read_table
 from ratecast.sources.workspace import new_folder
-from ratecast.streaming.backfill import DELIVERIES, StreamJob, backfill, backfill_csv_files
+from ratecast.streaming.backfill import backfill, backfill_csv_files
 from ratecast.streaming.ingest import CsvIngest
 from ratecast.streaming.revisions import BandAlerts, LatestRevisions, RevisionActivity
+from ratecast.streaming.runner import StreamJob
 from ratecast.streaming.trends import NationalTrend, StateForecasts
 
+DELIVERIES = 3
+
 
 def _backfill_rates(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations carry no time of arrival, so they are dealt out evenly over the deliveries."""
@@ -30,8 +33,10 @@ def _backfill_revisions(job: StreamJob, spark: SparkSession, data_dir: str) -> D
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV extracts into a table of clean rows, then summarise it by file and year."""
     job = CsvIngest(spark, new_folder(spark, "csv-ingest"))
-    observations = backfill_csv_files(job, read_table(spark, data_dir, "rate_csv_lines"))
-    return group_means(observations, ["file_id", "year"]).selectExpr("file_id", "year", "row_count", "avg_rate AS mean_rate")
+    lines = read_table(spark, data_dir, "rate_csv_lines")
+    observations = backfill_csv_files(job, lines, F.pmod(F.xxhash64("file_id"), F.lit(DELIVERIES)))
+    means = group_means(observations, ["file_id", "year"])
+    return means.selectExpr("file_id", "year", "row_count", "avg_rate AS mean_rate")
 
 
 def stream_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:

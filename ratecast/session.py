@@ -8,15 +8,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One class loader for all sessions lets a stream reuse the code that was generated for earlier batches.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def create_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Cluster settings come from ``spark-submit``."""
+    """Start a session, or return the running one. ``options`` override the ``DEFAULTS``."""
     builder = SparkSession.builder.appName("ratecast").config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -114,10 +114,13 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> Iterator[Data
         )
 
 
-def write_csv_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_csv_files(
+    lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART, grouped_by: Sequence[str] = ()
+) -> None:
     """Turn numbered lines back into CSV files below a new folder: the reverse of ``numbered_lines``.
 
     A long file becomes several parts, so that no task writes more than ``lines_per_part`` of it.
+    The columns ``grouped_by`` sort the files into subfolders.
     """
     part = F.expr(f"greatest(line_no - 2, 0) div {lines_per_part}")
     body = lines.where("line_no > 1").withColumn("part", part)
@@ -126,13 +129,14 @@ def write_csv_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER
         .join(lines.groupBy("file_id").agg(F.max(part).alias("last_part")), "file_id")
         .selectExpr("* EXCEPT (last_part)", "explode(sequence(0L, last_part)) AS part")
     )
+    folders = [*grouped_by, "file_id", "part"]
     (
         headers.unionByName(body)
         .withColumn("part", F.lpad(F.col("part").cast("string"), 9, "0"))
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
-        .select("file_id", "part", "line_text")
-        .write.partitionBy("file_id", "part")
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "line_no")
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
         .option("maxRecordsPerFile", 0)
         .text(path)
     )

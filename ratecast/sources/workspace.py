@@ -43,22 +43,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a large frame as Parquet for the length of a block, so that readers skip what they don't need.
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder that is made here under a random name and removed at the end of the block.
 
-    The copy lies in a folder that is made here under a random name and removed at the end of the
-    block. Whatever is derived from it must have been written or checkpointed by then.
+    Whatever is derived from its files must have been written or checkpointed by then.
     """
-    spark = frame.sparkSession
-    own_folder = new_folder(spark, "staged")
-    frame.write.mode("errorifexists").parquet(own_folder)
+    own_folder = new_folder(spark, purpose)
+    file_system, located = locate(spark, own_folder)
+    file_system.mkdirs(located)
     try:
-        yield spark.read.schema(frame.schema).parquet(own_folder)
+        yield own_folder
     finally:
-        file_system, located = locate(spark, own_folder)
         file_system.delete(located, True)
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a large frame as Parquet in a ``scratch_folder``, so that its readers skip what they don't need."""
+    spark = frame.sparkSession
+    with scratch_folder(spark, "staged") as folder:
+        frame.write.mode("append").parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+
+
 def fixed_layout(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """The frame, partitioned and ordered by its content alone, and its row count.
 

@@ -1,63 +1,50 @@
-"""Feeding stored history to a stream job, to build its tables before live files arrive.
+"""Feeding stored history to a stream job, to rebuild its tables or to try it out before it goes live.
 
 The history goes in as a few deliveries. The job stops after each and resumes from its saved
 progress, exactly as it does when a scheduler starts it for each live delivery.
 """
 
 import math
-from collections.abc import Sequence
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.sources.csv_folder import write_csv_files
 from ratecast.sources.folders import folder_bytes, make_folder, matching_paths, move_folder
-from ratecast.sources.workspace import new_folder
-from ratecast.streaming.runner import StreamOptions, watch_folder
+from ratecast.sources.workspace import scratch_folder
+from ratecast.streaming.runner import StreamJob, StreamOptions, watch_folder
 
-DELIVERIES = 3
 # Every state partition costs files and time in each batch, so a small history gets few of them.
-BYTES_PER_STATE_PARTITION = 2 * 2**20
-
-
-class StreamJob(Protocol):
-    """A stream job with its own folder for progress and results."""
-
-    def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """Start the job, or resume it."""
-
-    def read(self) -> DataFrame:
-        """What the job has published so far."""
+BYTES_PER_STATE_PARTITION = 2**20
 
 
 def backfill(job: StreamJob, history: DataFrame, delivery: Column) -> DataFrame:
     """Stream all of ``history`` through a job, in the order of ``delivery``, and return the job's result."""
     spark = history.sparkSession
-    folder = new_folder(spark, "backfill")
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    deliveries = [[path] for path in sorted(matching_paths(spark, f"{folder}/waiting/delivery=*"))]
-    return _deliver(spark, job, folder, deliveries, history.schema.toDDL(), "parquet")
+    with scratch_folder(spark, "backfill") as folder:
+        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        _deliver(spark, job, folder, history.schema.toDDL(), "parquet")
+    return job.read()
 
 
-def backfill_csv_files(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the CSV files held as numbered ``lines`` through a job, and return the job's result."""
+def backfill_csv_files(job: StreamJob, lines: DataFrame, delivery: Column) -> DataFrame:
+    """``backfill`` for CSV files that are held as numbered ``lines``. A file's lines must share a delivery."""
     spark = lines.sparkSession
-    folder = new_folder(spark, "backfill")
-    write_csv_files(lines, f"{folder}/waiting")
-    files = matching_paths(spark, f"{folder}/waiting/file_id=*")
-    return _deliver(spark, job, folder, [files[n::deliveries] for n in range(deliveries)], "value string", "text")
+    with scratch_folder(spark, "backfill") as folder:
+        write_csv_files(lines.withColumn("delivery", delivery), f"{folder}/waiting", grouped_by=["delivery"])
+        _deliver(spark, job, folder, "value string", "text")
+    return job.read()
 
 
-def _deliver(
-    spark: SparkSession, job: StreamJob, folder: str, deliveries: Sequence[Sequence[str]], schema: str, file_format: str
-) -> DataFrame:
+def _deliver(spark: SparkSession, job: StreamJob, folder: str, schema: str, file_format: str) -> None:
+    """Move the waiting deliveries into a watched folder one by one, and let the job catch up after each."""
     needed = math.ceil(folder_bytes(spark, f"{folder}/waiting") / BYTES_PER_STATE_PARTITION)
     options = StreamOptions(state_partitions=min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     watched = f"{folder}/arrived"
     make_folder(spark, watched)
-    for paths in deliveries:
-        for path in paths:
-            move_folder(spark, path, f"{watched}/{path.rsplit('/', 1)[1]}")
+    for path in sorted(matching_paths(spark, f"{folder}/waiting/delivery=*"), key=_delivery_number):
+        move_folder(spark, path, f"{watched}/{_delivery_number(path)}")
         job.start(watch_folder(spark, watched, schema, file_format), options).awaitTermination()
-    return job.read()
+
+
+def _delivery_number(path: str) -> int:
+    return int(path.rsplit("=", 1)[1])

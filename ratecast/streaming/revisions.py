@@ -6,6 +6,7 @@ ids are kept on disk instead.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.functions.columns import all_present
 from ratecast.operators import revisions
-from ratecast.operators.series import yearly_points
-from ratecast.operators.trends import fit_trends
+from ratecast.operators.lookups import measure
+from ratecast.operators.series import yearly_series
+from ratecast.operators.trends import fit_series
 from ratecast.settings import FIGURE, OBSERVED, SERIES, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
 from ratecast.sources.tables import SERIES_SCHEMA
@@ -88,8 +90,7 @@ class BandAlerts:
     """Appends an alert for each new value that misses the band of its series' line.
 
     The lines are fitted once, by ``fit``, so that a bad correction can't widen its own band. The
-    table of alerts itself tells which messages have had one, so the stream needs no state. That
-    leaves adaptive execution on, which splits the join of a series with very many messages.
+    table of alerts itself tells which messages have had one, so the stream needs no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
@@ -100,8 +101,8 @@ class BandAlerts:
 
     def fit(self, rows: DataFrame) -> None:
         """Store the line of every series with three points among the clean ``rows``, unless done before."""
-        points = yearly_points(rows.where(all_present(SERIES)), SERIES, self.years)
-        self.lines.append(fit_trends(points, SERIES, years=self.years).where("point_count >= 3"), batch=0)
+        series = yearly_series(rows.where(all_present(SERIES)), SERIES, self.years)
+        self.lines.append(fit_series(series, years=self.years).where("point_count >= 3"), batch=0)
 
     def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start or resume on a stream of raw messages."""
@@ -114,6 +115,10 @@ class BandAlerts:
         """The alerts raised so far."""
         return self.alerts.read().drop("batch")
 
+    @cached_property
+    def _line_bytes(self) -> int:
+        return measure(self.lines.read())
+
     def _append(self, usable: DataFrame, batch: int) -> None:
-        outside = revisions.outside_band(usable, self.lines.read()).distinct()
+        outside = revisions.outside_band(usable, self.lines.read(), self._line_bytes).distinct()
         self.alerts.append(outside.join(self.alerts.read(), "revision_id", "left_anti"), batch)

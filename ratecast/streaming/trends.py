@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.operators.cleaning import clean
 from ratecast.operators.forecasts import forecast, group_outlook
-from ratecast.operators.series import series_points, yearly_series
+from ratecast.operators.series import per_year, series_points, yearly_points, yearly_series
 from ratecast.operators.trends import fit_trends
 from ratecast.settings import HORIZON, NATION, OBSERVED, STATE, TARGET_YEAR, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
@@ -34,16 +34,16 @@ class NationalTrend:
 
     def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start or resume on a stream of raw observations."""
-        series = yearly_series(clean(stream, self.years), NATION, self.years)
-        writer = runner.each_batch_once(series, "complete", self._publish)
+        points = yearly_points(clean(stream, self.years), NATION)
+        writer = runner.each_batch_once(points, "complete", self._publish)
         return runner.start(stream.sparkSession, writer, self.folder, options)
 
     def read(self) -> DataFrame:
         """The current edition: the observed years, then the forecast years with their band."""
         return self.editions.read(self.editions.batches()[-1:]).drop("batch")
 
-    def _publish(self, series: DataFrame, batch: int) -> bool:
-        points = series_points(checkpoint(series), self.years).coalesce(1)
+    def _publish(self, all_points: DataFrame, batch: int) -> bool:
+        points = checkpoint(all_points).coalesce(1)
         future = forecast(fit_trends(points, NATION, years=self.years), self.horizon)
         edition = points.withColumnRenamed("rate", "death_rate").unionByName(
             future.select("year", F.lit(0).cast("bigint").alias("row_count"), "pred", "lower", "upper"),
@@ -64,7 +64,8 @@ class StateForecasts:
 
     def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start or resume on a stream of raw observations."""
-        series = yearly_series(clean(stream.where("locationabbr IS NOT NULL"), self.years), STATE, self.years)
+        rows = clean(stream.where("locationabbr IS NOT NULL"), self.years)
+        series = yearly_series(rows, STATE, self.years, also=[per_year("count(*)", self.years).alias("row_counts")])
         writer = runner.each_batch_once(series, "update", self._upsert)
         return runner.start(stream.sparkSession, writer, self.folder, options)
 
@@ -73,4 +74,6 @@ class StateForecasts:
         return self.table.read()
 
     def _upsert(self, changed: DataFrame, batch: int) -> bool:
-        return self.table.upsert(group_outlook(series_points(changed, self.years), STATE, self.target_year), batch)
+        rows_of_year = F.get("row_counts", F.col("year") - self.years.first)
+        points = series_points(changed, self.years).withColumn("row_count", rows_of_year)
+        return self.table.upsert(group_outlook(points, STATE, self.target_year), batch)

@@ -1,19 +1,21 @@
 """The Spark session and the folders of tables that tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from ratecast.session import create_session
 from tests import made_up_tables
+from tests.results import Results
 from tests.support import connect
 
 BUILT_TABLES = {"awkward": made_up_tables.awkward, "sparse": made_up_tables.sparse, "empty": dict}
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", action="append", help="check the queries on this folder of TEST_DATA_DIR only")
+    parser.addoption("--tables", action="append", help="a folder of TEST_DATA_DIR, or a made-up set of tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -30,8 +32,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        # The tables are small, so the JVM's optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
+        # The same queries run on several sets of tables, and need their code compiled only once.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -61,3 +64,15 @@ def duck(data_dir):
     """DuckDB, in memory, with a view of each table of ``data_dir``."""
     with connect(data_dir) as connection:
         yield connection
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, data_dir, tmp_path_factory):
+    """The results on ``data_dir`` of the queries that the selected tests are marked with."""
+    marks = [mark for test in request.session.items for mark in test.iter_markers("queries")]
+    with ThreadPoolExecutor(6) as pool:
+        running = Results(spark, data_dir, tmp_path_factory.mktemp("outputs"), pool)
+        for mark in marks:
+            running.start(*mark.args, **mark.kwargs)
+        yield running
+        pool.shutdown(cancel_futures=True)

@@ -19,7 +19,8 @@ STRATA = {"Overall": "Overall", "Men": "Sex", "Women": "Sex", "men ": "Sex"}
 YEAR_FORMS = ["{}"] * 30 + [" {}", "\t{}\x0b", "\x0c+{}", "000{}"]
 BAD_YEARS = ["2009", "2021", "-2015", "2015.0", "FY2015", "2010 - 2019", "", " ", "２０１５", "\x012015", "9" * 30, None]
 VALUE_FORMS = ["{:.1f}"] * 30 + [" {:.1f}\t", "{:+.2f}", "{:.4e}", "{:.0f}", "{:.0f}.", "{:.3E}\x0b"]
-BAD_VALUES = ["~", "NA", "", " ", "NaN", " nan ", "-Inf", "Infinity", "1e999", "1,234.5", "<80", "1d", "0x1p3", ".", None]
+NOT_FINITE = ["NaN", " nan ", "-Inf", "Infinity", "1e999"]
+BAD_VALUES = ["~", "NA", "", " ", *NOT_FINITE, "1,234.5", "<80", "1d", "0x1p3", ".", None]
 ODD_VALUES = ["0", "-0.0", "-1", ".5", "1e-400", "1.5\xa0", "2.5 "]
 ODD_POSITIONS = [(0.0, 0.0), (180.0, 90.0), (-180.0, -90.0), (math.nan, 1.0), (None, 2.0), (40.0, -100.0), (0.0, -0.25)]
 
@@ -83,13 +84,18 @@ def awkward() -> dict[str, list]:
             for year in range(2009, 2023)
             for stratum in chance.choices([*STRATA, None], k=5)
         ],
-        "counties": [c | {"locationabbr": chance.choice(STATES)} if c["locationid"] % 7 == 0 else c for c in counties[2:]],
+        "counties": [
+            county | {"locationabbr": chance.choice(STATES)} if county["locationid"] % 7 == 0 else county
+            for county in counties[2:]
+        ],
         "forecast_requests": [
             (n, chance.choice([*STATES, "ZZ"]), chance.choice(["linear", "poly2"] * 3 + ["Linear", None]))
             + tuple(chance.choices(years, k=2))
             for n in range(300)
         ],
-        "state_codes": [(code, f"State {n}", ["North", "South", None][n % 3]) for n, code in enumerate(["ZZ", *STATES[:8]])],
+        "state_codes": [
+            (code, f"State {n}", ["North", "South", None][n % 3]) for n, code in enumerate(["ZZ", *STATES[:8]])
+        ],
     }
 
 
@@ -140,7 +146,8 @@ def _rates(chance: random.Random, counties: list[dict]) -> list[dict]:
         for _ in range(len(rows) // 2)
     ]
     islands = {"X1": [2015] * 3, "X2": [2015, 2016], "X3": [2010, 2010, 2020], "X4": [2018, 2019, 2020]}
-    rows += [{"locationabbr": code, "year": str(y), "data_value": "5000"} for code, years in islands.items() for y in years]
+    for code, years in islands.items():
+        rows += [{"locationabbr": code, "year": str(year), "data_value": "5000"} for year in years]
     chance.shuffle(rows)
     return [*rows, {}, {"locationabbr": "X5", "year": "2015", "data_value": "~"}]
 
@@ -179,8 +186,10 @@ def _csv_files(chance: random.Random, rates: list[dict]) -> dict[int, list[str]]
 
 
 def _revisions(chance: random.Random, rates: list[dict]) -> list[dict]:
-    instants = [datetime(2021, 1, 1) + timedelta(days=chance.randrange(730), hours=chance.randrange(24)) for _ in range(60)]
-    instants += [datetime(2021, 4, 1), datetime(2021, 3, 14, 2, 30), datetime(2022, 1, 2, 23, 59, 59), datetime(2022, 1, 3)]
+    new_year = datetime(2021, 1, 1)
+    instants = [new_year + timedelta(days=chance.randrange(730), hours=chance.randrange(24)) for _ in range(60)]
+    instants += [datetime(2021, 4, 1), datetime(2021, 3, 14, 2, 30)]
+    instants += [datetime(2022, 1, 2, 23, 59, 59), datetime(2022, 1, 3)]
     week = timedelta(hours=168)
     delays = [timedelta(0), timedelta(hours=5), timedelta(days=-200), week, week + timedelta(microseconds=1), 25 * week]
     figures = chance.sample(rates, 400)
@@ -191,6 +200,7 @@ def _revisions(chance: random.Random, rates: list[dict]) -> list[dict]:
         fields = {key: figure.get(key) for key in ("year", "locationabbr", "stratification1", "topic", "locationid")}
         fields |= chance.choice([{}] * 10 + [{"locationid": 999}, {"year": "2013"}, {"year": chance.choice(BAD_YEARS)}])
         fields["change_type"] = chance.choice(["set"] * 12 + ["withdraw"] * 4 + ["SET", "note", None])
-        value = chance.choice([f"{chance.uniform(20, 900):.1f}"] * 5 + [figure.get("data_value"), chance.choice(BAD_VALUES)])
+        new_value = f"{chance.uniform(20, 900):.1f}"
+        value = chance.choice([new_value] * 5 + [figure.get("data_value"), chance.choice(BAD_VALUES)])
         messages.append(message(revision_id, published, value, received_at=published + chance.choice(delays), **fields))
     return messages + chance.choices(messages, k=100) + messages[:1] * 500

@@ -24,7 +24,8 @@ ARROW_TYPES = {
 def arrow_table(schema: str, rows) -> pa.Table:
     """A table from a DDL schema and rows that are tuples, or dicts in which absent columns are null."""
     fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -53,11 +54,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, relative: float = 1e-
     order = [(name, "ascending") for name in sorted(actual.column_names, key=lambda name: name in doubles)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
+        found, wanted = actual[name], expected[name]
         if name in doubles:
-            assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), relative, absolute, err_msg=name)
+            assert found.is_null().equals(wanted.is_null()), f"nulls of {name} differ"
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), relative, absolute, err_msg=name)
         else:
-            differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            differences = [pair for pair in zip(found.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differences[:5], f"{len(differences)} values of {name} differ"
 
 
@@ -89,3 +91,8 @@ class Stopped(Exception):
 def stop(*_args, **_options):
     """Put in place of a function, to make a job crash there."""
     raise Stopped
+
+
+def stop_at(target, method):
+    """A stand-in for a method that makes a job crash when it is called on ``target``."""
+    return lambda owner, *args: stop() if owner is target else method(owner, *args)

@@ -48,7 +48,8 @@ def test_cleaning_types_two_columns_and_keeps_the_rest(spark):
 
 
 @pytest.mark.parametrize(
-    ("schema", "values"), [(RAW, ["1", "NaN", "-inf", "~", None]), ("year string, data_value double", [1, math.nan, -math.inf, None])]
+    ("schema", "values"),
+    [(RAW, ["1", "NaN", "-inf", "~", None]), ("year string, data_value double", [1, math.nan, -math.inf, None])],
 )
 def test_nan_and_infinity_stay_only_on_request(spark, schema, values):
     rates = frame(spark, schema, [("2015", value) for value in values])

@@ -70,7 +70,8 @@ def test_check_reports_each_file_under_its_path(spark, tmp_path):
     report = check_csv_files(spark, folder, str(tmp_path / "out"))
     checked = report["validation"].join(report["paths"], "file_id").toPandas().sort_values("source_file")
     assert [path.rsplit("/", 1)[1] for path in checked["source_file"]] == ["a b.csv", "c.csv"]
-    assert checked[["empty_lines", "records", "short_records", "clean_rows"]].values.tolist() == [[1, 2, 1, 1], [0, 1, 0, 0]]
+    counts = checked[["empty_lines", "records", "short_records", "clean_rows"]]
+    assert counts.values.tolist() == [[1, 2, 1, 1], [0, 1, 0, 0]]
     assert report["schemas"].count() == 4
 
 
@@ -91,7 +92,11 @@ def test_totals_take_new_files_once_and_skip_copies(spark, tmp_path):
     totals = FileTotals(spark, str(tmp_path / "store"))
     folder = write_files(tmp_path / "in", {"file_id=5/a.csv": first})
     totals.load_folder(folder)
-    later = {"file_id=1/resent.csv": first, "file_id=2/[odd] {name}.csv": other_order, "file_id=3/c.csv": HEADER + "2011,,7\n"}
+    later = {
+        "file_id=1/resent.csv": first,
+        "file_id=2/[odd] {name}.csv": other_order,
+        "file_id=3/c.csv": HEADER + "2011,,7\n",
+    }
     write_files(tmp_path / "in", later)
     totals.load_folder(folder)
     totals.load_folder(folder)

@@ -16,7 +16,7 @@ from ratecast.sources.sinks import CsvOutput
 from ratecast.sources.tables import SCHEMAS, table_path
 from tests import made_up_tables
 from tests.made_up_tables import message
-from tests.support import Stopped, frame, rows_of, stop, write_files, written_lines
+from tests.support import Stopped, frame, rows_of, stop_at, write_files, written_lines
 
 # Small enough to check by hand. AK has one year, AZ two rows, and the last five rows are unusable or unnamed.
 EXTRACT = """Year,LocationAbbr,Data_Value,Stratification1
@@ -66,7 +66,8 @@ def test_forecast_command_writes_the_values_worked_out_by_hand(spark, extract, t
     cli.main(["forecast", "--data_path", extract, "--out_dir", str(out)])
     header, *rates = written_lines(out / "national_yearly_rates")
     assert header == "Year,death_rate"
-    assert [numbers_in(line) for line in rates] == [[2010, pytest.approx(600 / 7)], [2011, pytest.approx(350 / 3)], [2012, 175]]
+    means = [[2010, pytest.approx(600 / 7)], [2011, pytest.approx(350 / 3)], [2012, 175]]
+    assert [numbers_in(line) for line in rates] == means
 
     header, *line = written_lines(out / "predictions_linear")
     half_band = 1.96 * 6.453752
@@ -85,15 +86,15 @@ def test_forecast_command_writes_the_values_worked_out_by_hand(spark, extract, t
     assert summary == json.loads(capsys.readouterr().out)
     assert list(summary) == ["linear", "random_forest", "poly2_coeffs"]
     line_fit = summary["linear"]
-    assert [line_fit["rmse"], line_fit["r2"], *line_fit["coefficients"]] == pytest.approx([6.453752, 0.969605, 44.642857])
+    assert [line_fit["rmse"], line_fit["r2"]] == pytest.approx([6.453752, 0.969605])
+    assert line_fit["coefficients"] == pytest.approx([44.642857])
 
 
 def test_a_crashed_forecast_is_refused_until_a_rerun_replaces_everything(spark, extract, tmp_path, monkeypatch):
     out, fresh = str(tmp_path / "out"), str(tmp_path / "fresh")
     run_forecast(spark, extract, out)
-    write = CsvOutput.write
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(CsvOutput, "write", lambda output, *args: (stop if output is outputs.POLY2_FORECAST else write)(output, *args))
+        patch.setattr(CsvOutput, "write", stop_at(outputs.POLY2_FORECAST, CsvOutput.write))
         run_forecast(spark, extract, out, 2040, 2045)
     with pytest.raises(UnfinishedRunError):
         read_forecast(spark, out)
@@ -123,12 +124,15 @@ def test_explore_command_writes_every_section(spark, extract, tmp_path):
     assert (values.number_count, values.min_number, values.max_number, values.max_text) == (15, 5, 220, "~")
     assert report["raw_preview"].count() == report["clean_preview"].count() == 5
     assert dict(report["missing"].collect()) == {"year": 0, "locationabbr": 3, "data_value": 0, "stratification1": 0}
-    assert [tuple(row) for row in report["top_states"].collect()] == [(None, 210, 1), ("AL", 115, 2), ("AK", 60, 3), ("AZ", 15, 4)]
-    assert [tuple(row) for row in report["strata"].collect()] == [("Men", 113, 1), ("Women", 85, 2)]
+    assert report["top_states"].collect() == [(None, 210, 1), ("AL", 115, 2), ("AK", 60, 3), ("AZ", 15, 4)]
+    assert report["strata"].collect() == [("Men", 113, 1), ("Women", 85, 2)]
     assert [row.year for row in report["years"].collect()] == [2010, 2011, 2012]
 
 
-@pytest.mark.parametrize(("command", "table", "rows"), [("check", "validation", 1), ("load", "observations", 12), ("add", "totals/changes", 9)])
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [("check", "validation", 1), ("load", "observations", 12), ("add", "totals/changes", 9)],
+)
 def test_file_commands_write_their_tables(spark, extract, tmp_path, command, table, rows):
     cli.main([command, "--data-path", extract, "--out-dir", str(tmp_path / "out")])
     assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == rows
@@ -149,7 +153,8 @@ def test_commands_on_tables_show_their_results(spark, tmp_path, capsys):
 
 
 def test_unanswered_requests_are_written_with_their_reason(spark, tmp_path):
-    rows = frame(spark, "locationabbr string, year int, data_value double", [("AA", y, 1.0) for y in (2010, 2010, 2011)])
+    observed = [("AA", year, 1.0) for year in (2010, 2010, 2011)]
+    rows = frame(spark, "locationabbr string, year int, data_value double", observed)
     asked = {
         1: ("AA", "linear", 2030, None, None),
         2: ("AA", "poly2", None, None, "too_little_data"),
@@ -172,7 +177,8 @@ def test_late_messages_undo_neither_a_value_nor_a_withdrawal(spark, tmp_path):
     older = feed(spark, message(8, MARCH, "12"), message(9, MARCH, "22", locationid=2), message(7, MAY, "~"))
     for batch, messages in [(1, newer), (2, older), (2, older), (3, newer)]:
         store.merge(messages, batch)
-        assert rows_of(store.rates().select("locationid", "rate", "revision_id")) == [(1, 11, 1), (3, 30, None), (4, 44, 3)]
+        figures = store.rates().select("locationid", "rate", "revision_id")
+        assert rows_of(figures) == [(1, 11, 1), (3, 30, None), (4, 44, 3)]
     assert rows_of(store.quarantine.read().select("revision_id", "reason")) == [(7, "value_unusable")]
 
 
@@ -180,9 +186,8 @@ def test_refresh_writes_only_touched_series_and_resumes_after_a_stop(spark, tmp_
     store = ForecastStore(spark, str(tmp_path), target_year=2016)
     store.start(published(spark, {(county, year): 10 for county in (1, 2, 3) for year in (2014, 2015)}))
     messages = feed(spark, message(1, JANUARY, "20"), message(2, JANUARY, None, locationid=2))
-    append = AppendTable.append
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(AppendTable, "append", lambda table, *args: (stop if table is store.forecasts.changes else append)(table, *args))
+        patch.setattr(AppendTable, "append", stop_at(store.forecasts.changes, AppendTable.append))
         store.refresh(messages, 1)
     for _ in range(2):
         store.refresh(messages, 1)

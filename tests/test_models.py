@@ -1,21 +1,18 @@
 """The queries that SQL can't state, against brute-force versions and their defining properties."""
 
 import json
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Row
 
-from ratecast.plans import inputs_sql, models, national, profiles
-from ratecast.session import session_settings
+from ratecast.plans import inputs_sql
 from ratecast.settings import SERIES
-from tests.support import assert_same_rows
 
 KEYS = list(SERIES)
 STATE_GROUP = ["locationabbr", "topic", "stratification1"]
-OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "20k"}
 
 
 @pytest.fixture(scope="session")
@@ -28,14 +25,6 @@ def points(rows) -> pd.DataFrame:
     return rows.groupby([*KEYS, "year"], as_index=False).agg(rate=("data_value", "mean"))
 
 
-def repeatable(spark, data_dir, query) -> pd.DataFrame:
-    """A query's result, after checking that other file splits and partitions don't change it."""
-    first = query(spark, data_dir).toArrow()
-    with session_settings(spark, OTHER_LAYOUT):
-        assert_same_rows(query(spark, data_dir).toArrow(), first)
-    return first.to_pandas()
-
-
 def check_forest_curve(curve: pd.DataFrame, observed: pd.Series, future_years: list[int]) -> None:
     history, future = curve[curve["rate"].notna()].sort_values("year"), curve[curve["rate"].isna()]
     assert history["year"].tolist() == observed.index.tolist()
@@ -52,24 +41,27 @@ def check_forest_curve(curve: pd.DataFrame, observed: pd.Series, future_years: l
     np.testing.assert_allclose(future["upper"], future["pred"] + 1.96 * rmse)
 
 
-def test_national_forest_follows_the_latest_points(spark, data_dir, rows):
-    curve = repeatable(spark, data_dir, national.national_forest_forecast).rename(columns={"death_rate": "rate"})
+@pytest.mark.queries("national_forest_forecast", twice=True)
+def test_national_forest_follows_the_latest_points(results, rows):
+    curve = results.repeatable("national_forest_forecast").rename(columns={"death_rate": "rate"})
     assert curve.empty == rows.empty
     if not rows.empty:
         check_forest_curve(curve, rows.groupby("year")["data_value"].mean(), list(range(2021, 2031)))
 
 
-def test_each_state_forest_follows_its_latest_points(spark, data_dir, rows):
-    curves = repeatable(spark, data_dir, models.state_forest_forecast)
+@pytest.mark.queries("state_forest_forecast", twice=True)
+def test_each_state_forest_follows_its_latest_points(results, rows):
+    curves = results.repeatable("state_forest_forecast")
     states = {code: own for code, own in rows.groupby("locationabbr") if len(own) >= 3 and own["year"].nunique() >= 2}
     assert set(curves["locationabbr"]) == set(states)
     for code, curve in curves.groupby("locationabbr"):
         check_forest_curve(curve, states[code].groupby("year")["data_value"].mean(), [2030])
 
 
-def test_robust_lines_have_no_pull_left(spark, data_dir, rows):
+@pytest.mark.queries("robust_state_trends")
+def test_robust_lines_have_no_pull_left(results, rows):
     """The loss is convex, so a line at which its gradient vanishes is a minimum."""
-    lines = models.robust_state_trends(spark, data_dir).toPandas().set_index(STATE_GROUP)
+    lines = results.pandas("robust_state_trends").set_index(STATE_GROUP)
     groups = {key: own for key, own in rows.groupby(STATE_GROUP) if own["year"].nunique() >= 5}
     assert sorted(lines.index) == sorted(groups)
     for key, line in lines.iterrows():
@@ -81,7 +73,8 @@ def test_robust_lines_have_no_pull_left(spark, data_dir, rows):
         assert max(abs(pull.mean()), abs((pull * x).mean())) < 1e-6
 
 
-def test_mix_index_equals_alternating_least_squares(spark, data_dir, points):
+@pytest.mark.queries("mix_adjusted_yearly_rates")
+def test_mix_index_equals_alternating_least_squares(results, points):
     used = points[points["rate"] > 0.0001]
     logs, series, year_terms = np.log(used["rate"]), used.groupby(KEYS).ngroup(), 0
     for _ in range(100):
@@ -89,17 +82,18 @@ def test_mix_index_equals_alternating_least_squares(spark, data_dir, points):
         year_terms = (logs - series_terms).groupby(used["year"]).transform("mean")
     expected = year_terms.groupby(used["year"]).agg(["first", "size"])
 
-    index = models.mix_adjusted_yearly_rates(spark, data_dir).toPandas()
+    index = results.pandas("mix_adjusted_yearly_rates")
     assert index["year"].tolist() == expected.index.tolist()
     assert index["point_count"].tolist() == expected["size"].tolist()
     terms = expected["first"].to_numpy()
     np.testing.assert_allclose(index["rate_index"], np.exp(terms - terms[:1]), rtol=1e-9)
 
 
-def test_exponential_curves_balance_their_residuals(spark, data_dir, points):
+@pytest.mark.queries("series_exponential_trends")
+def test_exponential_curves_balance_their_residuals(results, points):
     used = points[points["rate"] > 0.0001]
     used = used[used.groupby(KEYS)["rate"].transform("size") >= 3]
-    curves = models.series_exponential_trends(spark, data_dir).toPandas()
+    curves = results.pandas("series_exponential_trends")
     assert len(curves) == used.groupby(KEYS).ngroups
     np.testing.assert_allclose(curves["pred_2030"], curves["rate_2015"] * curves["yearly_factor"] ** 15)
 
@@ -110,9 +104,10 @@ def test_exponential_curves_balance_their_residuals(spark, data_dir, points):
     assert (sums[["plain", "timed"]].abs().max(axis=1) <= 1e-10 * sums["rate"]).all()
 
 
-def test_pooled_regression_equals_least_squares_on_all_rows(spark, data_dir, rows):
+@pytest.mark.queries("pooled_linear_forecast")
+def test_pooled_regression_equals_least_squares_on_all_rows(results, rows):
     used = rows[rows["data_value"] > 0].dropna(subset=STATE_GROUP)
-    result = models.pooled_linear_forecast(spark, data_dir).toPandas().set_index(STATE_GROUP).sort_index()
+    result = results.pandas("pooled_linear_forecast").set_index(STATE_GROUP).sort_index()
     assert result["row_count"].to_dict() == used.groupby(STATE_GROUP).size().to_dict()
     if not used.empty:
         design = pd.get_dummies(used[STATE_GROUP], dtype=float).assign(offset=used["year"] - 2015.0)
@@ -121,8 +116,9 @@ def test_pooled_regression_equals_least_squares_on_all_rows(spark, data_dir, row
         np.testing.assert_allclose(result["pred_2030"], expected, rtol=1e-7)
 
 
-def test_bootstrap_interval_is_near_that_of_plain_resampling(spark, data_dir, rows):
-    interval = repeatable(spark, data_dir, models.bootstrap_forecast_interval).sort_values("year")
+@pytest.mark.queries("bootstrap_forecast_interval", twice=True)
+def test_bootstrap_interval_is_near_that_of_plain_resampling(results, rows):
+    interval = results.repeatable("bootstrap_forecast_interval").sort_values("year")
     by_county = rows.groupby(["locationid", "year"])["data_value"]
     if rows.empty:
         assert interval.empty
@@ -142,8 +138,9 @@ def test_bootstrap_interval_is_near_that_of_plain_resampling(spark, data_dir, ro
     assert (abs(interval["upper"] - upper) <= (upper - lower) / 8 + 1e-6).all()
 
 
-def test_clusters_are_tight_and_stable(spark, data_dir, points):
-    result = repeatable(spark, data_dir, models.series_trend_clusters).set_index(KEYS).sort_index()
+@pytest.mark.queries("series_trend_clusters", twice=True)
+def test_clusters_are_tight_and_stable(results, points):
+    result = results.repeatable("series_trend_clusters").set_index(KEYS).sort_index()
     positive = points[points["rate"] > 0.0001].pivot(index=KEYS, columns="year", values="rate")
     logs = np.log(positive.reindex(columns=range(2010, 2021)).dropna().sort_index())
     assert result.index.tolist() == logs.index.tolist()
@@ -157,8 +154,9 @@ def test_clusters_are_tight_and_stable(spark, data_dir, points):
     assert (result["distance"] ** 2).sum() <= 0.8 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
-def test_saved_forest_beats_group_means_on_held_out_years(spark, data_dir, points, tmp_path):
-    scored = models.pooled_forest_holdout(spark, data_dir, str(tmp_path)).toPandas()
+@pytest.mark.queries("pooled_forest_holdout")
+def test_saved_forest_beats_group_means_on_held_out_years(results, points):
+    scored = results.pandas("pooled_forest_holdout")
     training = points[points["year"] <= 2018]
     held_out = points[points["year"] > 2018].merge(training[KEYS].drop_duplicates())
     group_means = training.groupby(KEYS[1:], as_index=False).agg(group_mean=("rate", "mean"))
@@ -167,47 +165,52 @@ def test_saved_forest_beats_group_means_on_held_out_years(spark, data_dir, point
     np.testing.assert_allclose(both["actual"], both["rate"])
     assert np.isfinite(both["pred"]).all()
 
-    model = RandomForestRegressionModel.load(str(tmp_path / "forest_model"))
+    out_dir = results.out_dir("pooled_forest_holdout")
+    model = RandomForestRegressionModel.load(str(out_dir / "forest_model"))
     assert (model.getNumTrees, model.getMaxDepth(), model.getSeed()) == (200, 8, 42)
     if len(both) > 1:
         errors = both["actual"] - both["pred"]
         assert errors.abs().mean() < (both["actual"] - both["group_mean"]).abs().mean()
-        report = json.loads(next(Path(tmp_path, "holdout_accuracy").glob("part-*")).read_text())
+        report = json.loads(next(out_dir.glob("holdout_accuracy/part-*")).read_text())
         assert report["rmse"] == pytest.approx(np.sqrt((errors**2).mean()))
         assert report["r2"] == pytest.approx(1 - (errors**2).mean() / both["actual"].var(ddof=0))
 
 
-def test_tuning_saves_the_candidate_with_the_least_error(spark, data_dir, tmp_path):
-    results = models.forest_tuning(spark, data_dir, str(tmp_path)).toPandas().fillna({"mae": 0})
-    assert (results[["features", "depth", "trees"]].nunique() > 1).all()
-    (winner,) = results[results["chosen"]].itertuples()
-    assert winner.mae == pytest.approx(results["mae"].min(), abs=1e-6)
-    model = RandomForestRegressionModel.load(str(tmp_path / "forest_model"))
+@pytest.mark.queries("forest_tuning")
+def test_tuning_saves_the_candidate_with_the_least_error(results):
+    scores = results.pandas("forest_tuning").fillna({"mae": 0})
+    assert (scores[["features", "depth", "trees"]].nunique() > 1).all()
+    (winner,) = scores[scores["chosen"]].itertuples()
+    assert winner.mae == pytest.approx(scores["mae"].min(), abs=1e-6)
+    out_dir = results.out_dir("forest_tuning")
+    model = RandomForestRegressionModel.load(str(out_dir / "forest_model"))
     assert (model.getNumTrees, model.getMaxDepth()) == (winner.trees, winner.depth)
 
 
-def test_every_withheld_figure_is_estimated_once(spark, data_dir, duck):
+@pytest.mark.queries("withheld_rate_estimates", "completed_state_rates")
+def test_every_withheld_figure_is_estimated_once(results, duck):
     withheld = duck.sql(f"""
         SELECT {inputs_sql.SERIES}, {inputs_sql.year_of("year")} AS figure_year FROM mortality_rates
         WHERE {inputs_sql.present(inputs_sql.SERIES)} AND figure_year IS NOT NULL
         GROUP BY {inputs_sql.SERIES}, figure_year
         HAVING count({inputs_sql.number_of("data_value")}) = 0
            AND bool_or(data_value IS NULL OR {inputs_sql.fits("data_value", "~|NA")})""").fetchall()
-    estimates = models.withheld_rate_estimates(spark, data_dir).collect()
+    estimates = [Row(**row) for row in results.arrow("withheld_rate_estimates").to_pylist()]
     assert sorted(row[:4] for row in estimates) == sorted(withheld)
     assert all(row.estimated_rate > 0 for row in estimates if row.basis)
 
     placed = [row for row in estimates if row.basis and row.locationabbr is not None]
-    states = models.completed_state_rates(spark, data_dir).toPandas().fillna(0)
+    states = results.pandas("completed_state_rates").fillna(0)
     added = states["completed_rate"] * (states["published_figures"] + states["estimated_figures"])
     added -= states["published_rate"] * states["published_figures"]
     assert states["estimated_figures"].sum() == len(placed)
     assert added.sum() == pytest.approx(sum(row.estimated_rate for row in placed), abs=1e-3)
 
 
-def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir, rows):
+@pytest.mark.queries("approx_rate_quantiles")
+def test_quantiles_are_values_of_about_the_right_rank(results, rows):
     groups = {key: own.to_numpy() for key, own in rows.fillna({"topic": "?"}).groupby(["topic", "year"])["data_value"]}
-    quantiles = profiles.approx_rate_quantiles(spark, data_dir).toPandas().fillna({"topic": "?"})
+    quantiles = results.pandas("approx_rate_quantiles").fillna({"topic": "?"})
     assert len(quantiles) == 5 * len(groups)
     for key, own in quantiles.sort_values("pct").groupby(["topic", "year"]):
         values = groups[key]
@@ -219,8 +222,9 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir, rows):
             assert (values <= rate).sum() >= (share - 0.005) * len(values) - 1
 
 
-def test_distinct_estimates_are_close(spark, data_dir, duck):
-    estimates = repeatable(spark, data_dir, profiles.approx_distinct_counts)
+@pytest.mark.queries("approx_distinct_counts", twice=True)
+def test_distinct_estimates_are_close(results, duck):
+    estimates = results.repeatable("approx_distinct_counts")
     assert sorted(estimates["column_name"]) == sorted(duck.table("mortality_rates").columns)
     for name, filled, estimate in estimates.itertuples(index=False):
         count, distinct = duck.sql(f"SELECT count({name}), count(DISTINCT {name}) FROM mortality_rates").fetchall()[0]
@@ -228,8 +232,9 @@ def test_distinct_estimates_are_close(spark, data_dir, duck):
         assert abs(estimate - distinct) <= 0.03 * distinct
 
 
-def test_sample_is_a_fair_tenth(spark, data_dir, rows):
-    sample = repeatable(spark, data_dir, profiles.sampled_yearly_rates).set_index("year")
+@pytest.mark.queries("sampled_yearly_rates", twice=True)
+def test_sample_is_a_fair_tenth(results, rows):
+    sample = results.repeatable("sampled_yearly_rates").set_index("year")
     assert sample["row_count"].to_dict() == rows.groupby("year").size().to_dict()
     for year, values in rows.groupby("year")["data_value"]:
         drawn = sample.loc[year]

@@ -1,12 +1,12 @@
 """Every query with an exact result gives the same rows as its statement in SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow.compute as pc
 import pytest
 
-from ratecast.plans import national, national_sql, reports, reports_sql
+from ratecast.plans import national_sql, reports_sql
 from ratecast.plans.catalog import QUERIES
 from tests.support import assert_same_rows
 
@@ -23,58 +23,51 @@ STATEMENTS = {name: statement_of(name) for name in QUERIES if statement_of(name)
 STATEMENTS["national_regression_forecast"] = national_sql.NATIONAL_LINEAR_FORECAST
 
 
-@pytest.fixture(scope="module")
-def running(request, spark, data_dir):
-    """The selected queries, started side by side: on small tables they mostly wait for the scheduler."""
-    tests = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
-    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda q: q(spark.newSession(), data_dir).toArrow(), QUERIES[name]) for name in names}
+def case(name: str, *values):
+    return pytest.param(name, *values, id=name, marks=pytest.mark.queries(name))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(running, duck, name):
-    assert_same_rows(running[name].result(), duck.sql(STATEMENTS[name]).to_arrow_table())
+@pytest.mark.parametrize("name", [case(name) for name in STATEMENTS])
+def test_query_matches_sql(results, duck, name):
+    assert_same_rows(results.arrow(name), duck.sql(STATEMENTS[name]).to_arrow_table())
 
 
 @pytest.mark.parametrize(
-    ("job", "sql", "horizon"),
+    ("name", "sql", "horizon"),
     [
-        pytest.param(reports.forecast_job, reports_sql.FORECAST_JOB_WITHOUT_FOREST, range(2021, 2031), id="fresh"),
-        pytest.param(
-            reports.forecast_job_rerun, reports_sql.FORECAST_JOB_RERUN_WITHOUT_FOREST, range(2025, 2036), id="rerun"
-        ),
+        case("forecast_job", reports_sql.FORECAST_JOB_WITHOUT_FOREST, range(2021, 2031)),
+        case("forecast_job_rerun", reports_sql.FORECAST_JOB_RERUN_WITHOUT_FOREST, range(2025, 2036)),
     ],
 )
-def test_forecast_job_matches_sql_and_has_a_level_forest(spark, duck, data_dir, job, sql, horizon):
-    result = job(spark, data_dir)
-    without_forest = result.drop(*FOREST_COLUMNS).where("death_rate IS NOT NULL OR linear_pred IS NOT NULL")
-    assert_same_rows(without_forest.toArrow(), duck.sql(sql).to_arrow_table())
+def test_forecast_job_matches_sql_and_has_a_level_forest(results, duck, name, sql, horizon):
+    has_more_than_forest = pc.field("death_rate").is_valid() | pc.field("linear_pred").is_valid()
+    without_forest = results.arrow(name).drop_columns(FOREST_COLUMNS).filter(has_more_than_forest)
+    assert_same_rows(without_forest, duck.sql(sql).to_arrow_table())
 
-    table = result.toPandas()
+    table = results.pandas(name)
     observed, forest = table["death_rate"].dropna(), table.dropna(subset=FOREST_COLUMNS)
     assert sorted(forest["year"]) == (list(horizon) if len(observed) else [])
     assert len(forest[FOREST_COLUMNS].drop_duplicates()) <= 1
     assert forest["forest_pred"].between(observed.min(), observed.max()).all()
 
 
-def test_comparison_matches_sql_and_the_forest_forecast(spark, duck, data_dir):
-    result = national.forecast_comparison(spark, data_dir)
-    expected = duck.sql(national_sql.COMPARISON_WITHOUT_FOREST).to_arrow_table()
-    assert_same_rows(result.where("curve != 'forest'").toArrow(), expected)
+@pytest.mark.queries("forecast_comparison", "national_forest_forecast")
+def test_comparison_matches_sql_and_the_forest_forecast(results, duck):
+    curves, is_forest = results.arrow("forecast_comparison"), pc.field("curve") == "forest"
+    assert_same_rows(curves.filter(~is_forest), duck.sql(national_sql.COMPARISON_WITHOUT_FOREST).to_arrow_table())
 
-    forest = national.national_forest_forecast(spark, data_dir).where("death_rate IS NULL")
-    as_curve = forest.selectExpr("'forest' AS curve", "year", "'forecast' AS kind", "pred AS rate", "lower", "upper")
-    assert_same_rows(result.where("curve = 'forest'").toArrow(), as_curve.toArrow())
+    forest = duck.from_arrow(results.arrow("national_forest_forecast")).filter("death_rate IS NULL")
+    as_curve = forest.select("'forest' AS curve, year, 'forecast' AS kind, pred AS rate, lower, upper")
+    assert_same_rows(curves.filter(is_forest), as_curve.to_arrow_table())
 
 
-def test_evaluation_matches_sql_and_the_forest_forecast(spark, duck, data_dir):
-    result = national.evaluation_summary(spark, data_dir)
+@pytest.mark.queries("evaluation_summary", "national_forest_forecast")
+def test_evaluation_matches_sql_and_the_forest_forecast(results, duck):
     expected = duck.sql(national_sql.EVALUATION_WITHOUT_FOREST).to_arrow_table()
-    assert_same_rows(result.drop("forest_rmse", "forest_r2").toArrow(), expected)
+    assert_same_rows(results.arrow("evaluation_summary").drop_columns(["forest_rmse", "forest_r2"]), expected)
 
-    for summary in result.collect():
-        fitted = national.national_forest_forecast(spark, data_dir).toPandas().dropna(subset="death_rate")
+    for summary in results.pandas("evaluation_summary").itertuples():
+        fitted = results.pandas("national_forest_forecast").dropna(subset="death_rate")
         mse = ((fitted["pred"] - fitted["death_rate"]) ** 2).mean()
         assert summary.forest_rmse == pytest.approx(mse**0.5)
         assert summary.forest_r2 == pytest.approx(1 - mse / fitted["death_rate"].var(ddof=0))

@@ -67,11 +67,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_large_lookup_spreads_a_hot_key_and_gives_the_same_rows(spark, how):
-    rows = spark.range(6000, numPartitions=8).withColumn("key", F.expr("IF(id % 3 = 0, 0, nullif(id % 50, 7))"))
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_large_lookup_leaves_a_hot_key_spread_and_gives_the_same_rows(spark, monkeypatch, how, hot_key):
+    monkeypatch.setattr(lookups, "HOT_KEYS", 3)
+    key = F.expr(f"IF(id % 3 = 0, {hot_key}, nullif(id % 50, 7))")
+    rows = spark.range(6000, numPartitions=8).withColumn("key", key)
     table = spark.range(40).selectExpr("id AS key", "id * 2 AS doubled")
     small = lookups.lookup(rows, table, ["key"], how)
     large = lookups.lookup(rows, table, ["key"], how, table_bytes=lookups.BROADCAST_LIMIT_BYTES + 1)
-    assert "BroadcastExchange" in physical_plan(small) and "BroadcastExchange" not in physical_plan(large)
-    assert "hashpartitioning(key" in physical_plan(large) and "_salt" in physical_plan(large)
+    assert "SortMergeJoin" in physical_plan(large) and "SortMergeJoin" not in physical_plan(small)
     assert rows_of(small) == rows_of(large) == rows_of(rows.join(table, "key", how))
+
+    per_task = large.select("key", F.spark_partition_id().alias("task")).groupBy("key", "task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 300

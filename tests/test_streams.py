@@ -26,12 +26,9 @@ def observation(year: int, value: float) -> dict:
 
 
 RATES = [[observation(2010, 10)], [observation(2010, 30), observation(2011, 30)], [observation(2012, 40), {}]]
+INSIDE, OUTSIDE = message(2, MONDAY.replace(day=2), "70"), message(3, MONDAY.replace(day=3), "500")
 # The withdrawal was published first but arrives last, together with copies of both other messages.
-MESSAGES = [
-    [message(2, MONDAY.replace(day=2), "70")],
-    [message(3, MONDAY.replace(day=3), "500")] * 3,
-    [message(1, MONDAY, None, received_at=LATER), message(2, MONDAY.replace(day=2), "70"), message(3, MONDAY.replace(day=3), "500")],
-]
+MESSAGES = [[INSIDE], [OUTSIDE] * 3, [message(1, MONDAY, None, received_at=LATER), INSIDE, OUTSIDE]]
 FILES = [f"Year,Data_Value\n{year},1\n" for year in (2010, 2011, 2012)]
 FUTURE = [(year, 0, None, *[10.0 * (year - 2008)] * 3) for year in range(2021, 2031)]
 

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.operators import backtests, forecasts
+from ratecast.operators import forecasts
 from ratecast.operators.series import fill_gaps, pool_points, series_points, yearly_points, yearly_series
-from ratecast.operators.trends import fit_series, fit_trends, leverage, r_squared, trend_value
+from ratecast.operators.trends import fit_series, fit_trends, nested_fits, r_squared, trend_value
 from ratecast.settings import YearRange
 from tests.support import frame, rows_of
 
@@ -28,8 +28,9 @@ def series(spark, observed):
     return yearly_series(frame(spark, ROWS, rows), KEYS)
 
 
-def test_fits_of_every_degree_equal_numpy(series, observed):
-    trends = fit_trends(series_points(series), KEYS, range(5))
+@pytest.mark.parametrize("shape", ["points", "series"])
+def test_fits_of_every_degree_equal_numpy(series, observed, shape):
+    trends = fit_trends(series_points(series), KEYS, range(5)) if shape == "points" else fit_series(series, range(5))
     fits = trends.select("series", "degree", "rmse", trend_value(trends, 2030)).collect()
     assert len(fits) == sum(min(len(years), 5) for years, _ in observed.values())
     for key, degree, rmse, at_2030 in fits:
@@ -40,7 +41,7 @@ def test_fits_of_every_degree_equal_numpy(series, observed):
 
 
 def test_fits_up_to_an_origin_ignore_later_points(series, observed):
-    trends = fit_series(series.withColumn("origin", F.lit(2016)), "origin", [2])
+    trends = fit_series(series, [2], YearRange(2010, 2016))
     fits = dict(trends.select("series", trend_value(trends, 2020)).collect())
     known = {key: (years[years <= 2016], rates[years <= 2016]) for key, (years, rates) in observed.items()}
     expected = {key: np.polynomial.Polynomial.fit(*own, 2)(2020) for key, own in known.items() if len(own[0]) > 2}
@@ -48,11 +49,15 @@ def test_fits_up_to_an_origin_ignore_later_points(series, observed):
 
 
 def test_leverage_is_the_diagonal_of_the_hat_matrix(series, observed):
-    scored = backtests.score_points(series_points(series), KEYS, YearRange(2010, 2020), YearRange(2010, 2020), [0, 1, 2])
-    for key, degree, year, found in scored.select("series", "degree", "year", leverage(scored)).collect():
-        years = observed[key][0]
-        design = np.vander(years - 2015.0, degree + 1)
-        assert found == pytest.approx(np.diag(design @ np.linalg.pinv(design))[list(years).index(year)])
+    points = series_points(fit_series(series, [3]))
+    fits = F.array(*(F.array(*fit) for fit in nested_fits(points, F.col("year"))))
+    for key, year, by_degree in points.select("series", "year", fits).collect():
+        years, rates = observed[key]
+        place = list(years).index(year)
+        for degree, found in enumerate(by_degree):
+            design = np.vander(years - 2015.0, degree + 1)
+            hat = design @ np.linalg.pinv(design)
+            assert found == pytest.approx([hat[place] @ rates, hat[place, place]])
 
 
 def test_calendar_coefficients_are_in_powers_of_the_year_itself(spark):
@@ -83,6 +88,11 @@ def test_pooled_points_are_means_of_rows_and_not_of_means(spark):
     assert rows_of(pool_points(points, [])) == [(2010, 20.0, 4)]
 
 
+def test_rows_without_a_value_do_not_lower_a_mean(spark):
+    series = yearly_series(frame(spark, ROWS, [(1, 2010, 10.0), (1, 2010, None)]), KEYS, YearRange(2010, 2011))
+    assert rows_of(series) == [(1, [10.0, None], 1)]
+
+
 def test_only_inner_gaps_are_filled(spark):
-    points = yearly_points(frame(spark, ROWS, [(1, 2012, 10.0), (1, 2015, 40.0), (1, 2016, 0.0), (2, 2013, 5.0)]), KEYS)
-    assert rows_of(fill_gaps(points, KEYS)) == [(1, 2013, 2012, 2015, 20.0), (1, 2014, 2012, 2015, 30.0)]
+    series = yearly_series(frame(spark, ROWS, [(1, 2012, 10.0), (1, 2015, 40.0), (1, 2016, 0.0), (2, 2013, 5.0)]), KEYS)
+    assert rows_of(fill_gaps(series, KEYS)) == [(1, 2013, 2012, 2015, 20.0), (1, 2014, 2012, 2015, 30.0)]

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -143,4 +144,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, run in QUERIES.items():
             print(f"{name}: {run.__doc__.splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("ratecast").setLevel(logging.INFO)
         args.run(create_session(options=dict(args.conf)), args)

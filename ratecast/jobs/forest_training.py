@@ -1,11 +1,11 @@
 """Training, testing, tuning and saving the forest over all county series."""
 
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
 from ratecast.functions.columns import all_present
 from ratecast.models import pooled_forest
+from ratecast.models.mllib import load_forest
 from ratecast.models.pooled_forest import CANDIDATES, YEARS_AHEAD, Candidate
 from ratecast.operators.series import yearly_series
 from ratecast.settings import OBSERVED, SERIES, YearRange
@@ -38,8 +38,8 @@ def _last_years(years: YearRange) -> YearRange:
 
 
 def _train_and_save(series: DataFrame, last_year: int, candidate: Candidate, years: YearRange, out_dir: str) -> None:
-    model = pooled_forest.train(pooled_forest.training_examples(series, last_year, years), candidate)
-    model.write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
+    training = pooled_forest.training_examples(series, last_year, candidate.features, years)
+    pooled_forest.train(training, candidate).write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
 
 
 def run_holdout(
@@ -52,10 +52,9 @@ def run_holdout(
     held_out = _last_years(years)
     with staged(_county_series(rows, years)) as series:
         _train_and_save(series, held_out.first - 1, candidate, years, out_dir)
-        saved = RandomForestRegressionModel.load(f"{out_dir}/{MODEL_FOLDER}")
-        with staged(pooled_forest.examples(series, held_out, years)) as later:
-            scored = pooled_forest.score(later, {"pred": (candidate, saved)})
-            predictions = publish_table(scored, out_dir, "holdout_predictions")
+        saved = load_forest(f"{out_dir}/{MODEL_FOLDER}")
+        scored = pooled_forest.score(pooled_forest.examples(series, held_out, years), {"pred": (candidate, saved)})
+        predictions = publish_table(scored, out_dir, "holdout_predictions")
     HOLDOUT_ACCURACY.write(predictions.agg(*pooled_forest.accuracy("pred")), out_dir)
     return predictions
 

@@ -20,28 +20,30 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.columns import computed_once
 from ratecast.models.mllib import random_forest
 from ratecast.operators.lookups import lookup
 from ratecast.session import run_together
 from ratecast.settings import FOREST, OBSERVED, SERIES, ForestSettings, YearRange
-from ratecast.sources.workspace import checkpoint, fixed_layout, staged
+from ratecast.sources.workspace import checkpoint, fixed_layout
 
 YEARS_AHEAD = 2
 # Causes and strata are hashed into this many categories, so that any number of labels fits.
 CATEGORIES = 16
+# Grades are evenly spaced for relative changes below this, and logarithmic above.
+SMALL_CHANGE = 0.02
 # No leaf may rest on a smaller share of the examples.
-LEAST_LEAF_SHARE = 0.002
+LEAST_LEAF_SHARE = 0.005
 
 _PAST = ("years_ahead", "last_change", "mean_change", "spread")
-FEATURES = ("topic_code", *_PAST, "stratum_code")
-FEATURE_SETS = {"past": _PAST, "past_and_group": FEATURES}
+FEATURE_SETS = {"past": _PAST, "past_and_group": ("topic_code", *_PAST, "stratum_code")}
 
 
 @dataclass(frozen=True)
 class Candidate:
     """A forest's size together with the name of its feature set."""
 
-    features: str = "past_and_group"
+    features: str = "past"
     forest: ForestSettings = FOREST
 
 
@@ -51,9 +53,20 @@ CANDIDATES = tuple(
 )
 
 
-def _graded(change: str, steps: float) -> str:
-    """SQL for a relative change in whole grades, which are fine near zero and coarse for large changes."""
-    return f"rint({steps}D * asinh(greatest(-1D, least(1D, ({change}) / scale)) / 0.02D)) + 0D"
+def _relative(change: Column) -> Column:
+    """A change as a share of the series' ``scale``, clipped so that tenfold slips don't dominate."""
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), change / F.col("scale")))
+
+
+def _graded(change: Column, fineness: float) -> Column:
+    """A relative change in whole grades, which are fine near zero and coarse for large changes."""
+    return F.rint(fineness * F.asinh(_relative(change) / SMALL_CHANGE)).cast("int")
+
+
+def _category(label: str, name: str) -> Column:
+    """A label as a number that MLlib treats as unordered."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": CATEGORIES}}
+    return F.pmod(F.xxhash64(label), F.lit(CATEGORIES)).alias(name, metadata=metadata)
 
 
 def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED) -> DataFrame:
@@ -63,47 +76,42 @@ def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED)
     points, which a single mistyped value can't move; changes are relative to it.
     """
     known = max(targets.first - years.first, 0)
-    past = series.selectExpr("*", f"array_compact(slice(rates, 1, {known})) AS past").where("size(past) > 0")
-    levelled = past.selectExpr(
-        "*", "IF(size(past) < 3, element_at(past, -1), sort_array(slice(past, -3, 3))[1]) AS baseline"
-    ).selectExpr("*", "greatest(abs(baseline), 1D) AS scale")
-    described = levelled.selectExpr(
-        "* EXCEPT (past)",
-        f"{_graded('element_at(past, -1) - baseline', 1.5)} AS last_change",
-        f"{_graded('aggregate(past, 0D, (a, b) -> a + b) / size(past) - baseline', 1.5)} AS mean_change",
-        f"{_graded('array_max(past) - array_min(past)', 1)} AS spread",
+    past, baseline = F.col("past"), F.col("baseline")
+    latest = F.try_element_at(past, F.lit(-1))
+    recent_median = F.get(F.sort_array(F.slice(past, -3, 3)), 1)
+    past_mean = F.try_divide(F.aggregate(past, F.lit(0.0), lambda total, rate: total + rate), F.size(past))
+    grades = computed_once(
+        _graded(latest - baseline, 1.5).alias("last_change"),
+        _graded(past_mean - baseline, 1.5).alias("mean_change"),
+        _graded(F.array_max(past) - F.array_min(past), 1.0).alias("spread"),
     )
-    category = {"ml_attr": {"type": "nominal", "num_vals": CATEGORIES}}
     return (
-        described.select(
-            "*",
-            F.expr(f"pmod(xxhash64(topic), {CATEGORIES})").alias("topic_code", metadata=category),
-            F.expr(f"pmod(xxhash64(stratification1), {CATEGORIES})").alias("stratum_code", metadata=category),
-            F.posexplode(F.slice("rates", known + 1, len(targets))).alias("slot", "actual"),
-        )
+        series.select("*", computed_once(F.array_compact(F.slice("rates", 1, known)).alias("past")))
+        .where(F.size(past) > 0)
+        .withColumn("baseline", F.when(F.size(past) >= 3, recent_median).otherwise(latest))
+        .withColumn("scale", F.greatest(F.abs(baseline), F.lit(1.0)))
+        .select("*", grades, _category("topic", "topic_code"), _category("stratification1", "stratum_code"))
+        .select("*", F.posexplode(F.slice("rates", known + 1, len(targets))).alias("slot", "actual"))
         .where("actual IS NOT NULL")
-        .selectExpr("* EXCEPT (rates, slot)", f"{targets.first} + slot AS year", "slot + 1 AS years_ahead")
+        .withColumns({"year": F.col("slot") + targets.first, "years_ahead": F.col("slot") + 1})
+        .drop("rates", "past", "slot")
     )
 
 
-def training_examples(series: DataFrame, last_year: int, years: YearRange = OBSERVED) -> DataFrame:
-    """Merged examples from the points up to ``last_year``, laid out so that training repeats.
-
-    Labels are clipped, so that tenfold slips don't dominate the squared error.
-    """
+def training_examples(series: DataFrame, last_year: int, features: str, years: YearRange = OBSERVED) -> DataFrame:
+    """Merged examples for a feature set from the points up to ``last_year``, laid out so that training repeats."""
+    # Single precision hides the last digits of the mean, which depend on the order of summing.
+    label = F.avg(_relative(F.col("actual") - F.col("baseline"))).cast("float")
     merged = (
         examples(series, YearRange(last_year - YEARS_AHEAD + 1, last_year), years)
-        .groupBy(*FEATURES)
-        .agg(
-            F.expr("CAST(avg(greatest(-1D, least(1D, (actual - baseline) / scale))) AS FLOAT) AS label"),
-            F.count("*").alias("weight"),
-        )
+        .groupBy(*FEATURE_SETS[features])
+        .agg(label.alias("label"), F.count("*").alias("weight"))
     )
-    laid_out, count = fixed_layout(merged, FEATURES)
+    laid_out, count = fixed_layout(merged, FEATURE_SETS[features])
     if count:
         return checkpoint(laid_out)
     # No series shows a change yet. One neutral example gives a forest that predicts none.
-    neutral = [f"0D AS {name}" for name in (*FEATURES, "label")]
+    neutral = [f"0D AS {name}" for name in (*FEATURE_SETS[features], "label")]
     return series.sparkSession.range(1).selectExpr(*neutral, "1 AS weight")
 
 
@@ -118,16 +126,14 @@ def train(training: DataFrame, candidate: Candidate = Candidate()) -> RandomFore
 
 
 def score(later: DataFrame, forests: Mapping[str, tuple[Candidate, RandomForestRegressionModel]]) -> DataFrame:
-    """``actual`` for each row of ``examples``, and each forest's prediction under its name.
-
-    ``later`` is read twice, so it should be stored.
-    """
-    grades = later.select(*FEATURES).distinct()
+    """``actual`` for each row of ``examples``, and each forest's prediction under its name."""
+    features = sorted({name for candidate, _ in forests.values() for name in FEATURE_SETS[candidate.features]})
+    grades = later.select(*features).distinct()
     for name, (candidate, model) in forests.items():
         grades = model.transform(_with_features(grades, candidate)).withColumnRenamed("prediction", name)
         grades = grades.drop("features")
     predictions = [f"baseline + scale * {name} AS {name}" for name in forests]
-    return lookup(later, checkpoint(grades), FEATURES).selectExpr(*SERIES, "year", "actual", *predictions)
+    return lookup(later, checkpoint(grades), features).selectExpr(*SERIES, "year", "actual", *predictions)
 
 
 def accuracy(prediction: str) -> list[Column]:
@@ -145,9 +151,11 @@ def validate(
     series: DataFrame, validation: YearRange, candidates: Sequence[Candidate] = CANDIDATES, years: YearRange = OBSERVED
 ) -> list[dict]:
     """Train each candidate on the years before ``validation``, then measure them all in one pass over those."""
-    training = training_examples(series, validation.first - 1, years)
-    models = run_together(series.sparkSession, [partial(train, training, candidate) for candidate in candidates])
+    feature_sets = {candidate.features for candidate in candidates}
+    training = {name: training_examples(series, validation.first - 1, name, years) for name in feature_sets}
+    fits = [partial(train, training[candidate.features], candidate) for candidate in candidates]
+    models = run_together(series.sparkSession, fits)
     forests = {f"pred{index}": forest for index, forest in enumerate(zip(candidates, models))}
-    with staged(examples(series, validation, years)) as later:
-        scores = score(later, forests).agg(*(F.struct(*accuracy(name)).alias(name) for name in forests)).first()
+    scored = score(examples(series, validation, years), forests)
+    scores = scored.agg(*(F.struct(*accuracy(name)).alias(name) for name in forests)).first()
     return [scores[name].asDict() for name in forests]

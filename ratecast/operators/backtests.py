@@ -4,21 +4,22 @@ All functions take the output of ``yearly_series``. A series carries its points
 trends are never joined back to them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.columns import computed_once
 from ratecast.functions.numbers import zero_below
 from ratecast.operators.forecasts import above_band, below_band, each_year
 from ratecast.operators.series import series_points
 from ratecast.operators.trends import fit_series, model_name, nested_fits, predict, trend_value
-from ratecast.settings import NEGLIGIBLE, OBSERVED, TARGET_YEAR, TREND_MODELS, YearRange
+from ratecast.settings import BAND_LEVEL, BAND_Z, NEGLIGIBLE, OBSERVED, TARGET_YEAR, TREND_MODELS, YearRange
 
 LAST_TRAINING_YEAR = 2017
 ORIGIN_YEARS = YearRange(2013, 2019)
 
-# The naive model is a trend of degree 0 whose level is the latest point.
 _NAIVE = 0
 
 
@@ -86,36 +87,73 @@ def outliers(series: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED
     return outside.selectExpr(*keys, "year", "rate", "pred AS fitted", "try_divide(rate - pred, rmse) AS score")
 
 
-def rolling_origin_errors(
-    series: DataFrame, origins: YearRange = ORIGIN_YEARS, years: YearRange = OBSERVED, min_points: int = 4
+def replay_forecasts(
+    series: DataFrame,
+    degrees: Sequence[int],
+    origins: YearRange = ORIGIN_YEARS,
+    years: YearRange = OBSERVED,
+    min_points: int = 4,
 ) -> DataFrame:
-    """Errors by model, origin year and distance, had every series been forecast from each origin.
+    """The ``error`` that each series' trend up to each ``origin_year`` made at every point ``years_ahead``.
 
-    The ``naive`` model repeats the latest point.
+    Degree 0 stands for the naive model, which repeats the latest point.
     """
     known_years = F.col("origin_year") - years.first + 1
-    replays = series.select("rates", each_year(origins).alias("origin_year")).select(
-        "origin_year",
-        F.slice("rates", 1, known_years).alias("known"),
-        F.slice("rates", known_years + 1, len(years)).alias("later"),
+    replays = series.withColumn("origin_year", each_year(origins)).withColumns(
+        {"known": F.slice("rates", 1, known_years), "later": F.slice("rates", known_years + 1, len(years))}
     )
     latest = F.coalesce(*(F.expr(f"get(known, {slot})") for slot in reversed(range(len(years)))))
     targets = (
-        fit_series(replays, [_NAIVE, *TREND_MODELS.values()], YearRange(years.first, origins.last), column="known")
+        fit_series(replays, degrees, YearRange(years.first, origins.last), column="known")
         .where(F.col("point_count") >= min_points)
         .withColumn("c0", F.when(F.col("degree") == _NAIVE, latest).otherwise(F.col("c0")))
         .select("*", F.posexplode("later").alias("slot", "rate"))
         .where("rate IS NOT NULL")
         .withColumn("years_ahead", F.col("slot") + 1)
     )
-    error = F.col("rate") - trend_value(targets, F.col("origin_year") + F.col("years_ahead"))
-    errors = targets.groupBy("degree", "origin_year", "years_ahead").agg(
+    pred = trend_value(targets, F.col("origin_year") + F.col("years_ahead"))
+    return targets.withColumn("error", F.col("rate") - pred)
+
+
+def rolling_origin_errors(
+    series: DataFrame, origins: YearRange = ORIGIN_YEARS, years: YearRange = OBSERVED
+) -> DataFrame:
+    """Errors by model, origin year and distance, had every series been forecast from each origin."""
+    replayed = replay_forecasts(series, [_NAIVE, *TREND_MODELS.values()], origins, years)
+    error = F.col("error")
+    errors = replayed.groupBy("degree", "origin_year", "years_ahead").agg(
         F.count("*").alias("forecasts"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
     )
     model = F.when(F.col("degree") == _NAIVE, "naive").otherwise(model_name())
     return errors.select(model.alias("model"), "origin_year", "years_ahead", "forecasts", "mae", "rmse")
 
 
+def calibrate_bands(
+    series: DataFrame,
+    report_by: Sequence[str],
+    origins: YearRange = ORIGIN_YEARS,
+    years: YearRange = OBSERVED,
+    level: float = BAND_LEVEL,
+) -> DataFrame:
+    """Per distance, the ``coverage`` that the lines' usual band had, and the ``needed_z`` to reach ``level``.
+
+    ``needed_z`` can be passed to ``forecast`` in place of 1.96. It is within 0.001 in rank, and infinite
+    where too many lines fitted their points exactly and missed all the same.
+    """
+    miss = F.abs("error") - NEGLIGIBLE
+    z = F.when(miss <= 0, 0.0).otherwise(F.coalesce(F.try_divide(miss, "rmse"), F.lit(math.inf)))
+    return (
+        replay_forecasts(series, [TREND_MODELS["linear"]], origins, years)
+        .select(*report_by, "years_ahead", computed_once(z.alias("z")))
+        .groupBy(*report_by, "years_ahead")
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg((F.col("z") <= BAND_Z).cast("int")).alias("coverage"),
+            F.percentile_approx("z", level).alias("needed_z"),
+        )
+    )
+
+
 def select_degree(
     series: DataFrame,
     keys: Sequence[str],

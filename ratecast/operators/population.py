@@ -4,6 +4,8 @@ Both sides of every join are aggregated to one row per key first, so repeated es
 multiply rows nor pile up in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from ratecast.functions.columns import all_present, weighted_mean
 from ratecast.operators.forecasts import series_forecast
 from ratecast.operators.series import per_year, series_points, yearly_series
 from ratecast.settings import (
+    AGE_CATEGORY,
     CAUSE_AND_STRATUM,
     COUNTY_AND_CAUSE,
+    NATION,
     OBSERVED,
     SERIES,
     TARGET_YEAR,
@@ -31,17 +35,20 @@ def population_series(population: DataFrame, years: YearRange = OBSERVED) -> Dat
     return usable.groupBy(*COUNTY_AND_STRATUM).agg(per_year("max(population)", years).alias("populations"))
 
 
-def weighted_rates(rows: DataFrame, population: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
-    """National rates per cause, stratum and year, weighted by county population and unweighted.
+def weighted_rates(
+    rows: DataFrame, population: DataFrame, within: Sequence[str] = NATION, years: YearRange = OBSERVED
+) -> DataFrame:
+    """Rates per cause, stratum and year ``within`` each area, weighted by county population and unweighted.
 
     Both means cover the same county points, namely those that have a population.
     """
-    series = yearly_series(rows.where(all_present(SERIES)), SERIES, years)
+    keys = [*within, *SERIES]
+    series = yearly_series(rows.where(all_present(keys)), keys, years)
     return (
         series_points(series.join(population_series(population, years), COUNTY_AND_STRATUM), years)
         .withColumn("people", F.expr(f"populations[year - {years.first}]"))
         .where("people IS NOT NULL")
-        .groupBy(*CAUSE_AND_STRATUM, "year")
+        .groupBy(*within, *CAUSE_AND_STRATUM, "year")
         .agg(
             F.count("*").alias("county_count"),
             F.try_sum("people").alias("population"),
@@ -51,6 +58,36 @@ def weighted_rates(rows: DataFrame, population: DataFrame, years: YearRange = OB
     )
 
 
+def standardized_rates(
+    rows: DataFrame,
+    population: DataFrame,
+    within: Sequence[str],
+    category: str = AGE_CATEGORY,
+    years: YearRange = OBSERVED,
+) -> DataFrame:
+    """Each area's rate per cause and year with its own mix of the strata of a category, and with a standard mix.
+
+    The standard is the nation's population in the first year. Under it an area doesn't look worse
+    just for being older, or for ageing. Only rows that cover equally many ``strata`` are comparable.
+    """
+    standard = (
+        population_series(population, YearRange(years.first, years.first))
+        .groupBy("stratification1")
+        .agg(F.try_sum(F.col("populations")[0]).alias("standard_population"))
+    )
+    return (
+        weighted_rates(rows.where(F.col("stratificationcategory1") == category), population, within, years)
+        .join(standard, "stratification1")
+        .groupBy(*within, "topic", "year")
+        .agg(
+            F.count("*").alias("strata"),
+            F.try_sum("population").alias("population"),
+            weighted_mean("weighted_rate", "population").alias("crude_rate"),
+            weighted_mean("weighted_rate", "standard_population").alias("standardized_rate"),
+        )
+    )
+
+
 def bottom_up_forecast(
     rows: DataFrame,
     counties: DataFrame,

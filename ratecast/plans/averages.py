@@ -59,6 +59,12 @@ def population_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.weighted_rates(clean_rows(spark, data_dir), read_table(spark, data_dir, "county_population"))
 
 
+def age_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's yearly rate per cause as it would be with the nation's age mix of 2010, beside the crude one."""
+    people = read_table(spark, data_dir, "county_population")
+    return population.standardized_rates(clean_rows(spark, data_dir), people, STATE)
+
+
 def geographic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates on a grid of one degree, ready to be drawn as a map."""
     return geography.cell_distribution(clean_rows(spark, data_dir))

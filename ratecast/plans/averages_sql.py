@@ -62,6 +62,20 @@ SELECT topic, stratification1, year, count(*) AS county_count, sum(weight)::BIGI
        sum(rate * weight) / sum(weight) AS weighted_rate, avg(rate) AS plain_rate
 FROM points JOIN weights USING (locationid, year, stratification1) WHERE weight > 0 GROUP BY ALL"""
 
+AGE_STANDARDIZED_RATES = f"""
+WITH {clean()}, by_age AS (FROM clean WHERE stratificationcategory1 = 'Age group'),
+{points(f"locationabbr, {SERIES}", source="by_age")},
+weights AS (
+    SELECT locationid, year, stratification1, max(population) AS weight FROM county_population
+    GROUP BY ALL HAVING weight > 0),
+standard AS (SELECT stratification1, sum(weight) AS standard FROM weights WHERE year = 2010 GROUP BY ALL),
+groups AS (
+    SELECT locationabbr, topic, year, stratification1, sum(weight) AS people, sum(rate * weight) AS deaths
+    FROM points JOIN weights USING (locationid, year, stratification1) GROUP BY ALL)
+SELECT locationabbr, topic, year, count(*) AS strata, sum(people)::BIGINT AS population,
+       sum(deaths) / sum(people) AS crude_rate, sum(deaths / people * standard) / sum(standard) AS standardized_rate
+FROM groups JOIN standard USING (stratification1) GROUP BY ALL"""
+
 GEOGRAPHIC_DISTRIBUTION = f"""
 WITH {clean()}
 SELECT CASE WHEN located THEN floor(longitude) END::INT AS cell_lon,

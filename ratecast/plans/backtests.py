@@ -22,6 +22,11 @@ def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.band_coverage(series_of(spark, data_dir, SERIES), report_by=["topic"])
 
 
+def calibrated_band_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cause and years ahead, how many RMSEs wide a band had to be to really hold 95% of the county points."""
+    return backtests.calibrate_bands(series_of(spark, data_dir, SERIES), report_by=["topic"])
+
+
 def series_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat, straight or curved trend for each county series, chosen by cross-validation, at 2030."""
     return backtests.select_degree(series_of(spark, data_dir, SERIES), SERIES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.jobs import outputs, requests
-from ratecast.operators import forecasts, population, series
+from ratecast.operators import forecasts, intervals, population, series
 from ratecast.operators.trends import fit_series, model_name
 from ratecast.plans.inputs import clean_rows, output_folder, points_of, series_of, whole_population_rows
 from ratecast.settings import CAUSE_AND_STRATUM, COUNTY_AND_CAUSE, SERIES, STATE, TREND_MODELS
@@ -35,6 +35,12 @@ def state_horizon_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast(trends).select(*STATE, model_name().alias("model"), *_BANDED)
 
 
+def state_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's line for 2021 to 2030, with 95% intervals that widen with the distance from the data."""
+    lines = forecasts.supported_trends(points_of(spark, data_dir, STATE), STATE)
+    return intervals.prediction_intervals(lines).select(*STATE, *_BANDED)
+
+
 def stratum_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national line of every cause and population group for 2021 to 2030, with 95% bands."""
     points = series.yearly_points(clean_rows(spark, data_dir), CAUSE_AND_STRATUM)

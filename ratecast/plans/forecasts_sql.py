@@ -32,6 +32,18 @@ SELECT locationabbr, ['linear', 'poly2'][degree] AS model, year, pred, lower, up
 FROM ({forecast("points", "locationabbr", 1)} UNION ALL {forecast("points", "locationabbr", 2)})
 WHERE group_rows >= 3"""
 
+# The 97.5% quantiles of Student's t for one to nine degrees of freedom.
+_STUDENT = """[12.7062047362, 4.3026527297, 3.1824463053, 2.7764451052, 2.5705818356,
+    2.4469118511, 2.3646242516, 2.3060041352, 2.2621571628]"""
+
+STATE_PREDICTION_INTERVALS = f"""{_STATES},
+spans AS (
+    SELECT locationabbr, count(*) AS n, avg(year) AS middle, regr_sxx(rate, year) AS sxx FROM points GROUP BY ALL),
+widths AS (
+    SELECT *, {_STUDENT}[n - 2] * rmse * sqrt(n / (n - 2) * (1 + 1 / n + (year - middle) ^ 2 / sxx)) AS width
+    FROM ({forecast("points", "locationabbr", 1)}) JOIN spans USING (locationabbr) WHERE n >= 3)
+SELECT locationabbr, year, pred, pred - width AS lower, pred + width AS upper FROM widths"""
+
 STRATUM_FORECASTS = f"""
 WITH {clean()}, {points("topic, stratification1", "true")}
 SELECT topic, stratification1, year, pred, lower, upper

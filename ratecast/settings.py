@@ -37,7 +37,8 @@ HORIZON = YearRange(2021, 2030)
 TARGET_YEAR = 2030
 FOREST = ForestSettings()
 
-# Half the width of a 95% band, in units of the in-sample RMSE.
+# The share of points that a band is meant to hold, and half its width in units of the in-sample RMSE.
+BAND_LEVEL = 0.95
 BAND_Z = 1.96
 # A group with fewer clean rows than this gets no forecast.
 MIN_ROWS = 3
@@ -48,6 +49,8 @@ NEGLIGIBLE = 1e-4
 TREND_MODELS = {"linear": 1, "poly2": 2}
 # The stratum that covers a county's whole population.
 WHOLE_POPULATION = "Overall"
+# The category of the strata that divide it by age.
+AGE_CATEGORY = "Age group"
 
 NATION = ()
 STATE = ("locationabbr",)

@@ -5,6 +5,7 @@ writer that dies midway leaves nothing visible, and writing a finished batch aga
 Each table expects one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from ratecast.sources.folders import matching_paths
 
+log = logging.getLogger(__name__)
+
 _LEAVE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -38,9 +41,11 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add ``rows`` as a batch, unless it is there already. Returns whether they were written."""
         if self.has(batch):
+            log.info("Batch %d of %s is there already.", batch, self.path)
             return False
         writer = rows.select(*self.schema.names).write.mode("overwrite").options(**_LEAVE_SUCCESS_MARKER)
         writer.parquet(f"{self.path}/batch={batch}")
+        log.info("Wrote batch %d of %s.", batch, self.path)
         return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

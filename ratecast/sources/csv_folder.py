@@ -8,6 +8,7 @@ Files under a folder called ``file_id=<n>`` are the parts, in path order, of the
 and each repeats the header. Any other file gets a hash of its path as its id.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ from ratecast.functions import csv_text
 from ratecast.operators.lookups import lookup, size_in_bytes
 from ratecast.sources.workspace import checkpoint, staged
 
+log = logging.getLogger(__name__)
+
 LINES_PER_PART = 1_000_000
 
 
@@ -70,6 +73,8 @@ def read_csv_folder(
     positions = {f"position{n}": csv_text.position_of(F.col("names"), name) for n, name in enumerate(columns)}
     layouts = headers.withColumns(positions).drop("names")
     layouts_bytes, *positions_in_use = layouts.agg(size_in_bytes(), *map(F.collect_set, positions)).first()
+    if absent := [name for name, used in zip(columns, positions_in_use) if -1 in used]:
+        log.info("Some files in %s lack these columns, which are read as null there: %s.", path, ", ".join(absent))
 
     # One field more than is ever selected keeps the parser in its pruning mode, in which short and
     # long records are ordinary and don't raise an exception each.

@@ -1,5 +1,6 @@
 """Published outputs. Each is a named subfolder of an output folder and is replaced as a whole."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ratecast.session import run_together
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 with a header, and no trimming: 'BR ' and 'BR' are different codes.
 _CSV_FORMAT = {
     "header": True,
@@ -40,6 +43,7 @@ class CsvOutput:
         header = [column.split()[0] for column in self.columns.split(",")]
         headed = frame.select(*(F.col(name.lower()).alias(name) for name in header))
         headed.write.mode("overwrite").options(**_CSV_FORMAT).csv(f"{out_dir}/{self.name}")
+        log.info("Wrote %s/%s.", out_dir, self.name)
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
         """The rows of the output, exactly as they were written."""
@@ -62,6 +66,7 @@ class RecordOutput:
     def write(self, frame: DataFrame, out_dir: str) -> None:
         """Replace the record with the one row of ``frame``."""
         frame.write.mode("overwrite").json(f"{out_dir}/{self.name}", ignoreNullFields=False)
+        log.info("Wrote %s/%s.", out_dir, self.name)
 
     def write_values(self, spark: SparkSession, values: Mapping[str, object], out_dir: str) -> None:
         """Replace the record with plain values by name."""
@@ -76,6 +81,7 @@ class RecordOutput:
 def publish_table(frame: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` of an output folder and return it as read back."""
     frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    log.info("Wrote %s/%s.", out_dir, name)
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{out_dir}/{name}")
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from ratecast.plans.catalog import QUERIES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 LAYOUTS = {"usual": {}, "other": {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "20k"}}
 
@@ -23,6 +23,7 @@ class Results:
         self.folder = folder
         self.pool = pool
         self.runs: dict[tuple[str, str], Future[pa.Table]] = {}
+        self.plans: dict[str, str] = {}
 
     def start(self, *names: str, twice: bool = False) -> None:
         """Start the queries that aren't running yet; ``twice`` runs them with other splits and partitions too."""
@@ -44,6 +45,11 @@ class Results:
         assert_same_rows(self.runs[name, "other"].result(), self.arrow(name))
         return self.pandas(name)
 
+    def plan(self, name: str) -> str:
+        """The physical plan of a query's last step."""
+        self.arrow(name)
+        return self.plans[name]
+
     def out_dir(self, name: str, layout: str = "usual") -> Path:
         """Where a query writes its outputs."""
         return self.folder / layout / name
@@ -54,4 +60,6 @@ class Results:
             session.conf.set(key, value)
         writes = "out_dir" in inspect.signature(QUERIES[name]).parameters
         options = {"out_dir": str(self.out_dir(name, layout))} if writes else {}
-        return QUERIES[name](session, self.data_dir, **options).toArrow()
+        result = QUERIES[name](session, self.data_dir, **options)
+        self.plans[name] = physical_plan(result)
+        return result.toArrow()

@@ -207,6 +207,25 @@ def test_every_withheld_figure_is_estimated_once(results, duck):
     assert added.sum() == pytest.approx(sum(row.estimated_rate for row in placed), abs=1e-3)
 
 
+@pytest.mark.queries("calibrated_band_widths")
+def test_calibrated_bands_hold_the_share_they_promise(results, duck):
+    replays = "SELECT *, year <= origin AS trains FROM (SELECT *, unnest(range(2013, 2020)) AS origin FROM points)"
+    misses = duck.sql(f"""
+        WITH {inputs_sql.clean()}, {inputs_sql.points(inputs_sql.SERIES)}
+        SELECT topic, year - origin AS years_ahead, abs(rate - pred) - 0.0001 AS miss, rmse
+        FROM ({inputs_sql.fitted(replays, f"{inputs_sql.SERIES}, origin", 1)})
+        WHERE trained_on >= 4 AND NOT trains""").df()
+    misses["z"] = (misses["miss"] / misses["rmse"].round(9)).clip(lower=0)
+    widths = results.pandas("calibrated_band_widths").set_index(["topic", "years_ahead"])
+    groups = misses.groupby(["topic", "years_ahead"])["z"]
+    assert widths["forecasts"].to_dict() == groups.size().to_dict()
+    for key, z in groups:
+        width = widths.loc[key]
+        assert width["coverage"] == pytest.approx((z <= 1.96).mean())
+        assert (z <= width["needed_z"] * (1 + 1e-6)).mean() >= 0.949
+        assert (z < width["needed_z"] * (1 - 1e-6)).mean() <= 0.951
+
+
 @pytest.mark.queries("approx_rate_quantiles")
 def test_quantiles_are_values_of_about_the_right_rank(results, rows):
     groups = {key: own.to_numpy() for key, own in rows.fillna({"topic": "?"}).groupby(["topic", "year"])["data_value"]}

@@ -24,11 +24,12 @@ def run_exploration(
     absent = {name: F.lit(None).cast("string") for name in REQUIRED_COLUMNS if name not in parsed.columns}
     with staged(parsed.withColumns(absent)) as raw:
         rows = clean(raw, years)
+        counts = checkpoint(profiling.value_counts(raw))
         profiles = {
-            "schema": profiling.infer_schema(raw),
-            "statistics": profiling.summary_statistics(raw),
-            "raw_preview": profiling.preview(raw),
-            "clean_preview": profiling.preview(rows),
+            "schema": profiling.infer_schema(counts, raw.columns),
+            "statistics": profiling.text_statistics(counts),
+            "raw_preview": profiling.first_rows(raw),
+            "clean_preview": profiling.first_rows(rows),
             "missing": profiling.missing_counts(rows),
         }
         return publish_tables(profiles | _chart_tables(rows), out_dir)

@@ -74,10 +74,9 @@ class ForecastStore:
         if self.forecasts.has(batch):
             return
         self.rates.merge(messages, batch)
-        touched = revisions.usable_revisions(messages, self.rates.years).select(*SERIES).distinct()
+        touched = revisions.usable_revisions(messages, self.rates.years).select(*SERIES)
         # Withdrawn figures take part with a null rate, so a series that lost all its years is refitted too.
-        figures = self.rates.figures.read(batch, with_deleted=True)
-        self.forecasts.upsert(self._fit(figures.join(touched, list(SERIES), "left_semi")), batch)
+        self.forecasts.upsert(self._fit(self.rates.figures.read_matching(touched, up_to=batch)), batch)
 
     def report(self, batch: int) -> DataFrame:
         """For each series that a batch touched, its years and forecast before and after."""

@@ -1,25 +1,32 @@
 """Series grouped by the shape of their trend, whatever their level."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.arrays import array_mean, array_sum, per_slot
+from ratecast.functions.columns import computed_once
 from ratecast.session import run_together
 from ratecast.settings import NEGLIGIBLE, OBSERVED, YearRange
 from ratecast.sources.workspace import checkpoint, fixed_layout
 
 
-def trend_shapes(series: DataFrame, keys: Sequence[str], years: YearRange = OBSERVED) -> DataFrame:
-    """The ``shape`` of each series that is positive in every year: its log points less their mean."""
-    slots = range(len(years))
-    logs = series.where(f"forall(rates, rate -> rate > {NEGLIGIBLE}D)").selectExpr(
-        *keys, *(f"ln(rates[{slot}] / rates[0]) AS log{slot}" for slot in slots)
+def trend_shapes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``shape`` of each series that is positive in every year: its log points less their mean.
+
+    Rates are first taken relative to the earliest, so that all constant series get exactly the same shape.
+    """
+    rates = F.col("rates")
+    return (
+        series.where(F.forall(rates, lambda rate: rate > NEGLIGIBLE))
+        .withColumn("logs", F.transform(rates, lambda rate: F.log(rate / rates[0])))
+        .select("*", computed_once(array_mean(F.col("logs")).alias("level")))
+        .select(*keys, F.transform("logs", lambda log: log - F.col("level")).alias("shape"))
     )
-    level = logs.selectExpr("*", f"({' + '.join(f'log{slot}' for slot in slots)}) / {len(years)} AS level")
-    return level.selectExpr(*keys, f"array({', '.join(f'log{slot} - level' for slot in slots)}) AS shape")
 
 
 def cluster_trends(
@@ -31,19 +38,31 @@ def cluster_trends(
 ) -> DataFrame:
     """Each complete series' ``cluster_id`` and its ``distance`` from that cluster's mean shape.
 
-    ``series`` comes from ``yearly_series``. K-means likes to spend its centres on the few series
-    with a mistyped value, so it starts once per seed and the tightest result is kept.
+    ``series`` comes from ``yearly_series``. There are fewer clusters only if fewer shapes differ.
     """
-    laid_out, count = fixed_layout(trend_shapes(series, keys, years), keys)
+    laid_out, count = fixed_layout(trend_shapes(series, keys), keys)
     if not count:
         return laid_out.selectExpr(*keys, "0 AS cluster_id", "0D AS distance")
     shapes = checkpoint(laid_out).withColumn("features", array_to_vector("shape"))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id") for seed in seeds]
-    models = run_together(series.sparkSession, [lambda start=start: start.fit(shapes) for start in starts])
-    assigned = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")).transform(shapes)
-
-    slots = range(len(years))
-    means = assigned.groupBy("cluster_id").agg(*(F.expr(f"avg(shape[{slot}]) AS mean{slot}") for slot in slots))
-    squares = " + ".join(f"pow(shape[{slot}] - mean{slot}, 2)" for slot in slots)
-    beside_means = assigned.join(F.broadcast(means), "cluster_id")
-    return beside_means.selectExpr(*keys, "cluster_id", f"sqrt({squares}) AS distance")
+    # MLlib's block solver fails when it starts from fewer than k centres.
+    kmeans = KMeans(k=clusters, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id")
+    model = _tightest_fit(kmeans, shapes, seeds)
+    if len(model.clusterCenters()) < clusters:
+        # Among very few distinct shapes, the usual two draws of starting centres can miss some.
+        model = _tightest_fit(kmeans.setInitSteps(2 * clusters), shapes, seeds)
+    assigned = model.transform(shapes)
+
+    shape = F.col("shape")
+    means = assigned.groupBy("cluster_id").agg(per_slot(F.avg, shape, len(years)).alias("mean_shape"))
+    distance = F.sqrt(array_sum(F.zip_with(shape, "mean_shape", lambda own, mean: (own - mean) ** 2)))
+    return assigned.join(F.broadcast(means), "cluster_id").select(*keys, "cluster_id", distance.alias("distance"))
+
+
+def _tightest_fit(kmeans: KMeans, shapes: DataFrame, seeds: Sequence[int]) -> KMeansModel:
+    """The best of one start per seed, since k-means likes to spend its centres on a few mistyped series.
+
+    Costs are compared at nine digits, so that the order of summing can't change the winner.
+    """
+    starts = [partial(kmeans.copy({kmeans.seed: seed}).fit, shapes) for seed in seeds]
+    models = run_together(shapes.sparkSession, starts)
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

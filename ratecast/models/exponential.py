@@ -11,7 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.settings import NEGLIGIBLE, OBSERVED, TARGET_YEAR, YearRange
+from ratecast.functions.arrays import array_count, positive_only
+from ratecast.functions.columns import computed_once
+from ratecast.settings import OBSERVED, TARGET_YEAR, YearRange
 
 _TOLERANCE = 1e-13
 _MOST_STEPS = 200
@@ -72,17 +74,20 @@ def exponential_trends(
 
     @F.pandas_udf("log_level double, growth double")
     def solve(rates: pd.DataFrame) -> pd.DataFrame:
-        log_level, growth = solve_growth(rates.to_numpy(), offsets)
+        log_level, growth = solve_growth(rates.to_numpy(float, na_value=0.0), offsets)
         return pd.DataFrame({"log_level": log_level, "growth": growth})
 
-    slots = [f"IF(rates[{slot}] > {NEGLIGIBLE}D, rates[{slot}], 0D)" for slot in range(len(years))]
+    rates = F.col("rates")
+    slots = F.struct(*(rates[slot] for slot in range(len(years))))
+    log_level, growth = F.col("curve.log_level"), F.col("curve.growth")
     return (
-        series.where(f"size(filter(rates, rate -> rate > {NEGLIGIBLE}D)) >= 3")
-        .withColumn("curve", solve(F.expr(f"struct({', '.join(slots)})")))
-        .selectExpr(
+        series.select(*keys, computed_once(positive_only(rates).alias("rates")))
+        .where(array_count(rates) >= 3)
+        .withColumn("curve", solve(slots))
+        .select(
             *keys,
-            f"exp(curve.log_level) AS rate_{years.centre}",
-            "exp(curve.growth) AS yearly_factor",
-            f"exp(curve.log_level + curve.growth * {target_year - years.centre}) AS pred_{target_year}",
+            F.exp(log_level).alias(f"rate_{years.centre}"),
+            F.exp(growth).alias("yearly_factor"),
+            F.exp(log_level + growth * (target_year - years.centre)).alias(f"pred_{target_year}"),
         )
     )

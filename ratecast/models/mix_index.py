@@ -5,12 +5,16 @@ terms are eliminated in Spark, which leaves one linear equation per year however
 there are.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratecast.settings import NEGLIGIBLE, OBSERVED, YearRange
+from ratecast.functions.arrays import array_count, array_mean, logarithms, per_slot
+from ratecast.functions.columns import computed_once
+from ratecast.settings import OBSERVED, YearRange
 
 
 def year_equations(series: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
@@ -20,48 +24,47 @@ def year_equations(series: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
     year, the weight that it has in those means. Series with points in the same years have the
     same weights, so they are added up first.
     """
-    positive = [f"rates[{slot}] > {NEGLIGIBLE}D" for slot in range(len(years))]
-    log_sums = ", ".join(f"sum(IF({used}, ln(rates[{slot}]), NULL))" for slot, used in enumerate(positive))
+    logs, log_sums, series_count = F.col("logs"), F.col("log_sums"), F.col("series_count")
     patterns = (
-        series.groupBy(*(F.expr(f"({used}) IS TRUE AS has{slot}") for slot, used in enumerate(positive)))
-        .agg(F.count("*").alias("series"), F.expr(f"array({log_sums}) AS log_sums"))
-        .selectExpr(
-            "*",
-            "size(array_compact(log_sums)) AS points",
-            "aggregate(array_compact(log_sums), 0D, (a, b) -> a + b) AS log_total",
-        )
+        series.select(computed_once(logarithms(F.col("rates")).alias("logs")))
+        .groupBy(F.transform(logs, lambda log: log.isNotNull().cast("int")).alias("has_point"))
+        .agg(F.count("*").alias("series_count"), per_slot(F.sum, logs, len(years)).alias("log_sums"))
+        .withColumns({"share": F.try_divide(series_count, array_count(log_sums)), "mean_sum": array_mean(log_sums)})
     )
-    shares = ", ".join(f"sum(IF(has{slot}, series / points, 0D))" for slot in range(len(years)))
     return (
-        patterns.selectExpr("*", "posexplode(log_sums) AS (slot, log_sum)")
+        patterns.select("*", F.posexplode(log_sums).alias("slot", "log_sum"))
         .where("log_sum IS NOT NULL")
         .groupBy("slot")
         .agg(
-            F.expr("sum(series) AS point_count"),
-            F.expr("sum(log_sum - log_total / points) AS deviation"),
-            F.expr(f"array({shares}) AS shares"),
+            F.sum(series_count).alias("point_count"),
+            F.sum(F.col("log_sum") - F.col("mean_sum")).alias("deviation"),
+            per_slot(lambda has: F.sum(has * F.col("share")), F.col("has_point"), len(years)).alias("shares"),
         )
     )
 
 
-def mix_adjusted_index(series: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
-    """``point_count`` and ``rate_index`` per year, 1 in the earliest. ``series`` is from ``yearly_series``.
+def solve_year_terms(equations: Sequence[Row]) -> np.ndarray:
+    """The term of each of the ``year_equations``, given in year order, with the earliest held at 0.
 
-    A year that no chain of shared series links to the earliest can't be compared and gets null.
+    A year that no chain of shared series links to the earliest can't be compared with it and gets NaN.
     """
-    equations = sorted(year_equations(series, years).collect())
-    slots = [equation.slot for equation in equations]
-    counts = [equation.point_count for equation in equations]
-    terms = np.full(len(slots), np.nan)
+    terms = np.full(len(equations), np.nan)
     if equations:
-        shares = np.array([equation.shares for equation in equations])[:, slots]
-        linked = np.flatnonzero(np.linalg.matrix_power(shares > 0, len(slots))[0])[1:]
-        system = (np.diag(counts) - shares)[np.ix_(linked, linked)]
+        slots, counts, deviations, shares = map(np.array, zip(*equations))
+        shares = shares[:, slots]
+        reachable = np.linalg.matrix_power(shares > 0, len(slots))[0]
+        linked = np.flatnonzero(reachable)[1:]
         terms[0] = 0
-        terms[linked] = np.linalg.solve(system, np.array([equations[year].deviation for year in linked]))
+        terms[linked] = np.linalg.solve((np.diag(counts) - shares)[np.ix_(linked, linked)], deviations[linked])
+    return terms
+
+
+def mix_adjusted_index(series: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
+    """``point_count`` and ``rate_index`` per year: 1 in the earliest, null where not comparable with that."""
+    equations = sorted(year_equations(series, years).collect())
     index = {
-        "year": pa.array([years.first + slot for slot in slots], pa.int32()),
-        "point_count": pa.array(counts, pa.int64()),
-        "rate_index": pa.array(np.exp(terms), from_pandas=True),
+        "year": pa.array([years.first + equation.slot for equation in equations], pa.int32()),
+        "point_count": pa.array([equation.point_count for equation in equations], pa.int64()),
+        "rate_index": pa.array(np.exp(solve_year_terms(equations)), from_pandas=True),
     }
     return series.sparkSession.createDataFrame(pa.table(index))

@@ -20,6 +20,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.arrays import array_mean
 from ratecast.functions.columns import computed_once
 from ratecast.models.mllib import random_forest
 from ratecast.operators.lookups import lookup
@@ -79,10 +80,9 @@ def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED)
     past, baseline = F.col("past"), F.col("baseline")
     latest = F.try_element_at(past, F.lit(-1))
     recent_median = F.get(F.sort_array(F.slice(past, -3, 3)), 1)
-    past_mean = F.try_divide(F.aggregate(past, F.lit(0.0), lambda total, rate: total + rate), F.size(past))
     grades = computed_once(
         _graded(latest - baseline, 1.5).alias("last_change"),
-        _graded(past_mean - baseline, 1.5).alias("mean_change"),
+        _graded(array_mean(past) - baseline, 1.5).alias("mean_change"),
         _graded(F.array_max(past) - F.array_min(past), 1.0).alias("spread"),
     )
     return (

@@ -2,18 +2,27 @@
 
 A group can hold any share of the rows, so none is gathered in one place. All groups take Newton
 steps together, and each step is one aggregation over the rows of the groups that still move.
+
+Between steps a group is one row, with its ``threshold`` and a few candidate ``lines``. A line is its
+``level`` in the centre year and its ``slope``; ``x`` counts the years from there, and ``y`` is the rate.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.arrays import array_count
+from ratecast.functions.columns import weighted_mean
 from ratecast.operators.lookups import lookup, measure
+from ratecast.operators.series import per_year
 from ratecast.settings import OBSERVED, TARGET_YEAR, YearRange
 from ratecast.sources.workspace import checkpoint, staged
 
+log = logging.getLogger(__name__)
+
 # Residuals beyond this many least-squares RMSEs count by their size instead of its square.
 HUBER_THRESHOLD = 1.345
 # How much curvature the outlying rows lend to a step. Almost 0 is Newton's step, which ends the
@@ -22,6 +31,20 @@ DAMPINGS = (1e-7, 0.003, 0.1, 1.0)
 TOLERANCE = 1e-8
 MOST_STEPS = 200
 
+# What a step sums over a group's rows for each candidate: the loss, its gradient by level and slope,
+# and its curvature from the rows inside and outside the threshold.
+_STEP_SUMS = {
+    "loss": "pull * (residual - pull / 2)",
+    "pull": "pull",
+    "pull_x": "pull * x",
+    "inside": "inside",
+    "inside_x": "inside * x",
+    "inside_xx": "inside * x * x",
+    "outside": "outside",
+    "outside_x": "outside * x",
+    "outside_xx": "outside * x * x",
+}
+
 
 def robust_trends(
     rows: DataFrame,
@@ -30,16 +53,39 @@ def robust_trends(
     years: YearRange = OBSERVED,
     min_years: int = 5,
 ) -> DataFrame:
-    """Each group's ``row_count`` and its robust line's value in the centre year and the target year."""
-    offset = F.expr(f"CAST(year - {years.centre} AS DOUBLE) AS x")
-    distinct_values = rows.groupBy(*keys, offset, F.col("data_value").alias("y")).agg(F.count("*").alias("copies"))
-    with staged(distinct_values) as values:
-        lines = _minimise(values, keys, checkpoint(_least_squares(values, keys, years, min_years)))
-    return lines.selectExpr(
+    """Each group's ``row_count`` and its robust line's value in the centre year and the target year.
+
+    Equal values of a group and year are counted once beforehand. Rates are published to one decimal,
+    so what the steps read grows far more slowly than the table.
+    """
+    counted = rows.groupBy(*keys, "year", F.col("data_value").alias("y")).agg(F.count("*").alias("copies"))
+    with staged(counted) as stored:
+        values = stored.withColumn("x", (F.col("year") - years.centre).cast("double"))
+        groups = _minimise(values, keys, checkpoint(_least_squares(values, keys, years, min_years)))
+    line = F.col("lines")[0]
+    return groups.select(
         *keys,
         "row_count",
-        f"lines[0].level AS fit_{years.centre}",
-        f"lines[0].level + lines[0].slope * {target_year - years.centre} AS pred_{target_year}",
+        line["level"].alias(f"fit_{years.centre}"),
+        (line["level"] + line["slope"] * (target_year - years.centre)).alias(f"pred_{target_year}"),
+    )
+
+
+def _least_squares(values: DataFrame, keys: Sequence[str], years: YearRange, min_years: int) -> DataFrame:
+    """The starting line of each group that covers enough years, and its ``threshold``."""
+    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+    means = [weighted_mean(term, "copies").alias(name) for name, term in terms.items()]
+    rmse = F.expr("sqrt(greatest(yy - y * y - slope * (xy - x * y), 0))")
+    return (
+        values.groupBy(*keys)
+        .agg(*means, array_count(per_year("max(x)", years)).alias("year_count"))
+        .where(F.col("year_count") >= max(min_years, 2))
+        .withColumn("slope", F.expr("try_divide(xy - x * y, xx - x * x)"))
+        .select(
+            *keys,
+            (HUBER_THRESHOLD * rmse).alias("threshold"),
+            F.expr("array(struct(y - slope * x AS level, slope)) AS lines"),
+        )
     )
 
 
@@ -47,70 +93,48 @@ def _minimise(values: DataFrame, keys: Sequence[str], moving: DataFrame) -> Data
     """Step all groups from their starting lines until each has settled."""
     settled = []
     moving_bytes = measure(moving)
-    for _ in range(MOST_STEPS):
-        stepped = checkpoint(_step(lookup(values, moving, keys, table_bytes=moving_bytes), keys))
+    for step in range(1, MOST_STEPS + 1):
+        best = _best_candidates(lookup(values, moving, keys, table_bytes=moving_bytes), keys)
+        stepped = checkpoint(_next_candidates(best, keys))
         settled.append(stepped.where("settled"))
         moving = stepped.where("NOT settled")
         moving_bytes = measure(moving)
         if not moving_bytes:
+            log.info("All robust trends settled within %d steps.", step)
             return reduce(DataFrame.union, settled)
     raise ArithmeticError(f"Some robust trends still move after {MOST_STEPS} steps.")
 
 
-def _least_squares(values: DataFrame, keys: Sequence[str], years: YearRange, min_years: int) -> DataFrame:
-    """The starting line of each group that covers enough years, and its ``threshold``."""
-    year_count = " + ".join(f"max(IF(x = {year - years.centre}, 1, 0))" for year in years)
-    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
-    return (
-        values.groupBy(*keys)
-        .agg(
-            F.expr(f"{year_count} AS year_count"),
-            *(F.expr(f"sum(copies * {term}) / sum(copies) AS {name}") for name, term in terms.items()),
-        )
-        .where(F.col("year_count") >= max(min_years, 2))
-        .withColumn("slope", F.expr("try_divide(xy - x * y, xx - x * x)"))
+def _best_candidates(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each group's ``lines`` the one with the least loss, with its ``_STEP_SUMS``."""
+    weighted = (
+        values.select(*keys, "threshold", "x", "y", "copies", F.inline("lines"))
+        .withColumn("residual", F.expr("y - level - slope * x"))
         .selectExpr(
-            *keys,
-            f"{HUBER_THRESHOLD}D * sqrt(greatest(yy - y * y - slope * (xy - x * y), 0D)) AS threshold",
-            "array(struct(y - slope * x AS level, slope)) AS lines",
+            "*",
+            "greatest(-threshold, least(threshold, residual)) AS pull",
+            "IF(abs(residual) <= threshold, 1D, 0D) AS inside",
+            "IF(abs(residual) > threshold, try_divide(threshold, abs(residual)), 0D) AS outside",
         )
     )
+    sums = [F.expr(f"sum(copies * {term}) AS {name}") for name, term in _STEP_SUMS.items()]
+    candidates = weighted.groupBy(*keys, "threshold", "level", "slope").agg(F.sum("copies").alias("row_count"), *sums)
+    candidate = F.struct("threshold", "level", "slope", "row_count", *_STEP_SUMS)
+    return candidates.groupBy(*keys).agg(F.min_by(candidate, "loss").alias("best")).select(*keys, "best.*")
 
 
-def _step(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep each group's line of least loss among its ``lines``, and propose the next ones from it."""
-    residuals = values.selectExpr(*keys, "threshold", "x", "y", "copies", "inline(lines)").selectExpr(
-        "*", "y - level - slope * x AS residual"
-    )
-    weighted = residuals.selectExpr(
-        "*",
-        "greatest(-threshold, least(threshold, residual)) AS pull",
-        "IF(abs(residual) <= threshold, 1D, 0D) AS inside",
-        "IF(abs(residual) > threshold, try_divide(threshold, abs(residual)), 0D) AS outside",
-    )
-    sums = {"loss": "pull * (residual - pull / 2)", "pull0": "pull", "pull1": "pull * x"}
-    sums |= {f"{side}{power}": side + " * x" * power for side in ("inside", "outside") for power in range(3)}
-    measured = weighted.groupBy(*keys, "threshold", "level", "slope").agg(
-        F.sum("copies").alias("row_count"), *(F.expr(f"sum(copies * {term}) AS {name}") for name, term in sums.items())
-    )
-    fields = [name for name in measured.columns if name not in keys]
-    best = measured.groupBy(*keys).agg(F.min_by(F.struct(*fields), "loss").alias("best")).select(*keys, "best.*")
-    proposals = best.selectExpr("*", *(f"{_damped_step(d)} AS line{index}" for index, d in enumerate(DAMPINGS)))
-    distance = "abs(line0.level - level) + abs(line0.slope - slope)"
-    return proposals.selectExpr(
-        *keys,
-        "threshold",
-        "row_count",
-        f"array_distinct(array({', '.join(f'line{index}' for index in range(len(DAMPINGS)))})) AS lines",
-        f"nanvl({distance}, 0D) <= {TOLERANCE}D * (threshold + abs(level)) AS settled",
-    )
+def _next_candidates(best: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One new line per damping. A group has ``settled`` once Newton's step no longer moves it."""
+    stepped = best.withColumn("lines", F.array_distinct(F.array(*map(_damped_step, DAMPINGS))))
+    moved = F.expr("nanvl(abs(lines[0].level - level) + abs(lines[0].slope - slope), 0D)")
+    settled = moved <= TOLERANCE * F.expr("threshold + abs(level)")
+    return stepped.select(*keys, "threshold", "row_count", "lines", settled.alias("settled"))
 
 
-def _damped_step(damping: float) -> str:
-    """SQL for the line after one step: the 2 x 2 system of curvature and pull, solved by Cramer's rule."""
-    h0, h1, h2 = (f"(inside{power} + {damping}D * outside{power})" for power in range(3))
-    determinant = f"{h0} * {h2} - {h1} * {h1}"
-    return (
-        f"struct(level + coalesce(try_divide({h2} * pull0 - {h1} * pull1, {determinant}), 0D) AS level,"
-        f" slope + coalesce(try_divide({h0} * pull1 - {h1} * pull0, {determinant}), 0D) AS slope)"
-    )
+def _damped_step(damping: float) -> Column:
+    """The line after one step: the 2 x 2 system of curvature and pull, solved by Cramer's rule."""
+    h, h_x, h_xx = (f"(inside{term} + {damping}D * outside{term})" for term in ("", "_x", "_xx"))
+    determinant = f"{h} * {h_xx} - {h_x} * {h_x}"
+    level = f"level + coalesce(try_divide({h_xx} * pull - {h_x} * pull_x, {determinant}), 0D)"
+    slope = f"slope + coalesce(try_divide({h} * pull_x - {h_x} * pull, {determinant}), 0D)"
+    return F.expr(f"struct({level} AS level, {slope} AS slope)")

@@ -7,17 +7,18 @@ shrinks towards the one before, so the finest evidence that exists decides. Popu
 steadier rates and weigh more in the national and the nearby level.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions import numbers
-from ratecast.functions.columns import all_present, weighted_mean
+from ratecast.functions.arrays import array_count, array_sum, logarithms, per_slot
+from ratecast.functions.columns import all_present, computed_once, weighted_mean
 from ratecast.operators.cleaning import has_usable_year
 from ratecast.operators.geography import AROUND, county_cells
 from ratecast.operators.lookups import lookup
 from ratecast.operators.population import COUNTY_AND_STRATUM, population_series
 from ratecast.operators.series import per_year, yearly_series
-from ratecast.settings import CAUSE_AND_STRATUM, COUNTY_AND_CAUSE, NEGLIGIBLE, OBSERVED, SERIES, YearRange
+from ratecast.settings import CAUSE_AND_STRATUM, COUNTY_AND_CAUSE, OBSERVED, SERIES, YearRange
 from ratecast.sources.workspace import checkpoint
 
 # What stands in place of a withheld value, besides null.
@@ -38,27 +39,27 @@ def completed_figures(
     """
     series = checkpoint(_series_with_context(rates, counties, population, years))
     levelled = lookup(series, checkpoint(_national_levels(series, years)), CAUSE_AND_STRATUM, "left")
-    distances = [f"{_log_rate(slot)} - levels[{slot}]" for slot in range(len(years))]
-    own = levelled.selectExpr(
-        "*",
-        " + ".join(f"coalesce({distance}, 0D)" for distance in distances) + " AS own_sum",
-        " + ".join(f"IF({distance} IS NULL, 0, 1)" for distance in distances) + " AS own_years",
+    distances = F.zip_with("logs", "levels", lambda log, level: log - level)
+    own = levelled.select("*", computed_once(array_sum(distances).alias("own_sum"))).withColumn(
+        "own_years", array_count(F.col("logs"))
     )
-    distance = f"(own_sum + {SERIES_PRIOR}D * county_distance) / (own_years + {SERIES_PRIOR}D)"
-    figures = (
+    distance = _shrunk(F.col("own_sum"), F.col("own_years"), F.col("county_distance"), SERIES_PRIOR)
+    slot = F.col("slot")
+    estimate = F.when(F.col("rate").isNull(), F.exp(F.col("levels")[slot] + distance))
+    basis = F.when(F.col("own_years") > 0, "own_years").otherwise(F.col("county_basis"))
+    return (
         own.join(_county_distances(own), list(COUNTY_AND_CAUSE))
-        .selectExpr("*", "posexplode(rates) AS (slot, rate)")
+        .select("*", F.posexplode("rates").alias("slot", "rate"))
         .where("rate IS NOT NULL OR withheld[slot]")
-        .withColumn("estimated_rate", F.expr(f"IF(rate IS NULL, exp(levels[slot] + {distance}), NULL)"))
-    )
-    return figures.selectExpr(
-        *SERIES,
-        f"{years.first} + slot AS year",
-        "locationabbr",
-        "populations[slot] AS population",
-        "rate",
-        "estimated_rate",
-        "CASE WHEN estimated_rate IS NULL THEN NULL WHEN own_years > 0 THEN 'own_years' ELSE county_basis END AS basis",
+        .select(
+            *SERIES,
+            (slot + years.first).alias("year"),
+            "locationabbr",
+            F.col("populations")[slot].alias("population"),
+            "rate",
+            estimate.alias("estimated_rate"),
+            F.when(estimate.isNotNull(), basis).alias("basis"),
+        )
     )
 
 
@@ -76,12 +77,13 @@ def state_rates(figures: DataFrame) -> DataFrame:
     )
 
 
-def _log_rate(slot: int) -> str:
-    return f"IF(rates[{slot}] > {NEGLIGIBLE}D, ln(rates[{slot}]), NULL)"
+def _shrunk(total: Column, count: Column, prior: Column, prior_count: float) -> Column:
+    """The mean of ``count`` values with this ``total``, as if ``prior_count`` more of them equalled ``prior``."""
+    return (F.coalesce(total, F.lit(0.0)) + prior_count * prior) / (count + prior_count)
 
 
 def _series_with_context(rates: DataFrame, counties: DataFrame, population: DataFrame, years: YearRange) -> DataFrame:
-    """One row per series: its ``rates``, ``withheld`` years, ``populations``, ``weight``, state and cell."""
+    """Per series: its ``rates``, their ``logs``, ``withheld`` years, ``populations``, ``weight``, state and cell."""
     value = F.col("data_value").cast("string")
     marked = rates.where(has_usable_year(rates, years) & all_present(SERIES)).select(
         *SERIES,
@@ -96,18 +98,20 @@ def _series_with_context(rates: DataFrame, counties: DataFrame, population: Data
         .join(population_series(population, years), COUNTY_AND_STRATUM, "left")
         .join(places, "locationid", "left")
         .withColumn("weight", F.expr("sqrt(coalesce(array_max(populations), 1))"))
+        .withColumn("logs", logarithms(F.col("rates")))
     )
 
 
 def _national_levels(series: DataFrame, years: YearRange) -> DataFrame:
     """The mean log rate of each cause and stratum by year; a year without any takes that of all years."""
-    totals = [f"sum(weight * coalesce({_log_rate(slot)}, 0D))" for slot in range(len(years))]
-    weights = [f"sum(IF(rates[{slot}] > {NEGLIGIBLE}D, weight, 0D))" for slot in range(len(years))]
+    logs, weight = F.col("logs"), F.col("weight")
     sums = series.groupBy(*CAUSE_AND_STRATUM).agg(
-        F.expr(f"array({', '.join(f'try_divide({t}, {w})' for t, w in zip(totals, weights))}) AS yearly"),
-        F.expr(f"try_divide({' + '.join(totals)}, {' + '.join(weights)}) AS overall"),
+        per_slot(lambda log: F.sum(weight * log), logs, len(years)).alias("totals"),
+        per_slot(lambda log: F.sum(F.when(log.isNotNull(), weight)), logs, len(years)).alias("weights"),
     )
-    return sums.selectExpr(*CAUSE_AND_STRATUM, "transform(yearly, level -> coalesce(level, overall)) AS levels")
+    all_years = F.try_divide(array_sum(F.col("totals")), array_sum(F.col("weights")))
+    levels = F.zip_with("totals", "weights", lambda total, mass: F.coalesce(F.try_divide(total, mass), all_years))
+    return sums.select(*CAUSE_AND_STRATUM, levels.alias("levels"))
 
 
 def _county_distances(own: DataFrame) -> DataFrame:
@@ -123,6 +127,7 @@ def _county_distances(own: DataFrame) -> DataFrame:
             F.max("weight").alias("weight"),
         )
     )
+    distance, counties, groups = F.col("distance"), F.col("counties"), F.col("groups")
     steps = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in AROUND)
     pooled = [weighted_mean("distance", "weight").alias("distance"), F.sum("weight").alias("weight")]
     nearby = (
@@ -132,12 +137,10 @@ def _county_distances(own: DataFrame) -> DataFrame:
         .selectExpr("*", f"inline(array({steps}))")
         .groupBy("topic", F.expr("cell_x + dx AS cell_x"), F.expr("cell_y + dy AS cell_y"))
         .agg(*pooled, F.sum("counties").alias("counties"))
-        .selectExpr(*_CELL, f"distance * counties / (counties + {NEARBY_PRIOR}D) AS nearby")
+        .select(*_CELL, _shrunk(distance * counties, counties, F.lit(0.0), NEARBY_PRIOR).alias("nearby"))
     )
-    return lookup(by_county, checkpoint(nearby), _CELL, "left").selectExpr(
-        *COUNTY_AND_CAUSE,
-        f"(coalesce(distance, 0D) * groups + coalesce(nearby, 0D) * {COUNTY_PRIOR}D) / (groups + {COUNTY_PRIOR}D)"
-        " AS county_distance",
-        "CASE WHEN groups > 0 THEN 'other_groups' WHEN nearby IS NOT NULL THEN 'nearby_counties' ELSE 'nation' END"
-        " AS county_basis",
+    county_distance = _shrunk(distance * groups, groups, F.coalesce("nearby", F.lit(0.0)), COUNTY_PRIOR)
+    basis = F.when(groups > 0, "other_groups").when(F.col("nearby").isNotNull(), "nearby_counties").otherwise("nation")
+    return lookup(by_county, checkpoint(nearby), _CELL, "left").select(
+        *COUNTY_AND_CAUSE, county_distance.alias("county_distance"), basis.alias("county_basis")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import computed_once
-from ratecast.functions.numbers import zero_below
+from ratecast.functions.numbers import ratio, zero_below
 from ratecast.operators.forecasts import above_band, below_band, each_year
 from ratecast.operators.series import series_points
 from ratecast.operators.trends import fit_series, model_name, nested_fits, predict, trend_value
@@ -141,7 +141,7 @@ def calibrate_bands(
     where too many lines fitted their points exactly and missed all the same.
     """
     miss = F.abs("error") - NEGLIGIBLE
-    z = F.when(miss <= 0, 0.0).otherwise(F.coalesce(F.try_divide(miss, "rmse"), F.lit(math.inf)))
+    z = F.when(miss <= 0, 0.0).otherwise(F.coalesce(ratio(miss, F.col("rmse")), F.lit(math.inf)))
     return (
         replay_forecasts(series, [TREND_MODELS["linear"]], origins, years)
         .select(*report_by, "years_ahead", computed_once(z.alias("z")))

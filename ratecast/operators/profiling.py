@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
@@ -18,16 +19,13 @@ def _per_column(frame: DataFrame, measures: Mapping[str, Sequence[Column]]) -> D
 
 def describe_schema(frame: DataFrame) -> DataFrame:
     """The declared schema as rows of ``ordinal``, ``column_name``, ``data_type`` and ``nullable``."""
-    rows = [
-        F.struct(
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(field.nullable).alias("nullable"),
-        )
-        for ordinal, field in enumerate(frame.schema, start=1)
-    ]
-    return frame.sparkSession.tvf.inline(F.array(*rows))
+    fields = {
+        "ordinal": pa.array(range(1, len(frame.schema) + 1), pa.int32()),
+        "column_name": frame.columns,
+        "data_type": [field.dataType.simpleString() for field in frame.schema],
+        "nullable": [field.nullable for field in frame.schema],
+    }
+    return frame.sparkSession.createDataFrame(pa.table(fields)).coalesce(1)
 
 
 def value_counts(text: DataFrame) -> DataFrame:
@@ -41,14 +39,13 @@ def value_counts(text: DataFrame) -> DataFrame:
     return counted.union(describe_schema(text).selectExpr("column_name", "CAST(NULL AS STRING)", "0L"))
 
 
-def infer_schema(text: DataFrame) -> DataFrame:
-    """For a frame of text columns, the narrowest type that holds all values of each."""
+def infer_schema(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From the ``value_counts`` of text ``columns``, the narrowest type that holds all values of each."""
     return (
-        value_counts(text)
-        .groupBy("column_name")
+        counts.groupBy("column_name")
         .agg(F.max(csv_text.type_rank(F.col("value"))).alias("widest"), F.sum("copies").alias("filled"))
         .select(
-            F.array_position(F.lit(text.columns), F.col("column_name")).cast("int").alias("ordinal"),
+            F.array_position(F.lit(list(columns)), F.col("column_name")).cast("int").alias("ordinal"),
             "column_name",
             csv_text.type_name(F.col("widest")).alias("inferred_type"),
             "filled",
@@ -56,6 +53,12 @@ def infer_schema(text: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """Cast each text column to the narrowest type that holds all its values. Finding the types takes one scan."""
+    types = dict(infer_schema(value_counts(text), text.columns).select("column_name", "inferred_type").collect())
+    return text.select(*(named(name).cast(types[name]).alias(name) for name in text.columns))
+
+
 def summary_statistics(frame: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and extremes of every column.
 
@@ -66,14 +69,17 @@ def summary_statistics(frame: DataFrame) -> DataFrame:
     texts = [named(field.name) for field in frame.schema if isinstance(field.dataType, StringType)]
     others = [field for field in frame.schema if not isinstance(field.dataType, StringType)]
     if not others:
-        return _text_statistics(frame)
+        return text_statistics(value_counts(frame))
     typed = _per_column(frame, {field.name: _typed_statistics(field) for field in others})
-    return _text_statistics(frame.select(*texts)).unionByName(typed) if texts else typed
+    return text_statistics(value_counts(frame.select(*texts))).unionByName(typed) if texts else typed
 
 
-def _text_statistics(text: DataFrame) -> DataFrame:
-    """The deviation is taken around the mean, which is broadcast as one row per column."""
-    values = value_counts(text).withColumn("number", numbers.to_finite_double(F.col("value")))
+def text_statistics(counts: DataFrame) -> DataFrame:
+    """The ``summary_statistics`` of text columns, from their ``value_counts``.
+
+    The deviation is taken around the mean, which is broadcast as one row per column.
+    """
+    values = counts.withColumn("number", numbers.to_finite_double(F.col("value")))
     values = values.withColumn("weight", F.expr("IF(number IS NULL, 0, copies)"))
     means = values.groupBy("column_name").agg(weighted_mean("number", "weight").alias("mean"))
     return (
@@ -147,10 +153,19 @@ def distinct_estimates(frame: DataFrame, log2_entries: int = 14) -> DataFrame:
     return _per_column(frame.select(computed_once(*hashes)), measures)
 
 
+def _by_all_columns(frame: DataFrame) -> list[Column]:
+    return [named(name).asc_nulls_last() for name in frame.columns]
+
+
+def first_rows(frame: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows when sorted by all columns; the same in every run. Each task hands on only its own first."""
+    return frame.orderBy(*_by_all_columns(frame)).limit(rows)
+
+
 def preview(frame: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows when sorted by all columns, with their ``place``; the same in every run."""
-    order = [named(name).asc_nulls_last() for name in frame.columns]
-    return frame.orderBy(*order).limit(rows).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    """The ``first_rows`` with their ``place``."""
+    place = F.row_number().over(Window.orderBy(*_by_all_columns(frame)))
+    return first_rows(frame, rows).select(place.alias("place"), "*")
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int = 42) -> DataFrame:

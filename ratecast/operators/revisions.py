@@ -93,20 +93,18 @@ def rates_as_of(figures: DataFrame, revisions: DataFrame, dates: Sequence[date])
 
     All dates are carried side by side through one join, instead of repeating the figures per date.
     """
-    known = [
-        F.expr(f"max(IF(received_at < TIMESTAMP_NTZ '{day} 00:00:00', {_VERSION}, NULL)) AS known{index}")
-        for index, day in enumerate(dates)
-    ]
-    rates = [f"IF(known{index} IS NULL, rate, known{index}.rate)" for index in range(len(dates))]
-    views = ", ".join(
-        f"struct(DATE '{day}' AS as_of, count({rate}) AS figure_count, avg({rate}) AS death_rate)"
-        for day, rate in zip(dates, rates)
-    )
+    winners, views = [], []
+    for day in dates:
+        winner = f"winner_{day:%Y%m%d}"
+        winners.append(F.expr(f"max({_VERSION}) FILTER (WHERE received_at < TIMESTAMP_NTZ '{day}') AS {winner}"))
+        rate = F.expr(f"IF({winner} IS NULL, rate, {winner}.rate)")
+        measures = [F.count(rate).alias("figure_count"), F.avg(rate).alias("death_rate")]
+        views.append(F.struct(F.lit(day).alias("as_of"), *measures))
     return (
-        figures.join(revisions.groupBy(*FIGURE).agg(*known), list(FIGURE), "full")
+        figures.join(revisions.groupBy(*FIGURE).agg(*winners), list(FIGURE), "full")
         .groupBy("year")
-        .agg(F.expr(f"array({views}) AS views"))
-        .selectExpr("year", "inline(views)")
+        .agg(F.array(*views).alias("views"))
+        .select("year", F.inline("views"))
         .where("figure_count > 0")
         .select("as_of", "year", "figure_count", "death_rate")
     )

@@ -7,13 +7,16 @@ Each table expects one writer at a time.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratecast.operators.lookups import lookup, measure
 from ratecast.sources.folders import matching_paths
+from ratecast.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +56,8 @@ class AppendTable:
         batches = self.batches() if batches is None else batches
         schema = StructType(list(self.schema)).add("batch", "long")
         if not batches:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+            return self.spark.range(1).selectExpr(*nulls).where("false")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
 
@@ -107,15 +111,27 @@ class KeyedTable:
 
     def read(self, up_to: int | None = None, with_deleted: bool = False) -> DataFrame:
         """The table after batch ``up_to``; by default, as it is now."""
-        snapshot, pending = self._parts(up_to)
-        rows = self.snapshots.read(snapshot).drop("batch")
-        if pending:
-            changes = self.changes.read(pending)
-            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-            latest = self._latest(changes) if len(pending) > 1 else changes.drop("batch")
-            rows = rows.join(changes, same_key, "left_anti").unionByName(latest)
+        rows = self._overlay(up_to, narrow=lambda part: part)
         return rows if with_deleted else rows.where(f"NOT ({self.deleted_when})")
 
+    def read_matching(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
+        """The rows, deleted ones too, that agree with a row of ``wanted`` in the key columns that it has.
+
+        The stored rows are narrowed as they are read, so a few wanted keys don't shuffle the table.
+        """
+        wanted = checkpoint(wanted.distinct())
+        return self._overlay(up_to, partial(lookup, table=wanted, keys=wanted.columns, table_bytes=measure(wanted)))
+
+    def _overlay(self, up_to: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, pending = self._parts(up_to)
+        rows = narrow(self.snapshots.read(snapshot).drop("batch"))
+        if not pending:
+            return rows
+        changes = narrow(self.changes.read(pending))
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
+        unchanged = rows.alias("stored").join(changes.alias("changed"), same_key, "left_anti")
+        return unchanged.unionByName(self._latest(changes) if len(pending) > 1 else changes.drop("batch"))
+
     def _parts(self, up_to: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches of changes since."""
         snapshot = self.snapshots.batches(up_to)[-1:]

@@ -21,7 +21,7 @@ from ratecast.sources.workspace import checkpoint, staged
 
 log = logging.getLogger(__name__)
 
-LINES_PER_PART = 1_000_000
+FEWEST_LINES_PER_PART, MOST_LINES_PER_PART = 10_000, 1_000_000
 
 
 def _file_id(path: str) -> Column:
@@ -65,8 +65,8 @@ def read_csv_folder(
 ) -> DataFrame:
     """Read a CSV file, or all below a folder, as text ``columns``; by default all that any file has.
 
-    Names match in any case. Empty and absent fields are null and surplus ones are ignored.
-    ``with_origin`` adds each record's ``file_id`` and ``source_file``.
+    Names match in any case. Empty and absent fields are null and surplus ones are ignored, up to
+    Spark's limit of 20,480 fields in a line. ``with_origin`` adds each record's ``file_id`` and ``source_file``.
     """
     headers = find_headers(locate_lines(spark.read.text(path, recursiveFileLookup=True)))
     columns = _all_column_names(headers) if columns is None else columns
@@ -120,13 +120,16 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> Iterator[Data
 
 
 def write_csv_files(
-    lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART, grouped_by: Sequence[str] = ()
+    lines: DataFrame, path: str, lines_per_part: int | None = None, grouped_by: Sequence[str] = ()
 ) -> None:
     """Turn numbered lines back into CSV files below a new folder: the reverse of ``numbered_lines``.
 
-    A long file becomes several parts, so that no task writes more than ``lines_per_part`` of it.
-    The columns ``grouped_by`` sort the files into subfolders.
+    A long file becomes several parts, so that no task writes more than ``lines_per_part`` of it: by
+    default, one core's share of all lines. The columns ``grouped_by`` sort the files into subfolders.
     """
+    if lines_per_part is None:
+        share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(share, FEWEST_LINES_PER_PART), MOST_LINES_PER_PART)
     part = F.expr(f"greatest(line_no - 2, 0) div {lines_per_part}")
     body = lines.where("line_no > 1").withColumn("part", part)
     headers = (

@@ -182,6 +182,12 @@ def _csv_files(chance: random.Random, rates: list[dict]) -> dict[int, list[str]]
         "+2023,-9223372036854775808,9223372036854775808,-Infinity,8,,-2147483648",
     ]
     files[13] = ["Year,Data_Value,LocationID", "2012,1,9223372036854775808", "2012,2, +7 ", "2012,3,7.0"]
+    files[14] = [
+        'Place,Value,column_name,"a.b `c`, d",file_id,field0,,Year,Data_Value,LocationAbbr',
+        '#1,2,3,4,5,6,7,2014,8,"a ""b"", c"',
+        '\0,\\,"\\",,,,,2014,9,\\N',
+        '"","""",""",",,,,,"2015"," 10 ","  "',
+    ]
     return files
 
 

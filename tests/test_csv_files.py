@@ -7,6 +7,7 @@ import pytest
 from ratecast.jobs.csv_load import check_csv_files, load_csv_files
 from ratecast.jobs.incremental_load import FileTotals
 from ratecast.operators import lookups
+from ratecast.operators.profiling import describe_schema, with_inferred_types
 from ratecast.session import session_settings
 from ratecast.sources.batch_tables import KeyedTable
 from ratecast.sources.csv_folder import numbered_lines, read_csv_folder, write_csv_files
@@ -43,6 +44,18 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, broad
     ]
 
 
+def test_one_bad_cell_turns_a_column_into_text(spark, tmp_path):
+    files = {"a.csv": "Year,Rate,Id,Note\n2010,1,1,1\n", "b.csv": "Note,Id,Rate,Year\n~,3000000000, 2.5e1,+2011\n"}
+    typed = with_inferred_types(read_csv_folder(spark, write_files(tmp_path, files), ["year", "rate", "id", "note"]))
+    assert rows_of(describe_schema(typed).drop("nullable")) == [
+        (1, "year", "int"),
+        (2, "rate", "double"),
+        (3, "id", "bigint"),
+        (4, "note", "string"),
+    ]
+    assert rows_of(typed) == [(2010, 1.0, 1, "1"), (2011, 25.0, 3_000_000_000, "~")]
+
+
 def test_a_split_file_keeps_its_header_and_all_its_lines(spark, tmp_path):
     write_files(tmp_path, {"long.csv": "Data_Value,Year\n" + "".join(f"{n},2015\n" for n in range(2000))})
     with session_settings(spark, SMALL_SPLITS):

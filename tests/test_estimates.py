@@ -108,6 +108,13 @@ def test_there_are_no_more_clusters_than_shapes(spark):
     assert clusters["distance"].max() < 1e-12
 
 
+def test_five_shapes_give_five_clusters_however_unequal_their_distances(spark):
+    steps = [0.0, 1e-4, 1e-3, 0.1, 10.0]
+    rows = [(n, year, math.exp(step * (year > 2015))) for n, step in enumerate(steps) for year in YEARS]
+    clusters = cluster_trends(yearly_series(frame(spark, ROWS, rows), ["series"]), ["series"], seeds=[1])
+    assert rows_of(clusters.select("cluster_id")) == list(zip(range(5)))
+
+
 def test_areas_follow_long_chains_and_corners_but_do_not_wrap(spark):
     zigzag = [(x, x % 2) for x in range(-360, 300)]
     cells = [("Stroke", x, y, 1.0) for x, y in [*zigzag, (360, 0), (0, 3)]] + [("Other", 0, 2, 1.0)]

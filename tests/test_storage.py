@@ -43,6 +43,9 @@ def test_keyed_table_equals_a_dictionary_after_every_batch(spark, tmp_path):
         assert dict(table.read(batch).collect()) == {name: n for name, n in state.items() if n is not None}
     assert dict(table.read(with_deleted=True).collect()) == states[-1]
 
+    wanted = frame(spark, "name string", zip("aabz"))
+    assert rows_of(table.read_matching(wanted, up_to=5)) == [(name, states[5][name]) for name in "ab"]
+
 
 def test_keyed_table_refuses_a_batch_that_comes_too_late(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])

@@ -45,13 +45,14 @@ def is_any_double(text: Column) -> Column:
 def is_year_in(text: Column, years: YearRange) -> Column:
     """Whether the text is an integer numeral for one of ``years``.
 
-    Only text that is longer than a plain year can hold padding, a sign or leading zeros.
+    Padding, a sign and leading zeros all sort before ``1``, and trailing white space before ``!``.
+    That gives a range of text which Spark pushes down to the scan, to skip files of other years.
     """
     numerals = [str(year) for year in years]
     if not numerals:
         return F.lit(False)
-    decorated = matches(text, rf"\+?+0*+(?:{'|'.join(numerals)})")
-    return text.isin(numerals) | ((F.octet_length(text) > len(numerals[0])) & decorated)
+    in_range = (text < "1") | text.between(min(numerals), f"{max(numerals)}!")
+    return in_range & (text.isin(numerals) | matches(text, rf"\+?+0*+(?:{'|'.join(numerals)})"))
 
 
 def to_finite_double(text: Column) -> Column:

@@ -33,15 +33,17 @@ def _county_series(rows: DataFrame, years: YearRange) -> DataFrame:
     return yearly_series(rows.where(all_present(SERIES)), SERIES, years).drop("row_count")
 
 
-def _last_years(years: YearRange) -> YearRange:
-    return YearRange(years.last - YEARS_AHEAD + 1, years.last)
-
-
 def _train_and_save(series: DataFrame, last_year: int, candidate: Candidate, years: YearRange, out_dir: str) -> None:
     training = pooled_forest.training_examples(series, last_year, candidate.features, years)
     pooled_forest.train(training, candidate).write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
 
 
+def score_with_saved(series: DataFrame, origin: int, candidate: Candidate, years: YearRange, out_dir: str) -> DataFrame:
+    """Each series' ``pred`` for the years after ``origin``, by the forest of this candidate that a folder holds."""
+    saved = load_forest(f"{out_dir}/{MODEL_FOLDER}")
+    return pooled_forest.score(pooled_forest.examples(series, [origin], years), {"pred": (candidate, saved)})
+
+
 def run_holdout(
     rows: DataFrame, out_dir: str, candidate: Candidate = Candidate(), years: YearRange = OBSERVED
 ) -> DataFrame:
@@ -49,16 +51,25 @@ def run_holdout(
 
     Returns each held-out point with its ``pred``. The folder also gets their overall accuracy.
     """
-    held_out = _last_years(years)
+    last_year = years.last - YEARS_AHEAD
     with staged(_county_series(rows, years)) as series:
-        _train_and_save(series, held_out.first - 1, candidate, years, out_dir)
-        saved = load_forest(f"{out_dir}/{MODEL_FOLDER}")
-        scored = pooled_forest.score(pooled_forest.examples(series, held_out, years), {"pred": (candidate, saved)})
+        _train_and_save(series, last_year, candidate, years, out_dir)
+        scored = score_with_saved(series, last_year, candidate, years, out_dir).where("actual IS NOT NULL")
         predictions = publish_table(scored, out_dir, "holdout_predictions")
     HOLDOUT_ACCURACY.write(predictions.agg(*pooled_forest.accuracy("pred")), out_dir)
     return predictions
 
 
+def run_outlook(
+    rows: DataFrame, out_dir: str, candidate: Candidate = Candidate(), years: YearRange = OBSERVED
+) -> DataFrame:
+    """Train on all years, save the forest, and write and return every series' next two years."""
+    with staged(_county_series(rows, years)) as series:
+        _train_and_save(series, years.last, candidate, years, out_dir)
+        outlook = score_with_saved(series, years.last, candidate, years, out_dir).drop("actual")
+        return publish_table(outlook, out_dir, "forest_outlook")
+
+
 def run_tuning(
     rows: DataFrame, out_dir: str, candidates: tuple[Candidate, ...] = CANDIDATES, years: YearRange = OBSERVED
 ) -> DataFrame:
@@ -68,7 +79,7 @@ def run_tuning(
     by mistyped values that no model could foresee; of equals, the first does.
     """
     with staged(_county_series(rows, years)) as series:
-        scores = pooled_forest.validate(series, _last_years(years), candidates, years)
+        scores = pooled_forest.validate(series, years.last - YEARS_AHEAD, candidates, years)
         best = min(range(len(candidates)), key=lambda index: round(scores[index]["mae"] or 0, 6))
         _train_and_save(series, years.last, candidates[best], years, out_dir)
     report = [

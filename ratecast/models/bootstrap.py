@@ -17,7 +17,7 @@ from ratecast.operators.forecasts import forecast
 from ratecast.operators.series import per_year
 from ratecast.operators.trends import fit_trends
 from ratecast.settings import HORIZON, OBSERVED, YearRange
-from ratecast.sources.workspace import checkpoint, fixed_layout
+from ratecast.sources.workspace import fixed_layout
 
 
 def draws_in_block(block: int, sizes: Sequence[int], resamples: int, seed: int) -> np.ndarray:
@@ -38,11 +38,10 @@ def draws_in_block(block: int, sizes: Sequence[int], resamples: int, seed: int)
 
 def resampled_points(rows: DataFrame, resamples: int, seed: int, years: YearRange = OBSERVED) -> DataFrame:
     """The yearly mean ``rate`` of every ``resample`` of the counties. Number 0 is the data as it is."""
-    sums = rows.where("locationid IS NOT NULL").groupBy("locationid").agg(
-        F.concat(per_year("sum(data_value)", years), per_year("count(*)", years)).alias("totals_then_counts")
-    )
-    laid_out, _ = fixed_layout(sums, ["locationid"])
-    counties = checkpoint(laid_out.select(F.spark_partition_id().alias("block"), "totals_then_counts"))
+    yearly_sums = F.concat(per_year("sum(data_value)", years), per_year("count(*)", years))
+    by_county = rows.where("locationid IS NOT NULL").groupBy("locationid").agg(yearly_sums.alias("totals_then_counts"))
+    laid_out, _ = fixed_layout(by_county, ["locationid"])
+    counties = laid_out.select(F.spark_partition_id().alias("block"), "totals_then_counts")
     size_of = dict(counties.groupBy("block").count().collect())
     sizes = [size_of.get(block, 0) for block in range(max(size_of, default=0) + 1)]
     calendar = list(years)

@@ -12,7 +12,7 @@ from ratecast.functions.arrays import array_mean, array_sum, per_slot
 from ratecast.functions.columns import computed_once
 from ratecast.session import run_together
 from ratecast.settings import NEGLIGIBLE, OBSERVED, YearRange
-from ratecast.sources.workspace import checkpoint, fixed_layout
+from ratecast.sources.workspace import fixed_layout
 
 
 def trend_shapes(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def cluster_trends(
     laid_out, count = fixed_layout(trend_shapes(series, keys), keys)
     if not count:
         return laid_out.selectExpr(*keys, "0 AS cluster_id", "0D AS distance")
-    shapes = checkpoint(laid_out).withColumn("features", array_to_vector("shape"))
+    shapes = laid_out.withColumn("features", array_to_vector("shape"))
     # MLlib's block solver fails when it starts from fewer than k centres.
     kmeans = KMeans(k=clusters, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_id")
     model = _tightest_fit(kmeans, shapes, seeds)

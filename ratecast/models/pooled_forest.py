@@ -2,15 +2,15 @@
 
 Levels differ a hundredfold between series, and a tree of limited depth can't tell them all apart.
 So the forest predicts only how a series moves away from its recent level. It learns that by
-forecasting the last training years of every series from the years before them.
+forecasting every series' training years, two at a time, from the years before them.
 
 Features are graded into a few steps each, as a forest would bin them anyway. Examples with equal
-grades can never be separated by a split, so they are merged into one weighted example. Every
+grades can never be separated by a split, so they are merged into a few weighted examples. Every
 series takes part, and yet the training set stops growing with the data. Likewise, a forest is
 evaluated once per combination of grades and not once per point.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.arrays import array_mean
 from ratecast.functions.columns import computed_once
 from ratecast.models.mllib import random_forest
+from ratecast.operators.forecasts import each_year
 from ratecast.operators.lookups import lookup
 from ratecast.session import run_together
 from ratecast.settings import FOREST, OBSERVED, SERIES, ForestSettings, YearRange
@@ -33,6 +34,9 @@ YEARS_AHEAD = 2
 CATEGORIES = 16
 # Grades are evenly spaced for relative changes below this, and logarithmic above.
 SMALL_CHANGE = 0.02
+# Examples are merged within this many shards of the series. With only one, a tree's random sample
+# would miss a third of the combinations of grades, however common they are.
+SHARDS = 4
 # No leaf may rest on a smaller share of the examples.
 LEAST_LEAF_SHARE = 0.005
 
@@ -70,13 +74,13 @@ def _category(label: str, name: str) -> Column:
     return F.pmod(F.xxhash64(label), F.lit(CATEGORIES)).alias(name, metadata=metadata)
 
 
-def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED) -> DataFrame:
-    """One row per point of the ``targets`` years, described by its series' earlier points alone.
+def examples(series: DataFrame, origins: Iterable[int], years: YearRange = OBSERVED) -> DataFrame:
+    """For each series and origin year, one row per ``year`` ahead, described by the points up to the origin alone.
 
-    ``series`` comes from ``yearly_series``. The ``baseline`` is the median of the last three
+    ``actual`` is that year's point, if there is one. The ``baseline`` is the median of the last three
     points, which a single mistyped value can't move; changes are relative to it.
     """
-    known = max(targets.first - years.first, 0)
+    known = F.slice("rates", 1, F.greatest(F.col("origin") - years.first + 1, F.lit(0)))
     past, baseline = F.col("past"), F.col("baseline")
     latest = F.try_element_at(past, F.lit(-1))
     recent_median = F.get(F.sort_array(F.slice(past, -3, 3)), 1)
@@ -86,15 +90,16 @@ def examples(series: DataFrame, targets: YearRange, years: YearRange = OBSERVED)
         _graded(F.array_max(past) - F.array_min(past), 1.0).alias("spread"),
     )
     return (
-        series.select("*", computed_once(F.array_compact(F.slice("rates", 1, known)).alias("past")))
+        series.withColumn("origin", each_year(origins))
+        .select("*", computed_once(F.array_compact(known).alias("past")))
         .where(F.size(past) > 0)
         .withColumn("baseline", F.when(F.size(past) >= 3, recent_median).otherwise(latest))
         .withColumn("scale", F.greatest(F.abs(baseline), F.lit(1.0)))
         .select("*", grades, _category("topic", "topic_code"), _category("stratification1", "stratum_code"))
-        .select("*", F.posexplode(F.slice("rates", known + 1, len(targets))).alias("slot", "actual"))
-        .where("actual IS NOT NULL")
-        .withColumns({"year": F.col("slot") + targets.first, "years_ahead": F.col("slot") + 1})
-        .drop("rates", "past", "slot")
+        .withColumn("years_ahead", each_year(range(1, YEARS_AHEAD + 1)))
+        .withColumn("year", F.col("origin") + F.col("years_ahead"))
+        .withColumn("actual", F.get("rates", F.col("year") - years.first))
+        .drop("rates", "past")
     )
 
 
@@ -102,14 +107,16 @@ def training_examples(series: DataFrame, last_year: int, features: str, years: Y
     """Merged examples for a feature set from the points up to ``last_year``, laid out so that training repeats."""
     # Single precision hides the last digits of the mean, which depend on the order of summing.
     label = F.avg(_relative(F.col("actual") - F.col("baseline"))).cast("float")
+    shard = F.pmod(F.xxhash64(*SERIES), F.lit(SHARDS)).alias("shard")
     merged = (
-        examples(series, YearRange(last_year - YEARS_AHEAD + 1, last_year), years)
-        .groupBy(*FEATURE_SETS[features])
+        examples(series, range(last_year - YEARS_AHEAD, years.first - 1, -YEARS_AHEAD), years)
+        .where("actual IS NOT NULL")
+        .groupBy(*FEATURE_SETS[features], shard)
         .agg(label.alias("label"), F.count("*").alias("weight"))
     )
-    laid_out, count = fixed_layout(merged, FEATURE_SETS[features])
+    laid_out, count = fixed_layout(merged, [*FEATURE_SETS[features], "shard"], least_partitions=SHARDS)
     if count:
-        return checkpoint(laid_out)
+        return laid_out
     # No series shows a change yet. One neutral example gives a forest that predicts none.
     neutral = [f"0D AS {name}" for name in (*FEATURE_SETS[features], "label")]
     return series.sparkSession.range(1).selectExpr(*neutral, "1 AS weight")
@@ -148,14 +155,14 @@ def accuracy(prediction: str) -> list[Column]:
 
 
 def validate(
-    series: DataFrame, validation: YearRange, candidates: Sequence[Candidate] = CANDIDATES, years: YearRange = OBSERVED
+    series: DataFrame, last_year: int, candidates: Sequence[Candidate] = CANDIDATES, years: YearRange = OBSERVED
 ) -> list[dict]:
-    """Train each candidate on the years before ``validation``, then measure them all in one pass over those."""
+    """Train each candidate up to ``last_year``, then measure them all in one pass over the years that follow."""
     feature_sets = {candidate.features for candidate in candidates}
-    training = {name: training_examples(series, validation.first - 1, name, years) for name in feature_sets}
+    training = {name: training_examples(series, last_year, name, years) for name in feature_sets}
     fits = [partial(train, training[candidate.features], candidate) for candidate in candidates]
     models = run_together(series.sparkSession, fits)
     forests = {f"pred{index}": forest for index, forest in enumerate(zip(candidates, models))}
-    scored = score(examples(series, validation, years), forests)
+    scored = score(examples(series, [last_year], years).where("actual IS NOT NULL"), forests)
     scores = scored.agg(*(F.struct(*accuracy(name)).alias(name) for name in forests)).first()
     return [scores[name].asDict() for name in forests]

@@ -37,30 +37,17 @@ def completed_figures(
     Published figures have a ``rate``. Withheld ones have an ``estimated_rate`` and its ``basis``,
     the finest evidence behind it; without any rate for their cause and stratum, they have neither.
     """
-    series = checkpoint(_series_with_context(rates, counties, population, years))
-    levelled = lookup(series, checkpoint(_national_levels(series, years)), CAUSE_AND_STRATUM, "left")
-    distances = F.zip_with("logs", "levels", lambda log, level: log - level)
-    own = levelled.select("*", computed_once(array_sum(distances).alias("own_sum"))).withColumn(
-        "own_years", array_count(F.col("logs"))
-    )
-    distance = _shrunk(F.col("own_sum"), F.col("own_years"), F.col("county_distance"), SERIES_PRIOR)
-    slot = F.col("slot")
-    estimate = F.when(F.col("rate").isNull(), F.exp(F.col("levels")[slot] + distance))
-    basis = F.when(F.col("own_years") > 0, "own_years").otherwise(F.col("county_basis"))
-    return (
-        own.join(_county_distances(own), list(COUNTY_AND_CAUSE))
-        .select("*", F.posexplode("rates").alias("slot", "rate"))
-        .where("rate IS NOT NULL OR withheld[slot]")
-        .select(
-            *SERIES,
-            (slot + years.first).alias("year"),
-            "locationabbr",
-            F.col("populations")[slot].alias("population"),
-            "rate",
-            estimate.alias("estimated_rate"),
-            F.when(estimate.isNotNull(), basis).alias("basis"),
-        )
-    )
+    own = _own_distances(_series_with_context(rates, counties, population, years), years)
+    return _figures(own, _county_distances(own), years)
+
+
+def withheld_figures(
+    rates: DataFrame, counties: DataFrame, population: DataFrame, years: YearRange = OBSERVED
+) -> DataFrame:
+    """The withheld ones among the ``completed_figures``. Complete series lend evidence, but aren't unfolded."""
+    own = _own_distances(_series_with_context(rates, counties, population, years), years)
+    incomplete = own.where(F.array_contains("withheld", True))
+    return _figures(incomplete, _county_distances(own), years).where("rate IS NULL").drop("rate")
 
 
 def state_rates(figures: DataFrame) -> DataFrame:
@@ -114,6 +101,15 @@ def _national_levels(series: DataFrame, years: YearRange) -> DataFrame:
     return sums.select(*CAUSE_AND_STRATUM, levels.alias("levels"))
 
 
+def _own_distances(series: DataFrame, years: YearRange) -> DataFrame:
+    """Add the national ``levels``, and the ``own_sum`` of a series' distances from them over its ``own_years``."""
+    stored = checkpoint(series)
+    logs = F.col("logs")
+    distances = F.zip_with(logs, "levels", lambda log, level: log - level)
+    own = computed_once(array_sum(distances).alias("own_sum"), array_count(logs).alias("own_years"))
+    return lookup(stored, checkpoint(_national_levels(stored, years)), CAUSE_AND_STRATUM, "left").select("*", own)
+
+
 def _county_distances(own: DataFrame) -> DataFrame:
     """Per county and cause, its distance from the national level, shrunk towards the counties nearby.
 
@@ -144,3 +140,25 @@ def _county_distances(own: DataFrame) -> DataFrame:
     return lookup(by_county, checkpoint(nearby), _CELL, "left").select(
         *COUNTY_AND_CAUSE, county_distance.alias("county_distance"), basis.alias("county_basis")
     )
+
+
+def _figures(own: DataFrame, county_distances: DataFrame, years: YearRange) -> DataFrame:
+    """Unfold series into their published and withheld years, and estimate the latter."""
+    slot = F.col("slot")
+    distance = _shrunk(F.col("own_sum"), F.col("own_years"), F.col("county_distance"), SERIES_PRIOR)
+    estimate = F.when(F.col("rate").isNull(), F.exp(F.col("levels")[slot] + distance))
+    basis = F.when(F.col("own_years") > 0, "own_years").otherwise(F.col("county_basis"))
+    return (
+        own.join(county_distances, list(COUNTY_AND_CAUSE))
+        .select("*", F.posexplode("rates").alias("slot", "rate"))
+        .where("rate IS NOT NULL OR withheld[slot]")
+        .select(
+            *SERIES,
+            (slot + years.first).alias("year"),
+            "locationabbr",
+            F.col("populations")[slot].alias("population"),
+            "rate",
+            estimate.alias("estimated_rate"),
+            F.when(estimate.isNotNull(), basis).alias("basis"),
+        )
+    )

@@ -45,7 +45,7 @@ def clean(
 
     Other columns pass through untouched and repeated rows stay repeated. A single NaN would turn
     every mean it enters into NaN, so such values go too, unless ``finite_only`` is off. The filter
-    runs on the stored columns, so for numeric years it is pushed down to the scan.
+    runs on the stored columns, so the range of years is pushed down to the scan.
     """
     usable = has_usable_year(rates, years, year_column) & has_usable_value(rates, finite_only, value_column)
     typed = {"year": F.col(year_column).try_cast("int"), "data_value": F.col(value_column).try_cast("double")}

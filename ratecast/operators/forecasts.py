@@ -1,7 +1,7 @@
 """Forecasts and fit reports from polynomial trends."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def supported_trends(
     return trends.where(F.col("row_count") >= min_rows)
 
 
-def each_year(years: YearRange) -> Column:
+def each_year(years: Iterable[int]) -> Column:
     """Generator: one row per year, and none for an empty range."""
     return F.expr(f"explode(CAST(array({', '.join(map(str, years))}) AS array<int>))")
 

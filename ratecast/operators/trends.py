@@ -1,9 +1,7 @@
 """Least-squares polynomial trends for any number of groups at once.
 
-A fit depends only on the means and covariances of its variables: the powers ``x1``, ``x2``, ... of
-the year, and the rate ``y``. Years count from the centre of their range, since powers of the calendar
-year would cancel each other's digits. The normal equations are solved as column arithmetic, so
-fitting stays in generated JVM code.
+Fitting is column arithmetic and stays in generated JVM code. Years count from the centre of their
+range, since powers of the calendar year would cancel each other's digits.
 
 A frame of *trends* has one row per group and ``degree``, with these columns:
 
@@ -14,23 +12,22 @@ A frame of *trends* has one row per group and ``degree``, with these columns:
 ``variance``, ``point_count``
     population variance and number of the fitted points
 
-A degree needs more points than itself, or it gives no row.
+It also keeps the working columns of ``least_squares``. A degree needs more points than itself, or it
+gives no row.
 """
 
 import re
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions import least_squares
 from ratecast.functions.columns import computed_once
+from ratecast.functions.least_squares import entry
 from ratecast.settings import BAND_Z, OBSERVED, TREND_MODELS, YearRange
 
-# The unexplained variance is a difference of larger numbers. Below this share of them it is noise.
-_NOISE_SHARE = 1e-13
-
 
 class FitAtYear(NamedTuple):
     """A fit's ``value`` in a year, and how strongly a point in that year pulls it (its entry of the hat matrix)."""
@@ -47,14 +44,7 @@ def fit_trends(
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """Fit each group's points, all weighing the same, in one aggregation. ``also`` lists further aggregates."""
-    powers = {name: f"pow(year - {years.centre}, {n})" for n, name in enumerate(_powers(max(degrees)), start=1)}
-    variables = powers | {"y": "rate"}
-    means = [f"avg({value}) AS mean_{name}" for name, value in variables.items()]
-    covariances = [
-        f"covar_pop({variables[a]}, {variables[b]}) AS {_entry(0, a, b)}"
-        for a, b in combinations_with_replacement(variables, 2)
-    ]
-    moments = map(F.expr, ["CAST(count(rate) AS INT) AS point_count", *means, *covariances])
+    moments = map(F.expr, least_squares.aggregate_moments(max(degrees), years.centre))
     return _solve(points.groupBy(*keys).agg(*moments, *also), degrees, years)
 
 
@@ -65,75 +55,24 @@ def fit_series(
 
     ``years`` starts with the array's first slot. If it ends before the array does, later slots are ignored.
     """
-    slots = range(len(years))
     offsets = [year - years.centre for year in years]
-
-    def mean(term: str, year_power: int = 0) -> str:
-        """SQL for the mean over a series' points of a power of the year times ``term``, a pattern per slot."""
-        products = (f"{offsets[n] ** year_power} * has{n} * {term.format(n)}" for n in slots)
-        return f"({' + '.join(products)}) / greatest(point_count, 1)"
-
-    powers = dict(enumerate(_powers(max(degrees)), start=1))
-    deviation = "(rate{0} - mean_y)"
-    cells = [f"IF(get({column}, {n}) IS NULL, 0D, 1D) AS has{n}" for n in slots]
-    cells += [f"coalesce(get({column}, {n}), 0D) AS rate{n}" for n in slots]
-    means = [f"{mean('rate{0}')} AS mean_y", *(f"{mean('1', n)} AS mean_{x}" for n, x in powers.items())]
-    covariances = [f"{mean(f'{deviation} * {deviation}')} AS {_entry(0, 'y', 'y')}"]
-    covariances += [f"{mean(deviation, n)} AS {_entry(0, x, 'y')}" for n, x in powers.items()]
-    covariances += [
-        f"{mean('1', m + n)} - mean_{a} * mean_{b} AS {_entry(0, a, b)}"
-        for (m, a), (n, b) in combinations_with_replacement(powers.items(), 2)
-    ]
     moments = (
-        series.select("*", computed_once(*map(F.expr, cells)))
-        .selectExpr("*", f"CAST({' + '.join(f'has{n}' for n in slots)} AS INT) AS point_count")
-        .selectExpr("*", *means)
-        .select("*", computed_once(*map(F.expr, covariances)))
+        series.select("*", computed_once(*map(F.expr, least_squares.unpack_slots(column, len(years)))))
+        .selectExpr("*", least_squares.slot_count(len(years)))
+        .selectExpr("*", *least_squares.slot_means(max(degrees), offsets))
+        .select("*", computed_once(*map(F.expr, least_squares.slot_covariances(max(degrees), offsets))))
     )
     return _solve(moments, degrees, years)
 
 
-def _powers(degree: int) -> list[str]:
-    """Names of the powers of the centred year that a fit of this degree uses."""
-    return [f"x{power}" for power in range(1, degree + 1)]
-
-
-def _entry(step: int, row: str, column: str) -> str:
-    """The column that holds an entry of the covariance matrix after ``step`` eliminations.
-
-    By then each later variable has been regressed on the first ``step`` powers: their rows hold its
-    coefficients, and its own row holds the variance that they leave unexplained.
-    """
-    return f"step{step}_{row}_{column}" if step else "cov_" + "_".join(sorted([row, column]))
-
-
 def _solve(moments: DataFrame, degrees: Sequence[int], years: YearRange) -> DataFrame:
-    """Gauss-Jordan elimination, one projection per power. All lower degrees fall out on the way to the highest."""
-    variables = [*_powers(max(degrees)), "y"]
-    for done, pivot in enumerate(variables[:-1]):
-        entries = []
-        for column in variables[done + 1 :]:
-            factor = f"try_divide({_entry(done, pivot, column)}, {_entry(done, pivot, pivot)})"
-            for row in variables:
-                reduced = f"{_entry(done, row, column)} - {_entry(done, row, pivot)} * {factor}"
-                entries.append(f"{factor if row == pivot else reduced} AS {_entry(done + 1, row, column)}")
-        moments = moments.selectExpr("*", *entries)
-    fits = ", ".join(_fit(degree, max(degrees)) for degree in degrees)
+    for step in range(1, max(degrees) + 1):
+        moments = moments.selectExpr("*", *least_squares.elimination_step(step, max(degrees)))
+    fits = ", ".join(least_squares.fit_of(degree, max(degrees)) for degree in degrees)
     trends = moments.selectExpr("*", f"{years.centre} AS centre", "cov_y_y AS variance", f"inline(array({fits}))")
     return trends.where("point_count > degree")
 
 
-def _fit(degree: int, highest_degree: int) -> str:
-    """SQL for the struct of one degree's coefficients and error, read off the eliminated matrix."""
-    slopes = {power: _entry(degree, power, "y") for power in _powers(degree)}
-    constant = " - ".join(["mean_y", *(f"{slope} * mean_{power}" for power, slope in slopes.items())])
-    values = [constant, *slopes.values(), *["CAST(NULL AS DOUBLE)"] * (highest_degree - degree)]
-    coefficients = ", ".join(f"{value} AS c{power}" for power, value in enumerate(values))
-    unexplained = _entry(degree, "y", "y")
-    exact = f"point_count = {degree + 1} OR {unexplained} < {_NOISE_SHARE} * cov_y_y"
-    return f"struct({degree} AS degree, {coefficients}, IF({exact}, 0D, sqrt({unexplained})) AS rmse)"
-
-
 def coefficient_names(trends: DataFrame) -> list[str]:
     """The coefficient columns of a frame of trends, lowest power first."""
     return sorted((name for name in trends.columns if re.fullmatch(r"c\d+", name)), key=lambda name: int(name[1:]))
@@ -164,15 +103,16 @@ def nested_fits(trends: DataFrame, year: int | Column) -> list[FitAtYear]:
 
     A further power adds only the part of itself that the lower powers don't explain.
     """
-    powers = _powers(len(coefficient_names(trends)) - 1)
+    powers = least_squares.powers(len(coefficient_names(trends)) - 1)
     offset = F.lit(year) - F.col("centre")
-    deviations = {x: offset**n - F.col(f"mean_{x}") for n, x in enumerate(powers, start=1)}
+    deviations = {x: offset**power - F.col(f"mean_{x}") for x, power in powers.items()}
     share = F.expr("try_divide(1, point_count)")
     fits = [FitAtYear(F.col("mean_y"), share)]
-    for done, power in enumerate(powers):
-        new_part = deviations[power] - sum(F.col(_entry(done, x, power)) * deviations[x] for x in powers[:done])
-        value = fits[-1].value + F.col(_entry(done + 1, power, "y")) * new_part
-        leverage = fits[-1].leverage + share * F.try_divide(new_part**2, _entry(done, power, power))
+    for x, step in powers.items():
+        explained = (F.col(entry(step - 1, lower, x)) * deviations[lower] for lower in least_squares.powers(step - 1))
+        new_part = deviations[x] - sum(explained)
+        value = fits[-1].value + F.col(entry(step, x, "y")) * new_part
+        leverage = fits[-1].leverage + share * F.try_divide(new_part**2, entry(step - 1, x, x))
         fits.append(FitAtYear(value, leverage))
     return fits
 

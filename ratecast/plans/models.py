@@ -10,6 +10,7 @@ from ratecast.settings import CAUSE_AND_STRATUM, SERIES, STATE
 from ratecast.sources.tables import read_table
 
 _STATE_GROUP = (*STATE, *CAUSE_AND_STRATUM)
+_EVIDENCE = ("mortality_rates", "counties", "county_population")
 
 
 def bootstrap_forecast_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def pooled_forest_holdout(spark: SparkSession, data_dir: str, out_dir: str | Non
     return forest_training.run_holdout(clean_rows(spark, data_dir), output_folder(spark, out_dir))
 
 
+def pooled_forest_outlook(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every county series' rate in 2021 and 2022, from one forest trained on all observed years."""
+    return forest_training.run_outlook(clean_rows(spark, data_dir), output_folder(spark, out_dir))
+
+
 def forest_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare features, depths and tree counts on 2019 and 2020, then refit and save the best forest."""
     return forest_training.run_tuning(clean_rows(spark, data_dir), output_folder(spark, out_dir))
@@ -57,16 +63,12 @@ def series_trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_trends(series_of(spark, data_dir, SERIES), SERIES)
 
 
-def _completed_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ("mortality_rates", "counties", "county_population")
-    return withheld.completed_figures(*(read_table(spark, data_dir, name) for name in names))
-
-
 def withheld_rate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate for every withheld figure, from its other years, its county's groups and its neighbours."""
-    return _completed_figures(spark, data_dir).where("rate IS NULL").drop("rate")
+    return withheld.withheld_figures(*(read_table(spark, data_dir, name) for name in _EVIDENCE))
 
 
 def completed_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """State means per cause, group and year with the withheld figures estimated, beside those without."""
-    return withheld.state_rates(_completed_figures(spark, data_dir))
+    figures = withheld.completed_figures(*(read_table(spark, data_dir, name) for name in _EVIDENCE))
+    return withheld.state_rates(figures)

@@ -42,9 +42,15 @@ def national_quadratic_forecast(
     return outputs.POLY2_BANDED_FORECAST.publish(parabola, output_folder(spark, out_dir))
 
 
-def national_forest_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def national_forest_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start_year: int = HORIZON.first,
+    end_year: int = HORIZON.last,
+) -> DataFrame:
     """The national random forest's fitted history and its banded forecast, which is written as CSV."""
-    models = NationalModels(nation_of(spark, data_dir))
+    models = NationalModels(nation_of(spark, data_dir), YearRange(start_year, end_year))
     outputs.FOREST_FORECAST.write(models.forest_forecast(), output_folder(spark, out_dir))
     return models.forest_curve.selectExpr("year", "rate AS death_rate", "pred", "lower", "upper")
 

@@ -13,8 +13,6 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One class loader for all sessions lets a stream reuse the code that was generated for earlier batches.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

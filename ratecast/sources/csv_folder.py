@@ -2,7 +2,8 @@
 
 Spark's reader applies one file's header to all files, which silently mixes up columns. The
 readers here take each file by its own header, in a fixed number of scans however many layouts
-there are. Large files are split among tasks as usual.
+there are. Large files are split among tasks as usual. Fields are read by position, so Spark's
+warning that a header "does not conform to the schema" is expected.
 
 Files under a folder called ``file_id=<n>`` are the parts, in path order, of the file with that id,
 and each repeats the header. Any other file gets a hash of its path as its id.

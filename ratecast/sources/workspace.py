@@ -66,8 +66,8 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(frame.schema).parquet(folder)
 
 
-def fixed_layout(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The frame, partitioned and ordered by its content alone, and its row count.
+def fixed_layout(frame: DataFrame, keys: Sequence[str], least_partitions: int = 1) -> tuple[DataFrame, int]:
+    """A checkpoint of the frame, partitioned and ordered by its content alone, and its row count.
 
     Seeded sampling draws per partition in row order, so it repeats only if the layout does,
     whatever the input files or the cluster look like. ``keys`` must identify a row. The number of
@@ -75,5 +75,5 @@ def fixed_layout(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]
     """
     stored = checkpoint(frame)
     rows = stored.count()
-    partitions = max(1, math.isqrt(rows) // 50, math.ceil(rows / MOST_ROWS_PER_PARTITION))
-    return stored.repartition(partitions, *keys).sortWithinPartitions(*keys), rows
+    partitions = max(least_partitions, math.isqrt(rows) // 50, math.ceil(rows / MOST_ROWS_PER_PARTITION))
+    return checkpoint(stored.repartition(partitions, *keys).sortWithinPartitions(*keys)), rows

@@ -63,10 +63,15 @@ def test_other_columns_and_years_can_be_chosen(spark):
     assert rows_of(cleaned.select("year", "data_value")) == [(1996, 2.0)]
 
 
-def test_numeric_years_are_filtered_in_the_scan(spark, tmp_path):
-    frame(spark, "year int, data_value double", [(2015, 1.0)]).write.parquet(str(tmp_path / "rates"))
+@pytest.mark.parametrize(
+    ("kind", "year", "upper_bound"),
+    [("int", 2015, "LessThan(year,2021)"), ("string", "2015", "LessThanOrEqual(year,2020!)")],
+)
+def test_years_are_filtered_in_the_scan(spark, tmp_path, kind, year, upper_bound):
+    frame(spark, f"year {kind}, data_value double", [(year, 1.0)]).write.parquet(str(tmp_path / "rates"))
     plan = physical_plan(clean(spark.read.parquet(str(tmp_path / "rates"))))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(year,2010\), LessThan\(year,2021\)", plan)
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan)
+    assert "GreaterThanOrEqual(year,2010)" in pushed and upper_bound in pushed
 
 
 def test_each_rejected_row_has_its_first_reason(spark):

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from ratecast.jobs.forest_training import run_holdout
+from ratecast.jobs.forest_training import run_holdout, run_outlook
 from ratecast.models import bootstrap, exponential, group_forests, mix_index, robust, withheld
 from ratecast.models.clusters import cluster_trends
 from ratecast.models.pooled_forest import Candidate
@@ -78,6 +78,17 @@ def test_held_out_values_change_no_prediction(spark, tmp_path):
     assert first == second
 
 
+def test_the_forest_outlook_continues_rises_and_falls(spark, tmp_path):
+    def rate(county: int, year: int) -> float:
+        return (100.0 + county) * (1.04 if county % 2 else 0.95) ** (year - 2020)
+
+    rows = [(n, "Stroke", "Overall", year, rate(n, year)) for n in range(20) for year in YEARS]
+    outlook = run_outlook(frame(spark, COUNTY_ROWS, rows), str(tmp_path), Candidate(forest=ForestSettings(trees=30)))
+    for row in outlook.collect():
+        truth, latest = rate(row.locationid, row.year), rate(row.locationid, 2020)
+        assert abs(row.pred - truth) < abs(latest - truth)
+
+
 def test_prediction_intervals_hold_95_percent_far_ahead(spark):
     noise = np.random.default_rng(5).normal(0, 3, (4000, 6))
     rows = [(n, 2010 + slot, 100.0 - slot + noise[n, slot]) for n in range(len(noise)) for slot in range(5)]

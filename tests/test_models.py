@@ -176,6 +176,14 @@ def test_saved_forest_beats_group_means_on_held_out_years(results, points):
         assert report["r2"] == pytest.approx(1 - (errors**2).mean() / both["actual"].var(ddof=0))
 
 
+@pytest.mark.queries("pooled_forest_outlook")
+def test_every_series_gets_an_outlook_for_two_years(results, points):
+    outlook = results.pandas("pooled_forest_outlook")
+    expected = [(*key, year) for key in points.groupby(KEYS).groups for year in (2021, 2022)]
+    assert sorted(outlook[[*KEYS, "year"]].itertuples(index=False, name=None)) == sorted(expected)
+    assert np.isfinite(outlook["pred"]).all()
+
+
 @pytest.mark.queries("forest_tuning")
 def test_tuning_saves_the_candidate_with_the_least_error(results):
     scores = results.pandas("forest_tuning").fillna({"mae": 0})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecast.sources.workspace import checkpoint
 
+BROADCAST_LIMIT_SETTING = "spark.ratecast.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # Once this many of the commonest keys are set aside, none of the rest holds more than one row in as many.
 HOT_KEYS = 20_000
@@ -27,14 +28,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (``inner`` or ``left``) without sending a common key's rows to one task.
 
-    A table within the size limit is broadcast. Of a larger one only the entries of the commonest
-    keys are, so that their rows stay where they lie, and the other rows are joined by a shuffle.
+    A table within the session's size limit is broadcast. Of a larger one only the entries of the
+    commonest keys are, so that their rows stay where they lie; the other rows are joined by a shuffle.
     Unless ``table_bytes`` is known already it is measured, so the table should be stored or cheap.
     """
     keys = list(keys)
     if table_bytes is None:
         table_bytes = measure(table)
-    if table_bytes <= BROADCAST_LIMIT_BYTES:
+    if table_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))):
         return rows.join(F.broadcast(table), keys, how)
 
     commonest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)

@@ -8,10 +8,20 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from ratecast.operators import lookups
 from ratecast.plans.catalog import QUERIES
 from tests.support import assert_same_rows, physical_plan
 
-LAYOUTS = {"usual": {}, "other": {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "20k"}}
+# The other layout has different splits and partitions, and treats every table as too large to broadcast.
+LAYOUTS = {
+    "usual": {},
+    "other": {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.files.maxPartitionBytes": "20k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        lookups.BROADCAST_LIMIT_SETTING: "0",
+    },
+}
 
 
 class Results:
@@ -26,7 +36,7 @@ class Results:
         self.plans: dict[str, str] = {}
 
     def start(self, *names: str, twice: bool = False) -> None:
-        """Start the queries that aren't running yet; ``twice`` runs them with other splits and partitions too."""
+        """Start the queries that aren't running yet; ``twice`` runs them in the other layout too."""
         for name in names:
             for layout in LAYOUTS if twice else ["usual"]:
                 if (name, layout) not in self.runs:
@@ -41,7 +51,7 @@ class Results:
         return self.arrow(name).to_pandas()
 
     def repeatable(self, name: str) -> pd.DataFrame:
-        """A query's result, after checking that other file splits and partitions don't change it."""
+        """A query's result, after checking that the other layout doesn't change it."""
         assert_same_rows(self.runs[name, "other"].result(), self.arrow(name))
         return self.pandas(name)
 

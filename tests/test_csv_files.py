@@ -21,8 +21,7 @@ HEADER = "Year,LocationAbbr,Data_Value\n"
 
 
 @pytest.mark.parametrize("broadcast_limit", [lookups.BROADCAST_LIMIT_BYTES, 0])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, broadcast_limit):
     files = {
         "plain.csv": "Year,Data_Value\n2010,1\n2011\n2012,3,surplus\n",
         "sub folder/100% swapped.csv": '"data_value","Note","YEAR"\r\n"4","a, ""b""","2013"\r\n',
@@ -32,7 +31,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, broad
     }
     write_files(tmp_path, files)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"Note,Year\n c ,2015\n"))
-    table = read_csv_folder(spark, str(tmp_path))
+    with session_settings(spark, {lookups.BROADCAST_LIMIT_SETTING: str(broadcast_limit)}):
+        table = read_csv_folder(spark, str(tmp_path))
     assert sorted(table.columns) == ["data_value", "note", "year"]
     assert rows_of(table.select("year", "data_value", "note")) == [
         ("2010", "1", None),

@@ -22,6 +22,19 @@ BUDGETS = {
     "trend_outliers": (SERIES_COLUMNS, 1),
     "rolling_origin_backtest": (SERIES_COLUMNS, 2),
 }
+# Queries that join by ``lookup``.
+LOOK_UP = (
+    "csv_file_validation",
+    "csv_load_and_clean",
+    "incremental_file_load",
+    "refresh_series_forecasts",
+    "repeated_observations",
+    "requested_forecasts",
+    "robust_state_trends",
+    "stream_band_alerts",
+    "stream_csv_ingest",
+    "withheld_rate_estimates",
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +53,11 @@ def test_no_result_needs_a_cross_join_or_python_row_by_row(results):
     assert [name for name in QUERIES if slow.intersection(operators_of(results.plan(name)))] == []
 
 
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.queries(name, twice=True)) for name in LOOK_UP])
+def test_results_are_the_same_when_tables_are_too_large_to_broadcast(results, name):
+    results.repeatable(name)
+
+
 @pytest.mark.parametrize("name", BUDGETS)
 def test_rates_are_scanned_once_and_shrunk_before_any_shuffle(spark, tables, name):
     columns, shuffles = BUDGETS[name]

@@ -1,5 +1,7 @@
 """Fields, headers and types of CSV lines that are held as text (RFC 4180, one record per line)."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,13 @@ def header_names(line: Column) -> Column:
 
 def column_names(line: Column) -> Column:
     """The names of a header line in lower case, which is how columns are matched across files."""
-    return F.transform(header_names(line), lambda name: F.lower(name))
+    return F.transform(header_names(line), _lower)
+
+
+def _lower(text: Column) -> Column:
+    """Spark's ``lower`` spends seconds on loading Unicode tables in each new JVM, which ASCII doesn't need."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
 
 
 def position_of(names: Column, name: str) -> Column:

@@ -1,5 +1,8 @@
 """The whole exploration: what a folder of CSV files holds, before anyone fits a model to it."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from ratecast.operators import profiling
 from ratecast.operators.averages import group_means, ranked
 from ratecast.operators.cleaning import clean
 from ratecast.operators.csv_lines import REQUIRED_COLUMNS
+from ratecast.session import run_together
 from ratecast.settings import OBSERVED, YearRange
 from ratecast.sources.csv_folder import read_csv_folder
 from ratecast.sources.sinks import publish_tables
@@ -22,17 +26,30 @@ def run_exploration(
     """Write each section of the report as a table, and return the sections by name. The files are parsed once."""
     parsed = read_csv_folder(spark, data_path)
     absent = {name: F.lit(None).cast("string") for name in REQUIRED_COLUMNS if name not in parsed.columns}
+
+    def publish(sections: Callable[[DataFrame], dict[str, DataFrame]], frame: DataFrame) -> dict[str, DataFrame]:
+        return publish_tables(sections(frame), out_dir)
+
     with staged(parsed.withColumns(absent)) as raw:
         rows = clean(raw, years)
-        counts = checkpoint(profiling.value_counts(raw))
-        profiles = {
-            "schema": profiling.infer_schema(counts, raw.columns),
-            "statistics": profiling.text_statistics(counts),
-            "raw_preview": profiling.first_rows(raw),
-            "clean_preview": profiling.first_rows(rows),
-            "missing": profiling.missing_counts(rows),
-        }
-        return publish_tables(profiles | _chart_tables(rows), out_dir)
+        parts = [(_raw_profiles, raw), (_clean_profiles, rows), (_chart_tables, rows)]
+        written = run_together(spark, [partial(publish, *part) for part in parts])
+    return {name: section for sections in written for name, section in sections.items()}
+
+
+def _raw_profiles(raw: DataFrame) -> dict[str, DataFrame]:
+    """Types and statistics of the text as delivered, from one shared count of its values, and its first rows."""
+    counts = checkpoint(profiling.value_counts(raw))
+    return {
+        "schema": profiling.infer_schema(counts, raw.columns),
+        "statistics": profiling.text_statistics(counts),
+        "raw_preview": profiling.first_rows(raw),
+    }
+
+
+def _clean_profiles(rows: DataFrame) -> dict[str, DataFrame]:
+    """The first rows that cleaning keeps, and the values that are still missing in all of them."""
+    return {"clean_preview": profiling.first_rows(rows), "missing": profiling.missing_counts(rows)}
 
 
 def _chart_tables(rows: DataFrame) -> dict[str, DataFrame]:

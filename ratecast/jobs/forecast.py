@@ -56,13 +56,16 @@ def run_forecast(
         outputs.COMPARISON_CHART: nation.comparison,
         outputs.EVALUATION: nation.evaluation,
     }
-    # The models are fitted before anything is replaced, so bad input leaves earlier results alone.
-    results = {output: build() for output, build in builders.items() if only is None or output in only}
+    chosen = [output for output in builders if only is None or output in only]
 
+    def write(output: CsvOutput | RecordOutput) -> None:
+        output.write(builders[output](), out_dir)
+
+    # All input has been read by now, so unreadable input leaves earlier results alone.
     options = {"start_year": start_year, "end_year": end_year, "target_year": target_year}
     outputs.RUN_STATUS.write_values(spark, {"complete": False, **options}, out_dir)
-    run_together(spark, [partial(output.write, result, out_dir) for output, result in results.items()])
-    if len(results) == len(builders):
+    run_together(spark, [partial(write, output) for output in chosen])
+    if len(chosen) == len(builders):
         outputs.RUN_STATUS.write_values(spark, {"complete": True, **options}, out_dir)
 
 

@@ -1,6 +1,7 @@
 """The national series and its three models: a line, a parabola and a random forest."""
 
 from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
@@ -39,7 +40,7 @@ def regressor_curve(regressor: Estimator, points: DataFrame, horizon: YearRange
 
 
 class NationalModels:
-    """Forecasts and reports from the national ``points``, which are computed only once."""
+    """Forecasts and reports from the national ``points``, which are computed only once. Thread-safe."""
 
     def __init__(
         self,
@@ -52,6 +53,7 @@ class NationalModels:
         self.horizon = horizon
         self.years = years
         self.forest = forest
+        self._training = Lock()
 
     def rates(self) -> DataFrame:
         """The observed ``death_rate`` per ``year``."""
@@ -66,9 +68,14 @@ class NationalModels:
         """``pred``, ``lower`` and ``upper`` of the line (1) or the parabola (2) over the horizon."""
         return forecast(self.trends.where(f"degree = {degree}"), self.horizon).select("year", "pred", "lower", "upper")
 
-    @cached_property
+    @property
     def forest_curve(self) -> DataFrame:
         """The forest's fit and forecast. Trees can't extrapolate, so the future is level."""
+        with self._training:
+            return self._trained_curve
+
+    @cached_property
+    def _trained_curve(self) -> DataFrame:
         return checkpoint(regressor_curve(random_forest(self.forest), self.points, self.horizon))
 
     def forest_forecast(self) -> DataFrame:

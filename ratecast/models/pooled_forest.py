@@ -158,10 +158,12 @@ def validate(
     series: DataFrame, last_year: int, candidates: Sequence[Candidate] = CANDIDATES, years: YearRange = OBSERVED
 ) -> list[dict]:
     """Train each candidate up to ``last_year``, then measure them all in one pass over the years that follow."""
-    feature_sets = {candidate.features for candidate in candidates}
-    training = {name: training_examples(series, last_year, name, years) for name in feature_sets}
+    spark = series.sparkSession
+    feature_sets = sorted({candidate.features for candidate in candidates})
+    merges = [partial(training_examples, series, last_year, name, years) for name in feature_sets]
+    training = dict(zip(feature_sets, run_together(spark, merges)))
     fits = [partial(train, training[candidate.features], candidate) for candidate in candidates]
-    models = run_together(series.sparkSession, fits)
+    models = run_together(spark, fits)
     forests = {f"pred{index}": forest for index, forest in enumerate(zip(candidates, models))}
     scored = score(examples(series, [last_year], years).where("actual IS NOT NULL"), forests)
     scores = scored.agg(*(F.struct(*accuracy(name)).alias(name) for name in forests)).first()

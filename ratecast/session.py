@@ -22,7 +22,7 @@ def create_session(master: str | None = None, options: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't wait for each other."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -77,7 +77,7 @@ def revise(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a result current as files arrive in a folder."""
     job_type, file_format, schema = STREAMS[args.name]
-    job = job_type(spark, args.out_dir)
+    job = job_type(spark, _own_folder(args))
     if isinstance(job, BandAlerts) and args.rates:
         job.fit(clean(spark.read.parquet(args.rates)))
     arrivals = watch_folder(spark, args.data_path, schema, file_format)
@@ -88,8 +88,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, then write and show its result."""
     run = QUERIES[args.name]
-    options = {"out_dir": args.out_dir} if "out_dir" in inspect.signature(run).parameters else {}
-    publish_table(run(spark, args.data_path, **options), args.out_dir, f"{args.name}_result").show()
+    options = {"out_dir": _own_folder(args)} if "out_dir" in inspect.signature(run).parameters else {}
+    publish_table(run(spark, args.data_path, **options), _own_folder(args), "result").show()
+
+
+def _own_folder(args: argparse.Namespace) -> str:
+    """A subfolder per stream or query, so that none resumes from the saved state of another."""
+    return f"{args.out_dir}/{args.name}"
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -1,5 +1,6 @@
 """Stored rates and forecasts that follow the feed of corrections."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,10 @@ from ratecast.settings import FIGURE, OBSERVED, SERIES, TARGET_YEAR, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
 from ratecast.sources.tables import SCHEMAS, SERIES_SCHEMA
 
+log = logging.getLogger(__name__)
+
 _FIGURE_SCHEMA = f"{SERIES_SCHEMA}, year int, rate double, revision_id bigint, published_at timestamp_ntz"
+_QUARANTINE_SCHEMA = f"{SCHEMAS['rate_revisions']}, reason string"
 _FORECAST_SCHEMA = f"{SERIES_SCHEMA}, year_count int, predicted_rate double"
 
 
@@ -29,7 +33,7 @@ class RateStore:
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
         self.spark = spark
         self.figures = KeyedTable(spark, f"{folder}/figures", _FIGURE_SCHEMA, FIGURE, deleted_when="rate IS NULL")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['rate_revisions']}, reason string")
+        self.quarantine = AppendTable(spark, f"{folder}/revision_quarantine", _QUARANTINE_SCHEMA)
         self.years = years
 
     def start(self, rates: DataFrame) -> None:
@@ -72,6 +76,7 @@ class ForecastStore:
     def refresh(self, messages: DataFrame, batch: int) -> None:
         """Merge a batch of messages and refit the series they name. Doing so again changes nothing."""
         if self.forecasts.has(batch):
+            log.warning("Batch %d has been applied before, so its messages are not read again.", batch)
             return
         self.rates.merge(messages, batch)
         touched = revisions.usable_revisions(messages, self.rates.years).select(*SERIES)

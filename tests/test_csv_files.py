@@ -44,6 +44,11 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, broadcast_limit):
     ]
 
 
+def test_names_match_in_any_case_beyond_ascii_too(spark, tmp_path):
+    table = read_csv_folder(spark, write_files(tmp_path, {"a.csv": "Région\n1\n", "b.csv": "RÉGION\n2\n"}))
+    assert (table.columns, rows_of(table)) == (["région"], [("1",), ("2",)])
+
+
 def test_one_bad_cell_turns_a_column_into_text(spark, tmp_path):
     files = {"a.csv": "Year,Rate,Id,Note\n2010,1,1,1\n", "b.csv": "Note,Id,Rate,Year\n~,3000000000, 2.5e1,+2011\n"}
     typed = with_inferred_types(read_csv_folder(spark, write_files(tmp_path, files), ["year", "rate", "id", "note"]))

@@ -9,11 +9,12 @@ from ratecast import cli
 from ratecast.jobs import outputs, requests
 from ratecast.jobs.forecast import UnfinishedRunError, read_forecast, run_forecast
 from ratecast.jobs.revisions import ForecastStore, RateStore
+from ratecast.operators.cleaning import clean
 from ratecast.plans import national
 from ratecast.plans.catalog import QUERIES
 from ratecast.sources.batch_tables import AppendTable
 from ratecast.sources.sinks import CsvOutput
-from ratecast.sources.tables import SCHEMAS, table_path
+from ratecast.sources.tables import SCHEMAS, read_table, table_path
 from tests import made_up_tables
 from tests.made_up_tables import message
 from tests.support import Stopped, frame, rows_of, stop_at, write_files, written_lines
@@ -105,6 +106,17 @@ def test_a_crashed_forecast_is_refused_until_a_rerun_replaces_everything(spark,
     assert sorted(row.year for row in read_forecast(spark, out).collect()) == [2010, 2011, 2012, 2025, 2026, 2035]
 
 
+def test_other_years_can_be_forecast_from_a_typed_table(spark, tmp_path):
+    rows = [(year, "AA", 500.0 - 2 * (year - 1960)) for year in range(1955, 2005)]
+    frame(spark, "Year int, LocationAbbr string, Data_Value double", rows).write.parquet(f"{tmp_path}/rates")
+    options = "--format parquet --years 1960 1999 --start 2000 --end 2001 --target-year 2010".split()
+    cli.main(["forecast", "--data-path", f"{tmp_path}/rates", "--out-dir", f"{tmp_path}/out", *options])
+    result = read_forecast(spark, f"{tmp_path}/out")
+    assert result.where("death_rate IS NOT NULL").count() == 40
+    future = result.where("death_rate IS NULL").select("year", "linear_pred", "poly2_pred")
+    assert rows_of(future) == [pytest.approx(row) for row in [(2000, 420, 420), (2001, 418, 418), (2010, 400, None)]]
+
+
 def test_an_empty_horizon_leaves_a_header_without_rows(spark, tmp_path):
     tables = made_up_tables.write_tables(tmp_path, made_up_tables.sparse())
     assert national.national_linear_forecast(spark, tables, str(tmp_path), start_year=2031).isEmpty()
@@ -144,14 +156,25 @@ def test_commands_on_tables_show_their_results(spark, tmp_path, capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
     cli.main(["query", "state_forecast_2030", "--data-path", tables, "--out-dir", f"{tmp_path}/query"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/query/state_forecast_2030_result")) == [("AA", 2030, 15.0)]
-    assert written_lines(tmp_path / "query" / "state_predictions")[1] == "AA,2030,15.0"
+    assert rows_of(spark.read.parquet(f"{tmp_path}/query/state_forecast_2030/result")) == [("AA", 2030, 15.0)]
+    assert written_lines(tmp_path / "query/state_forecast_2030/state_predictions")[1] == "AA,2030,15.0"
 
     inputs = ["--rates", table_path(tables, "mortality_rates"), "--data-path", table_path(tables, "rate_revisions")]
     cli.main(["revise", *inputs, "--batch", "1", "--out-dir", f"{tmp_path}/store"])
     assert rows_of(ForecastStore(spark, f"{tmp_path}/store").report(1)) == [(1, "Stroke", "Overall", 2, 1, 15.0, None)]
 
 
+def test_quarantine_and_sample_hold_whole_rows(spark, tmp_path):
+    tables = made_up_tables.write_tables(tmp_path, made_up_tables.awkward())
+    rates = read_table(spark, tables, "mortality_rates")
+    QUERIES["rejected_rates"](spark, tables, str(tmp_path))
+    QUERIES["sampled_yearly_rates"](spark, tables, str(tmp_path))
+    quarantine, sample = (spark.read.parquet(str(tmp_path / name)) for name in ("rejected_rates", "rate_sample"))
+    assert quarantine.count() + clean(rates).count() == rates.count()
+    assert quarantine.drop("reason").exceptAll(rates).isEmpty()
+    assert not sample.isEmpty() and sample.exceptAll(clean(rates)).isEmpty()
+
+
 def test_unanswered_requests_are_written_with_their_reason(spark, tmp_path):
     observed = [("AA", year, 1.0) for year in (2010, 2010, 2011)]
     rows = frame(spark, "locationabbr string, year int, data_value double", observed)

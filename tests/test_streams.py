@@ -90,9 +90,11 @@ def test_alerts_need_their_lines_first(spark, tmp_path):
         BandAlerts(spark, str(tmp_path)).start(watch_folder(spark, str(tmp_path), SCHEMAS["rate_revisions"]))
 
 
-def test_stream_command_works_off_the_watched_folder(spark, tmp_path, capsys):
+def test_stream_commands_work_off_the_watched_folder_each_for_itself(spark, tmp_path, capsys):
     deliver(tmp_path / "rates", 0, sum(RATES, []), SCHEMAS["mortality_rates"])
     deliver(tmp_path / "watched", 0, sum(MESSAGES, []), SCHEMAS["rate_revisions"])
     folders = ["--rates", f"{tmp_path}/rates", "--data-path", f"{tmp_path}/watched", "--out-dir", f"{tmp_path}/job"]
     cli.main(["stream", "band_alerts", *folders])
     assert "500.0" in capsys.readouterr().out
+    cli.main(["stream", "revision_activity", *folders])
+    assert str(MONDAY.date()) in capsys.readouterr().out

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.sources.workspace import checkpoint
@@ -23,10 +23,15 @@ def measure(table: DataFrame) -> int:
     return table.agg(size_in_bytes()).first()[0]
 
 
+def may_broadcast(spark: SparkSession, table_bytes: int) -> bool:
+    """Whether a table of this ``measure`` is within the session's size limit."""
+    return table_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_bytes: int | None = None
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` (``inner`` or ``left``) without sending a common key's rows to one task.
+    """Join ``rows`` to ``table`` (``inner``, ``left`` or ``left_semi``) without sending a common key to one task.
 
     A table within the session's size limit is broadcast. Of a larger one only the entries of the
     commonest keys are, so that their rows stay where they lie; the other rows are joined by a shuffle.
@@ -35,7 +40,7 @@ def lookup(
     keys = list(keys)
     if table_bytes is None:
         table_bytes = measure(table)
-    if table_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))):
+    if may_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
 
     commonest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)

@@ -120,7 +120,8 @@ class KeyedTable:
         The stored rows are narrowed as they are read, so a few wanted keys don't shuffle the table.
         """
         wanted = checkpoint(wanted.distinct())
-        return self._overlay(up_to, partial(lookup, table=wanted, keys=wanted.columns, table_bytes=measure(wanted)))
+        narrow = partial(lookup, table=wanted, keys=wanted.columns, how="left_semi", table_bytes=measure(wanted))
+        return self._overlay(up_to, narrow)
 
     def _overlay(self, up_to: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshot, pending = self._parts(up_to)

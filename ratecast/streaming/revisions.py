@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.functions.columns import all_present
 from ratecast.operators import revisions
-from ratecast.operators.lookups import measure
+from ratecast.operators.lookups import lookup, may_broadcast, measure
 from ratecast.operators.series import yearly_series
 from ratecast.operators.trends import fit_series
 from ratecast.settings import FIGURE, OBSERVED, SERIES, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
 from ratecast.sources.tables import SERIES_SCHEMA
+from ratecast.sources.workspace import checkpoint
 from ratecast.streaming import runner
 from ratecast.streaming.runner import StreamOptions
 
@@ -119,6 +120,14 @@ class BandAlerts:
     def _line_bytes(self) -> int:
         return measure(self.lines.read())
 
+    def _lines_for(self, usable: DataFrame) -> tuple[DataFrame, int]:
+        """The lines to test a batch against, and their size. Of a large table, only the batch's own leave the scan."""
+        if may_broadcast(usable.sparkSession, self._line_bytes):
+            return self.lines.read(), self._line_bytes
+        named_series = checkpoint(usable.select(*SERIES).distinct())
+        needed = checkpoint(lookup(self.lines.read(), named_series, SERIES, "left_semi"))
+        return needed, measure(needed)
+
     def _append(self, usable: DataFrame, batch: int) -> None:
-        outside = revisions.outside_band(usable, self.lines.read(), self._line_bytes).distinct()
+        outside = revisions.outside_band(usable, *self._lines_for(usable)).distinct()
         self.alerts.append(outside.join(self.alerts.read(), "revision_id", "left_anti"), batch)

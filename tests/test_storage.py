@@ -1,6 +1,7 @@
 """Stored tables, the shared workspace and size-checked joins, on made-up rows."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -47,6 +48,14 @@ def test_keyed_table_equals_a_dictionary_after_every_batch(spark, tmp_path):
     assert rows_of(table.read_matching(wanted, up_to=5)) == [(name, states[5][name]) for name in "ab"]
 
 
+def test_stored_rows_are_narrowed_before_they_meet_the_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
+    table.create(frame(spark, PAIRS, [("a", 0), ("b", 0)]))
+    table.upsert(frame(spark, PAIRS, [("a", 1)]), 1)
+    plan = physical_plan(table.read_matching(frame(spark, "name string", [("a",)])))
+    assert re.findall(r"Join type: (\w+)", plan)[:3] == ["LeftSemi", "LeftSemi", "LeftAnti"]
+
+
 def test_keyed_table_refuses_a_batch_that_comes_too_late(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     table.upsert(frame(spark, PAIRS, [("a", 1)]), 5)
@@ -69,7 +78,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_large_lookup_leaves_a_hot_key_spread_and_gives_the_same_rows(spark, monkeypatch, how, hot_key):
     monkeypatch.setattr(lookups, "HOT_KEYS", 3)

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.session import shuffle_partitions
 from ratecast.sources.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.ratecast.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-# Once this many of the commonest keys are set aside, none of the rest holds more than one row in as many.
+# Once this many of the commonest keys are spread, none of the rest holds much more than one row in as many.
 HOT_KEYS = 20_000
+# The share of rows that is counted to find them, and how often a key must turn up there.
+SAMPLE_SHARE = 0.01
+LEAST_SIGHTINGS = 3
 
 
 def size_in_bytes() -> Column:
@@ -33,20 +37,32 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (``inner``, ``left`` or ``left_semi``) without sending a common key to one task.
 
-    A table within the session's size limit is broadcast. Of a larger one only the entries of the
-    commonest keys are, so that their rows stay where they lie; the other rows are joined by a shuffle.
+    A table within the session's size limit is broadcast, and a larger one takes a ``salted_join``.
     Unless ``table_bytes`` is known already it is measured, so the table should be stored or cheap.
     """
-    keys = list(keys)
     if table_bytes is None:
         table_bytes = measure(table)
     if may_broadcast(rows.sparkSession, table_bytes):
-        return rows.join(F.broadcast(table), keys, how)
-
-    commonest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot_keys = F.broadcast(checkpoint(commonest.select(F.struct(*keys).alias("hot_key"))))
-    is_hot = F.struct(*keys) == F.col("hot_key")
-    hot_entries = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
-    hot_rows = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, keys, how)
-    other_rows = rows.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), keys, how)
-    return hot_rows.union(other_rows)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by one shuffle, in which the rows of each common key are dealt over many tasks.
+
+    The common keys come from a sample of the key columns. It only steers the plan: a key that
+    it misses is joined all the same. A row's salt follows its input partition, so a repeated
+    task deals its rows as before.
+    """
+    sightings = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    commonest = sightings.where(F.col("count") >= LEAST_SIGHTINGS).orderBy(F.desc("count")).limit(HOT_KEYS)
+    salts = F.least("count", F.lit(shuffle_partitions(rows.sparkSession))).cast("int")
+    hot_keys = F.broadcast(checkpoint(commonest.select(F.xxhash64(*keys).alias("hot_key"), salts.alias("salts"))))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, F.xxhash64(*keys) == F.col("hot_key"), "left")
+        return marked.withColumn("salt", salt).drop("hot_key", "salts")
+
+    dealt_rows = salted(rows, F.expr("spark_partition_id() % coalesce(salts, 1)"))
+    copied_entries = salted(table, F.expr("explode(sequence(0, coalesce(salts, 1) - 1))"))
+    return dealt_rows.join(copied_entries.hint("merge"), [*keys, "salt"], how).drop("salt")

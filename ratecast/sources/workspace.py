@@ -4,16 +4,20 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecast.session import session_settings
 from ratecast.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MOST_ROWS_PER_PARTITION = 500_000
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -57,13 +61,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(located, True)
 
 
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that writes frames to a ``scratch_folder`` as Parquet and returns them as read back.
+
+    A stored frame outlives any executor, and its readers skip the columns they don't need. The
+    shuffle files behind it are released at once, so a job of many steps needs the disk of one.
+    """
+    with scratch_folder(spark, purpose) as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+                frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield store
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a large frame as Parquet in a ``scratch_folder``, so that its readers skip what they don't need."""
-    spark = frame.sparkSession
-    with scratch_folder(spark, "staged") as folder:
-        frame.write.mode("append").parquet(folder)
-        yield spark.read.schema(frame.schema).parquet(folder)
+    """One frame in ``staging``, for the length of a block."""
+    with staging(frame.sparkSession, "staged") as store:
+        yield store(frame)
 
 
 def fixed_layout(frame: DataFrame, keys: Sequence[str], least_partitions: int = 1) -> tuple[DataFrame, int]:

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.operators import lookups
+from ratecast.operators.running_totals import with_total_before
+from ratecast.session import session_settings
 from ratecast.sources import workspace
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
 from tests.support import Stopped, frame, physical_plan, rows_of, stop
@@ -66,7 +68,7 @@ def test_keyed_table_refuses_a_batch_that_comes_too_late(spark, tmp_path):
 def test_staged_copy_lies_in_the_shared_folder_and_goes_even_after_a_failure(spark):
     with pytest.raises(Stopped), workspace.staged(frame(spark, PAIRS, [("a", 1)])) as copy:
         assert rows_of(copy) == [("a", 1)]
-        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parents[1]
         assert folder.parent == Path(urlparse(workspace.shared_folder(spark)).path)
         stop()
     assert folder.parent.exists() and not folder.exists()
@@ -83,12 +85,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_large_lookup_leaves_a_hot_key_spread_and_gives_the_same_rows(spark, monkeypatch, how, hot_key):
     monkeypatch.setattr(lookups, "HOT_KEYS", 3)
     key = F.expr(f"IF(id % 3 = 0, {hot_key}, nullif(id % 50, 7))")
-    rows = spark.range(6000, numPartitions=8).withColumn("key", key)
+    rows = spark.range(6000, numPartitions=40).withColumn("key", key)
     table = spark.range(40).selectExpr("id AS key", "id * 2 AS doubled")
     small = lookups.lookup(rows, table, ["key"], how)
     large = lookups.lookup(rows, table, ["key"], how, table_bytes=lookups.BROADCAST_LIMIT_BYTES + 1)
     assert "SortMergeJoin" in physical_plan(large) and "SortMergeJoin" not in physical_plan(small)
     assert rows_of(small) == rows_of(large) == rows_of(rows.join(table, "key", how))
 
-    per_task = large.select("key", F.spark_partition_id().alias("task")).groupBy("key", "task").count()
-    assert per_task.agg(F.max("count")).first()[0] < 300
+    many_tasks = {"spark.sql.shuffle.partitions": "101", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        spread = lookups.salted_join(rows, table, ["key"], how)
+        per_task = spread.select("key", F.spark_partition_id().alias("task")).groupBy("key", "task").count()
+        assert per_task.agg(F.max("count")).first()[0] < 300
+
+
+def test_totals_before_each_row_equal_a_plain_window(spark):
+    rows = spark.range(500).selectExpr("id", "nullif(id % 3, 0) AS kind", "nullif(id DIV 40, 0) AS section")
+    plain = "coalesce(sum(id % 7) OVER (PARTITION BY kind ORDER BY id ROWS UNBOUNDED PRECEDING), 0) - id % 7"
+    totals = with_total_before(rows, F.expr("id % 7"), "before", group=["kind"], section="section", order=["id"])
+    assert rows_of(totals) == rows_of(rows.selectExpr("*", plain))

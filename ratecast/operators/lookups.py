@@ -15,6 +15,8 @@ HOT_KEYS = 20_000
 # The share of rows that is counted to find them, and how often a key must turn up there.
 SAMPLE_SHARE = 0.01
 LEAST_SIGHTINGS = 3
+# A key's entry is copied once per salt, so at most once for every ten of its rows.
+SALTS_PER_SIGHTING = 10
 
 
 def size_in_bytes() -> Column:
@@ -54,9 +56,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     it misses is joined all the same. A row's salt follows its input partition, so a repeated
     task deals its rows as before.
     """
-    sightings = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    sightings = rows.select(*keys).sample(fraction=SAMPLE_SHARE, seed=1).groupBy(*keys).count()
     commonest = sightings.where(F.col("count") >= LEAST_SIGHTINGS).orderBy(F.desc("count")).limit(HOT_KEYS)
-    salts = F.least("count", F.lit(shuffle_partitions(rows.sparkSession))).cast("int")
+    salts = F.least(F.col("count") * SALTS_PER_SIGHTING, F.lit(shuffle_partitions(rows.sparkSession))).cast("int")
     hot_keys = F.broadcast(checkpoint(commonest.select(F.xxhash64(*keys).alias("hot_key"), salts.alias("salts"))))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

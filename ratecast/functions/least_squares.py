@@ -1,11 +1,10 @@
 """The arithmetic of polynomial least squares, as SQL expressions over named columns.
 
-A fit depends only on the means and covariances of its *variables*: the powers ``x1``, ``x2``, ... of
-the centred year, and the rate ``y``. For a line, the columns come to:
+A series is unpacked into one *slot* per year. Its coefficients depend only on the means and covariances
+of its *variables*: the powers ``x1``, ``x2``, ... of the centred year, and the rate ``y``. For a line:
 
     mean_x1, mean_y, cov_x1_x1, cov_x1_y, cov_y_y     the moments
     step1_x1_y = cov_x1_y / cov_x1_x1                 the slope
-    step1_y_y = cov_y_y - cov_x1_y * step1_x1_y       the unexplained variance
 
 Each further degree takes one more step of this Gauss-Jordan elimination, so all lower degrees fall
 out on the way to the highest. The expressions are text because there are hundreds of terms, and
@@ -15,9 +14,6 @@ every operation on a ``Column`` is a call into the JVM.
 from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
-# The unexplained variance is a difference of larger numbers. Below this share of them it is noise.
-NOISE_SHARE = 1e-13
-
 
 def powers(degree: int) -> dict[str, int]:
     """The powers of the year in a fit of this degree, by the name of their variable."""
@@ -33,17 +29,6 @@ def entry(step: int, row: str, column: str) -> str:
     return f"step{step}_{row}_{column}" if step else "cov_" + "_".join(sorted([row, column]))
 
 
-def aggregate_moments(degree: int, centre: int) -> list[str]:
-    """Aggregates for the ``point_count`` and the moments of rows with a ``year`` and a ``rate``."""
-    values = {x: f"pow(year - {centre}, {power})" for x, power in powers(degree).items()} | {"y": "rate"}
-    pairs = combinations_with_replacement(values, 2)
-    return [
-        "CAST(count(rate) AS INT) AS point_count",
-        *(f"avg({value}) AS mean_{name}" for name, value in values.items()),
-        *(f"covar_pop({values[a]}, {values[b]}) AS {entry(0, a, b)}" for a, b in pairs),
-    ]
-
-
 def unpack_slots(array: str, length: int) -> list[str]:
     """Two columns per slot of an array of rates: ``has<n>`` is 1 and ``rate<n>`` the rate, or else both are 0."""
     has = [f"IF(get({array}, {n}) IS NULL, 0D, 1D) AS has{n}" for n in range(length)]
@@ -57,23 +42,23 @@ def slot_count(length: int) -> str:
 
 def slot_means(degree: int, offsets: Sequence[int]) -> list[str]:
     """The means of unpacked and counted slots, whose centred years are the ``offsets``."""
-    means = {x: _mean(offset**power for offset in offsets) for x, power in powers(degree).items()}
-    means["y"] = _mean(f"rate{n}" for n in range(len(offsets)))
+    means = {x: slot_mean(offset**power for offset in offsets) for x, power in powers(degree).items()}
+    means["y"] = slot_mean(f"rate{n}" for n in range(len(offsets)))
     return [f"{mean} AS mean_{name}" for name, mean in means.items()]
 
 
 def slot_covariances(degree: int, offsets: Sequence[int]) -> list[str]:
     """The covariances that follow ``slot_means``. Rates are centred first, so that a high level costs no digits."""
     deviations = [f"(rate{n} - mean_y)" for n in range(len(offsets))]
-    covariances = {("y", "y"): _mean(f"{deviation} * {deviation}" for deviation in deviations)}
+    covariances = {("y", "y"): slot_mean(f"{deviation} * {deviation}" for deviation in deviations)}
     for x, power in powers(degree).items():
-        covariances[x, "y"] = _mean(f"{offset**power} * {deviation}" for offset, deviation in zip(offsets, deviations))
+        covariances[x, "y"] = slot_mean(f"{offset**power} * {deviations[n]}" for n, offset in enumerate(offsets))
     for (a, power_a), (b, power_b) in combinations_with_replacement(powers(degree).items(), 2):
-        covariances[a, b] = f"{_mean(offset ** (power_a + power_b) for offset in offsets)} - mean_{a} * mean_{b}"
+        covariances[a, b] = f"{slot_mean(offset ** (power_a + power_b) for offset in offsets)} - mean_{a} * mean_{b}"
     return [f"{covariance} AS {entry(0, a, b)}" for (a, b), covariance in covariances.items()]
 
 
-def _mean(terms: Iterable[str | int]) -> str:
+def slot_mean(terms: Iterable[str | int]) -> str:
     """The mean of one term per slot, over the slots that have a rate."""
     total = " + ".join(f"has{n} * {term}" for n, term in enumerate(terms))
     return f"({total}) / greatest(point_count, 1)"
@@ -93,11 +78,23 @@ def elimination_step(step: int, highest_degree: int) -> list[str]:
 
 
 def fit_of(degree: int, highest_degree: int) -> str:
-    """A struct of ``degree``, coefficients ``c0``, ``c1``, ... and ``rmse``, read off the eliminated matrix."""
+    """A struct of ``degree`` and the coefficients ``c0``, ``c1``, ..., read off the eliminated matrix."""
     slopes = {x: entry(degree, x, "y") for x in powers(degree)}
     constant = " - ".join(["mean_y", *(f"{slope} * mean_{x}" for x, slope in slopes.items())])
     values = [constant, *slopes.values(), *["CAST(NULL AS DOUBLE)"] * (highest_degree - degree)]
     coefficients = ", ".join(f"{value} AS c{power}" for power, value in enumerate(values))
-    unexplained = entry(degree, "y", "y")
-    exact = f"point_count = {degree + 1} OR {unexplained} < {NOISE_SHARE} * cov_y_y"
-    return f"struct({degree} AS degree, {coefficients}, IF({exact}, 0D, sqrt({unexplained})) AS rmse)"
+    return f"struct({degree} AS degree, {coefficients})"
+
+
+def slot_residuals(highest_degree: int, offsets: Sequence[int]) -> list[str]:
+    """For each slot, how far its rate lies above the row's polynomial."""
+    terms = (
+        " - ".join(f"{offset**power} * coalesce(c{power}, 0D)" for power in range(highest_degree + 1))
+        for offset in offsets
+    )
+    return [f"(rate{n} - {polynomial})" for n, polynomial in enumerate(terms)]
+
+
+def root_mean_square(terms: Iterable[str]) -> str:
+    """The root of the ``slot_mean`` of squares. Unlike a difference of variances, it keeps a small error's digits."""
+    return f"sqrt({slot_mean(f'pow({term}, 2)' for term in terms)})"

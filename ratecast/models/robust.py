@@ -5,6 +5,7 @@ steps together, and each step is one aggregation over the rows of the groups tha
 
 Between steps a group is one row, with its ``threshold`` and a few candidate ``lines``. A line is its
 ``level`` in the centre year and its ``slope``; ``x`` counts the years from there, and ``y`` is the rate.
+Levels are counted from the group's mean rate, its ``base``, so that a high one costs no digits.
 """
 
 import logging
@@ -62,30 +63,27 @@ def robust_trends(
     with staged(counted) as stored:
         values = stored.withColumn("x", (F.col("year") - years.centre).cast("double"))
         groups = _minimise(values, keys, checkpoint(_least_squares(values, keys, years, min_years)))
-    line = F.col("lines")[0]
+    level, slope = F.expr("base + lines[0].level"), F.expr("lines[0].slope")
     return groups.select(
         *keys,
         "row_count",
-        line["level"].alias(f"fit_{years.centre}"),
-        (line["level"] + line["slope"] * (target_year - years.centre)).alias(f"pred_{target_year}"),
+        level.alias(f"fit_{years.centre}"),
+        (level + slope * (target_year - years.centre)).alias(f"pred_{target_year}"),
     )
 
 
 def _least_squares(values: DataFrame, keys: Sequence[str], years: YearRange, min_years: int) -> DataFrame:
     """The starting line of each group that covers enough years, and its ``threshold``."""
-    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
-    means = [weighted_mean(term, "copies").alias(name) for name, term in terms.items()]
-    rmse = F.expr("sqrt(greatest(yy - y * y - slope * (xy - x * y), 0))")
+    means = [weighted_mean("x", "copies").alias("mean_x"), weighted_mean("y", "copies").alias("base")]
+    groups = values.groupBy(*keys).agg(*means, array_count(per_year("max(x)", years)).alias("year_count"))
+    centred = lookup(values, checkpoint(groups.where(F.col("year_count") >= max(min_years, 2))), keys)
+    slope = "sum(copies * (x - mean_x) * (y - base)) / sum(copies * pow(x - mean_x, 2)) AS slope"
+    fitted = lookup(values, checkpoint(centred.groupBy(*keys, "mean_x", "base").agg(F.expr(slope))), keys)
+    rmse = F.sqrt(weighted_mean("pow(y - base - slope * (x - mean_x), 2)", "copies"))
     return (
-        values.groupBy(*keys)
-        .agg(*means, array_count(per_year("max(x)", years)).alias("year_count"))
-        .where(F.col("year_count") >= max(min_years, 2))
-        .withColumn("slope", F.expr("try_divide(xy - x * y, xx - x * x)"))
-        .select(
-            *keys,
-            (HUBER_THRESHOLD * rmse).alias("threshold"),
-            F.expr("array(struct(y - slope * x AS level, slope)) AS lines"),
-        )
+        fitted.groupBy(*keys, "mean_x", "base", "slope")
+        .agg((HUBER_THRESHOLD * rmse).alias("threshold"))
+        .select(*keys, "base", "threshold", F.expr("array(struct(-slope * mean_x AS level, slope)) AS lines"))
     )
 
 
@@ -108,8 +106,8 @@ def _minimise(values: DataFrame, keys: Sequence[str], moving: DataFrame) -> Data
 def _best_candidates(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of each group's ``lines`` the one with the least loss, with its ``_STEP_SUMS``."""
     weighted = (
-        values.select(*keys, "threshold", "x", "y", "copies", F.inline("lines"))
-        .withColumn("residual", F.expr("y - level - slope * x"))
+        values.select(*keys, "base", "threshold", "x", "y", "copies", F.inline("lines"))
+        .withColumn("residual", F.expr("y - base - level - slope * x"))
         .selectExpr(
             "*",
             "greatest(-threshold, least(threshold, residual)) AS pull",
@@ -118,8 +116,9 @@ def _best_candidates(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     sums = [F.expr(f"sum(copies * {term}) AS {name}") for name, term in _STEP_SUMS.items()]
-    candidates = weighted.groupBy(*keys, "threshold", "level", "slope").agg(F.sum("copies").alias("row_count"), *sums)
-    candidate = F.struct("threshold", "level", "slope", "row_count", *_STEP_SUMS)
+    line = ["base", "threshold", "level", "slope"]
+    candidates = weighted.groupBy(*keys, *line).agg(F.sum("copies").alias("row_count"), *sums)
+    candidate = F.struct(*line, "row_count", *_STEP_SUMS)
     return candidates.groupBy(*keys).agg(F.min_by(candidate, "loss").alias("best")).select(*keys, "best.*")
 
 
@@ -127,8 +126,8 @@ def _next_candidates(best: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One new line per damping. A group has ``settled`` once Newton's step no longer moves it."""
     stepped = best.withColumn("lines", F.array_distinct(F.array(*map(_damped_step, DAMPINGS))))
     moved = F.expr("nanvl(abs(lines[0].level - level) + abs(lines[0].slope - slope), 0D)")
-    settled = moved <= TOLERANCE * F.expr("threshold + abs(level)")
-    return stepped.select(*keys, "threshold", "row_count", "lines", settled.alias("settled"))
+    settled = moved <= TOLERANCE * F.expr("threshold + abs(level) + abs(slope)")
+    return stepped.select(*keys, "base", "threshold", "row_count", "lines", settled.alias("settled"))
 
 
 def _damped_step(damping: float) -> Column:

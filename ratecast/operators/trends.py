@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ratecast.functions import least_squares
 from ratecast.functions.columns import computed_once
 from ratecast.functions.least_squares import entry
+from ratecast.operators.series import per_year
 from ratecast.settings import BAND_Z, OBSERVED, TREND_MODELS, YearRange
 
 
@@ -43,9 +44,9 @@ def fit_trends(
     years: YearRange = OBSERVED,
     also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Fit each group's points, all weighing the same, in one aggregation. ``also`` lists further aggregates."""
-    moments = map(F.expr, least_squares.aggregate_moments(max(degrees), years.centre))
-    return _solve(points.groupBy(*keys).agg(*moments, *also), degrees, years)
+    """Fit each group's points of these ``years``, all weighing the same. ``also`` lists further aggregates."""
+    series = points.groupBy(*keys).agg(per_year("max(rate)", years).alias("rates"), *also)
+    return fit_series(series, degrees, years).drop("rates")
 
 
 def fit_series(
@@ -62,15 +63,12 @@ def fit_series(
         .selectExpr("*", *least_squares.slot_means(max(degrees), offsets))
         .select("*", computed_once(*map(F.expr, least_squares.slot_covariances(max(degrees), offsets))))
     )
-    return _solve(moments, degrees, years)
-
-
-def _solve(moments: DataFrame, degrees: Sequence[int], years: YearRange) -> DataFrame:
     for step in range(1, max(degrees) + 1):
         moments = moments.selectExpr("*", *least_squares.elimination_step(step, max(degrees)))
     fits = ", ".join(least_squares.fit_of(degree, max(degrees)) for degree in degrees)
     trends = moments.selectExpr("*", f"{years.centre} AS centre", "cov_y_y AS variance", f"inline(array({fits}))")
-    return trends.where("point_count > degree")
+    rmse = least_squares.root_mean_square(least_squares.slot_residuals(max(degrees), offsets))
+    return trends.where("point_count > degree").selectExpr("*", f"IF(point_count = degree + 1, 0D, {rmse}) AS rmse")
 
 
 def coefficient_names(trends: DataFrame) -> list[str]:

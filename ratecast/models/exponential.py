@@ -16,7 +16,7 @@ from ratecast.functions.columns import computed_once
 from ratecast.settings import OBSERVED, TARGET_YEAR, YearRange
 
 _TOLERANCE = 1e-13
-_MOST_STEPS = 200
+MOST_STEPS = 200
 
 
 def _log_sum(log_weights: np.ndarray, growth: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def solve_growth(rates: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     growth = np.zeros(len(rates))
     low, high = np.full(len(rates), -np.inf), np.full(len(rates), np.inf)
     unsolved = np.arange(len(rates))
-    for _ in range(_MOST_STEPS):
+    for _ in range(MOST_STEPS):
         guess = growth[unsolved]
         late, late_slope = _log_sum(log_late[unsolved], guess, offsets)
         early, early_slope = _log_sum(log_early[unsolved], guess, offsets)
@@ -58,8 +58,8 @@ def solve_growth(rates: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         growth[unsolved] = newton
         unsolved, low, high = unsolved[moving], low[moving], high[moving]
         if not unsolved.size:
-            break
-    return np.log(rates.sum(axis=1)) - _log_sum(log_present, growth, offsets)[0], growth
+            return np.log(rates.sum(axis=1)) - _log_sum(log_present, growth, offsets)[0], growth
+    raise ArithmeticError(f"{unsolved.size} exponential trends still move after {MOST_STEPS} steps.")
 
 
 def exponential_trends(

@@ -1,37 +1,26 @@
-"""One log-linear regression over all observations, with a common slope and a term per factor level."""
+"""One log-linear regression over all observations, with a common slope and a term per factor level.
+
+Spark sums the normal equations. They have an entry for each two levels that occur together, however
+many rows there are, and are solved by conjugate gradients, however many levels there are.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions.columns import all_present
-from ratecast.settings import OBSERVED, TARGET_YEAR, YearRange
+from ratecast.functions.columns import all_present, weighted_mean
+from ratecast.operators.lookups import lookup
+from ratecast.settings import TARGET_YEAR
 from ratecast.sources.workspace import checkpoint
 
-
-def _regression(factors: Sequence[str]) -> Pipeline:
-    """MLlib solves the normal equations exactly up to 4096 levels, and iterates beyond that."""
-    labels, codes, terms = ([f"{factor}_{step}" for factor in factors] for step in ("label", "code", "term"))
-    encoders = [
-        StringIndexer(inputCols=labels, outputCols=codes, stringOrderType="frequencyAsc"),
-        OneHotEncoder(inputCols=codes, outputCols=terms),
-    ]
-    return Pipeline(
-        stages=[
-            *(encoders if factors else []),
-            VectorAssembler(inputCols=["offset", *terms], outputCol="features"),
-            LinearRegression(labelCol="log_rate", weightCol="row_count", maxIter=10_000, tol=1e-15),
-        ]
-    )
+TOLERANCE = 1e-13
+MOST_STEPS = 10_000
 
 
-def pooled_forecast(
-    rows: DataFrame, factors: Sequence[str], target_year: int = TARGET_YEAR, years: YearRange = OBSERVED
-) -> DataFrame:
+def pooled_forecast(rows: DataFrame, factors: Sequence[str], target_year: int = TARGET_YEAR) -> DataFrame:
     """Forecast each combination of ``factors`` that has positive rates, borrowing from all others.
 
     Rows that share their factors and year differ only in the label. Their mean, weighted by their
@@ -39,17 +28,46 @@ def pooled_forecast(
     """
     cells = checkpoint(
         rows.where(all_present(factors) & (F.col("data_value") > 0))
-        .groupBy(*factors, F.expr(f"year - {years.centre} AS offset"))
+        .groupBy(*factors, "year")
         .agg(F.avg(F.log("data_value")).alias("log_rate"), F.count("*").alias("row_count"))
     )
+    mean_year = cells.agg(weighted_mean("year", "row_count")).first()[0] or 0.0
+    levels = [f"struct(xxhash64({n}, `{factor}`) AS term, 1D AS value)" for n, factor in enumerate(factors)]
+    terms = f"array({', '.join([f'struct(0L AS term, year - {mean_year}D AS value)', *levels])})"
+
+    equations = (
+        cells.selectExpr("*", f"inline({terms}) AS (row, row_value)")
+        .selectExpr("*", f"inline({terms}) AS (column, column_value)")
+        .groupBy("row", "column")
+        .agg(
+            F.expr("sum(row_count * row_value * column_value) AS entry"),
+            F.expr("sum(IF(row = column, row_count * row_value * log_rate, 0)) AS target"),
+        )
+    )
+    coefficients = rows.sparkSession.createDataFrame(solve_normal_equations(equations.toArrow()))
     combinations = cells.groupBy(*factors).agg(F.sum("row_count").alias("row_count"))
-    result = f"pred_{target_year}"
-    cell_count, *varies = cells.agg(F.count("*"), *(F.min(factor) != F.max(factor) for factor in factors)).first()
-    if not cell_count:
-        return combinations.withColumn(result, F.lit(None).cast("double"))
-
-    # MLlib refuses a level with an empty name, and a factor with one level is just the intercept.
-    labels = {f"{factor}_label": F.concat(F.lit("="), factor) for factor in factors}
-    model = _regression([factor for factor, used in zip(factors, varies) if used]).fit(cells.withColumns(labels))
-    future = combinations.withColumns({**labels, "offset": F.lit(target_year - years.centre)})
-    return model.transform(future).select(*factors, "row_count", F.exp("prediction").alias(result))
+    future = combinations.withColumn("year", F.lit(target_year)).selectExpr("*", f"inline({terms})")
+    predictions = lookup(future, coefficients, ["term"]).groupBy(*factors, "row_count")
+    return predictions.agg(F.expr("exp(sum(value * coefficient))").alias(f"pred_{target_year}"))
+
+
+def solve_normal_equations(equations: pa.Table) -> pa.Table:
+    """Each ``term``'s ``coefficient`` in a best fit, from the sparse entries and targets by ``row`` and ``column``."""
+    terms, rows = np.unique(equations["row"].to_numpy(), return_inverse=True)
+    columns, entries = np.searchsorted(terms, equations["column"].to_numpy()), equations["entry"].to_numpy()
+    diagonal = np.bincount(rows, entries * (rows == columns))
+    scale = 1 / np.sqrt(np.where(diagonal > 0, diagonal, np.inf))
+    entries = entries * scale[rows] * scale[columns]
+
+    solution = np.zeros(len(terms))
+    direction = residual = np.bincount(rows, equations["target"].to_numpy()) * scale
+    small_enough = TOLERANCE**2 * (residual @ residual)
+    for _ in range(MOST_STEPS):
+        size = residual @ residual
+        if size <= small_enough:
+            return pa.table({"term": terms, "coefficient": solution * scale})
+        effect = np.bincount(rows, entries * direction[columns])
+        step = size / (direction @ effect)
+        solution, residual = solution + step * direction, residual - step * effect
+        direction = residual + (residual @ residual) / size * direction
+    raise ArithmeticError(f"The pooled regression still moves after {MOST_STEPS} steps.")

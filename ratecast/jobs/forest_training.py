@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame
 
 from ratecast.functions.columns import all_present
 from ratecast.models import pooled_forest
-from ratecast.models.mllib import load_forest
-from ratecast.models.pooled_forest import CANDIDATES, YEARS_AHEAD, Candidate
+from ratecast.models.pooled_forest import CANDIDATES, YEARS_AHEAD, Candidate, PooledForest
 from ratecast.operators.series import yearly_series
 from ratecast.settings import OBSERVED, SERIES, YearRange
 from ratecast.sources.sinks import RecordOutput, publish_table
 from ratecast.sources.workspace import staged
 
-MODEL_FOLDER = "forest_model"
 HOLDOUT_ACCURACY = RecordOutput("holdout_accuracy", "points bigint, mae double, rmse double, r2 double")
 
 _TUNING_SCHEMA = pa.schema(
@@ -34,14 +32,12 @@ def _county_series(rows: DataFrame, years: YearRange) -> DataFrame:
 
 
 def _train_and_save(series: DataFrame, last_year: int, candidate: Candidate, years: YearRange, out_dir: str) -> None:
-    training = pooled_forest.training_examples(series, last_year, candidate.features, years)
-    pooled_forest.train(training, candidate).write().overwrite().save(f"{out_dir}/{MODEL_FOLDER}")
+    pooled_forest.train(pooled_forest.training_examples(series, last_year, years), candidate).save(out_dir)
 
 
-def score_with_saved(series: DataFrame, origin: int, candidate: Candidate, years: YearRange, out_dir: str) -> DataFrame:
-    """Each series' ``pred`` for the years after ``origin``, by the forest of this candidate that a folder holds."""
-    saved = load_forest(f"{out_dir}/{MODEL_FOLDER}")
-    return pooled_forest.score(pooled_forest.examples(series, [origin], years), {"pred": (candidate, saved)})
+def score_with_saved(series: DataFrame, origin: int, out_dir: str, years: YearRange = OBSERVED) -> DataFrame:
+    """Each series' ``pred`` for the years after ``origin``, by whichever forest a folder holds."""
+    return pooled_forest.score(pooled_forest.examples(series, [origin], years), {"pred": PooledForest.load(out_dir)})
 
 
 def run_holdout(
@@ -54,7 +50,7 @@ def run_holdout(
     last_year = years.last - YEARS_AHEAD
     with staged(_county_series(rows, years)) as series:
         _train_and_save(series, last_year, candidate, years, out_dir)
-        scored = score_with_saved(series, last_year, candidate, years, out_dir).where("actual IS NOT NULL")
+        scored = score_with_saved(series, last_year, out_dir, years).where("actual IS NOT NULL")
         predictions = publish_table(scored, out_dir, "holdout_predictions")
     HOLDOUT_ACCURACY.write(predictions.agg(*pooled_forest.accuracy("pred")), out_dir)
     return predictions
@@ -65,15 +61,18 @@ def run_outlook(
 ) -> DataFrame:
     """Train on all years, save the forest, and write and return every series' next two years."""
     with staged(_county_series(rows, years)) as series:
-        _train_and_save(series, years.last, candidate, years, out_dir)
-        outlook = score_with_saved(series, years.last, candidate, years, out_dir).drop("actual")
-        return publish_table(outlook, out_dir, "forest_outlook")
+        return _publish_outlook(series, candidate, years, out_dir)
+
+
+def _publish_outlook(series: DataFrame, candidate: Candidate, years: YearRange, out_dir: str) -> DataFrame:
+    _train_and_save(series, years.last, candidate, years, out_dir)
+    return publish_table(score_with_saved(series, years.last, out_dir, years).drop("actual"), out_dir, "forest_outlook")
 
 
 def run_tuning(
     rows: DataFrame, out_dir: str, candidates: tuple[Candidate, ...] = CANDIDATES, years: YearRange = OBSERVED
 ) -> DataFrame:
-    """Compare forests on the last two years, then refit the best on all years and save it.
+    """Compare forests on the last two years, then do ``run_outlook`` with the best.
 
     Returns one row per candidate. The least absolute error wins, because squared errors are ruled
     by mistyped values that no model could foresee; of equals, the first does.
@@ -81,7 +80,7 @@ def run_tuning(
     with staged(_county_series(rows, years)) as series:
         scores = pooled_forest.validate(series, years.last - YEARS_AHEAD, candidates, years)
         best = min(range(len(candidates)), key=lambda index: round(scores[index]["mae"] or 0, 6))
-        _train_and_save(series, years.last, candidates[best], years, out_dir)
+        _publish_outlook(series, candidates[best], years, out_dir)
     report = [
         {"features": c.features, "depth": c.forest.depth, "trees": c.forest.trees, **score, "chosen": index == best}
         for index, (c, score) in enumerate(zip(candidates, scores))

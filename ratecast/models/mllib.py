@@ -26,12 +26,6 @@ def random_forest(settings: ForestSettings = FOREST) -> RandomForestRegressor:
     return _Forest(numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed)
 
 
-def load_forest(path: str) -> RandomForestRegressionModel:
-    """A saved forest, for scoring with the default column names."""
-    saved = RandomForestRegressionModel.read()._jread.load(path)
-    return _ForestModel(saved)._resetUid(saved.uid())
-
-
 def least_squares() -> LinearRegression:
     """Exact linear regression, without a penalty."""
     return LinearRegression(solver="normal")

@@ -4,10 +4,8 @@ Levels differ a hundredfold between series, and a tree of limited depth can't te
 So the forest predicts only how a series moves away from its recent level. It learns that by
 forecasting every series' training years, two at a time, from the years before them.
 
-Features are graded into a few steps each, as a forest would bin them anyway. Examples with equal
-grades can never be separated by a split, so they are merged into a few weighted examples. Every
-series takes part, and yet the training set stops growing with the data. Likewise, a forest is
-evaluated once per combination of grades and not once per point.
+Every example is one training row. Changes enter on a signed logarithmic scale, which keeps tenfold
+slips from dominating and can be undone exactly.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,7 +13,8 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,54 +23,67 @@ from ratecast.functions.arrays import array_mean
 from ratecast.functions.columns import computed_once
 from ratecast.models.mllib import random_forest
 from ratecast.operators.forecasts import each_year
-from ratecast.operators.lookups import lookup
 from ratecast.session import run_together
 from ratecast.settings import FOREST, OBSERVED, SERIES, ForestSettings, YearRange
-from ratecast.sources.workspace import checkpoint, fixed_layout
+from ratecast.sources.workspace import fixed_layout
 
 YEARS_AHEAD = 2
-# Causes and strata are hashed into this many categories, so that any number of labels fits.
-CATEGORIES = 16
-# Grades are evenly spaced for relative changes below this, and logarithmic above.
+# Features look back over this many points, so that a long history looks like the shorter ones in training.
+RECENT_POINTS = 5
+# The scale is nearly linear for relative changes below this, and logarithmic above.
 SMALL_CHANGE = 0.02
-# Examples are merged within this many shards of the series. With only one, a tree's random sample
-# would miss a third of the combinations of grades, however common they are.
-SHARDS = 4
-# No leaf may rest on a smaller share of the examples.
-LEAST_LEAF_SHARE = 0.005
+MODEL_FOLDER, ENCODER_FOLDER = "forest_model", "forest_features"
 
 _PAST = ("years_ahead", "last_change", "mean_change", "spread")
-FEATURE_SETS = {"past": _PAST, "past_and_group": ("topic_code", *_PAST, "stratum_code")}
+FEATURE_SETS = {"past": _PAST, "past_and_group": (*_PAST, "topic_code", "stratum_code")}
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A forest's size together with the name of its feature set."""
+    """A forest's size, the name of its feature set, and the least share of the examples that a leaf rests on."""
 
-    features: str = "past"
+    features: str = "past_and_group"
     forest: ForestSettings = FOREST
+    least_leaf_share: float = 0.001
 
 
 CANDIDATES = tuple(
     Candidate(features, ForestSettings(trees, depth))
-    for features, depth, trees in product(FEATURE_SETS, (4, 8), (20, 50))
+    for features, depth, trees in product(FEATURE_SETS, (4, FOREST.depth), (20, FOREST.trees))
 )
 
 
-def _relative(change: Column) -> Column:
-    """A change as a share of the series' ``scale``, clipped so that tenfold slips don't dominate."""
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), change / F.col("scale")))
+@dataclass(frozen=True)
+class PooledForest:
+    """A trained forest, and the ``encoder`` that turns ``examples`` into its features."""
+
+    encoder: PipelineModel
+    model: RandomForestRegressionModel
 
+    def save(self, folder: str) -> None:
+        """Write all that scoring needs into a folder, in place of an earlier forest."""
+        self.encoder.write().overwrite().save(f"{folder}/{ENCODER_FOLDER}")
+        self.model.write().overwrite().save(f"{folder}/{MODEL_FOLDER}")
 
-def _graded(change: Column, fineness: float) -> Column:
-    """A relative change in whole grades, which are fine near zero and coarse for large changes."""
-    return F.rint(fineness * F.asinh(_relative(change) / SMALL_CHANGE)).cast("int")
+    @classmethod
+    def load(cls, folder: str) -> "PooledForest":
+        """The forest that a folder holds."""
+        encoder = PipelineModel.load(f"{folder}/{ENCODER_FOLDER}")
+        return cls(encoder, RandomForestRegressionModel.load(f"{folder}/{MODEL_FOLDER}"))
 
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the predicted rate to rows of ``examples``."""
+        predicted = self.model.transform(self.encoder.transform(rows))
+        change = F.signum("prediction") * F.expm1(F.abs("prediction")) * SMALL_CHANGE * F.col("scale")
+        return predicted.select(*rows.columns, (F.col("baseline") + change).alias(name))
 
-def _category(label: str, name: str) -> Column:
-    """A label as a number that MLlib treats as unordered."""
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": CATEGORIES}}
-    return F.pmod(F.xxhash64(label), F.lit(CATEGORIES)).alias(name, metadata=metadata)
+
+def _change(rate: Column, start: Column) -> Column:
+    """The way from one rate to another, relative to the series' ``scale``, on the signed logarithmic scale."""
+    relative = rate / F.col("scale") - start / F.col("scale")
+    stretched = F.signum(relative) * (F.log(F.abs(relative) + SMALL_CHANGE) - F.log(F.lit(SMALL_CHANGE)))
+    # The last digits of a mean depend on the order of summing, and must not move a tree's split.
+    return F.rint(stretched * 2**20) / 2**20
 
 
 def examples(series: DataFrame, origins: Iterable[int], years: YearRange = OBSERVED) -> DataFrame:
@@ -82,20 +94,20 @@ def examples(series: DataFrame, origins: Iterable[int], years: YearRange = OBSER
     """
     known = F.slice("rates", 1, F.greatest(F.col("origin") - years.first + 1, F.lit(0)))
     past, baseline = F.col("past"), F.col("baseline")
-    latest = F.try_element_at(past, F.lit(-1))
-    recent_median = F.get(F.sort_array(F.slice(past, -3, 3)), 1)
-    grades = computed_once(
-        _graded(latest - baseline, 1.5).alias("last_change"),
-        _graded(array_mean(past) - baseline, 1.5).alias("mean_change"),
-        _graded(F.array_max(past) - F.array_min(past), 1.0).alias("spread"),
+    latest_first = F.slice(F.reverse(F.array_compact(known)), 1, RECENT_POINTS)
+    latest, recent_median = F.get(past, 0), F.get(F.sort_array(F.slice(past, 1, 3)), 1)
+    features = computed_once(
+        _change(latest, baseline).alias("last_change"),
+        _change(array_mean(past), baseline).alias("mean_change"),
+        _change(F.array_max(past), F.array_min(past)).alias("spread"),
     )
     return (
         series.withColumn("origin", each_year(origins))
-        .select("*", computed_once(F.array_compact(known).alias("past")))
+        .select("*", computed_once(latest_first.alias("past")))
         .where(F.size(past) > 0)
         .withColumn("baseline", F.when(F.size(past) >= 3, recent_median).otherwise(latest))
         .withColumn("scale", F.greatest(F.abs(baseline), F.lit(1.0)))
-        .select("*", grades, _category("topic", "topic_code"), _category("stratification1", "stratum_code"))
+        .select("*", features)
         .withColumn("years_ahead", each_year(range(1, YEARS_AHEAD + 1)))
         .withColumn("year", F.col("origin") + F.col("years_ahead"))
         .withColumn("actual", F.get("rates", F.col("year") - years.first))
@@ -103,44 +115,45 @@ def examples(series: DataFrame, origins: Iterable[int], years: YearRange = OBSER
     )
 
 
-def training_examples(series: DataFrame, last_year: int, features: str, years: YearRange = OBSERVED) -> DataFrame:
-    """Merged examples for a feature set from the points up to ``last_year``, laid out so that training repeats."""
-    # Single precision hides the last digits of the mean, which depend on the order of summing.
-    label = F.avg(_relative(F.col("actual") - F.col("baseline"))).cast("float")
-    shard = F.pmod(F.xxhash64(*SERIES), F.lit(SHARDS)).alias("shard")
-    merged = (
+def training_examples(series: DataFrame, last_year: int, years: YearRange = OBSERVED) -> DataFrame:
+    """One row per example among the points up to ``last_year``, laid out so that training repeats."""
+    labelled = (
         examples(series, range(last_year - YEARS_AHEAD, years.first - 1, -YEARS_AHEAD), years)
         .where("actual IS NOT NULL")
-        .groupBy(*FEATURE_SETS[features], shard)
-        .agg(label.alias("label"), F.count("*").alias("weight"))
+        .select(*SERIES, "year", *_PAST, _change(F.col("actual"), F.col("baseline")).alias("label"))
     )
-    laid_out, count = fixed_layout(merged, [*FEATURE_SETS[features], "shard"], least_partitions=SHARDS)
+    laid_out, count = fixed_layout(labelled, [*SERIES, "year"])
     if count:
         return laid_out
     # No series shows a change yet. One neutral example gives a forest that predicts none.
-    neutral = [f"0D AS {name}" for name in (*FEATURE_SETS[features], "label")]
-    return series.sparkSession.range(1).selectExpr(*neutral, "1 AS weight")
-
+    neutral = [f"0D AS {name}" for name in (*_PAST, "label")]
+    return series.sparkSession.range(1).selectExpr("'' AS topic", "'' AS stratification1", *neutral)
 
-def _with_features(frame: DataFrame, candidate: Candidate) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURE_SETS[candidate.features]), outputCol="features").transform(frame)
 
+def train(training: DataFrame, candidate: Candidate = Candidate()) -> PooledForest:
+    """Fit a forest to the output of ``training_examples``.
 
-def train(training: DataFrame, candidate: Candidate = Candidate()) -> RandomForestRegressionModel:
-    """Fit a forest to the output of ``training_examples``."""
-    forest = random_forest(candidate.forest).setParams(weightCol="weight", minWeightFractionPerNode=LEAST_LEAF_SHARE)
-    return forest.fit(_with_features(training, candidate))
+    Each cause and stratum gets a code of its own, and all unseen ones a further code. The codes are
+    plain numbers, because MLlib refuses a categorical feature with more values than examples.
+    """
+    indexer = StringIndexer(
+        inputCols=["topic", "stratification1"], outputCols=["topic_no", "stratum_no"], handleInvalid="keep"
+    )
+    stages = [
+        indexer,
+        SQLTransformer(statement="SELECT *, topic_no + 0 AS topic_code, stratum_no + 0 AS stratum_code FROM __THIS__"),
+        VectorAssembler(inputCols=list(FEATURE_SETS[candidate.features]), outputCol="features"),
+    ]
+    encoder = Pipeline(stages=stages).fit(training)
+    forest = random_forest(candidate.forest).setMinWeightFractionPerNode(candidate.least_leaf_share)
+    return PooledForest(encoder, forest.fit(encoder.transform(training)))
 
 
-def score(later: DataFrame, forests: Mapping[str, tuple[Candidate, RandomForestRegressionModel]]) -> DataFrame:
+def score(later: DataFrame, forests: Mapping[str, PooledForest]) -> DataFrame:
     """``actual`` for each row of ``examples``, and each forest's prediction under its name."""
-    features = sorted({name for candidate, _ in forests.values() for name in FEATURE_SETS[candidate.features]})
-    grades = later.select(*features).distinct()
-    for name, (candidate, model) in forests.items():
-        grades = model.transform(_with_features(grades, candidate)).withColumnRenamed("prediction", name)
-        grades = grades.drop("features")
-    predictions = [f"baseline + scale * {name} AS {name}" for name in forests]
-    return lookup(later, checkpoint(grades), features).selectExpr(*SERIES, "year", "actual", *predictions)
+    for name, forest in forests.items():
+        later = forest.predict(later, name)
+    return later.select(*SERIES, "year", "actual", *forests)
 
 
 def accuracy(prediction: str) -> list[Column]:
@@ -158,13 +171,9 @@ def validate(
     series: DataFrame, last_year: int, candidates: Sequence[Candidate] = CANDIDATES, years: YearRange = OBSERVED
 ) -> list[dict]:
     """Train each candidate up to ``last_year``, then measure them all in one pass over the years that follow."""
-    spark = series.sparkSession
-    feature_sets = sorted({candidate.features for candidate in candidates})
-    merges = [partial(training_examples, series, last_year, name, years) for name in feature_sets]
-    training = dict(zip(feature_sets, run_together(spark, merges)))
-    fits = [partial(train, training[candidate.features], candidate) for candidate in candidates]
-    models = run_together(spark, fits)
-    forests = {f"pred{index}": forest for index, forest in enumerate(zip(candidates, models))}
+    training = training_examples(series, last_year, years)
+    trained = run_together(series.sparkSession, [partial(train, training, candidate) for candidate in candidates], 4)
+    forests = {f"pred{index}": forest for index, forest in enumerate(trained)}
     scored = score(examples(series, [last_year], years).where("actual IS NOT NULL"), forests)
     scores = scored.agg(*(F.struct(*accuracy(name)).alias(name) for name in forests)).first()
     return [scores[name].asDict() for name in forests]

@@ -1,6 +1,5 @@
 """Stored rates and forecasts that follow the feed of corrections."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,13 @@ from ratecast.operators.forecasts import line_value
 from ratecast.operators.series import series_points, yearly_series
 from ratecast.session import run_together
 from ratecast.settings import FIGURE, OBSERVED, SERIES, TARGET_YEAR, YearRange
-from ratecast.sources.batch_tables import AppendTable, KeyedTable
+from ratecast.sources.batch_tables import BatchLedger, KeyedTable
 from ratecast.sources.tables import SCHEMAS, SERIES_SCHEMA
 
-log = logging.getLogger(__name__)
-
 _FIGURE_SCHEMA = f"{SERIES_SCHEMA}, year int, rate double, revision_id bigint, published_at timestamp_ntz"
 _QUARANTINE_SCHEMA = f"{SCHEMAS['rate_revisions']}, reason string"
 _FORECAST_SCHEMA = f"{SERIES_SCHEMA}, year_count int, predicted_rate double"
+_BY_COUNTY = "pmod(xxhash64(locationid), {buckets})"
 
 
 class RateStore:
@@ -32,8 +30,11 @@ class RateStore:
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
         self.spark = spark
-        self.figures = KeyedTable(spark, f"{folder}/figures", _FIGURE_SCHEMA, FIGURE, deleted_when="rate IS NULL")
-        self.quarantine = AppendTable(spark, f"{folder}/revision_quarantine", _QUARANTINE_SCHEMA)
+        self.figures = KeyedTable(
+            spark, f"{folder}/figures", _FIGURE_SCHEMA, FIGURE, deleted_when="rate IS NULL", bucket=_BY_COUNTY
+        )
+        self.quarantine = KeyedTable(spark, f"{folder}/revision_quarantine", _QUARANTINE_SCHEMA, ["revision_id"])
+        self.ledger = BatchLedger(spark, f"{folder}/ledger")
         self.years = years
 
     def start(self, rates: DataFrame) -> None:
@@ -45,12 +46,27 @@ class RateStore:
         unrevised = {"revision_id": F.lit(None).cast("bigint"), "published_at": F.lit(None).cast("timestamp_ntz")}
         self.figures.create(series_points(series, self.years).withColumns(unrevised))
 
-    def merge(self, messages: DataFrame, batch: int) -> None:
-        """Apply a batch of raw messages, numbered from 1. Applying it again changes nothing."""
+    def merge(self, messages: DataFrame, batch: int | None = None) -> int:
+        """Apply raw messages as a batch, and return its number. Applying them again changes nothing.
+
+        Batches are known by their content, and may overlap. A number that had other messages is refused.
+        """
+        batch = self.ledger.number_for(messages, self.has, batch)
+        self.apply(messages, batch)
+        return batch
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
+        return self.figures.has(batch) and self.quarantine.has(batch)
+
+    def apply(self, messages: DataFrame, batch: int) -> None:
+        """Finish a batch under the number that the ledger gave it. Only the buckets of its counties are read."""
+        if self.has(batch):
+            return
         winners = revisions.winning_revisions(revisions.usable_revisions(messages, self.years))
-        changes = revisions.newer_than(winners, self.figures.read(with_deleted=True))
-        unusable = revisions.unusable_revisions(messages, self.years)
-        writes = [partial(self.figures.upsert, changes, batch), partial(self.quarantine.append, unusable, batch)]
+        changes = revisions.newer_than(winners, self.figures.read(with_deleted=True, near=messages))
+        unusable = revisions.unusable_revisions(messages, self.years).distinct()
+        writes = [partial(self.figures.upsert, changes, batch), partial(self.quarantine.upsert, unusable, batch)]
         run_together(self.spark, writes)
 
     def rates(self, up_to: int | None = None) -> DataFrame:
@@ -64,7 +80,7 @@ class ForecastStore:
     def __init__(self, spark: SparkSession, folder: str, target_year: int = TARGET_YEAR, years: YearRange = OBSERVED):
         self.rates = RateStore(spark, folder, years)
         self.forecasts = KeyedTable(
-            spark, f"{folder}/forecasts", _FORECAST_SCHEMA, SERIES, deleted_when="predicted_rate IS NULL"
+            spark, f"{folder}/forecasts", _FORECAST_SCHEMA, SERIES, "predicted_rate IS NULL", bucket=_BY_COUNTY
         )
         self.target_year = target_year
 
@@ -73,20 +89,20 @@ class ForecastStore:
         self.rates.start(rates)
         self.forecasts.create(self._fit(self.rates.rates(up_to=0)))
 
-    def refresh(self, messages: DataFrame, batch: int) -> None:
-        """Merge a batch of messages and refit the series they name. Doing so again changes nothing."""
-        if self.forecasts.has(batch):
-            log.warning("Batch %d has been applied before, so its messages are not read again.", batch)
-            return
-        self.rates.merge(messages, batch)
-        touched = revisions.usable_revisions(messages, self.rates.years).select(*SERIES)
-        # Withdrawn figures take part with a null rate, so a series that lost all its years is refitted too.
-        self.forecasts.upsert(self._fit(self.rates.figures.read_matching(touched, up_to=batch)), batch)
-
-    def report(self, batch: int) -> DataFrame:
-        """For each series that a batch touched, its years and forecast before and after."""
+    def refresh(self, messages: DataFrame, batch: int | None = None) -> int:
+        """``RateStore.merge``, and a refit of the series that the messages name."""
+        batch = self.rates.ledger.number_for(messages, self.forecasts.has, batch)
+        if not self.forecasts.has(batch):
+            self.rates.apply(messages, batch)
+            touched = revisions.usable_revisions(messages, self.rates.years).select(*SERIES)
+            # Withdrawn figures take part with a null rate, so a series that lost all its years is refitted too.
+            self.forecasts.upsert(self._fit(self.rates.figures.read_matching(touched, up_to=batch)), batch)
+        return batch
+
+    def report(self, batch: int, since: int | None = None) -> DataFrame:
+        """For each series that a batch touched, its years and forecast after it, and before it or after ``since``."""
         new = self.forecasts.changes.read([batch]).alias("new")
-        old = self.forecasts.read(batch - 1, with_deleted=True).alias("old")
+        old = self.forecasts.read(batch - 1 if since is None else since, with_deleted=True, near=new).alias("old")
         return new.join(old, list(SERIES), "left").selectExpr(
             *SERIES,
             "coalesce(old.year_count, 0) AS old_years",

@@ -125,5 +125,5 @@ def outside_band(revisions: DataFrame, trends: DataFrame, trend_bytes: int | Non
     return (
         predict(lookup(revisions.where("rate IS NOT NULL"), trends, SERIES, table_bytes=trend_bytes))
         .where(below_band() | above_band())
-        .selectExpr("revision_id", *FIGURE, "rate AS data_value", "lower", "upper")
+        .selectExpr("revision_id", *FIGURE, "rate AS data_value", "lower", "upper", "published_at")
     )

@@ -16,13 +16,13 @@ AUDIT_DATES = tuple(date(2021 + quarter // 4, 1 + quarter % 4 * 3, 1) for quarte
 def merge_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Store the published figures, merge the feed into them in order of receipt, and return the table.
 
-    Run again in the same folder, it skips the batches that are finished.
+    Run again in the same folder, it skips the batches that it has had, and applies those that differ.
     """
     store = RateStore(spark, output_folder(spark, out_dir))
     store.start(read_table(spark, data_dir, "mortality_rates"))
     messages = read_table(spark, data_dir, "rate_revisions")
-    for batch, received in enumerate(revisions.receipt_periods(messages, batches), start=1):
-        store.merge(messages.where(received), batch)
+    for received in revisions.receipt_periods(messages, batches):
+        store.merge(messages.where(received))
     return store.rates()
 
 
@@ -30,8 +30,7 @@ def refresh_series_forecasts(spark: SparkSession, data_dir: str, out_dir: str |
     """Store every series' 2030 forecast, refit those that the feed touches, and show old against new."""
     store = ForecastStore(spark, output_folder(spark, out_dir))
     store.start(read_table(spark, data_dir, "mortality_rates"))
-    store.refresh(read_table(spark, data_dir, "rate_revisions"), batch=1)
-    return store.report(batch=1)
+    return store.report(store.refresh(read_table(spark, data_dir, "rate_revisions")), since=0)
 
 
 def national_rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,25 @@ Each table expects one writer at a time.
 
 import logging
 import re
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratecast.operators.lookups import lookup, measure
-from ratecast.sources.folders import matching_paths
+from ratecast.session import shuffle_partitions
+from ratecast.sources.folders import make_folder, matching_paths
 from ratecast.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-_LEAVE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A batch's number and one of its buckets.
+Part = tuple[int, int]
+
+_LEAVE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
 class AppendTable:
@@ -41,34 +46,53 @@ class AppendTable:
         """Whether a batch is finished."""
         return bool(matching_paths(self.spark, f"{self.path}/batch={batch}/_SUCCESS"))
 
-    def append(self, rows: DataFrame, batch: int) -> bool:
-        """Add ``rows`` as a batch, unless it is there already. Returns whether they were written."""
+    def append(self, rows: DataFrame, batch: int, folders: Sequence[str] = ()) -> bool:
+        """Add ``rows`` as a batch, partitioned by the columns ``folders``. Returns False if it is there already."""
         if self.has(batch):
             log.info("Batch %d of %s is there already.", batch, self.path)
             return False
-        writer = rows.select(*self.schema.names).write.mode("overwrite").options(**_LEAVE_SUCCESS_MARKER)
-        writer.parquet(f"{self.path}/batch={batch}")
+        writer = rows.select(*self.schema.names, *folders).write.mode("overwrite").options(**_LEAVE_SUCCESS_MARKER)
+        writer.parquet(f"{self.path}/batch={batch}", partitionBy=list(folders))
         log.info("Wrote batch %d of %s.", batch, self.path)
         return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Rows of the given batches, by default all finished ones, with their ``batch`` number."""
-        batches = self.batches() if batches is None else batches
+        return self._read([f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)])
+
+    def parts(self, up_to: int | None = None) -> list[Part]:
+        """The buckets that the finished batches have rows in, earliest batch first."""
+        finished = set(self.batches(up_to))
+        folders = matching_paths(self.spark, f"{self.path}/batch=*/bucket=*")
+        parts = (tuple(map(int, re.search(r"batch=(\d+)/bucket=(-?\d+)$", folder).groups())) for folder in folders)
+        return sorted(part for part in parts if part[0] in finished)
+
+    def folders_of(self, parts: Collection[Part]) -> list[str]:
+        """Where some ``parts`` lie."""
+        return [f"{self.path}/batch={batch}/bucket={bucket}" for batch, bucket in sorted(parts)]
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        """Rows of some ``parts``, with their ``batch`` number."""
+        return self._read(self.folders_of(parts))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
-        if not batches:
+        if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
             return self.spark.range(1).selectExpr(*nulls).where("false")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("bucket")
 
 
 class KeyedTable:
-    """A table with one row per key, changed by upserts.
+    """A table with one row per key, changed by upserts whose cost follows the batch and not the table.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table.
-    Readers lay the changes over the last snapshot, and a new snapshot is taken after every
-    ``snapshot_every`` batches. Rows for which the SQL condition ``deleted_when`` holds are
-    deletions: readers don't see them, but writers can still learn when a key was removed.
+    Rows lie in buckets, given by the SQL expression ``bucket``, which must be the same for all versions
+    of a key. ``{buckets}`` in it stands for the shuffle partitions of the session that first used the
+    table. An upsert writes only the changed rows. Readers lay a bucket's changes over its last snapshot,
+    and a bucket gets a new snapshot once ``snapshot_every`` batches have changed it.
+
+    Rows for which the SQL condition ``deleted_when`` holds are deletions: readers don't see them, but
+    writers can still learn when a key was removed.
     """
 
     def __init__(
@@ -79,16 +103,20 @@ class KeyedTable:
         keys: Sequence[str],
         deleted_when: str = "false",
         snapshot_every: int = 16,
+        bucket: str | None = None,
     ):
+        self.spark = spark
+        self.path = path
         self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self.changes = AppendTable(spark, f"{path}/changes", schema)
         self.keys = list(keys)
         self.deleted_when = deleted_when
         self.snapshot_every = snapshot_every
+        self._bucket_rule = bucket
 
     def create(self, rows: DataFrame) -> bool:
         """Store the starting rows as batch 0, unless that was done before. Upserts then count from 1."""
-        return self.snapshots.append(rows, 0)
+        return self._write(self.snapshots, rows, 0)
 
     def has(self, batch: int) -> bool:
         """Whether the upsert of a batch is finished."""
@@ -101,44 +129,111 @@ class KeyedTable:
         """
         if self.has(batch):
             return False
-        snapshot, pending = self._parts(up_to=None)
-        if batch <= max(snapshot + pending, default=-1):
-            raise ValueError(f"Batch {batch} comes too late: the table is at batch {max(snapshot + pending)}.")
-        self.changes.append(rows, batch)
-        if len(pending) + 1 >= self.snapshot_every:
-            self.snapshots.append(self.read(with_deleted=True), batch)
+        latest = max(self.snapshots.batches() + self.changes.batches(), default=-1)
+        if batch <= latest:
+            raise ValueError(f"Batch {batch} comes too late: the table is at batch {latest}.")
+        self._write(self.changes, rows, batch)
+        layers = Counter(bucket for _, bucket in self._parts()[1])
+        if crowded := {bucket for bucket, count in layers.items() if count >= self.snapshot_every}:
+            self._write(self.snapshots, self._overlay(buckets=crowded), batch)
         return True
 
-    def read(self, up_to: int | None = None, with_deleted: bool = False) -> DataFrame:
-        """The table after batch ``up_to``; by default, as it is now."""
-        rows = self._overlay(up_to, narrow=lambda part: part)
+    def read(self, up_to: int | None = None, with_deleted: bool = False, near: DataFrame | None = None) -> DataFrame:
+        """The table after batch ``up_to``; by default, as it is now. With ``near``, only the buckets of those rows."""
+        rows = self._overlay(up_to, None if near is None else self._buckets_of(near))
         return rows if with_deleted else rows.where(f"NOT ({self.deleted_when})")
 
     def read_matching(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
         """The rows, deleted ones too, that agree with a row of ``wanted`` in the key columns that it has.
 
-        The stored rows are narrowed as they are read, so a few wanted keys don't shuffle the table.
+        Only their buckets are read, and narrowed on the spot, so a few wanted keys shuffle no bucket.
         """
         wanted = checkpoint(wanted.distinct())
         narrow = partial(lookup, table=wanted, keys=wanted.columns, how="left_semi", table_bytes=measure(wanted))
-        return self._overlay(up_to, narrow)
-
-    def _overlay(self, up_to: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        snapshot, pending = self._parts(up_to)
-        rows = narrow(self.snapshots.read(snapshot).drop("batch"))
+        return self._overlay(up_to, self._buckets_of(wanted), narrow)
+
+    def superseded(self) -> list[str]:
+        """The folders that only reads of earlier states need. Whoever owns the table may remove them."""
+        tables = zip((self.snapshots, self.changes), self._parts())
+        return [folder for table, needed in tables for folder in table.folders_of(set(table.parts()) - set(needed))]
+
+    @cached_property
+    def _bucket(self) -> Column:
+        rule = self._bucket_rule or "0"
+        if "{buckets}" not in rule:
+            return F.expr(rule)
+        markers = matching_paths(self.spark, f"{self.path}/buckets=*")
+        marker = markers[0] if markers else f"{self.path}/buckets={shuffle_partitions(self.spark)}"
+        make_folder(self.spark, marker)
+        return F.expr(rule.format(buckets=marker.rsplit("=", 1)[1]))
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return set(rows.agg(F.collect_set(self._bucket)).first()[0])
+
+    def _write(self, table: AppendTable, rows: DataFrame, batch: int) -> bool:
+        rows = rows.withColumn("bucket", self._bucket)
+        if self._bucket_rule:
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        return table.append(rows, batch, ["bucket"])
+
+    def _parts(self, up_to: int | None = None, buckets: set[int] | None = None) -> tuple[list[Part], list[Part]]:
+        """The last snapshot of each bucket that has one, and the changes since."""
+        snapshots, changes = (
+            [(batch, bucket) for batch, bucket in table.parts(up_to) if buckets is None or bucket in buckets]
+            for table in (self.snapshots, self.changes)
+        )
+        latest = {bucket: batch for batch, bucket in snapshots}
+        pending = [(batch, bucket) for batch, bucket in changes if batch > latest.get(bucket, -1)]
+        return [(batch, bucket) for bucket, batch in latest.items()], pending
+
+    def _overlay(
+        self,
+        up_to: int | None = None,
+        buckets: set[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of some buckets. Those without changes come straight from their snapshot."""
+        snapshots, pending = self._parts(up_to, buckets)
+        layers = Counter(bucket for _, bucket in pending)
+        calm = [part for part in snapshots if part[1] not in layers]
+        rows = narrow(self.snapshots.read_parts(calm).drop("batch"))
         if not pending:
             return rows
-        changes = narrow(self.changes.read(pending))
+        stored = narrow(self.snapshots.read_parts(set(snapshots) - set(calm)).drop("batch"))
+        changes = narrow(self.changes.read_parts(pending))
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
-        unchanged = rows.alias("stored").join(changes.alias("changed"), same_key, "left_anti")
-        return unchanged.unionByName(self._latest(changes) if len(pending) > 1 else changes.drop("batch"))
-
-    def _parts(self, up_to: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the batches of changes since."""
-        snapshot = self.snapshots.batches(up_to)[-1:]
-        return snapshot, [batch for batch in self.changes.batches(up_to) if batch > max(snapshot, default=-1)]
+        unchanged = stored.alias("stored").join(changes.alias("changed"), same_key, "left_anti")
+        latest = self._latest(changes) if max(layers.values()) > 1 else changes.drop("batch")
+        return rows.unionByName(unchanged).unionByName(latest)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.changes.schema.names if name not in self.keys]
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
         return latest.select(*self.keys, "latest.*")
+
+
+class BatchLedger:
+    """Remembers which content each batch number stands for, as empty folders named by number and fingerprint."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def number_for(self, rows: DataFrame, is_finished: Callable[[int], bool], wanted: int | None = None) -> int:
+        """The number that the same rows had before, or else the next free one, from 1.
+
+        An unfinished batch that a later one has overtaken gets a new number. A ``wanted`` number is
+        refused if it stands for other rows.
+        """
+        digest = F.expr("format_string('%d_%s', count(*), sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38))))")
+        fingerprint = rows.agg(digest).first()[0]
+        entries = (path.rsplit("/", 1)[1].split("=") for path in matching_paths(self.spark, f"{self.path}/*=*"))
+        known = {int(number): content for number, content in entries}
+        if wanted is None:
+            last = max(known, default=0)
+            earlier = (n for n, content in known.items() if content == fingerprint and (n == last or is_finished(n)))
+            wanted = max(earlier, default=last + 1)
+        if known.get(wanted, fingerprint) != fingerprint:
+            raise ValueError(f"Batch {wanted} held other messages; use a new number for these.")
+        make_folder(self.spark, f"{self.path}/{wanted}={fingerprint}")
+        return wanted

@@ -29,7 +29,11 @@ from ratecast.streaming.runner import StreamOptions
 _LATEST_SCHEMA = f"{SERIES_SCHEMA}, year int, revision_id bigint, withdrawn boolean, rate double, revision_count bigint"
 _ACTIVITY_SCHEMA = "week_start date, locationabbr string, messages bigint, withdrawals bigint, late_messages bigint"
 _LINE_SCHEMA = f"{SERIES_SCHEMA}, centre int, c0 double, c1 double, rmse double"
-_ALERT_SCHEMA = f"revision_id bigint, {SERIES_SCHEMA}, year int, data_value double, lower double, upper double"
+_ALERT_SCHEMA = (
+    f"revision_id bigint, {SERIES_SCHEMA}, year int, data_value double, lower double, upper double, "
+    "published_at timestamp_ntz"
+)
+_BY_WEEK = "unix_date(CAST(published_at AS DATE)) DIV 7"
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +95,14 @@ class BandAlerts:
     """Appends an alert for each new value that misses the band of its series' line.
 
     The lines are fitted once, by ``fit``, so that a bad correction can't widen its own band. The
-    table of alerts itself tells which messages have had one, so the stream needs no state.
+    table of alerts itself tells which messages have had one, so the stream needs no state. It is laid
+    out by week of publication, which copies of a message share, so a batch reads only its own weeks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
         self.folder = folder
         self.lines = AppendTable(spark, f"{folder}/lines", _LINE_SCHEMA)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, ["revision_id"], bucket=_BY_WEEK)
         self.years = years
 
     def fit(self, rows: DataFrame) -> None:
@@ -114,7 +119,7 @@ class BandAlerts:
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self.alerts.read().drop("batch")
+        return self.alerts.read().drop("published_at")
 
     @cached_property
     def _line_bytes(self) -> int:
@@ -129,5 +134,5 @@ class BandAlerts:
         return needed, measure(needed)
 
     def _append(self, usable: DataFrame, batch: int) -> None:
-        outside = revisions.outside_band(usable, *self._lines_for(usable)).distinct()
-        self.alerts.append(outside.join(self.alerts.read(), "revision_id", "left_anti"), batch)
+        outside = checkpoint(revisions.outside_band(usable, *self._lines_for(usable)).distinct())
+        self.alerts.upsert(outside.join(self.alerts.read(near=outside), "revision_id", "left_anti"), batch)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -58,6 +59,28 @@ def test_stored_rows_are_narrowed_before_they_meet_the_changes(spark, tmp_path):
     assert re.findall(r"Join type: (\w+)", plan)[:3] == ["LeftSemi", "LeftSemi", "LeftAnti"]
 
 
+def test_a_small_batch_reads_and_compacts_only_its_bucket_and_old_folders_can_go(spark, tmp_path):
+    def open_table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["name"], snapshot_every=2, bucket="ascii(name) % {buckets}")
+
+    def buckets_read(rows) -> set[str]:
+        return set(re.findall(r"bucket=(\d+)", " ".join(rows.inputFiles())))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        open_table().create(frame(spark, PAIRS, [(name, 0) for name in "abcdefgh"]))
+    table, wanted = open_table(), frame(spark, "name string", [("e",)])
+    for batch in (1, 2, 3):
+        table.upsert(frame(spark, PAIRS, [("e", batch)]), batch)
+    assert table.snapshots.parts() == [(0, 0), (0, 1), (0, 2), (0, 3), (2, 1)]
+    assert buckets_read(table.read(near=wanted)) == buckets_read(table.read_matching(wanted)) == {"1"}
+
+    assert len(table.superseded()) == 3
+    for folder in table.superseded():
+        shutil.rmtree(urlparse(folder).path)
+    assert dict(table.read().collect()) == dict.fromkeys("abcdefgh", 0) | {"e": 3}
+    assert not table.upsert(frame(spark, PAIRS, [("e", 1)]), 1)
+
+
 def test_keyed_table_refuses_a_batch_that_comes_too_late(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     table.upsert(frame(spark, PAIRS, [("a", 1)]), 5)

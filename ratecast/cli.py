@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from ratecast.jobs import outputs
-from ratecast.jobs.csv_load import check_csv_files, load_csv_files
+from ratecast.jobs.csv_load import check_csv_files, load_all_columns, load_csv_files
 from ratecast.jobs.exploration import run_exploration
 from ratecast.jobs.forecast import run_forecast
 from ratecast.jobs.incremental_load import FileTotals
@@ -17,6 +18,7 @@ from ratecast.operators.cleaning import clean
 from ratecast.plans.catalog import QUERIES
 from ratecast.session import create_session
 from ratecast.settings import HORIZON, OBSERVED, TARGET_YEAR, YearRange
+from ratecast.sources.csv_folder import LISTING_FORMAT, LISTING_SCHEMA
 from ratecast.sources.sinks import publish_table
 from ratecast.sources.tables import SCHEMAS
 from ratecast.streaming.ingest import CsvIngest
@@ -28,7 +30,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 # Each stream's job, and the format and schema of the files that it expects.
 STREAMS = {
-    "csv_ingest": (CsvIngest, "text", "value string"),
+    "csv_ingest": (CsvIngest, LISTING_FORMAT, LISTING_SCHEMA),
     "national_trend": (NationalTrend, "parquet", SCHEMAS["mortality_rates"]),
     "state_forecasts": (StateForecasts, "parquet", SCHEMAS["mortality_rates"]),
     "latest_revisions": (LatestRevisions, "parquet", SCHEMAS["rate_revisions"]),
@@ -40,8 +42,7 @@ STREAMS = {
 def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the national and state forecasts, and print the models' metrics."""
     options = {"data_format": args.format, "years": YearRange(*args.years), "target_year": args.target_year}
-    run_forecast(spark, args.data_path, args.out_dir, args.start, args.end, **options)
-    print(outputs.EVALUATION.read(spark, args.out_dir).toJSON().first())
+    print(json.dumps(asdict(run_forecast(spark, args.data_path, args.out_dir, args.start, args.end, **options))))
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,7 +59,8 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into a table of clean rows and a quarantine."""
-    load_csv_files(spark, args.data_path, args.out_dir, YearRange(*args.years))
+    run = load_all_columns if args.all_columns else load_csv_files
+    run(spark, args.data_path, args.out_dir, YearRange(*args.years))
 
 
 def add(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,8 +72,8 @@ def revise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a batch of corrections to the stored rates and refit the series they touch."""
     store = ForecastStore(spark, args.out_dir)
     store.start(spark.read.parquet(args.rates))
-    store.refresh(spark.read.schema(SCHEMAS["rate_revisions"]).parquet(args.data_path), args.batch)
-    store.report(args.batch).show()
+    batch = store.refresh(spark.read.schema(SCHEMAS["rate_revisions"]).parquet(args.data_path), args.batch)
+    store.report(batch).show()
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,10 +129,11 @@ def build_parser() -> argparse.ArgumentParser:
     on_csv[forecast].add_argument("--end", type=int, default=HORIZON.last, help="last year to forecast")
     on_csv[forecast].add_argument("--target-year", type=int, default=TARGET_YEAR, help="year of the state forecasts")
     on_csv[forecast].add_argument("--format", default="csv", help="another Spark format of the input, such as parquet")
+    on_csv[load].add_argument("--all-columns", action="store_true", help="keep every column, in a table for query")
 
     command = add_command(revise, "the batch of corrections, as Parquet")
     command.add_argument("--rates", required=True, help="the published rates as Parquet, stored by the first run")
-    command.add_argument("--batch", type=int, required=True, help="number of the batch, rising from 1")
+    command.add_argument("--batch", type=int, help="number of the batch, rising from 1; by default the next free one")
 
     command = add_command(stream, "the folder to watch")
     command.add_argument("name", choices=STREAMS)

@@ -57,7 +57,13 @@ def is_year_in(text: Column, years: YearRange) -> Column:
 
 def to_finite_double(text: Column) -> Column:
     """The finite number that the text states, else null."""
-    return F.when(is_finite_decimal(text), text.try_cast("double"))
+    # Whatever a number can begin with sorts before ":", which spares words the patterns.
+    return F.when((text < ":") & is_finite_decimal(text), text.try_cast("double"))
+
+
+def to_double(text: Column) -> Column:
+    """The finite number that the text states, or exactly NaN, Infinity or -Infinity; else null."""
+    return F.when(is_finite_decimal(text) | matches(text, "NaN|-?Infinity"), text.try_cast("double"))
 
 
 def to_bigint(text: Column) -> Column:

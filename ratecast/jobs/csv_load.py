@@ -1,16 +1,24 @@
 """Checking CSV extracts, and loading them into one typed table with a quarantine for everything else."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratecast.functions.numbers import to_bigint
-from ratecast.operators.cleaning import clean, rejected
+from ratecast.functions.numbers import to_bigint, to_double
+from ratecast.operators.cleaning import clean, rejection_reason
 from ratecast.operators.csv_lines import infer_file_schemas, validate_files
+from ratecast.operators.profiling import with_inferred_types
 from ratecast.settings import OBSERVED, YearRange
-from ratecast.sources.csv_folder import list_files, numbered_lines, read_csv_folder
+from ratecast.sources.csv_folder import list_files, numbered_lines, read_csv_lines
 from ratecast.sources.sinks import publish_tables
+from ratecast.sources.tables import SCHEMAS
 from ratecast.sources.workspace import staged
 
+# Under this name the ready-made queries find the table, when they are given the output folder.
+RATES_TABLE = "mortality_rates.parquet"
 LOADED_COLUMNS = ("year", "locationabbr", "data_value", "stratification1", "topic", "locationid")
 OBSERVATION_SCHEMA = (
     "file_id bigint, year int, locationabbr string, data_value double, stratification1 string, "
@@ -27,10 +35,9 @@ def check_csv_files(
         return publish_tables({"paths": list_files(spark, data_path), **checks}, out_dir)
 
 
-def typed_observations(records: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
-    """The clean ones among text records, in ``OBSERVATION_SCHEMA``. An unreadable county id becomes null."""
-    typed = clean(records, years).withColumn("locationid", to_bigint(F.col("locationid")))
-    return typed.select("file_id", *LOADED_COLUMNS)
+def typed_observations(lines: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
+    """The clean records of ``read_csv_lines``, in ``OBSERVATION_SCHEMA``. An unreadable county id becomes null."""
+    return clean(lines.select("file_id", "record.*"), years).withColumn("locationid", to_bigint(F.col("locationid")))
 
 
 def load_csv_files(
@@ -38,8 +45,49 @@ def load_csv_files(
 ) -> dict[str, DataFrame]:
     """Replace the tables ``observations`` and ``quarantine`` of a folder, and return them by name.
 
-    The quarantine keeps each rejected record's fields as text, with its file and the reason.
+    Every line with text after a header is in one of them. The quarantine keeps the line as it was
+    delivered, with its file, its year and value, and the reason.
+    """
+    lines = read_csv_lines(spark, data_path, LOADED_COLUMNS)
+    return _load(lines, "observations", partial(typed_observations, years=years), out_dir, years)
+
+
+def load_all_columns(
+    spark: SparkSession, data_path: str, out_dir: str, years: YearRange = OBSERVED
+) -> dict[str, DataFrame]:
+    """``load_csv_files`` into ``RATES_TABLE``, which has the columns of the table of rates and all further ones.
+
+    A field that doesn't fit its column's declared type becomes null. A further column gets the
+    narrowest type that holds its clean rows; one called ``file_id`` gets leading underscores.
     """
-    with staged(read_csv_folder(spark, data_path, LOADED_COLUMNS, with_origin=True)) as records:
-        tables = {"observations": typed_observations(records, years), "quarantine": rejected(records, years)}
-        return publish_tables(tables, out_dir)
+    declared = StructType.fromDDL(SCHEMAS["mortality_rates"])
+    readers = {"bigint": to_bigint, "double": to_double}
+    types = {field.name: field.dataType.simpleString() for field in declared}
+    numbers = {name: readers[kind](F.col(name)) for name, kind in types.items() if kind in readers}
+
+    def typed(lines: DataFrame) -> DataFrame:
+        names = lines.schema["record"].dataType.names
+        spare_name = "file_id"
+        while spare_name in names:
+            spare_name = f"_{spare_name}"
+        names = [spare_name if name == "file_id" else name for name in names]
+        rows = clean(lines.select("file_id", "record.*").toDF("file_id", *names), years).withColumns(numbers)
+        return with_inferred_types(rows, [name for name in names if name not in types])
+
+    lines = read_csv_lines(spark, data_path, declared.names, further_columns=True)
+    return _load(lines, RATES_TABLE, typed, out_dir, years)
+
+
+def _load(
+    lines: DataFrame, name: str, typed: Callable[[DataFrame], DataFrame], out_dir: str, years: YearRange
+) -> dict[str, DataFrame]:
+    """Parse the lines once, and publish the ``typed`` clean ones and the quarantine."""
+    checked = lines.select("*", "record.year", "record.data_value")
+    judged = checked.withColumn("reason", rejection_reason(checked, years)).drop("year", "data_value")
+    with staged(judged.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))) as parsed:
+        rejects = parsed.where("reason IS NOT NULL")
+        copy_no = F.row_number().over(Window.partitionBy("source_file").orderBy("line_text"))
+        repeated_headers = rejects.where("is_header").withColumn("copy_no", copy_no).where("copy_no > 1")
+        columns = ["file_id", "source_file", "line_text", "record.year", "record.data_value", "reason"]
+        quarantine = rejects.where("NOT is_header").select(*columns).union(repeated_headers.select(*columns))
+        return publish_tables({name: typed(parsed.where("reason IS NULL")), "quarantine": quarantine}, out_dir)

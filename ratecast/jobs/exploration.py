@@ -38,11 +38,10 @@ def run_exploration(
 
 
 def _raw_profiles(raw: DataFrame) -> dict[str, DataFrame]:
-    """Types and statistics of the text as delivered, from one shared count of its values, and its first rows."""
-    counts = checkpoint(profiling.value_counts(raw))
+    """Types and statistics of the text as delivered, and its first rows."""
     return {
-        "schema": profiling.infer_schema(counts, raw.columns),
-        "statistics": profiling.text_statistics(counts),
+        "schema": profiling.infer_schema(raw),
+        "statistics": profiling.summary_statistics(raw),
         "raw_preview": profiling.first_rows(raw),
     }
 

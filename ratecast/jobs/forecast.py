@@ -1,6 +1,7 @@
 """The whole forecast: from raw observations to a folder of national and state results."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,21 @@ class UnfinishedRunError(RuntimeError):
     """The outputs in a folder may stem from different runs."""
 
 
+@dataclass(frozen=True)
+class ForecastSummary:
+    """Where a run wrote its outputs and its chart data, and its record of ``outputs.EVALUATION`` as read back.
+
+    ``linear`` and ``random_forest`` hold ``rmse`` and ``r2``, the line also ``intercept`` and
+    ``coefficients``. The parabola's come highest power first. A model with too few years to fit is None.
+    """
+
+    out_dir: str
+    chart_data: str
+    linear: dict | None
+    random_forest: dict | None
+    poly2_coeffs: list[float] | None
+
+
 def run_forecast(
     spark: SparkSession,
     data_path: str,
@@ -35,13 +51,13 @@ def run_forecast(
     years: YearRange = OBSERVED,
     target_year: int = TARGET_YEAR,
     only: Collection[CsvOutput | RecordOutput] | None = None,
-) -> None:
+) -> ForecastSummary | None:
     """Write the national rates, three national forecasts, the state forecasts, chart data and metrics.
 
     The observations are reduced once to a point per state and year, and everything else is
     derived from those. Every output is replaced, so the cure for a failed run is to run again.
     The record ``run_status`` says ``complete`` only while all outputs stem from the same run,
-    which they don't after a run of ``only`` some of them.
+    which they don't after a run of ``only`` some of them. Such a run returns no summary.
     """
     rows = clean(_read_observations(spark, data_path, data_format), years)
     state_points = checkpoint(yearly_points(rows, STATE))
@@ -65,8 +81,11 @@ def run_forecast(
     options = {"start_year": start_year, "end_year": end_year, "target_year": target_year}
     outputs.RUN_STATUS.write_values(spark, {"complete": False, **options}, out_dir)
     run_together(spark, [partial(write, output) for output in chosen])
-    if len(chosen) == len(builders):
-        outputs.RUN_STATUS.write_values(spark, {"complete": True, **options}, out_dir)
+    if len(chosen) < len(builders):
+        return None
+    outputs.RUN_STATUS.write_values(spark, {"complete": True, **options}, out_dir)
+    evaluation = outputs.EVALUATION.read(spark, out_dir).first().asDict(recursive=True)
+    return ForecastSummary(out_dir, f"{out_dir}/{outputs.COMPARISON_CHART.name}", **evaluation)
 
 
 def _read_observations(spark: SparkSession, data_path: str, data_format: str) -> DataFrame:

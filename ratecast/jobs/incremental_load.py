@@ -1,7 +1,5 @@
 """State and year totals that grow as CSV files are delivered, with no file counted twice."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +8,9 @@ from ratecast.operators.csv_lines import file_headers, fingerprint, line_checksu
 from ratecast.operators.lookups import measure
 from ratecast.settings import OBSERVED, YearRange
 from ratecast.sources.batch_tables import AppendTable, KeyedTable
-from ratecast.sources.csv_folder import list_files, numbered_lines
+from ratecast.sources.csv_folder import MOST_FILES_AT_ONCE, list_files, literal_paths, numbered_lines
 from ratecast.sources.workspace import checkpoint
 
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _KEYS = ("locationabbr", "year")
 _FILE_SCHEMA = "file_id bigint, fingerprint string, status string, copy_of bigint"
 _TOTALS_SCHEMA = "locationabbr string, year int, file_count bigint, row_count bigint, total double"
@@ -42,15 +39,15 @@ class FileTotals:
         """Files, rows and mean ``rate`` per state and year."""
         return self.totals.read().selectExpr(*_KEYS, "file_count", "row_count", "total / row_count AS rate")
 
-    def load_folder(self, data_path: str) -> None:
-        """Take in the new CSV files below a folder. Those seen before are listed, but not read again."""
-        new_files = list_files(self.spark, data_path).join(self.files(), "file_id", "left_anti")
-        patterns = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in new_files.select("source_file").collect()]
-        if not patterns:
-            self._finish_last_run()
-            return
-        with numbered_lines(self.spark, patterns) as lines:
-            self.load(lines)
+    def load_folder(self, data_path: str, files_per_run: int = MOST_FILES_AT_ONCE) -> None:
+        """Take in the new CSV files below a folder, in as many runs as it takes. The others are only listed."""
+        self._finish_last_run()
+        new_files = waiting = checkpoint(list_files(self.spark, data_path).join(self.files(), "file_id", "left_anti"))
+        while (last_id := waiting.orderBy("file_id").limit(files_per_run).agg(F.max("file_id")).first()[0]) is not None:
+            paths = literal_paths(waiting.where(F.col("file_id") <= last_id).select("source_file"))
+            with numbered_lines(self.spark, paths) as lines:
+                self.load(lines)
+            waiting = new_files.where(F.col("file_id") > last_id)
 
     def load(self, lines: DataFrame) -> None:
         """Take in those files among the numbered ``lines`` whose ``file_id`` is new."""
@@ -59,7 +56,8 @@ class FileTotals:
         header_bytes = measure(headers)
         if not header_bytes:
             return
-        cells = checkpoint(self._cells(parse_lines(lines, headers, [*_KEYS, "data_value"], header_bytes=header_bytes)))
+        parsed = parse_lines(lines, headers, [*_KEYS, "data_value"], header_bytes=header_bytes)
+        cells = checkpoint(self._cells(parsed.select("*", "record.*")))
         verdicts = self._verdicts(cells.groupBy("file_id").agg(fingerprint().alias("fingerprint")))
         amounts = (
             cells.where("year IS NOT NULL")

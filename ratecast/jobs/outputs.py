@@ -25,4 +25,16 @@ EVALUATION = RecordOutput(
     "linear struct<rmse: double, r2: double, intercept: double, coefficients: array<double>>, "
     "random_forest struct<rmse: double, r2: double>, poly2_coeffs array<double>",
 )
+# The same record as flat columns.
+EVALUATION_COLUMNS = {
+    "linear_rmse": "linear.rmse",
+    "linear_r2": "linear.r2",
+    "linear_intercept": "linear.intercept",
+    "linear_slope": "linear.coefficients[0]",
+    "poly2_a": "poly2_coeffs[0]",
+    "poly2_b": "poly2_coeffs[1]",
+    "poly2_c": "poly2_coeffs[2]",
+    "forest_rmse": "random_forest.rmse",
+    "forest_r2": "random_forest.r2",
+}
 RUN_STATUS = RecordOutput("run_status", "complete boolean, start_year int, end_year int, target_year int")

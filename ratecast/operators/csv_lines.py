@@ -25,23 +25,21 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def parse_lines(
     lines: DataFrame, headers: DataFrame, columns: Sequence[str], key: str = "file_id", header_bytes: int | None = None
 ) -> DataFrame:
-    """Add ``columns`` to each line as text, taken from wherever its file's header puts them.
+    """Add to each line the struct ``record``, with ``columns`` as text from wherever its file's header puts them.
 
-    Empty and absent fields are null. ``headers`` has a row per ``key`` with the column ``names``;
-    its other columns come along, and so does the ``field_count`` of the line. ``header_bytes`` is
-    its size, if that is known already.
+    Empty and absent fields are null and surplus ones are ignored. ``headers`` has a row per ``key``
+    with the column ``names``; its other columns come along, and so does the ``field_count`` of the
+    line. ``header_bytes`` is its size, if that is known already.
     """
     positions = F.array(*(csv_text.position_of(F.col("names"), column) for column in columns))
     layouts = headers.withColumn("positions", positions).drop("names")
     matched = lookup(lines, layouts, [key], table_bytes=header_bytes)
-    split = matched.withColumn("fields", csv_text.split_fields(F.col("line_text")))
-    picked = split.selectExpr(
-        "* EXCEPT (fields, positions)",
-        "size(fields) AS field_count",
-        *(f"get(fields, positions[{index}]) AS {column}" for index, column in enumerate(columns)),
+    kept = [name for name in matched.columns if name != "positions"]
+    picked = matched.withColumn("fields", csv_text.split_fields(F.col("line_text"))).selectExpr(
+        *kept, "size(fields) AS field_count", *(f"get(fields, positions[{n}]) AS field{n}" for n in range(len(columns)))
     )
-    values = computed_once(*(csv_text.field_value(F.col(column)).alias(column) for column in columns))
-    return picked.select(*(name for name in picked.columns if name not in columns), values)
+    record = F.struct(*(csv_text.field_value(F.col(f"field{n}")).alias(name) for n, name in enumerate(columns)))
+    return picked.select(*kept, "field_count", computed_once(record.alias("record")))
 
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def validate_files(lines: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
     """Per file: the required columns it lacks, and its empty, short, long and clean lines."""
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "names")
     headers = file_headers(lines).withColumns({"missing_columns": F.array_join(absent, ","), "width": F.size("names")})
-    parsed = parse_lines(lines, headers, ["year", "data_value"])
+    parsed = parse_lines(lines, headers, ["year", "data_value"]).select("*", "record.*")
     is_record = "line_no > 1 AND line_text != ''"
     return parsed.groupBy("file_id", "missing_columns").agg(
         F.expr("count_if(line_no > 1 AND line_text = '') AS empty_lines"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from ratecast.functions import csv_text, numbers
-from ratecast.functions.columns import computed_once, named, weighted_mean
+from ratecast.functions.columns import computed_once, named
 
 
 def _per_column(frame: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
@@ -28,91 +28,60 @@ def describe_schema(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.createDataFrame(pa.table(fields)).coalesce(1)
 
 
-def value_counts(text: DataFrame) -> DataFrame:
-    """For a frame of text columns: ``column_name``, ``value`` and its number of ``copies``.
-
-    Text repeats a lot, so patterns and comparisons are far cheaper on these rows than on the
-    table. Nulls aren't counted, but every column has a null row with 0 copies.
-    """
-    values = text.unpivot([], [named(name) for name in text.columns], "column_name", "value")
-    counted = values.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count("*").alias("copies"))
-    return counted.union(describe_schema(text).selectExpr("column_name", "CAST(NULL AS STRING)", "0L"))
-
-
-def infer_schema(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From the ``value_counts`` of text ``columns``, the narrowest type that holds all values of each."""
-    return (
-        counts.groupBy("column_name")
-        .agg(F.max(csv_text.type_rank(F.col("value"))).alias("widest"), F.sum("copies").alias("filled"))
-        .select(
-            F.array_position(F.lit(list(columns)), F.col("column_name")).cast("int").alias("ordinal"),
-            "column_name",
-            csv_text.type_name(F.col("widest")).alias("inferred_type"),
-            "filled",
-        )
-    )
+def infer_schema(text: DataFrame) -> DataFrame:
+    """For each column of a frame of text: the narrowest type that holds all its values, and their number."""
+    measures = {
+        name: [
+            F.lit(ordinal).alias("ordinal"),
+            F.max(csv_text.type_rank(named(name))).alias("widest"),
+            F.count(named(name)).alias("filled"),
+        ]
+        for ordinal, name in enumerate(text.columns, start=1)
+    }
+    inferred_type = csv_text.type_name(F.col("widest")).alias("inferred_type")
+    return _per_column(text, measures).select("ordinal", "column_name", inferred_type, "filled")
 
 
-def with_inferred_types(text: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type that holds all its values. Finding the types takes one scan."""
-    types = dict(infer_schema(value_counts(text), text.columns).select("column_name", "inferred_type").collect())
-    return text.select(*(named(name).cast(types[name]).alias(name) for name in text.columns))
+def with_inferred_types(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cast text ``columns``, by default all, to the narrowest types that hold them. Finding those takes one scan."""
+    columns = frame.columns if columns is None else columns
+    if not columns:
+        return frame
+    types = dict(infer_schema(frame.select(*map(named, columns))).select("column_name", "inferred_type").collect())
+    return frame.select(*(named(name).cast(types.get(name, kind)).alias(name) for name, kind in frame.dtypes))
 
 
 def summary_statistics(frame: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation and extremes of every column.
+    """Count, mean, sample deviation and extremes of every column. Each task sends on a single row.
 
     The numeric measures cover a column's finite numbers, including those written as text, so
     that one NaN or one stray word doesn't blank them. Text columns also get their least and
     greatest value in code point order.
     """
-    texts = [named(field.name) for field in frame.schema if isinstance(field.dataType, StringType)]
-    others = [field for field in frame.schema if not isinstance(field.dataType, StringType)]
-    if not others:
-        return text_statistics(value_counts(frame))
-    typed = _per_column(frame, {field.name: _typed_statistics(field) for field in others})
-    return text_statistics(value_counts(frame.select(*texts))).unionByName(typed) if texts else typed
-
-
-def text_statistics(counts: DataFrame) -> DataFrame:
-    """The ``summary_statistics`` of text columns, from their ``value_counts``.
-
-    The deviation is taken around the mean, which is broadcast as one row per column.
-    """
-    values = counts.withColumn("number", numbers.to_finite_double(F.col("value")))
-    values = values.withColumn("weight", F.expr("IF(number IS NULL, 0, copies)"))
-    means = values.groupBy("column_name").agg(weighted_mean("number", "weight").alias("mean"))
-    return (
-        values.join(F.broadcast(means), "column_name")
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(copies) AS filled"),
-            F.expr("sum(weight) AS number_count"),
-            F.expr("max(mean) AS mean"),
-            F.expr("sqrt(try_divide(sum(weight * pow(number - mean, 2)), sum(weight) - 1)) AS stddev"),
-            F.expr("min(number) AS min_number"),
-            F.expr("max(number) AS max_number"),
-            F.expr("min(value) AS min_text"),
-            F.expr("max(value) AS max_text"),
-        )
-    )
-
-
-def _typed_statistics(field: StructField) -> list[Column]:
+    values, finite_numbers, measures = [], [], {}
+    for n, field in enumerate(frame.schema):
+        values.append(named(field.name).alias(f"value{n}"))
+        finite_numbers.append(_finite_number(field).alias(f"number{n}"))
+        is_text = isinstance(field.dataType, StringType)
+        aggregates = [
+            f"count(value{n}) AS filled",
+            f"count(number{n}) AS number_count",
+            f"avg(number{n}) AS mean",
+            f"stddev_samp(number{n}) AS stddev",
+            *(f"{end}(number{n}) AS {end}_number" for end in ("min", "max")),
+            *(f"{f'{end}(value{n})' if is_text else 'string(NULL)'} AS {end}_text" for end in ("min", "max")),
+        ]
+        measures[field.name] = list(map(F.expr, aggregates))
+    return _per_column(frame.select(*values, computed_once(*finite_numbers)), measures)
+
+
+def _finite_number(field: StructField) -> Column:
+    """A value as a double, if it is a finite number or states one."""
     column = named(field.name)
+    if isinstance(field.dataType, StringType):
+        return numbers.to_finite_double(column)
     is_numeric = isinstance(field.dataType, NumericType)
-    number = (F.when(numbers.is_finite(column), column) if is_numeric else F.lit(None)).cast("double")
-    no_text = F.lit(None).cast("string")
-    return [
-        F.count(column).alias("filled"),
-        F.count(number).alias("number_count"),
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("stddev"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        no_text.alias("min_text"),
-        no_text.alias("max_text"),
-    ]
+    return (F.when(numbers.is_finite(column), column) if is_numeric else F.lit(None)).cast("double")
 
 
 def is_missing(field: StructField) -> Column:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratecast.jobs.csv_load import load_csv_files
+from ratecast.jobs.csv_load import RATES_TABLE, load_all_columns, load_csv_files
 from ratecast.jobs.incremental_load import FileTotals
 from ratecast.operators import csv_lines
 from ratecast.plans.inputs import output_folder, restored_csv_files
-from ratecast.sources.tables import read_table
+from ratecast.sources.tables import SCHEMAS, read_table
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,13 @@ def csv_load_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
         return load_csv_files(spark, files, output_folder(spark, out_dir))["observations"]
 
 
+def csv_load_all_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load files of all layouts with all their columns, as a table that the other queries accept as their rates."""
+    with restored_csv_files(spark, data_dir) as files:
+        rates = load_all_columns(spark, files, output_folder(spark, out_dir))[RATES_TABLE]
+    return rates.select("file_id", *StructType.fromDDL(SCHEMAS["mortality_rates"]).names)
+
+
 def incremental_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the state and year totals the way they grow in operation, counting no file twice.
 

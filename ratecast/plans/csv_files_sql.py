@@ -1,6 +1,6 @@
 """The results of ``csv_files`` in DuckDB's SQL."""
 
-from ratecast.plans.inputs_sql import CSV_RECORDS, DECIMAL, INTEGER, clean, integer_of
+from ratecast.plans.inputs_sql import CSV_RECORDS, DECIMAL, INTEGER, clean, fits, integer_of, number_of, trimmed
 
 CSV_SCHEMA_INFERENCE = f"""
 WITH {CSV_RECORDS},
@@ -36,6 +36,25 @@ WITH {CSV_RECORDS}, {clean("records")}
 SELECT file_id, year, locationabbr, data_value, stratification1, topic, {integer_of("locationid")} AS locationid
 FROM clean"""
 
+
+def _field(name: str) -> str:
+    return f"nullif(fields[list_position(names, '{name}')], '')"
+
+
+def _double(name: str) -> str:
+    text = _field(name)
+    special = f"CASE WHEN {fits(text, 'NaN|-?Infinity')} THEN try_cast({trimmed(text)} AS DOUBLE) END"
+    return f"coalesce({number_of(text)}, {special}) AS {name}"
+
+
+CSV_LOAD_ALL_COLUMNS = f"""
+WITH {CSV_RECORDS}, {clean("records")}
+SELECT file_id, year, locationabbr, data_value, stratification1,
+       {_field("stratificationcategory1")} AS stratificationcategory1, topic, {integer_of("locationid")} AS locationid,
+       {", ".join(f"{_field(name)} AS {name}" for name in ("locationdesc", "data_value_unit", "data_value_footnote"))},
+       {", ".join(map(_double, ("confidence_limit_low", "confidence_limit_high", "longitude", "latitude")))}
+FROM clean"""
+
 INCREMENTAL_FILE_LOAD = f"""
 WITH {CSV_RECORDS}, {clean("records")},
 contents AS (SELECT file_id, list(line_text ORDER BY line_no) AS content FROM rate_csv_lines GROUP BY ALL)

@@ -65,21 +65,8 @@ def evaluation_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
     """In-sample metrics and coefficients of the three national models. Written as one JSON record."""
     out_dir = output_folder(spark, out_dir)
     outputs.EVALUATION.write(NationalModels(nation_of(spark, data_dir)).evaluation(), out_dir)
-    return (
-        outputs.EVALUATION.read(spark, out_dir)
-        .where("poly2_coeffs IS NOT NULL")
-        .selectExpr(
-            "linear.rmse AS linear_rmse",
-            "linear.r2 AS linear_r2",
-            "linear.intercept AS linear_intercept",
-            "linear.coefficients[0] AS linear_slope",
-            "poly2_coeffs[0] AS poly2_a",
-            "poly2_coeffs[1] AS poly2_b",
-            "poly2_coeffs[2] AS poly2_c",
-            "random_forest.rmse AS forest_rmse",
-            "random_forest.r2 AS forest_r2",
-        )
-    )
+    record = outputs.EVALUATION.read(spark, out_dir).where("poly2_coeffs IS NOT NULL")
+    return record.selectExpr(*(f"{field} AS {name}" for name, field in outputs.EVALUATION_COLUMNS.items()))
 
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

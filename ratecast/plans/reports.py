@@ -1,6 +1,10 @@
 """The two end-to-end jobs, run on the stored tables."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.jobs import outputs
 from ratecast.jobs.exploration import digest, run_exploration
@@ -17,6 +21,26 @@ def forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_forecast(spark, out_dir)
 
 
+def forecast_job_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The summary that the whole forecast returns to its caller, with the margins of the bands it wrote.
+
+    There is no row below three observed years.
+    """
+    with restored_csv_files(spark, data_dir) as files:
+        summary = run_forecast(spark, files, output_folder(spark, out_dir))
+    line, forest = (
+        output.read(spark, summary.out_dir).selectExpr(f"upper - pred AS {model}_margin")
+        for model, output in (("linear", outputs.LINEAR_FORECAST), ("forest", outputs.FOREST_FORECAST))
+    )
+    written = line.unionByName(forest, allowMissingColumns=True)
+    margins = written.agg(*(F.max(name).alias(name) for name in written.columns))
+    returned = F.from_json(F.lit(json.dumps(asdict(summary))), outputs.EVALUATION.columns)
+    record = margins.withColumn("returned", returned).select("*", "returned.*").where("poly2_coeffs IS NOT NULL")
+    metrics = [f"{field} AS {name}" for name, field in outputs.EVALUATION_COLUMNS.items()]
+    of_line = [metric for metric in metrics if metric.startswith("linear")]
+    return record.selectExpr(*of_line, "linear_margin", *metrics[len(of_line) :], "forest_margin")
+
+
 def forecast_job_rerun(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start_year: int = 2025, end_year: int = 2035
 ) -> DataFrame:

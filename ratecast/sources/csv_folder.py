@@ -1,15 +1,14 @@
 """Folders of headed CSV files whose layouts differ from file to file.
 
 Spark's reader applies one file's header to all files, which silently mixes up columns. The
-readers here take each file by its own header, in a fixed number of scans however many layouts
-there are. Large files are split among tasks as usual. Fields are read by position, so Spark's
-warning that a header "does not conform to the schema" is expected.
+readers here take each file by its own header, in one scan however many layouts there are. Large
+files are split among tasks as usual. Lines are parsed by ``operators.csv_lines``.
 
 Files under a folder called ``file_id=<n>`` are the parts, in path order, of the file with that id,
 and each repeats the header. Any other file gets a hash of its path as its id.
 """
 
-import logging
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,12 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions import csv_text
-from ratecast.operators.lookups import lookup, size_in_bytes
+from ratecast.operators.csv_lines import parse_lines
+from ratecast.operators.lookups import lookup
 from ratecast.sources.workspace import checkpoint, staged
 
-log = logging.getLogger(__name__)
-
 FEWEST_LINES_PER_PART, MOST_LINES_PER_PART = 10_000, 1_000_000
+# The most files that are named to one read.
+MOST_FILES_AT_ONCE = 10_000
+# The source that lists files, and opens none unless its last column is asked for.
+LISTING_FORMAT, LISTING_SCHEMA = "binaryFile", "path string, modificationTime timestamp, length long, content binary"
+
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 def _file_id(path: str) -> Column:
@@ -31,27 +39,40 @@ def _file_id(path: str) -> Column:
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id`` and ``source_file`` of the files below a folder. None of them is opened."""
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    listing = spark.read.format(LISTING_FORMAT).load(path, recursiveFileLookup=True)
     return listing.select(_file_id("_metadata.file_path").alias("file_id"), F.col("path").alias("source_file"))
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Lines of a text scan or stream, with their ``source_file`` and the start of their split."""
+def literal_paths(paths: DataFrame) -> list[str]:
+    """A short column of paths, as patterns that match exactly those files."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in paths.collect()]
+
+
+def _located_lines(spark: SparkSession, paths: str | list[str], condition: str = "true") -> DataFrame:
+    """The lines that meet a condition, with their ``source_file`` and the start of their split."""
+    text = spark.read.text(paths, recursiveFileLookup=True).where(condition)
     return text.selectExpr(
         "_metadata.file_path AS source_file", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
-def find_headers(lines: DataFrame) -> DataFrame:
-    """``source_file``, ``file_id`` and column ``names`` of each file, from ``locate_lines``."""
-    first_lines = (
-        lines.where("split_start = 0 AND line_text != ''")
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("source_file")
-        .agg(F.min_by("line_text", "read_order").alias("header"))
-    )
-    names = csv_text.column_names(F.col("header"))
-    return checkpoint(first_lines.select("source_file", _file_id("source_file").alias("file_id"), names.alias("names")))
+def _first_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The first line with text of each file. Every file gets a task, which stops reading after that line.
+
+    Spark plans ``limit`` as a limit in each task below one over all tasks. Only the first is wanted,
+    and the DataFrame API has no name for it. The scan's settings stay in a copy of the session.
+    """
+    scanning = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _TASK_PER_FILE)
+    in_each_task = _located_lines(scanning, paths, "value != ''").limit(1)._jdf.logicalPlan().child()
+    lines = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, in_each_task), spark)
+    return lines.where("split_start = 0")
+
+
+def find_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``source_file``, ``file_id``, ``header`` and column ``names`` of each file."""
+    headers = _first_lines(spark, paths).selectExpr("source_file", "line_text AS header").hint("rebalance")
+    described = {"file_id": _file_id("source_file"), "names": csv_text.column_names(F.col("header"))}
+    return checkpoint(headers.withColumns(described))
 
 
 def _all_column_names(headers: DataFrame) -> list[str]:
@@ -61,38 +82,25 @@ def _all_column_names(headers: DataFrame) -> list[str]:
     return [name for _, name in sorted(earliest.select("position", "name").collect())]
 
 
-def read_csv_folder(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, with_origin: bool = False
+def read_csv_lines(
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str], further_columns: bool = False
 ) -> DataFrame:
-    """Read a CSV file, or all below a folder, as text ``columns``; by default all that any file has.
+    """Every line with text: its ``file_id``, ``source_file``, ``line_text`` and ``record``, and ``is_header``.
 
-    Names match in any case. Empty and absent fields are null and surplus ones are ignored, up to
-    Spark's limit of 20,480 fields in a line. ``with_origin`` adds each record's ``file_id`` and ``source_file``.
+    The record has ``columns``, and with ``further_columns`` all others that any header names. Names
+    match in any case. ``is_header`` is also true where a later line repeats the header.
     """
-    headers = find_headers(locate_lines(spark.read.text(path, recursiveFileLookup=True)))
-    columns = _all_column_names(headers) if columns is None else columns
-    positions = {f"position{n}": csv_text.position_of(F.col("names"), name) for n, name in enumerate(columns)}
-    layouts = headers.withColumns(positions).drop("names")
-    layouts_bytes, *positions_in_use = layouts.agg(size_in_bytes(), *map(F.collect_set, positions)).first()
-    if absent := [name for name, used in zip(columns, positions_in_use) if -1 in used]:
-        log.info("Some files in %s lack these columns, which are read as null there: %s.", path, ", ".join(absent))
-
-    # One field more than is ever selected keeps the parser in its pruning mode, in which short and
-    # long records are ordinary and don't raise an exception each.
-    width = max((position for used in positions_in_use for position in used), default=0) + 2
-    fields = spark.read.csv(
-        path, ", ".join(f"field{n} string" for n in range(width)), header=True, escape='"', recursiveFileLookup=True
-    ).withColumn("source_file", F.col("_metadata.file_path"))
-
-    picked = [_field_at(*choice).alias(name) for name, *choice in zip(columns, positions, positions_in_use)]
-    origin = ["file_id", "source_file"] if with_origin else []
-    return lookup(fields, layouts, ["source_file"], table_bytes=layouts_bytes).select(*origin, *picked)
+    headers = find_headers(spark, paths)
+    if further_columns:
+        columns = list(dict.fromkeys([*columns, *_all_column_names(headers)]))
+    lines = parse_lines(_located_lines(spark, paths, "value != ''"), headers, columns, key="source_file")
+    return lines.selectExpr("file_id", "source_file", "line_text", "record", "line_text = header AS is_header")
 
 
-def _field_at(position: str, in_use: Sequence[int]) -> Column:
-    """The field that a column of positions points to. Only those ``in_use`` are named, so only they are parsed."""
-    cases = "".join(f" WHEN {n} THEN field{n}" for n in sorted(in_use) if n >= 0)
-    return F.expr(f"CASE {position} WHEN -1 THEN CAST(NULL AS STRING){cases} END")
+def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a CSV file, or all below a folder, as text ``columns``; by default all that any file has."""
+    lines = read_csv_lines(spark, path, columns or (), further_columns=columns is None)
+    return lines.where("NOT is_header").select("record.*")
 
 
 @contextmanager
@@ -102,7 +110,7 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> Iterator[Data
     A line's number is its place within its split plus the lines of the splits before, so no task
     has to see a whole file.
     """
-    located = locate_lines(spark.read.text(paths, recursiveFileLookup=True))
+    located = _located_lines(spark, paths)
     in_file = Window.partitionBy("file_id").orderBy("source_file", "split_start")
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_file) > 1)
     with staged(located.withColumn("read_order", F.monotonically_increasing_id())) as lines:

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "mortality_rates": (
@@ -30,5 +31,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table to its declared schema, which spares Spark a job to discover it."""
+    """Read a table to its declared schema, which spares Spark a job to discover it.
+
+    Only the rates may be stored with other types, as they are after a load of CSV files.
+    """
+    if name == "mortality_rates":
+        return spark.read.parquet(table_path(data_dir, name)).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -8,7 +8,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ratecast.sources.csv_folder import write_csv_files
+from ratecast.session import shuffle_partitions
+from ratecast.sources.csv_folder import LISTING_FORMAT, LISTING_SCHEMA, write_csv_files
 from ratecast.sources.folders import folder_bytes, make_folder, matching_paths, move_folder
 from ratecast.sources.workspace import scratch_folder
 from ratecast.streaming.runner import StreamJob, StreamOptions, watch_folder
@@ -31,14 +32,14 @@ def backfill_csv_files(job: StreamJob, lines: DataFrame, delivery: Column) -> Da
     spark = lines.sparkSession
     with scratch_folder(spark, "backfill") as folder:
         write_csv_files(lines.withColumn("delivery", delivery), f"{folder}/waiting", grouped_by=["delivery"])
-        _deliver(spark, job, folder, "value string", "text")
+        _deliver(spark, job, folder, LISTING_SCHEMA, LISTING_FORMAT)
     return job.read()
 
 
 def _deliver(spark: SparkSession, job: StreamJob, folder: str, schema: str, file_format: str) -> None:
     """Move the waiting deliveries into a watched folder one by one, and let the job catch up after each."""
     needed = math.ceil(folder_bytes(spark, f"{folder}/waiting") / BYTES_PER_STATE_PARTITION)
-    options = StreamOptions(state_partitions=min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    options = StreamOptions(state_partitions=min(needed, shuffle_partitions(spark)))
     watched = f"{folder}/arrived"
     make_folder(spark, watched)
     for path in sorted(matching_paths(spark, f"{folder}/waiting/delivery=*"), key=_delivery_number):

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.jobs.csv_load import LOADED_COLUMNS, OBSERVATION_SCHEMA, typed_observations
-from ratecast.operators.csv_lines import parse_lines
 from ratecast.settings import OBSERVED, YearRange
 from ratecast.sources.batch_tables import AppendTable
-from ratecast.sources.csv_folder import find_headers, locate_lines
+from ratecast.sources.csv_folder import literal_paths, read_csv_lines
 from ratecast.streaming import runner
 from ratecast.streaming.runner import StreamOptions
 
@@ -15,8 +14,8 @@ from ratecast.streaming.runner import StreamOptions
 class CsvIngest:
     """Appends the clean rows of arriving CSV files to a table, each exactly once.
 
-    The files are streamed as text, since each may have its own layout. A file always lies within
-    one batch, so its header is at hand when its lines are parsed.
+    Each file may have its own layout, so the stream only names the files, a bounded number at a time.
+    They are then read like any other folder of extracts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: YearRange = OBSERVED):
@@ -25,14 +24,15 @@ class CsvIngest:
         self.years = years
 
     def start(self, stream: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """Start or resume on a stream of text files."""
-        writer = locate_lines(stream).writeStream.foreachBatch(self._append)
+        """Start or resume on a stream in the ``LISTING_FORMAT``."""
+        writer = stream.select("path").writeStream.foreachBatch(self._append)
         return runner.start(stream.sparkSession, writer, self.folder, options)
 
     def read(self) -> DataFrame:
         """The typed observations loaded so far."""
         return self.table.read().drop("batch")
 
-    def _append(self, lines: DataFrame, batch: int) -> None:
-        records = parse_lines(lines, find_headers(lines), LOADED_COLUMNS, key="source_file")
-        self.table.append(typed_observations(records, self.years), batch)
+    def _append(self, paths: DataFrame, batch: int) -> None:
+        if files := literal_paths(paths):
+            lines = read_csv_lines(paths.sparkSession, files, LOADED_COLUMNS)
+            self.table.append(typed_observations(lines, self.years), batch)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratecast.session import session_settings
+from ratecast.sources.csv_folder import LISTING_FORMAT, MOST_FILES_AT_ONCE
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_BACKED_STATE = {
@@ -44,9 +45,12 @@ def watch_folder(
 ) -> DataFrame:
     """The files arriving below a folder, as a stream. A backlog is taken ``batch_bytes`` at a time.
 
-    Files must appear whole, by being moved in. None is ignored for having an old timestamp.
+    A stream that only lists the files takes a fixed number of them instead. Files must appear whole,
+    by being moved in. None is ignored for having an old timestamp.
     """
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    listing = file_format == LISTING_FORMAT
+    limit = {"maxFilesPerTrigger": MOST_FILES_AT_ONCE} if listing else {"maxBytesPerTrigger": batch_bytes}
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit}
     return spark.readStream.format(file_format).schema(schema).options(**options).load(folder)
 
 

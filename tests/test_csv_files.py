@@ -1,16 +1,20 @@
 """Reading, checking and loading CSV files. All files are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 
-from ratecast.jobs.csv_load import check_csv_files, load_csv_files
+from ratecast.jobs.csv_load import RATES_TABLE, check_csv_files, load_all_columns, load_csv_files
+from ratecast.jobs.exploration import run_exploration
+from ratecast.jobs.forecast import run_forecast
 from ratecast.jobs.incremental_load import FileTotals
 from ratecast.operators import lookups
 from ratecast.operators.profiling import describe_schema, with_inferred_types
+from ratecast.plans.catalog import QUERIES
 from ratecast.session import session_settings
 from ratecast.sources.batch_tables import KeyedTable
-from ratecast.sources.csv_folder import numbered_lines, read_csv_folder, write_csv_files
+from ratecast.sources.csv_folder import find_headers, numbered_lines, read_csv_folder, write_csv_files
 from ratecast.sources.sinks import CsvOutput
 from ratecast.sources.tables import SCHEMAS
 from tests import made_up_tables
@@ -105,6 +109,52 @@ def test_load_replaces_the_table_and_quarantines_the_rest(spark, tmp_path):
     ]
 
 
+def test_every_record_is_loaded_or_quarantined_whole_however_wide(spark, tmp_path):
+    rejects = ["   ", "2011,AA,~,extra,fields", HEADER.strip()]
+    lines = [HEADER.strip(), "2010,AA,1" + "," * 21_000, "", *rejects, "2011,AA,3"]
+    folder = write_files(tmp_path / "in", {"a.csv": "\n".join(lines)})
+    tables = load_csv_files(spark, folder, f"{tmp_path}/load")
+    assert rows_of(tables["quarantine"].select("line_text")) == sorted(zip(rejects))
+    checked = check_csv_files(spark, folder, f"{tmp_path}/check")["validation"].first()
+    assert tables["observations"].count() == checked.records - len(rejects) == 2
+    assert run_forecast(spark, folder, f"{tmp_path}/forecast").linear["coefficients"] == [2]
+    assert run_exploration(spark, folder, f"{tmp_path}/report")["years"].count() == 2
+
+
+def test_the_header_of_a_large_file_is_found_without_reading_to_its_end(spark, tmp_path):
+    body = random.Random(1).randbytes(2**20).hex("\n", 500)
+    for name in ("year", "topic"):
+        # The end of each archive is cut off on purpose, so that reading that far would fail.
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(f"\n{name}\n{body}".encode(), 1)[:-99])
+    write_files(tmp_path, {"plain.csv": f"note\n{body}", "small.csv": "data_value\n1"})
+    with session_settings(spark, SMALL_SPLITS):
+        headers = find_headers(spark, str(tmp_path))
+    assert rows_of(headers.select("header")) == sorted(zip(["year", "topic", "note", "data_value"]))
+
+
+def test_a_load_of_all_columns_types_them_and_feeds_the_queries(spark, tmp_path):
+    files = {
+        "file_id=1/a.csv": "Year,Data_Value,Longitude,Latitude,Beds,File_ID\n2010,5, 7.5 ,2.5,12,x\n2009,5,,,many,\n",
+        "file_id=2/b.csv": "Latitude,Data_Value,Year,Share\nnan,1e1,2011,.5\n",
+    }
+    out_dir = f"{tmp_path}/out"
+    rates = load_all_columns(spark, write_files(tmp_path / "in", files), out_dir)[RATES_TABLE]
+    further = rates.select("file_id", "_file_id", "beds", "share", "latitude")
+    assert [kind for _, kind in further.dtypes] == ["bigint", "string", "int", "double", "double"]
+    assert rows_of(further) == [(1, "x", 12, None, 2.5), (2, None, None, 0.5, None)]
+    cells = QUERIES["geographic_distribution"](spark, out_dir)
+    assert rows_of(cells.select("cell_lon", "cell_lat", "mean_rate")) == [(7, 2, 5.0), (None, None, 10.0)]
+    assert QUERIES["sampled_yearly_rates"](spark, out_dir).count() == 2
+
+
+def test_new_files_are_taken_a_bounded_number_at_a_time(spark, tmp_path):
+    files = {f"file_id={n}/a.csv": HEADER + f"2010,AA,{n}\n" for n in range(1, 4)} | {"file_id=4/empty.csv": ""}
+    totals = FileTotals(spark, str(tmp_path / "store"))
+    totals.load_folder(write_files(tmp_path / "in", files), files_per_run=2)
+    assert rows_of(totals.files().select("file_id", "run")) == [(1, 1), (2, 1), (3, 2)]
+    assert rows_of(totals.rates()) == [("AA", 2010, 3, 3, 2.0)]
+
+
 def test_totals_take_new_files_once_and_skip_copies(spark, tmp_path):
     first, other_order = HEADER + "2010,AA,10\n2010,AA,20\n", HEADER + "2010,AA,20\n2010,AA,10\n"
     totals = FileTotals(spark, str(tmp_path / "store"))

@@ -17,7 +17,7 @@ from ratecast.sources.sinks import CsvOutput
 from ratecast.sources.tables import SCHEMAS, read_table, table_path
 from tests import made_up_tables
 from tests.made_up_tables import message
-from tests.support import Stopped, frame, rows_of, stop_at, write_files, written_lines
+from tests.support import Stopped, assert_same_rows, frame, rows_of, stop_at, write_files, written_lines
 
 # Small enough to check by hand. AK has one year, AZ two rows, and the last five rows are unusable or unnamed.
 EXTRACT = """Year,LocationAbbr,Data_Value,Stratification1
@@ -84,7 +84,8 @@ def test_forecast_command_writes_the_values_worked_out_by_hand(spark, extract, t
     assert len(written_lines(out / "forecast_comparison")) == 1 + 3 + 3 * 10
 
     summary = json.loads(*written_lines(out / "evaluation_summary"))
-    assert summary == json.loads(capsys.readouterr().out)
+    places = {"out_dir": str(out), "chart_data": str(out / "forecast_comparison")}
+    assert places | summary == json.loads(capsys.readouterr().out)
     assert list(summary) == ["linear", "random_forest", "poly2_coeffs"]
     line_fit = summary["linear"]
     assert [line_fit["rmse"], line_fit["r2"]] == pytest.approx([6.453752, 0.969605])
@@ -205,6 +206,33 @@ def test_late_messages_undo_neither_a_value_nor_a_withdrawal(spark, tmp_path):
     assert rows_of(store.quarantine.read().select("revision_id", "reason")) == [(7, "value_unusable")]
 
 
+def test_a_known_batch_number_is_refused_for_other_messages(spark, tmp_path):
+    store = ForecastStore(spark, str(tmp_path))
+    store.start(published(spark, {(1, 2015): 10}))
+    assert store.refresh(feed(spark, message(1, MAY, "11"))) == 1
+    with pytest.raises(ValueError, match="other messages"):
+        store.refresh(feed(spark, message(1, MAY, "12")), 1)
+
+
+@pytest.mark.parametrize("name", ["merge_revisions", "refresh_series_forecasts"])
+def test_a_grown_feed_in_a_used_folder_gives_what_a_fresh_run_gives(spark, tmp_path, name):
+    tables = made_up_tables.awkward()
+    early = [row for row in tables["rate_revisions"] if row["received_at"].year <= 2021]
+
+    def run(messages: list[dict], folder: str) -> tuple:
+        (tmp_path / str(len(messages))).mkdir(exist_ok=True)
+        data_dir = made_up_tables.write_tables(tmp_path / str(len(messages)), tables | {"rate_revisions": messages})
+        result = QUERIES[name](spark, data_dir, f"{tmp_path}/{folder}").toArrow()
+        return result, RateStore(spark, f"{tmp_path}/{folder}").quarantine.read().toArrow()
+
+    run(early, "used")
+    grown, files = run(tables["rate_revisions"], "used"), set(tmp_path.glob("used/**"))
+    for other in (run(tables["rate_revisions"], "used"), run(tables["rate_revisions"], "fresh")):
+        for found, expected in zip(grown, other):
+            assert_same_rows(found, expected)
+    assert set(tmp_path.glob("used/**")) == files
+
+
 def test_refresh_writes_only_touched_series_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     store = ForecastStore(spark, str(tmp_path), target_year=2016)
     store.start(published(spark, {(county, year): 10 for county in (1, 2, 3) for year in (2014, 2015)}))

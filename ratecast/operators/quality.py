@@ -6,22 +6,17 @@ from pyspark.sql import functions as F
 from ratecast.functions.columns import all_present
 from ratecast.operators.cleaning import is_clean
 from ratecast.operators.forecasts import each_year
-from ratecast.operators.lookups import lookup
 from ratecast.operators.series import series_points, yearly_series
 from ratecast.settings import FIGURE, MIN_ROWS, OBSERVED, YearRange
-from ratecast.sources.workspace import checkpoint
 
 
 def repeated_figures(rows: DataFrame) -> DataFrame:
     """Figures that are published more than once; one distinct value means mere copies.
 
-    Few figures are repeated, so they are found first by a shuffle of nothing but hashes, and only
-    their rows are compared. A hash that two figures share merely lets both take part.
+    One scan is grouped by figure and value and then by figure, so copies shrink before they move.
     """
-    figures = rows.where(all_present(FIGURE)).select(*FIGURE, "data_value", F.xxhash64(*FIGURE).alias("figure_hash"))
-    repeated_hashes = checkpoint(figures.groupBy("figure_hash").count().where("count >= 2").drop("count"))
     return (
-        lookup(figures, repeated_hashes, ["figure_hash"])
+        rows.where(all_present(FIGURE))
         .groupBy(*FIGURE)
         .agg(
             F.count("*").alias("row_count"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.jobs.repair import repair_rates
 from ratecast.operators import cleaning, quality
 from ratecast.plans.inputs import clean_rows, output_folder
 from ratecast.sources.sinks import publish_table
@@ -21,6 +22,12 @@ def rejected_rates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return quarantine.groupBy("locationabbr", "reason").agg(F.count("*").alias("row_count"))
 
 
+def rate_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend misspelt labels and stray state codes, merge repeats, and write one rate per figure."""
+    rates, state_codes = (read_table(spark, data_dir, name) for name in ("mortality_rates", "state_codes"))
+    return repair_rates(rates, state_codes, output_folder(spark, out_dir))["repaired_rates"]
+
+
 def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures that were published more than once and so weigh extra in every mean."""
     return quality.repeated_figures(clean_rows(spark, data_dir))

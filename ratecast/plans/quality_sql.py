@@ -47,3 +47,25 @@ SELECT locationabbr, state_name IS NOT NULL AS known, row_count, year_count,
        CASE WHEN locationabbr IS NULL THEN 'no_state' WHEN row_count < 3 THEN 'too_few_rows'
             WHEN year_count < 2 THEN 'too_few_years' ELSE 'eligible' END AS status
 FROM counted LEFT JOIN state_codes USING (locationabbr)"""
+
+
+def _gist(text: str) -> str:
+    squeezed = f"regexp_replace(replace({text}, chr(8211), '-'), '[ \\t-\\r\\xA0]', '', 'g')"
+    return f"translate({squeezed}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _spellings(label: str) -> str:
+    order = f"PARTITION BY {_gist(label)} ORDER BY count(*) DESC, {label}"
+    return f"(SELECT {label}, first({label}) OVER ({order}) AS right_{label} FROM used GROUP BY {label})"
+
+
+RATE_REPAIR_JOB = f"""
+WITH {clean()}, used AS (FROM clean WHERE {present(FIGURE)}),
+codes AS (SELECT {_gist("locationabbr")} AS gist, min(locationabbr) AS code FROM state_codes GROUP BY ALL),
+states AS (
+    SELECT locationid, code FROM used JOIN codes ON {_gist("locationabbr")} = gist GROUP BY locationid, code
+    QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY count(*) DESC, code) = 1)
+SELECT locationid, right_topic AS topic, right_stratification1 AS stratification1, year, code AS locationabbr,
+       avg(DISTINCT data_value) AS rate, count(*) AS row_count
+FROM used JOIN {_spellings("topic")} USING (topic) JOIN {_spellings("stratification1")} USING (stratification1)
+LEFT JOIN states USING (locationid) GROUP BY ALL"""

@@ -8,7 +8,7 @@ from ratecast.functions.columns import all_present, weighted_mean
 from ratecast.operators.averages import group_means
 from ratecast.settings import COUNTY_AND_CAUSE, NEGLIGIBLE
 
-_ON_THE_MAP = "abs(longitude) <= 180 AND abs(latitude) <= 90"
+ON_THE_MAP = "abs(longitude) <= 180 AND abs(latitude) <= 90"
 AROUND = tuple((dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1))
 
 
@@ -17,7 +17,7 @@ def cell_distribution(rows: DataFrame) -> DataFrame:
 
     A position of 0, 0 is a placeholder, not a place.
     """
-    located = f"{_ON_THE_MAP} AND NOT (longitude = 0 AND latitude = 0)"
+    located = f"{ON_THE_MAP} AND NOT (longitude = 0 AND latitude = 0)"
     by_county = rows.groupBy(
         F.expr(f"IF({located}, CAST(floor(longitude) AS INT), NULL) AS cell_lon"),
         F.expr(f"IF({located}, CAST(floor(latitude) AS INT), NULL) AS cell_lat"),
@@ -39,7 +39,7 @@ def cell_distribution(rows: DataFrame) -> DataFrame:
 
 def county_cells(counties: DataFrame, cells_per_degree: int) -> DataFrame:
     """The grid cell, ``cell_x`` and ``cell_y``, of every county that lies on the map."""
-    return counties.where(_ON_THE_MAP).selectExpr(
+    return counties.where(ON_THE_MAP).selectExpr(
         "locationid",
         f"CAST(floor({cells_per_degree} * longitude) AS INT) AS cell_x",
         f"CAST(floor({cells_per_degree} * latitude) AS INT) AS cell_y",

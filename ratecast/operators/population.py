@@ -6,7 +6,7 @@ multiply rows nor pile up in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import all_present, weighted_mean
@@ -68,22 +68,35 @@ def standardized_rates(
     """Each area's rate per cause and year with its own mix of the strata of a category, and with a standard mix.
 
     The standard is the nation's population in the first year. Under it an area doesn't look worse
-    just for being older, or for ageing. Only rows that cover equally many ``strata`` are comparable.
+    just for being older, or for ageing. ``covered_share`` is the part of the standard whose strata
+    have a rate. Unless all have, ``standardized_rate`` is null, since it couldn't be compared.
+    A stratum belongs to the category if most of its rows say so.
     """
+    in_category = F.col("stratificationcategory1") == category
+    votes = rows.groupBy("stratification1").agg(F.avg(in_category.cast("int")).alias("share_in_category"))
+    whole_standard = Window.partitionBy()
     standard = (
         population_series(population, YearRange(years.first, years.first))
         .groupBy("stratification1")
-        .agg(F.try_sum(F.col("populations")[0]).alias("standard_population"))
+        .agg(F.expr("sum(CAST(populations[0] AS DOUBLE)) AS people"))
+        .join(votes.where("share_in_category > 0.5"), "stratification1", "left_semi")
+        .select(
+            "stratification1",
+            (F.col("people") / F.sum("people").over(whole_standard)).alias("standard_share"),
+            F.count("*").over(whole_standard).alias("standard_strata"),
+        )
     )
+    is_complete = F.count("*") == F.max("standard_strata")
     return (
-        weighted_rates(rows.where(F.col("stratificationcategory1") == category), population, within, years)
+        weighted_rates(rows.where(in_category), population, within, years)
         .join(standard, "stratification1")
         .groupBy(*within, "topic", "year")
         .agg(
             F.count("*").alias("strata"),
+            F.sum("standard_share").alias("covered_share"),
             F.try_sum("population").alias("population"),
             weighted_mean("weighted_rate", "population").alias("crude_rate"),
-            weighted_mean("weighted_rate", "standard_population").alias("standardized_rate"),
+            F.when(is_complete, weighted_mean("weighted_rate", "standard_share")).alias("standardized_rate"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecast.operators import averages, geography, population
+from ratecast.operators import averages, geography, neighbours, population
 from ratecast.operators.series import yearly_points
 from ratecast.plans.inputs import clean_rows, points_of, whole_population_rows
 from ratecast.settings import STATE
@@ -74,3 +74,8 @@ def high_rate_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cause, the contiguous areas of half-degree cells whose overall rate is above average."""
     cells = geography.high_cells(whole_population_rows(spark, data_dir), read_table(spark, data_dir, "counties"))
     return geography.contiguous_areas(cells)
+
+
+def county_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's overall rate per cause, smoothed with its eight nearest counties and scored against chance."""
+    return neighbours.hot_spots(whole_population_rows(spark, data_dir), read_table(spark, data_dir, "counties"))

@@ -68,13 +68,21 @@ WITH {clean()}, by_age AS (FROM clean WHERE stratificationcategory1 = 'Age group
 weights AS (
     SELECT locationid, year, stratification1, max(population) AS weight FROM county_population
     GROUP BY ALL HAVING weight > 0),
-standard AS (SELECT stratification1, sum(weight) AS standard FROM weights WHERE year = 2010 GROUP BY ALL),
+ages AS (
+    SELECT stratification1 FROM clean GROUP BY ALL
+    HAVING 2 * count(*) FILTER (stratificationcategory1 = 'Age group') > count(stratificationcategory1)),
+standard AS (
+    SELECT stratification1, sum(weight) AS standard FROM weights JOIN ages USING (stratification1)
+    WHERE year = 2010 GROUP BY ALL),
 groups AS (
     SELECT locationabbr, topic, year, stratification1, sum(weight) AS people, sum(rate * weight) AS deaths
     FROM points JOIN weights USING (locationid, year, stratification1) GROUP BY ALL)
-SELECT locationabbr, topic, year, count(*) AS strata, sum(people)::BIGINT AS population,
-       sum(deaths) / sum(people) AS crude_rate, sum(deaths / people * standard) / sum(standard) AS standardized_rate
-FROM groups JOIN standard USING (stratification1) GROUP BY ALL"""
+SELECT locationabbr, topic, year, count(*) AS strata,
+       sum(standard) / (SELECT sum(standard) FROM standard) AS covered_share,
+       sum(people)::BIGINT AS population, sum(deaths) / sum(people) AS crude_rate,
+       CASE WHEN count(*) = (SELECT count(*) FROM standard)
+            THEN sum(deaths / people * standard) / sum(standard) END AS standardized_rate
+FROM groups JOIN standard USING (stratification1) GROUP BY locationabbr, topic, year"""
 
 GEOGRAPHIC_DISTRIBUTION = f"""
 WITH {clean()}
@@ -110,3 +118,23 @@ labelled AS (SELECT topic, cell_x, cell_y, min([from_x, from_y]) AS area FROM re
 SELECT topic, cell_x, cell_y, mean_rate, area[1] AS area_x, area[2] AS area_y,
        count(*) OVER (PARTITION BY topic, area) AS area_cells
 FROM high JOIN labelled USING (topic, cell_x, cell_y)"""
+
+COUNTY_HOT_SPOTS = f"""
+WITH {clean()},
+located AS (
+    SELECT topic, locationid, avg(data_value) AS rate, radians(c.longitude) AS east, radians(c.latitude) AS north
+    FROM clean JOIN counties c USING (locationid)
+    WHERE stratification1 = 'Overall' AND topic IS NOT NULL
+      AND isfinite(c.longitude + c.latitude) AND abs(c.longitude) <= 180 AND abs(c.latitude) <= 90
+    GROUP BY ALL),
+members AS (
+    SELECT topic, a.locationid, a.rate, b.rate AS other_rate,
+           2 * 6371 * asin(least(1, sqrt(
+               sin((a.north - b.north) / 2) ^ 2 + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ^ 2))) AS km
+    FROM located a JOIN located b USING (topic)
+    QUALIFY row_number() OVER (
+        PARTITION BY topic, a.locationid ORDER BY a.locationid != b.locationid, round(km, 6), b.locationid) <= 9),
+causes AS (SELECT topic, count(*) AS n, avg(rate) AS mean, stddev_pop(rate) AS sd FROM located GROUP BY ALL)
+SELECT topic, locationid, rate, max(km) AS radius_km, avg(other_rate) AS local_rate,
+       CASE WHEN n >= 10 AND sd >= 0.0001 THEN (local_rate - mean) / (sd * sqrt((n - 9) / (9 * n - 9))) END AS z_score
+FROM members JOIN causes USING (topic) GROUP BY topic, locationid, rate, n, mean, sd"""

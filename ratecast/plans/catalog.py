@@ -16,10 +16,24 @@ from ratecast.plans import (
     quality,
     reports,
     revisions,
+    series_trends,
     streams,
 )
 
-MODULES = (reports, csv_files, quality, profiles, averages, national, forecasts, backtests, models, revisions, streams)
+MODULES = (
+    reports,
+    csv_files,
+    quality,
+    profiles,
+    averages,
+    national,
+    forecasts,
+    series_trends,
+    backtests,
+    models,
+    revisions,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query

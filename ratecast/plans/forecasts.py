@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.jobs import outputs, requests
-from ratecast.operators import forecasts, intervals, population, series
+from ratecast.operators import forecasts, intervals, population, reconciliation, series
 from ratecast.operators.trends import fit_series, model_name
 from ratecast.plans.inputs import clean_rows, output_folder, points_of, series_of, whole_population_rows
 from ratecast.settings import CAUSE_AND_STRATUM, COUNTY_AND_CAUSE, SERIES, STATE, TREND_MODELS
@@ -73,6 +73,11 @@ def bottom_up_state_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.bottom_up_forecast(clean_rows(spark, data_dir), counties, people)
 
 
+def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county, state and national lines at 2030, changed as little as possible so that the levels agree."""
+    return reconciliation.reconciled_forecasts(clean_rows(spark, data_dir), read_table(spark, data_dir, "counties"))
+
+
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years missing inside each county series, interpolated from the years around them."""
     return series.fill_gaps(series_of(spark, data_dir, SERIES), SERIES)

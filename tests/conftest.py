@@ -4,12 +4,15 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from ratecast.plans import inputs_sql
 from ratecast.session import create_session
+from ratecast.settings import SERIES
 from tests import made_up_tables
 from tests.results import Results
-from tests.support import connect
+from tests.support import connect, stored_frames
 
 BUILT_TABLES = {"awkward": made_up_tables.awkward, "sparse": made_up_tables.sparse, "empty": dict}
 
@@ -68,12 +71,24 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="session")
+def rows(duck) -> pd.DataFrame:
+    """The clean rows of ``data_dir``."""
+    return duck.sql(f"WITH {inputs_sql.clean()} FROM clean").df()
+
+
+@pytest.fixture(scope="session")
+def points(rows) -> pd.DataFrame:
+    """The yearly means of its county series."""
+    return rows.groupby([*SERIES, "year"], as_index=False).agg(rate=("data_value", "mean"))
+
+
 @pytest.fixture(scope="session")
 def results(request, spark, data_dir, tmp_path_factory):
     """The results on ``data_dir`` of the queries that the selected tests are marked with."""
     marks = [mark for test in request.session.items for mark in test.iter_markers("queries")]
-    with ThreadPoolExecutor(6) as pool:
-        running = Results(spark, data_dir, tmp_path_factory.mktemp("outputs"), pool)
+    with ThreadPoolExecutor(6) as pool, stored_frames() as steps:
+        running = Results(spark, data_dir, tmp_path_factory.mktemp("outputs"), pool, steps)
         for mark in marks:
             running.start(*mark.args, **mark.kwargs)
         yield running

@@ -1,12 +1,12 @@
 """One run of each query per set of tables, shared by all tests."""
 
 import inspect
-from concurrent.futures import Executor, Future
+from concurrent.futures import Executor, Future, wait
 from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import lookups
 from ratecast.plans.catalog import QUERIES
@@ -27,13 +27,13 @@ LAYOUTS = {
 class Results:
     """Runs queries side by side, since on small tables each mostly waits for its own planning."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: Path, pool: Executor):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: Path, pool: Executor, steps: list[DataFrame]):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = folder
         self.pool = pool
         self.runs: dict[tuple[str, str], Future[pa.Table]] = {}
-        self.plans: dict[str, str] = {}
+        self.steps = steps
 
     def start(self, *names: str, twice: bool = False) -> None:
         """Start the queries that aren't running yet; ``twice`` runs them in the other layout too."""
@@ -55,10 +55,10 @@ class Results:
         assert_same_rows(self.runs[name, "other"].result(), self.arrow(name))
         return self.pandas(name)
 
-    def plan(self, name: str) -> str:
-        """The physical plan of a query's last step."""
-        self.arrow(name)
-        return self.plans[name]
+    def plans(self) -> list[str]:
+        """The physical plans of all results, and of every step that was written or checkpointed on the way."""
+        wait(self.runs.values())
+        return [physical_plan(step) for step in self.steps]
 
     def out_dir(self, name: str, layout: str = "usual") -> Path:
         """Where a query writes its outputs."""
@@ -71,5 +71,5 @@ class Results:
         writes = "out_dir" in inspect.signature(QUERIES[name]).parameters
         options = {"out_dir": str(self.out_dir(name, layout))} if writes else {}
         result = QUERIES[name](session, self.data_dir, **options)
-        self.plans[name] = physical_plan(result)
+        self.steps.append(result)
         return result.toArrow()

@@ -1,13 +1,16 @@
 """Helpers for building small frames and comparing results."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from ratecast.sources.tables import SCHEMAS, table_path
 
@@ -84,6 +87,19 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stored_frames() -> Iterator[list[DataFrame]]:
+    """A list that gains every frame which is written or checkpointed during a block."""
+    frames = []
+
+    def noting(method):
+        return lambda stored, *args: frames.append(stored) or method(stored, *args)
+
+    replacements = {"write": property(noting(ClassicFrame.write.fget)), "checkpoint": noting(ClassicFrame.checkpoint)}
+    with patch.multiple(ClassicFrame, **replacements):
+        yield frames
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

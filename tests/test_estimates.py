@@ -8,13 +8,22 @@ import numpy as np
 import pytest
 
 from ratecast.jobs.forest_training import run_holdout, run_outlook
-from ratecast.models import bootstrap, exponential, group_forests, mix_index, robust, withheld
+from ratecast.models import (
+    bootstrap,
+    exponential,
+    group_forests,
+    mix_index,
+    pooled_forest,
+    pooled_linear,
+    robust,
+    withheld,
+)
 from ratecast.models.clusters import cluster_trends
 from ratecast.models.pooled_forest import Candidate
 from ratecast.operators import geography, intervals
 from ratecast.operators.series import yearly_series
 from ratecast.operators.trends import fit_series
-from ratecast.settings import ForestSettings, YearRange
+from ratecast.settings import SERIES, ForestSettings, YearRange
 from ratecast.sources.tables import SCHEMAS, SERIES_SCHEMA
 from tests.support import frame, rows_of
 
@@ -23,13 +32,13 @@ ROWS = "series int, year int, data_value double"
 COUNTY_ROWS = f"{SERIES_SCHEMA}, year int, data_value double"
 
 
-def complete(spark, values: list[tuple[tuple[int, str, int], str | None]], counties=()):
+def complete(spark, values: list[tuple[tuple[int, str, int], str | None]], counties=(), population=()):
     """``completed_figures`` of raw values by county, stratum and year."""
     rates = [
         {"locationid": county, "topic": "Stroke", "stratification1": stratum, "year": str(year), "data_value": value}
         for (county, stratum, year), value in values
     ]
-    tables = {"mortality_rates": rates, "counties": counties, "county_population": []}
+    tables = {"mortality_rates": rates, "counties": counties, "county_population": population}
     return withheld.completed_figures(*(frame(spark, SCHEMAS[name], rows) for name, rows in tables.items()))
 
 
@@ -46,7 +55,8 @@ def test_hidden_figures_are_estimated_better_than_by_the_national_mean(spark):
     hidden = {key for key in truth if key[0] % 13 == 0 or (key[0] % 7, key[1]) == (0, "Men") or chance.random() < 0.05}
     values = [(key, chance.choice([None, "~", "NA"]) if key in hidden else str(rate)) for key, rate in truth.items()]
 
-    figures = complete(spark, values, counties).toPandas()
+    population = [(n, 2015, stratum, chance.randint(500, 90_000)) for n in levels for stratum in strata]
+    figures = complete(spark, values, counties, population).toPandas()
     figures["truth"] = [truth[key] for key in zip(figures["locationid"], figures["stratification1"], figures["year"])]
     figures["national"] = figures.groupby(["stratification1", "year"])["rate"].transform("mean")
     estimated = figures[figures["rate"].isna()]
@@ -57,6 +67,13 @@ def test_hidden_figures_are_estimated_better_than_by_the_national_mean(spark):
     assert (by_basis["estimated_rate"] < by_basis["national"] / 3).all()
 
 
+def test_a_populous_county_weighs_more_in_an_estimate(spark):
+    """The weights are the square roots of the populations, here 3 to 1, on the logarithms of the rates."""
+    values = [((1, "Men", 2015), "16"), ((2, "Men", 2015), "256"), ((3, "Men", 2015), "~")]
+    figures = complete(spark, values, population=[(1, 2015, "Men", 900), (2, 2015, "Men", 100)])
+    assert figures.where("rate IS NULL").first().estimated_rate == pytest.approx(32)
+
+
 def test_a_figure_that_is_both_published_and_withheld_keeps_its_value(spark):
     figures = complete(spark, [((1, "Men", 2015), "80"), ((1, "Men", 2015), "~"), ((1, "Women", 2015), None)])
     assert rows_of(figures.select("stratification1", "rate", "estimated_rate")) == [
@@ -78,6 +95,36 @@ def test_held_out_values_change_no_prediction(spark, tmp_path):
     assert first == second
 
 
+def test_the_forest_trains_on_every_example_with_its_true_change_and_label_codes(spark):
+    rows = [(n, "Stroke", f"Group {n}", year, 5000.0 if year == 2018 else 100.0) for n in range(40) for year in YEARS]
+    training = pooled_forest.training_examples(yearly_series(frame(spark, COUNTY_ROWS, rows), SERIES), 2018)
+    assert rows_of(training.select("locationid", "year")) == list(product(range(40), range(2011, 2019)))
+    slip = training.where("year = 2018").first().label
+    assert 100 + 100 * pooled_forest.SMALL_CHANGE * math.expm1(slip) == pytest.approx(5000)
+    encoded = pooled_forest.train(training, Candidate(forest=ForestSettings(trees=1))).encoder.transform(training)
+    assert encoded.select("stratum_code").distinct().count() == 40
+
+
+@pytest.mark.parametrize("levels", [300, 4300])
+def test_the_pooled_regression_is_as_exact_with_many_levels_as_with_few(spark, levels):
+    def rate(level: int, kind: int, year: int) -> float:
+        return math.exp(math.sin(level) + kind - 0.02 * (year - 2015))
+
+    cells = [(n, (n + k) % 3, 2010 + (n * k + k) % 11) for n in range(levels) for k in range(1 + n % 4)]
+    rows = frame(spark, "level int, kind int, year int, data_value double", [(*cell, rate(*cell)) for cell in cells])
+    found = pooled_linear.pooled_forecast(rows, ["level", "kind"]).collect()
+    np.testing.assert_allclose([row.pred_2030 for row in found], [rate(*row[:2], 2030) for row in found], rtol=1e-10)
+
+
+def test_solvers_that_run_out_of_steps_say_so(spark, monkeypatch):
+    monkeypatch.setattr(exponential, "MOST_STEPS", 1)
+    monkeypatch.setattr(pooled_linear, "MOST_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="still move"):
+        exponential.solve_growth(np.array([[1.0, 5.0, 90.0]]), np.arange(3.0))
+    with pytest.raises(ArithmeticError, match="still moves"):
+        pooled_linear.pooled_forecast(frame(spark, ROWS, [(1, 2010, 2.0), (1, 2011, 3.0)]), ["series"])
+
+
 def test_the_forest_outlook_continues_rises_and_falls(spark, tmp_path):
     def rate(county: int, year: int) -> float:
         return (100.0 + county) * (1.04 if county % 2 else 0.95) ** (year - 2020)
@@ -105,6 +152,14 @@ def test_mistyped_values_move_a_robust_line_less_than_least_squares(spark):
     assert abs(line.pred_2030 - 100) < abs(np.polyval(np.polyfit(years, rates, 1), 2030) - 100) / 5
 
 
+def test_a_high_level_does_not_change_a_robust_line(spark):
+    chance = random.Random(8)
+    noise = [(year, chance.gauss(0, 0.3) + 9 * (chance.random() < 0.05)) for year in YEARS for _ in range(30)]
+    rows = [(n, year, level + rate) for n, level in enumerate([0.0, 1e9]) for year, rate in noise]
+    low, high = sorted(robust.robust_trends(frame(spark, ROWS, rows), ["series"]).collect())
+    assert high.pred_2030 - 1e9 == pytest.approx(low.pred_2030, abs=1e-5)
+
+
 def test_years_that_no_series_links_to_the_first_get_no_index(spark):
     rows = [(1, 2010, 10.0), (1, 2011, 20.0), (2, 2011, 7.0), (2, 2012, 21.0), (3, 2015, 5.0), (3, 2016, 6.0)]
     index = mix_index.mix_adjusted_index(yearly_series(frame(spark, ROWS, rows), ["series"]))

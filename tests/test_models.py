@@ -15,16 +15,6 @@ KEYS = list(SERIES)
 STATE_GROUP = ["locationabbr", "topic", "stratification1"]
 
 
-@pytest.fixture(scope="session")
-def rows(duck) -> pd.DataFrame:
-    return duck.sql(f"WITH {inputs_sql.clean()} FROM clean").df()
-
-
-@pytest.fixture(scope="session")
-def points(rows) -> pd.DataFrame:
-    return rows.groupby([*KEYS, "year"], as_index=False).agg(rate=("data_value", "mean"))
-
-
 def check_forest_curve(curve: pd.DataFrame, observed: pd.Series, future_years: list[int]) -> None:
     history, future = curve[curve["rate"].notna()].sort_values("year"), curve[curve["rate"].isna()]
     assert history["year"].tolist() == observed.index.tolist()
@@ -193,6 +183,7 @@ def test_tuning_saves_the_candidate_with_the_least_error(results):
     out_dir = results.out_dir("forest_tuning")
     model = RandomForestRegressionModel.load(str(out_dir / "forest_model"))
     assert (model.getNumTrees, model.getMaxDepth()) == (winner.trees, winner.depth)
+    assert 200 in set(scores["trees"]) and (out_dir / "forest_outlook").exists()
 
 
 @pytest.mark.queries("withheld_rate_estimates", "completed_state_rates")

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from ratecast.operators.lookups import BROADCAST_LIMIT_SETTING, lookup
 from ratecast.plans.catalog import QUERIES
+from ratecast.session import session_settings
+from ratecast.sources.tables import read_table
 from tests import made_up_tables
-from tests.support import physical_plan
+from tests.support import physical_plan, stored_frames
 
 SERIES_COLUMNS = {"year", "data_value", "locationid", "topic", "stratification1"}
 # Per query: the only columns that it may read, and the most shuffles that it may need.
@@ -20,15 +23,19 @@ BUDGETS = {
     "series_model_selection": (SERIES_COLUMNS, 1),
     "series_exponential_trends": (SERIES_COLUMNS, 1),
     "trend_outliers": (SERIES_COLUMNS, 1),
+    "series_trend_breaks": (SERIES_COLUMNS, 1),
     "rolling_origin_backtest": (SERIES_COLUMNS, 2),
+    "repeated_observations": (SERIES_COLUMNS, 2),
 }
 # Queries that join by ``lookup``.
 LOOK_UP = (
+    "county_hot_spots",
     "csv_file_validation",
     "csv_load_and_clean",
     "incremental_file_load",
+    "rate_repair_job",
+    "reconciled_forecasts",
     "refresh_series_forecasts",
-    "repeated_observations",
     "requested_forecasts",
     "robust_state_trends",
     "stream_band_alerts",
@@ -48,9 +55,9 @@ def operators_of(plan: str) -> list[str]:
 
 
 @pytest.mark.queries(*QUERIES)
-def test_no_result_needs_a_cross_join_or_python_row_by_row(results):
+def test_no_step_needs_a_cross_join_or_python_row_by_row(results):
     slow = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
-    assert [name for name in QUERIES if slow.intersection(operators_of(results.plan(name)))] == []
+    assert [plan for plan in results.plans() if slow.intersection(operators_of(plan))] == []
 
 
 @pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.queries(name, twice=True)) for name in LOOK_UP])
@@ -61,7 +68,9 @@ def test_results_are_the_same_when_tables_are_too_large_to_broadcast(results, na
 @pytest.mark.parametrize("name", BUDGETS)
 def test_rates_are_scanned_once_and_shrunk_before_any_shuffle(spark, tables, name):
     columns, shuffles = BUDGETS[name]
-    plan = physical_plan(QUERIES[name](spark, tables))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), stored_frames() as steps:
+        steps.append(QUERIES[name](spark, tables))
+    plan = "".join(map(physical_plan, steps))
     operators = operators_of(plan)
     (read_schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", read_schema)) == columns
@@ -69,6 +78,20 @@ def test_rates_are_scanned_once_and_shrunk_before_any_shuffle(spark, tables, nam
     assert operators[operators.index("Exchange") - 1] == "HashAggregate"
 
 
+def test_a_large_lookup_reads_its_rows_once_besides_their_keys(spark, tables):
+    rates, counties = (read_table(spark, tables, name) for name in ("mortality_rates", "counties"))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), stored_frames() as steps:
+        steps.append(lookup(rates, counties.select("locationid"), ["locationid"]))
+    plans = "".join(map(physical_plan, steps))
+    scans = re.findall(r"mortality_rates.parquet]\n(?:.*\n)??ReadSchema: struct<(.*)>", plans)
+    assert [scan.count(":") for scan in scans] == [1, len(rates.columns)]
+
+
+def test_summary_statistics_send_one_row_per_task(spark, tables):
+    plan = physical_plan(QUERIES["summary_statistics"](spark, tables))
+    assert operators_of(plan).count("Exchange") == 1 and "SinglePartition" in plan
+
+
 def test_top_counties_filter_in_the_scan_and_limit_before_the_ranking(spark, tables):
     plan = physical_plan(QUERIES["top_counties_per_state"](spark, tables))
     assert re.search(r"PushedFilters: .*EqualTo\(stratification1,Overall\)", plan)

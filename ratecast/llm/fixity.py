@@ -38,7 +38,8 @@ class TreeShape:
 
 def audit_replicas(replicas: Mapping[str, DataFrame], shape: TreeShape = TreeShape()) -> DataFrame:
     """Compare the replicas, given by name as ``read_warc`` returns them. See ``compare_trees`` for the result."""
-    records = reduce(DataFrame.unionByName, (rows.withColumn("replica", F.lit(name)) for name, rows in replicas.items()))
+    named = (records.withColumn("replica", F.lit(name)) for name, records in replicas.items())
+    records = reduce(DataFrame.unionByName, named)
     with staging(records.sparkSession, "fixity") as store:
         return checkpoint(compare_trees(merkle_trees(records, store, shape), len(replicas), shape))
 

@@ -22,7 +22,7 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class PassageIndex(NamedTuple):
-    """Passages as padded rows of code points, with their edit budgets and their q-grams in the order of their hashes."""
+    """Passages as padded rows of code points, their edit budgets, and their q-grams sorted by hash."""
 
     q: int
     characters: np.ndarray

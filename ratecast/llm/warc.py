@@ -44,7 +44,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     the records joined by the ``SEPARATOR`` are the file.
     """
     return spark.read.text(folder, lineSep=SEPARATOR).select(
-        F.col("_metadata.file_name").alias("archive"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("ordinal"),
         F.col("value").cast("binary").alias("record"),

@@ -8,7 +8,10 @@ from ratecast.jobs.csv_load import RATES_TABLE, load_all_columns, load_csv_files
 from ratecast.jobs.incremental_load import FileTotals
 from ratecast.operators import csv_lines
 from ratecast.plans.inputs import output_folder, restored_csv_files
+from ratecast.sources.csv_folder import write_csv_files
+from ratecast.sources.folders import matching_paths
 from ratecast.sources.tables import SCHEMAS, read_table
+from ratecast.sources.workspace import scratch_folder
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,10 @@ def incremental_file_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     lines = read_table(spark, data_dir, "rate_csv_lines")
     totals = FileTotals(spark, output_folder(spark, out_dir))
     first_id, last_id = (bound or 0 for bound in lines.agg(F.min("file_id"), F.max("file_id")).first())
-    for offered in (lines.where(F.col("file_id") <= (first_id + last_id) // 2), lines, lines):
-        totals.load(offered)
+    delivered = lines.withColumn("early", F.col("file_id") <= (first_id + last_id) // 2)
+    with scratch_folder(spark, "extracts") as folder:
+        archive = f"{folder}/files"
+        write_csv_files(delivered, archive, grouped_by=["early"])
+        for offered in (*matching_paths(spark, f"{archive}/early=true"), archive, archive):
+            totals.load_folder(offered)
     return totals.rates()

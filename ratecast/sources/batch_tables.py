@@ -153,9 +153,17 @@ class KeyedTable:
         return self._overlay(up_to, self._buckets_of(wanted), narrow)
 
     def superseded(self) -> list[str]:
-        """The folders that only reads of earlier states need. Whoever owns the table may remove them."""
-        tables = zip((self.snapshots, self.changes), self._parts())
-        return [folder for table, needed in tables for folder in table.folders_of(set(table.parts()) - set(needed))]
+        """The folders that only reads of earlier states need. Whoever owns the table may remove them.
+
+        The markers of the first and the latest batch are not among them, since a repeated run asks for those.
+        """
+        folders = []
+        for table, needed in zip((self.snapshots, self.changes), self._parts()):
+            batches = table.batches()
+            in_use = {0, *batches[-1:], *(batch for batch, _ in needed)}
+            folders += [f"{table.path}/batch={batch}" for batch in batches if batch not in in_use]
+            folders += table.folders_of({part for part in table.parts() if part[0] in in_use} - set(needed))
+        return folders
 
     @cached_property
     def _bucket(self) -> Column:

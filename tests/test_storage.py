@@ -78,7 +78,7 @@ def test_a_small_batch_reads_and_compacts_only_its_bucket_and_old_folders_can_go
     for folder in table.superseded():
         shutil.rmtree(urlparse(folder).path)
     assert dict(table.read().collect()) == dict.fromkeys("abcdefgh", 0) | {"e": 3}
-    assert not table.upsert(frame(spark, PAIRS, [("e", 1)]), 1)
+    assert not table.upsert(frame(spark, PAIRS, [("e", 1)]), 3)
 
 
 def test_keyed_table_refuses_a_batch_that_comes_too_late(spark, tmp_path):

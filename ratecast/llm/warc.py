@@ -42,8 +42,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     is read in parallel splits, and damage to one record doesn't hide the next. A block that holds
     such a line comes in several pieces. Within a file, ``split`` and ``ordinal`` give the order, and
     the records joined by the ``SEPARATOR`` are the file.
+
+    Files named ``*.gz`` are unpacked. One that can't be read to its end gives the records before the fault.
     """
-    return spark.read.text(folder, lineSep=SEPARATOR).select(
+    pieces = spark.read.option("ignoreCorruptFiles", True).text(folder, lineSep=SEPARATOR)
+    return pieces.select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("ordinal"),

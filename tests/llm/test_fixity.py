@@ -1,9 +1,11 @@
 """WARC files and their audit. The pages are made up, and the replicas are damaged on purpose."""
 
+import gzip
 import hashlib
 import re
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +114,13 @@ def test_every_kind_of_damage_is_traced_to_its_record(spark, tmp_path, archive,
     assert report.where("archive = 'block'").first().target_uri == "https://example.com/30"
 
 
+def test_a_broken_compressed_file_is_reported_from_its_fault_on(spark, tmp_path, archive, starts):
+    members = [gzip.compress(archive[start:stop]) for start, stop in pairwise([*starts, len(archive)])]
+    whole, broken = b"".join(members), b"".join(members[:58]) + members[58][:30]
+    report = audit_replicas(replicas_of(spark, tmp_path, good={"x.warc.gz": whole}, bad={"x.warc.gz": broken}))
+    assert rows_of(report.select("status", "replica", "offset")) == [("unmatched", "good", at) for at in starts[57:]]
+
+
 def test_among_three_replicas_the_damaged_one_stands_alone(spark, tmp_path, archive, starts):
     rotten = flipped(archive, starts[5] - 9)
     replicas = replicas_of(spark, tmp_path, a={"x": archive}, b={"x": rotten}, c={"x": archive})

@@ -5,6 +5,8 @@ but the last return the columns that they were given. Nulls, repeated rows and e
 as the stage's operator in ``ratecast.llm`` describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ratecast.llm.mixing import mix_sources
 from ratecast.llm.near_dedup import drop_near_duplicates
 from ratecast.llm.quality import drop_low_quality, train_classifier
 from ratecast.llm.queries import read_corpus_table, store_tokens, training_labels
+from ratecast.session import create_session
 from ratecast.sources.workspace import staging
 
 
@@ -37,9 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpacked(mix_sources(packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the token store, and return each row's start, length and checksum as read back from it."""
-    return store_tokens(docs)
+    return store_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -51,11 +54,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``. Each reads what the one before wrote as Parquet."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to ``documents``. Each reads what the one before wrote as Parquet.
+
+    The token store goes to ``out_dir``, by default a new folder in the shared workspace.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *filters, (_, last_stage) = STAGES
+    *earlier_stages, (_, last_stage) = STAGES
     with staging(spark, "corpus") as store:
-        for _, stage in filters:
+        for _, stage in earlier_stages:
             docs = store(stage(spark, docs, sf_dir))
-        return last_stage(spark, docs, sf_dir)
+        return last_stage(spark, docs, sf_dir, out_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show the size of the result."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and tokenize a corpus.")
+    parser.add_argument("--data-path", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--out-dir", required=True, help="a new folder for the token store")
+    args = parser.parse_args()
+    stored = run(create_session(), args.data_path, args.out_dir)
+    stored.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -15,15 +15,18 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.batches import text_slices
-from ratecast.llm.documents import DOCUMENT_KEY, keyed_texts, unpacked, whole_text, with_findings
+from ratecast.llm.batches import text_portions, text_slices
+from ratecast.llm.documents import DOCUMENT_KEY, keyed_texts, whole_text
 from ratecast.llm.qgrams import PassageIndex, find_passages, fold, folding_table, index_passages
-from ratecast.sources.workspace import Store, checkpoint, staging
+from ratecast.sources.workspace import checkpoint, staging
+
+MATCHES = "doc_id long, text_tag long, item_id long, passage_id long, edits int"
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,8 @@ class LeakSearch:
     differ by ``edit_rate`` edits per character. Items under ``min_item_chars`` are not searched for,
     since any text may hold them by chance. A block holds about ``block_chars`` of passages.
 
-    ``q`` only affects the speed: longer q-grams are rarer, but near 1 / ``edit_rate`` a single one
-    sends a band to the alignment.
+    Longer q-grams are rarer and so faster to count, but with ``q`` near 1 / ``edit_rate`` a single one
+    sends a band to the alignment. A passage's budget always leaves one of its q-grams whole.
     """
 
     edit_rate: float = 0.1
@@ -52,26 +55,29 @@ class LeakSearch:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Per document and quoted ``item_id``: how many of its ``passages`` occur, and the fewest ``edits`` of any."""
     with staging(docs.sparkSession, "leaks") as store:
-        passages = store(benchmark_passages(benchmark, search))
-        block_count = max(1, math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 0) / search.block_chars))
-        block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(block_count))
-        texts = keyed_texts(docs)
-        matches = [_search(texts, passages.where(block == number), search, store) for number in range(block_count)]
+        matches = []
+        for block in _indexed_blocks(benchmark, search):
+            matches.append(store(keyed_texts(docs).mapInArrow(partial(_matches, block), MATCHES)))
+            block.destroy()
         by_item = reduce(DataFrame.union, matches).groupBy(*DOCUMENT_KEY, "item_id")
         return checkpoint(by_item.agg(F.count_distinct("passage_id").alias("passages"), F.min("edits").alias("edits")))
 
 
-def mark_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """All documents, with ``contaminated``, the number of ``quoted_items`` and the ``fewest_edits`` (null if clean)."""
-    by_document = find_leaks(docs, benchmark, search).groupBy(*DOCUMENT_KEY)
-    marked = with_findings(docs, by_document.agg(F.count("*").alias("items"), F.min("edits").alias("edits")))
-    items = F.coalesce("items", F.lit(0))
-    return unpacked(marked, contaminated=items > 0, quoted_items=items, fewest_edits=F.col("edits"))
+def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """For every row: ``doc_id``, ``contaminated``, its number of ``quoted_items`` and the ``fewest_edits``, if any."""
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    leaks = find_leaks(docs, benchmark, search).groupBy(key).agg(F.count("*").alias("n"), F.min("edits").alias("edits"))
+    rows = keyed_texts(docs).select(key).join(leaks, "key", "left")
+    return rows.selectExpr(
+        "key.doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS quoted_items", "edits AS fewest_edits"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The documents that quote no item of the benchmark."""
-    return unpacked(with_findings(docs, find_leaks(docs, benchmark, search).select(*DOCUMENT_KEY), "left_anti"))
+    """The documents that quote no item. They are filtered where they lie, and stored between two blocks."""
+    for number, block in enumerate(_indexed_blocks(benchmark, search)):
+        docs = (checkpoint(docs) if number else docs).where(~_quotes(block))
+    return docs
 
 
 def benchmark_passages(benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -98,28 +104,38 @@ def _passages_of(item: str, search: LeakSearch) -> list[str]:
     return [item[start:stop] for start, stop in zip(cuts, cuts[2:])]
 
 
-def _search(texts: DataFrame, passages: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
-    """The stored matches of one block of passages in all texts."""
-    spark = texts.sparkSession
-    schema = "doc_id long, text_tag long, item_id long, passage_id long, edits int"
-    block = passages.withColumn("passage_id", F.xxhash64("passage")).toArrow()
-    if not block.num_rows:
-        return spark.createDataFrame([], schema)
-    index = index_passages(block["passage"].to_pylist(), search.q, search.edit_rate)
-    labels = {name: block[name].combine_chunks() for name in ("item_id", "passage_id")}
-    shared = spark.sparkContext.broadcast((tuple(index), labels))
-    try:
-        return store(texts.mapInArrow(partial(_matches, shared), schema))
-    finally:
-        shared.destroy()
-
-
-def _matches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fields, labels = shared.value
-    index, table = PassageIndex(*fields), folding_table()
-    for batch in text_slices(batches):
-        if found := find_passages(*fold(batch["text"].to_pylist(), table), index):
-            texts, passages = map(list, zip(*found))
-            columns = {name: batch[name].take(texts) for name in DOCUMENT_KEY}
-            columns |= {name: values.take(passages) for name, values in labels.items()}
-            yield pa.record_batch(columns | {"edits": pa.array(found.values(), pa.int32())})
+def _indexed_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[Broadcast]:
+    """At least one block, each as the fields of its index and the ids of its passages."""
+    passages = checkpoint(benchmark_passages(benchmark, search).withColumn("passage_id", F.xxhash64("passage")))
+    count = max(1, math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 0) / search.block_chars))
+    for number in range(count):
+        block = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(count)) == number).toArrow()
+        index = index_passages(block["passage"].to_pylist(), search.q, search.edit_rate) if block.num_rows else ()
+        ids = {name: block[name].combine_chunks() for name in ("item_id", "passage_id")}
+        yield benchmark.sparkSession.sparkContext.broadcast((tuple(index), ids))
+
+
+def _search(texts: pa.Array, block: Broadcast) -> np.ndarray:
+    """Three rows with a column for each match: its text, its passage and its edits."""
+    fields, found, table = block.value[0], [], folding_table()
+    for portion in text_portions(texts) if fields else ():
+        matches = find_passages(*fold(texts[portion].to_pylist(), table), PassageIndex(*fields))
+        found += [(portion.start + text, passage, edits) for (text, passage), edits in matches.items()]
+    return np.array(found, np.int32).reshape(-1, 3).T
+
+
+def _matches(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, passages, edits = _search(batch["text"], block)
+        columns = {name: batch[name].take(texts) for name in DOCUMENT_KEY}
+        columns |= {name: ids.take(passages) for name, ids in block.value[1].items()}
+        yield pa.record_batch(columns | {"edits": edits})
+
+
+def _quotes(block: Broadcast) -> Column:
+    """Whether a document holds a passage of the block."""
+
+    def quotes(texts: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(_search(texts, block)[0], minlength=len(texts)) > 0)
+
+    return F.arrow_udf(quotes, "boolean")(whole_text())

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.llm.decontamination import mark_contaminated
+from ratecast.llm.decontamination import contamination_report
 from ratecast.llm.documents import WHITE_SPACE, whole_text
 from ratecast.llm.exact_dedup import exact_duplicates
 from ratecast.llm.line_dedup import LineRule, drop_common_lines
@@ -48,7 +48,7 @@ def store_tokens(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it quotes the benchmark."""
-    return mark_contaminated(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).drop("text")
+    return contamination_report(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

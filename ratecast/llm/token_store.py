@@ -30,7 +30,7 @@ from ratecast.operators.running_totals import total_before
 
 TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 SHARDS = "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, shard_start long"
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)

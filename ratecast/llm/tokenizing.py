@@ -1,15 +1,19 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library."""
 
+from functools import cache, lru_cache
+from string import punctuation
+from unicodedata import is_normalized
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ratecast.llm.batches import split_words, text_portions
+from ratecast.llm.batches import split_words, word_hashes
 
 ID_LISTS = pa.list_(pa.int32())
-MOST_REMEMBERED_WORDS = 1_500_000
-# The library's result for a text is about a hundred times as large as the text.
-BYTES_PER_CALL = 2**18
+REMEMBERED_BYTES = 96 * 2**20
+SLOT_BITS = 23
 # Shows whether white space has any effect on a tokenizer's ids, beyond ending words.
 _SPACING_PROBE = " It's  a\tTest,\r\n\nof 12 spaced\x0b\x0cwords é 字 . "
 
@@ -18,16 +22,22 @@ class Encoder:
     """Gives the ids that a tokenizer gives, without special tokens added, padding or truncation.
 
     A tokenizer that drops white space encodes each word on its own. Then the library is only asked
-    about words that the encoder hasn't met, which is several times faster.
+    about words that the encoder doesn't remember, which is several times faster. It remembers
+    those that it meets first, which tend to be the common ones, up to ``REMEMBERED_BYTES``.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, by_word = (self._ask(pa.array(texts)).flatten() for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self.drops_white_space = whole.equals(by_word)
-        self.words, self.word_ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids_of(word)]
+        self.drops_white_space = self._ids_of(_SPACING_PROBE) == by_word
+        self.model = self.tokenizer.model
+        self._spelling = cache(self._spelling)
+        self._ending = lru_cache(2**12)(self._ending)
+        # Entry 0 is no word, and is what an unused slot points to.
+        self.words, self.word_ids = pa.array([""], pa.large_string()), pa.array([[]], ID_LISTS)
+        self.slots = np.zeros(2**SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
@@ -35,20 +45,45 @@ class Encoder:
             words, bounds = split_words(texts)
             lists = self._recall(words)
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds]
-        lists = self._ask(texts)
+        lists = pa.array(map(self._ids_of, texts.to_pylist()), ID_LISTS, size=len(texts))
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()
 
     def _recall(self, words: pa.LargeStringArray) -> pa.ListArray:
-        """The ids of each word. The words met first, which tend to be the common ones, are remembered."""
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self.word_ids, self._ask(numbered.dictionary[known:])])
-        self.words, self.word_ids = numbered.dictionary[:MOST_REMEMBERED_WORDS], word_ids[:MOST_REMEMBERED_WORDS]
-        return word_ids.take(numbered.indices[known:])
-
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], ID_LISTS)]
-        for portion in text_portions(texts, BYTES_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
-        return pa.concat_arrays(lists)
+        """The ids of each word. Its hash finds an entry, which counts only if its bytes are the same."""
+        slots = word_hashes(words) >> (64 - SLOT_BITS)
+        entries = self.slots[slots]
+        missed = np.flatnonzero(pc.not_equal(self.words.take(entries), words).to_numpy(zero_copy_only=False))
+        new = words.take(missed).dictionary_encode()
+        entries[missed] = len(self.words) + new.indices.to_numpy()
+        new_ids = pa.array([self._ids_of_word(word) for word in new.dictionary.to_pylist()], ID_LISTS)
+        word_ids = pa.concat_arrays([self.word_ids, new_ids])
+        if self.words.nbytes + new.dictionary.nbytes + word_ids.nbytes <= REMEMBERED_BYTES:
+            vacant = missed[self.slots[slots[missed]] == 0]
+            self.slots[slots[vacant]] = entries[vacant]
+            self.words, self.word_ids = pa.concat_arrays([self.words, new.dictionary]), word_ids
+        return word_ids.take(entries)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _ids_of_word(self, word: str) -> list[int]:
+        """Letters and final punctuation go straight to the tokenizer's model, which takes a quarter of the time."""
+        stem = word.rstrip(punctuation)
+        letters, ending = list(map(self._spelling, stem)), self._ending(word[len(stem) :])
+        if None in letters or ending is None or not is_normalized("NFKC", stem):
+            return self._ids_of(word)
+        return [token.id for token in self.model.tokenize("".join(letters))] + ending
+
+    def _spelling(self, letter: str) -> str | None:
+        """What the tokenizer makes of a letter before its model sees it; None if it might split a word there."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not letter.isalpha() or any(token.content[0].lower() == letter.lower() for token in added):
+            return None
+        normalizer, splitter, probe = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, f"a{letter}a"
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(probe) if normalizer else probe) if splitter else []
+        return pieces[0][0][1:-1] if len(pieces) == 1 and pieces[0][0][0] == pieces[0][0][-1] == "a" else None
+
+    def _ending(self, marks: str) -> list[int] | None:
+        """The ids of punctuation after a letter; None if it changes the letter's."""
+        ids = self._ids_of(marks)
+        return ids if self._ids_of(f"a{marks}") == self._ids_of("a") + ids else None

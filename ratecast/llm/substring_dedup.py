@@ -94,7 +94,10 @@ def _stretches(window: int, levels: int, batches: Iterator[pa.RecordBatch]) -> I
             first = np.flatnonzero(changes(numbers[windows]))
             starts, stops = windows[first], windows[np.append(first[1:], len(text)) - 1] + window
             anchors, contents, text = keys[numbers[starts]], span_hashes(hashes, starts, stops), text[first]
-            yield _prejudged(batch, text, anchors, contents, starts - bounds[text], stops - bounds[text])
+            starts, stops = starts - bounds[text], stops - bounds[text]
+            # Within a run of one word or phrase, stretch after stretch is the same. They share a verdict and a row.
+            new = changes(anchors, contents, text)
+            yield _prejudged(batch, text[new], anchors[new], contents[new], starts[new], stops[np.roll(new, -1)])
 
 
 def _single_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,7 +106,8 @@ def _stream_runs(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[
         is_repeat = (rank > 0) | (rule.once_only & (line > line[new_run][run]))
         is_open = ((run == 0) | (run == run[-1])) & (rank < rule.min_docs)
         yield _marked(rows.filter(is_common & is_repeat & ~is_open), settled=True)
-        held = [rows.filter(is_open)]
+        is_copy = ~changes(document, line, rows["text_tag"].to_numpy())
+        held = [rows.filter(is_open & ~is_copy)]
     yield from (_marked(rows, settled=False) for rows in held)
 
 

@@ -39,14 +39,14 @@ def portions(sizes: np.ndarray, portion_size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
-def text_portions(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def text_portions(texts: pa.Array) -> Iterator[slice]:
     """``portions`` of whole texts, which bound a task's memory whatever the size of Spark's batches."""
-    return portions(pc.binary_length(texts).to_numpy() + ROW_OVERHEAD_BYTES, slice_bytes)
+    return portions(pc.binary_length(texts).to_numpy() + ROW_OVERHEAD_BYTES, SLICE_BYTES)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches cut by the ``text_portions`` of their column ``text``."""
-    return (batch[portion] for batch in batches for portion in text_portions(batch["text"], slice_bytes))
+    return (batch[portion] for batch in batches for portion in text_portions(batch["text"]))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:

@@ -27,10 +27,12 @@ from ratecast.llm.documents import DOCUMENT_KEY, keyed_texts
 from ratecast.llm.tokenizing import Encoder
 from ratecast.operators.lookups import lookup
 from ratecast.operators.running_totals import total_before
+from ratecast.session import session_settings
 
 TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 SHARDS = "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, shard_start long"
-SLICE_BYTES = 4 * 2**20
+# Small batches leave a worker's memory to its encoder.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def write_token_store(
     ordered = keyed_texts(docs).repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
     encoded = ordered.mapInArrow(partial(_encode_shard, shared, end_id), TOKENS)
     try:
-        encoded.write.options(**layout.options()).orc(f"{folder}/tokens")
+        with session_settings(spark, _SMALL_BATCHES):
+            encoded.write.options(**layout.options()).orc(f"{folder}/tokens")
     finally:
         shared.destroy()
 
@@ -102,7 +105,7 @@ def token_checksums(stored: DataFrame) -> DataFrame:
 
 def _encode_shard(shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     written = 0
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches):
         # A worker keeps its copy of a broadcast value between tasks, and with it the words it has learnt.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])

@@ -1,6 +1,7 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library."""
 
-from functools import cache, lru_cache
+from array import array
+from functools import cache, lru_cache, partial
 from string import punctuation
 from unicodedata import is_normalized
 
@@ -11,9 +12,9 @@ from tokenizers import Tokenizer
 
 from ratecast.llm.batches import split_words, word_hashes
 
-ID_LISTS = pa.list_(pa.int32())
-REMEMBERED_BYTES = 96 * 2**20
-SLOT_BITS = 23
+# A remembered word takes up about four times its own bytes.
+REMEMBERED_BYTES = 12 * 2**20
+SLOT_BITS = 22
 # Shows whether white space has any effect on a tokenizer's ids, beyond ending words.
 _SPACING_PROBE = " It's  a\tTest,\r\n\nof 12 spaced\x0b\x0cwords é 字 . "
 
@@ -23,20 +24,20 @@ class Encoder:
 
     A tokenizer that drops white space encodes each word on its own. Then the library is only asked
     about words that the encoder doesn't remember, which is several times faster. It remembers
-    those that it meets first, which tend to be the common ones, up to ``REMEMBERED_BYTES``.
+    those that it meets first, which tend to be the common ones, up to ``REMEMBERED_BYTES`` of them.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids_of(word)]
-        self.drops_white_space = self._ids_of(_SPACING_PROBE) == by_word
-        self.model = self.tokenizer.model
-        self._spelling = cache(self._spelling)
-        self._ending = lru_cache(2**12)(self._ending)
-        # Entry 0 is no word, and is what an unused slot points to.
-        self.words, self.word_ids = pa.array([""], pa.large_string()), pa.array([[]], ID_LISTS)
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.model = tokenizer.model
+        self.ids_of = partial(_plain_ids, tokenizer)
+        self.spelling_of = cache(partial(_spelling, tokenizer))
+        self.ending_of = lru_cache(2**12)(partial(_ending, tokenizer))
+        by_word = [token for word in _SPACING_PROBE.split() for token in self.ids_of(word)]
+        self.drops_white_space = self.ids_of(_SPACING_PROBE) == by_word
+        self.entries = _WordEntries()
         self.slots = np.zeros(2**SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,45 +46,78 @@ class Encoder:
             words, bounds = split_words(texts)
             lists = self._recall(words)
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds]
-        lists = pa.array(map(self._ids_of, texts.to_pylist()), ID_LISTS, size=len(texts))
+        lists = pa.array(map(self.ids_of, texts.to_pylist()), pa.list_(pa.int32()), size=len(texts))
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()
 
     def _recall(self, words: pa.LargeStringArray) -> pa.ListArray:
         """The ids of each word. Its hash finds an entry, which counts only if its bytes are the same."""
         slots = word_hashes(words) >> (64 - SLOT_BITS)
-        entries = self.slots[slots]
-        missed = np.flatnonzero(pc.not_equal(self.words.take(entries), words).to_numpy(zero_copy_only=False))
+        numbers, known = self.slots[slots], len(self.entries)
+        missed = np.flatnonzero(pc.not_equal(self.entries.words_at(numbers), words).to_numpy(zero_copy_only=False))
         new = words.take(missed).dictionary_encode()
-        entries[missed] = len(self.words) + new.indices.to_numpy()
-        new_ids = pa.array([self._ids_of_word(word) for word in new.dictionary.to_pylist()], ID_LISTS)
-        word_ids = pa.concat_arrays([self.word_ids, new_ids])
-        if self.words.nbytes + new.dictionary.nbytes + word_ids.nbytes <= REMEMBERED_BYTES:
+        numbers[missed] = known + new.indices.to_numpy()
+        for word in new.dictionary.to_pylist():
+            self.entries.add(word, self._ids_of_word(word))
+        lists = self.entries.ids_at(numbers)
+        if len(self.entries.text) > REMEMBERED_BYTES:
+            self.entries.keep_first(known)
+        else:
             vacant = missed[self.slots[slots[missed]] == 0]
-            self.slots[slots[vacant]] = entries[vacant]
-            self.words, self.word_ids = pa.concat_arrays([self.words, new.dictionary]), word_ids
-        return word_ids.take(entries)
-
-    def _ids_of(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            self.slots[slots[vacant]] = numbers[vacant]
+        return lists
 
     def _ids_of_word(self, word: str) -> list[int]:
         """Letters and final punctuation go straight to the tokenizer's model, which takes a quarter of the time."""
         stem = word.rstrip(punctuation)
-        letters, ending = list(map(self._spelling, stem)), self._ending(word[len(stem) :])
+        letters, ending = list(map(self.spelling_of, stem)), self.ending_of(word[len(stem) :])
         if None in letters or ending is None or not is_normalized("NFKC", stem):
-            return self._ids_of(word)
+            return self.ids_of(word)
         return [token.id for token in self.model.tokenize("".join(letters))] + ending
 
-    def _spelling(self, letter: str) -> str | None:
-        """What the tokenizer makes of a letter before its model sees it; None if it might split a word there."""
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if not letter.isalpha() or any(token.content[0].lower() == letter.lower() for token in added):
-            return None
-        normalizer, splitter, probe = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, f"a{letter}a"
-        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(probe) if normalizer else probe) if splitter else []
-        return pieces[0][0][1:-1] if len(pieces) == 1 and pieces[0][0][0] == pieces[0][0][-1] == "a" else None
-
-    def _ending(self, marks: str) -> list[int] | None:
-        """The ids of punctuation after a letter; None if it changes the letter's."""
-        ids = self._ids_of(marks)
-        return ids if self._ids_of(f"a{marks}") == self._ids_of("a") + ids else None
+
+class _WordEntries:
+    """Numbered words and their ids, in buffers that grow in place. Entry 0 is empty and so equals no word."""
+
+    def __init__(self):
+        self.text, self.text_offsets = bytearray(), array("q", [0, 0])
+        self.ids, self.id_offsets = array("i"), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.text_offsets) - 1
+
+    def add(self, word: str, ids: list[int]) -> None:
+        self.text += word.encode()
+        self.text_offsets.append(len(self.text))
+        self.ids.fromlist(ids)
+        self.id_offsets.append(len(self.ids))
+
+    def keep_first(self, count: int) -> None:
+        for values, offsets in ((self.text, self.text_offsets), (self.ids, self.id_offsets)):
+            del values[offsets[count] :], offsets[count + 1 :]
+
+    def words_at(self, numbers: np.ndarray) -> pa.LargeStringArray:
+        buffers = pa.py_buffer(self.text_offsets), pa.py_buffer(self.text)
+        return pa.LargeStringArray.from_buffers(len(self), *buffers).take(numbers)
+
+    def ids_at(self, numbers: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.asarray(self.id_offsets), np.asarray(self.ids)).take(numbers)
+
+
+def _plain_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _spelling(tokenizer: Tokenizer, letter: str) -> str | None:
+    """What a tokenizer makes of a letter before its model sees it; None if it might split a word there."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not letter.isalpha() or any(token.content[0].lower() == letter.lower() for token in added):
+        return None
+    normalizer, splitter, probe = tokenizer.normalizer, tokenizer.pre_tokenizer, f"a{letter}a"
+    pieces = splitter.pre_tokenize_str(normalizer.normalize_str(probe) if normalizer else probe) if splitter else []
+    return pieces[0][0][1:-1] if len(pieces) == 1 and pieces[0][0][0] == pieces[0][0][-1] == "a" else None
+
+
+def _ending(tokenizer: Tokenizer, marks: str) -> list[int] | None:
+    """The ids of punctuation after a letter; None if it changes the letter's."""
+    ids = _plain_ids(tokenizer, marks)
+    return ids if _plain_ids(tokenizer, f"a{marks}") == _plain_ids(tokenizer, "a") + ids else None

@@ -42,7 +42,7 @@ def tokenizer() -> Tokenizer:
 )
 def test_the_encoder_gives_the_ids_of_the_library(monkeypatch, name, slot_bits, by_word):
     monkeypatch.setattr(tokenizing, "SLOT_BITS", slot_bits)
-    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
     encoder, plain = Encoder(Path(tokenizer_file(name)).read_text()), Tokenizer.from_file(tokenizer_file(name))
     assert encoder.drops_white_space == by_word
 

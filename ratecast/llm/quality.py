@@ -139,7 +139,8 @@ def _mean_step(examples: DataFrame, shards: int, state: np.ndarray, training: Tr
     def learn(shard: pa.Table) -> pa.Table:
         return _learn(shard, state, training)
 
-    steps = examples.groupBy(F.pmod("order", F.lit(shards))).applyInArrow(learn, "feature long, z double, n double")
+    dealt = examples.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    steps = dealt.groupBy("shard").applyInArrow(learn, "feature long, z double, n double")
     totals = steps.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
     step = np.zeros_like(state)
     step[:, totals["feature"].to_numpy()] = totals["z"].to_numpy(), totals["n"].to_numpy()

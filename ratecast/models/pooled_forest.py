@@ -32,6 +32,8 @@ YEARS_AHEAD = 2
 RECENT_POINTS = 5
 # The scale is nearly linear for relative changes below this, and logarithmic above.
 SMALL_CHANGE = 0.02
+# A pass over the examples grows only as many nodes as fit a processor's cache, which is several times faster.
+NODE_MEMORY_MB = 2
 MODEL_FOLDER, ENCODER_FOLDER = "forest_model", "forest_features"
 
 _PAST = ("years_ahead", "last_change", "mean_change", "spread")
@@ -122,7 +124,9 @@ def training_examples(series: DataFrame, last_year: int, years: YearRange = OBSE
         .where("actual IS NOT NULL")
         .select(*SERIES, "year", *_PAST, _change(F.col("actual"), F.col("baseline")).alias("label"))
     )
-    laid_out, count = fixed_layout(labelled, [*SERIES, "year"])
+    # Similar examples lie side by side, so that one after another they take the same paths through the trees.
+    alike = ["topic", "stratification1", "years_ahead", F.rint("mean_change"), F.rint("last_change"), "spread"]
+    laid_out, count = fixed_layout(labelled, [*SERIES, "year"], alike)
     if count:
         return laid_out
     # No series shows a change yet. One neutral example gives a forest that predicts none.
@@ -146,7 +150,7 @@ def train(training: DataFrame, candidate: Candidate = Candidate()) -> PooledFore
     ]
     encoder = Pipeline(stages=stages).fit(training)
     forest = random_forest(candidate.forest).setMinWeightFractionPerNode(candidate.least_leaf_share)
-    return PooledForest(encoder, forest.fit(encoder.transform(training)))
+    return PooledForest(encoder, forest.setMaxMemoryInMB(NODE_MEMORY_MB).fit(encoder.transform(training)))
 
 
 def score(later: DataFrame, forests: Mapping[str, PooledForest]) -> DataFrame:

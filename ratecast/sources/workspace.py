@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratecast.session import session_settings
 from ratecast.sources.folders import locate
@@ -86,14 +86,15 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield store(frame)
 
 
-def fixed_layout(frame: DataFrame, keys: Sequence[str], least_partitions: int = 1) -> tuple[DataFrame, int]:
+def fixed_layout(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> tuple[DataFrame, int]:
     """A checkpoint of the frame, partitioned and ordered by its content alone, and its row count.
 
     Seeded sampling draws per partition in row order, so it repeats only if the layout does,
-    whatever the input files or the cluster look like. ``keys`` must identify a row. The number of
-    partitions follows the square root of the rows until partitions reach their greatest size.
+    whatever the input files or the cluster look like. ``keys`` must identify a row, and break the
+    ties of ``order``. The number of partitions is a power of two that follows the square root of
+    the rows, until partitions reach their greatest size.
     """
     stored = checkpoint(frame)
     rows = stored.count()
-    partitions = max(least_partitions, math.isqrt(rows) // 50, math.ceil(rows / MOST_ROWS_PER_PARTITION))
-    return checkpoint(stored.repartition(partitions, *keys).sortWithinPartitions(*keys)), rows
+    partitions = max(2 ** (math.isqrt(rows) // 100).bit_length(), math.ceil(rows / MOST_ROWS_PER_PARTITION))
+    return checkpoint(stored.repartition(partitions, *keys).sortWithinPartitions(*order, *keys)), rows

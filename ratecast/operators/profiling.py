@@ -1,6 +1,8 @@
 """First looks at a table of any schema. Each profile covers all columns and reads each of them once."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +12,9 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 from ratecast.functions import csv_text, numbers
 from ratecast.functions.columns import computed_once, named
 
+# An aggregate over many more columns is too long for the JVM to compile.
+COLUMNS_PER_AGGREGATE = 2
+
 
 def _per_column(frame: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
     """Compute each column's aggregates together, then turn them into one row per column."""
@@ -56,8 +61,13 @@ def summary_statistics(frame: DataFrame) -> DataFrame:
 
     The numeric measures cover a column's finite numbers, including those written as text, so
     that one NaN or one stray word doesn't blank them. Text columns also get their least and
-    greatest value in code point order.
+    greatest value in code point order. Columns are read a few at a time, which suits columnar files.
     """
+    parts = (frame.select(*map(named, names)) for names in batched(frame.columns, COLUMNS_PER_AGGREGATE))
+    return reduce(DataFrame.union, map(_statistics, parts))
+
+
+def _statistics(frame: DataFrame) -> DataFrame:
     values, finite_numbers, measures = [], [], {}
     for n, field in enumerate(frame.schema):
         values.append(named(field.name).alias(f"value{n}"))

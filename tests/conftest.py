@@ -12,7 +12,7 @@ from ratecast.session import create_session
 from ratecast.settings import SERIES
 from tests import made_up_tables
 from tests.results import Results
-from tests.support import connect, stored_frames
+from tests.support import computed_frames, connect
 
 BUILT_TABLES = {"awkward": made_up_tables.awkward, "sparse": made_up_tables.sparse, "empty": dict}
 
@@ -87,7 +87,7 @@ def points(rows) -> pd.DataFrame:
 def results(request, spark, data_dir, tmp_path_factory):
     """The results on ``data_dir`` of the queries that the selected tests are marked with."""
     marks = [mark for test in request.session.items for mark in test.iter_markers("queries")]
-    with ThreadPoolExecutor(6) as pool, stored_frames() as steps:
+    with ThreadPoolExecutor(6) as pool, computed_frames() as steps:
         running = Results(spark, data_dir, tmp_path_factory.mktemp("outputs"), pool, steps)
         for mark in marks:
             running.start(*mark.args, **mark.kwargs)

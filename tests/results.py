@@ -56,7 +56,7 @@ class Results:
         return self.pandas(name)
 
     def plans(self) -> list[str]:
-        """The physical plans of all results, and of every step that was written or checkpointed on the way."""
+        """The physical plans of all results, and of every step that was computed on the way."""
         wait(self.runs.values())
         return [physical_plan(step) for step in self.steps]
 

@@ -88,15 +88,15 @@ def physical_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def stored_frames() -> Iterator[list[DataFrame]]:
-    """A list that gains every frame which is written or checkpointed during a block."""
+def computed_frames() -> Iterator[list[DataFrame]]:
+    """A list that gains every frame which is written, checkpointed or collected during a block."""
     frames = []
 
     def noting(method):
         return lambda stored, *args: frames.append(stored) or method(stored, *args)
 
-    replacements = {"write": property(noting(ClassicFrame.write.fget)), "checkpoint": noting(ClassicFrame.checkpoint)}
-    with patch.multiple(ClassicFrame, **replacements):
+    methods = {name: noting(getattr(ClassicFrame, name)) for name in ("checkpoint", "collect")}
+    with patch.multiple(ClassicFrame, write=property(noting(ClassicFrame.write.fget)), **methods):
         yield frames
 
 

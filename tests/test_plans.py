@@ -9,7 +9,7 @@ from ratecast.plans.catalog import QUERIES
 from ratecast.session import session_settings
 from ratecast.sources.tables import read_table
 from tests import made_up_tables
-from tests.support import physical_plan, stored_frames
+from tests.support import computed_frames, physical_plan
 
 SERIES_COLUMNS = {"year", "data_value", "locationid", "topic", "stratification1"}
 # Per query: the only columns that it may read, and the most shuffles that it may need.
@@ -68,7 +68,7 @@ def test_results_are_the_same_when_tables_are_too_large_to_broadcast(results, na
 @pytest.mark.parametrize("name", BUDGETS)
 def test_rates_are_scanned_once_and_shrunk_before_any_shuffle(spark, tables, name):
     columns, shuffles = BUDGETS[name]
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), stored_frames() as steps:
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), computed_frames() as steps:
         steps.append(QUERIES[name](spark, tables))
     plan = "".join(map(physical_plan, steps))
     operators = operators_of(plan)
@@ -80,16 +80,18 @@ def test_rates_are_scanned_once_and_shrunk_before_any_shuffle(spark, tables, nam
 
 def test_a_large_lookup_reads_its_rows_once_besides_their_keys(spark, tables):
     rates, counties = (read_table(spark, tables, name) for name in ("mortality_rates", "counties"))
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), stored_frames() as steps:
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}), computed_frames() as steps:
         steps.append(lookup(rates, counties.select("locationid"), ["locationid"]))
     plans = "".join(map(physical_plan, steps))
     scans = re.findall(r"mortality_rates.parquet]\n(?:.*\n)??ReadSchema: struct<(.*)>", plans)
     assert [scan.count(":") for scan in scans] == [1, len(rates.columns)]
 
 
-def test_summary_statistics_send_one_row_per_task(spark, tables):
+def test_summary_statistics_read_each_column_once_and_send_one_row_per_task(spark, tables):
     plan = physical_plan(QUERIES["summary_statistics"](spark, tables))
-    assert operators_of(plan).count("Exchange") == 1 and "SinglePartition" in plan
+    read = re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan)))
+    assert sorted(read) == sorted(read_table(spark, tables, "mortality_rates").columns)
+    assert operators_of(plan).count("Exchange") == plan.count("Arguments: SinglePartition")
 
 
 def test_top_counties_filter_in_the_scan_and_limit_before_the_ranking(spark, tables):

@@ -13,7 +13,7 @@ from ratecast.sources.tables import SCHEMAS
 from ratecast.streaming.revisions import BandAlerts, RevisionActivity
 from ratecast.streaming.runner import StreamOptions, watch_folder
 from tests.made_up_tables import message
-from tests.support import arrow_table, frame, rows_of, stop, stored_frames, write_files
+from tests.support import arrow_table, computed_frames, frame, rows_of, stop, write_files
 
 FIGURE = (1, "Stroke", "Overall", 2015)
 MONDAY, LATER = datetime(2021, 3, 1), datetime(2021, 9, 1)
@@ -90,7 +90,7 @@ def test_a_batch_of_messages_reads_only_the_alerts_of_its_own_weeks(spark, tmp_p
     job.fit(clean(frame(spark, SCHEMAS["mortality_rates"], sum(RATES, []))))
     for number, delivery in enumerate([[OUTSIDE, message(4, LATER, "600")], [OUTSIDE]]):
         deliver(tmp_path / "watched", number, delivery, schema)
-        with stored_frames() as steps:
+        with computed_frames() as steps:
             job.start(watch_folder(spark, str(tmp_path / "watched"), schema), OPTIONS).awaitTermination()
     assert len({file for step in steps for file in step.inputFiles() if "/alerts/" in file}) == 1
     assert len(job.read().inputFiles()) == job.read().count() == 2

@@ -1,17 +1,17 @@
 """Joins of many rows to a table with one row per key, where one key may hold much of the data."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.session import shuffle_partitions
-from ratecast.sources.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.ratecast.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # Once this many of the commonest keys are spread, none of the rest holds much more than one row in as many.
-HOT_KEYS = 20_000
+HOT_KEYS = 5_000
 # The share of rows that is counted to find them, and how often a key must turn up there.
 SAMPLE_SHARE = 0.01
 LEAST_SIGHTINGS = 3
@@ -56,15 +56,19 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     it misses is joined all the same. A row's salt follows its input partition, so a repeated
     task deals its rows as before.
     """
-    sightings = rows.select(*keys).sample(fraction=SAMPLE_SHARE, seed=1).groupBy(*keys).count()
-    commonest = sightings.where(F.col("count") >= LEAST_SIGHTINGS).orderBy(F.desc("count")).limit(HOT_KEYS)
-    salts = F.least(F.col("count") * SALTS_PER_SIGHTING, F.lit(shuffle_partitions(rows.sparkSession))).cast("int")
-    hot_keys = F.broadcast(checkpoint(commonest.select(F.xxhash64(*keys).alias("hot_key"), salts.alias("salts"))))
+    salts = _salt_count(rows, keys)
+    dealt_rows = rows.withColumn("salt", F.spark_partition_id() % salts)
+    copied_entries = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt_rows.join(copied_entries.hint("merge"), [*keys, "salt"], how).drop("salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, F.xxhash64(*keys) == F.col("hot_key"), "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "salts")
 
-    dealt_rows = salted(rows, F.expr("spark_partition_id() % coalesce(salts, 1)"))
-    copied_entries = salted(table, F.expr("explode(sequence(0, coalesce(salts, 1) - 1))"))
-    return dealt_rows.join(copied_entries.hint("merge"), [*keys, "salt"], how).drop("salt")
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a key is dealt: by one set of key hashes for each order of magnitude, or else 1."""
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sightings = rows.select(*keys).sample(fraction=SAMPLE_SHARE, seed=1).groupBy(F.expr(key_hash)).count()
+    commonest = sightings.where(F.col("count") >= LEAST_SIGHTINGS).orderBy(F.desc("count")).take(HOT_KEYS)
+    partitions, by_salts = shuffle_partitions(rows.sparkSession), defaultdict(list)
+    for hot_key, count in commonest:
+        by_salts[min(SALTS_PER_SIGHTING << (count.bit_length() - 1), partitions)].append(f"{hot_key}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hot_keys)}) THEN {salts}" for salts, hot_keys in by_salts.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")

@@ -94,10 +94,7 @@ def _stretches(window: int, levels: int, batches: Iterator[pa.RecordBatch]) -> I
             first = np.flatnonzero(changes(numbers[windows]))
             starts, stops = windows[first], windows[np.append(first[1:], len(text)) - 1] + window
             anchors, contents, text = keys[numbers[starts]], span_hashes(hashes, starts, stops), text[first]
-            starts, stops = starts - bounds[text], stops - bounds[text]
-            # Within a run of one word or phrase, stretch after stretch is the same. They share a verdict and a row.
-            new = changes(anchors, contents, text)
-            yield _prejudged(batch, text[new], anchors[new], contents[new], starts[new], stops[np.roll(new, -1)])
+            yield _prejudged(batch, text, anchors, contents, starts - bounds[text], stops - bounds[text])
 
 
 def _single_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +122,11 @@ def _prejudged(
     Those that can learn nothing more get an anchor of their own. However common a passage is, only
     one document of each batch then takes it to the task that judges its anchor.
     """
+    # Within a run of one word or phrase, stretch after stretch is the same. They share a verdict and a row.
+    new = changes(anchors, contents, text) | (starts > np.roll(stops, 1))
+    text, anchors, contents = text[new], anchors[new], contents[new]
+    starts, stops = starts[new], stops[np.roll(new, -1)]
+
     doc_ids = batch["doc_id"].to_numpy()[text]
     order = np.lexsort((doc_ids, contents, anchors))
     anchors, contents, doc_ids, starts, stops = (part[order] for part in (anchors, contents, doc_ids, starts, stops))

@@ -42,7 +42,7 @@ def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
     return frame.select(row.alias("row")).select("row.*")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """The ``packed`` documents, joined to a table that has the ``DOCUMENT_KEY``."""
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """All documents, ``packed``, with whatever a table holds for their ``DOCUMENT_KEY``."""
     same_document = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_tag") == F.col("text_tag"))
-    return packed(docs, own_tag=text_tag()).join(findings, same_document, how).drop("own_tag", *DOCUMENT_KEY)
+    return packed(docs, own_tag=text_tag()).join(findings, same_document, "left").drop("own_tag", *DOCUMENT_KEY)

@@ -36,6 +36,8 @@ from ratecast.operators.lookups import lookup
 from ratecast.sources.workspace import checkpoint, staging
 
 THRESHOLD = 0.5
+# Every word gives several features, so the working arrays are some sixty times as large as their text.
+SLICE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class QualityModel:
 
         def scores(texts: pa.Array) -> pa.Array:
             margins = np.zeros(len(texts))
-            for portion in text_portions(texts):
+            for portion in text_portions(texts, SLICE_BYTES):
                 text, feature, value = features(texts[portion], self.training)
                 margins[portion] = np.bincount(text, self.weights[feature] * value, portion.stop - portion.start)
             return pa.array(_sigmoid(margins + self.weights[-1]))
@@ -153,7 +155,7 @@ def _learn(shard: pa.Table, start: np.ndarray, training: Training) -> pa.Table:
     intercept = len(z) - 1
     shard = shard.sort_by("order")
     texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
-    for portion in text_portions(texts):
+    for portion in text_portions(texts, SLICE_BYTES):
         text, feature, value = features(texts[portion], training)
         bounds = np.searchsorted(text, np.arange(portion.stop - portion.start + 1))
         for label, (first, stop) in zip(labels[portion], pairwise(bounds)):

@@ -122,14 +122,13 @@ def _prejudged(
     Those that can learn nothing more get an anchor of their own. However common a passage is, only
     one document of each batch then takes it to the task that judges its anchor.
     """
-    # Within a run of one word or phrase, stretch after stretch is the same. They share a verdict and a row.
-    new = changes(anchors, contents, text) | (starts > np.roll(stops, 1))
-    text, anchors, contents = text[new], anchors[new], contents[new]
-    starts, stops = starts[new], stops[np.roll(new, -1)]
-
-    doc_ids = batch["doc_id"].to_numpy()[text]
-    order = np.lexsort((doc_ids, contents, anchors))
-    anchors, contents, doc_ids, starts, stops = (part[order] for part in (anchors, contents, doc_ids, starts, stops))
+    all_ids = batch["doc_id"].to_numpy()
+    order = np.lexsort((starts, text, all_ids[text], contents, anchors))
+    # Where a word or phrase comes again and again, equal stretches overlap. They share a verdict and a row.
+    is_apart = changes(anchors[order], contents[order], text[order]) | (starts[order] > np.roll(stops[order], 1))
+    text, anchors, contents, starts = (part[order[is_apart]] for part in (text, anchors, contents, starts))
+    doc_ids, stops = all_ids[text], stops[order[np.roll(is_apart, -1)]]
+
     new_anchor, new_content = changes(anchors), changes(anchors, contents)
     copied = doc_ids > doc_ids[new_content][np.cumsum(new_content) - 1]
     anchor_no = np.cumsum(new_anchor) - 1
@@ -140,7 +139,7 @@ def _prejudged(
             "anchor": np.where(copied | (unclear & ~new_anchor), own_anchors, anchors).view(np.int64),
             "content": contents.view(np.int64),
             "doc_id": doc_ids,
-            "text_tag": batch["text_tag"].take(text[order]),
+            "text_tag": batch["text_tag"].take(text),
             "start": starts.astype(np.int32),
             "stop": stops.astype(np.int32),
             "verdict": np.select([copied, unclear], [COPIED, UNCLEAR], ORIGINAL).astype(np.int32),

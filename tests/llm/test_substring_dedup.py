@@ -79,12 +79,16 @@ def test_what_stays_keeps_its_white_space(spark):
 
 
 def test_a_batch_sends_few_rows_and_a_common_passage_only_once_to_its_anchor():
-    texts = [f"{prose(n, 30)} {prose(-1000, 40)} {prose(n + 5000, 30)}" for n in range(499)] + ["ha " * 900]
+    texts = [f"{prose(n, 30)} {prose(-1000, 40)} {prose(n + 5000, 30)}" for n in range(498)]
+    texts += ["ha " * 900, "tick tock " * 450]
     batch = pa.record_batch({"doc_id": range(500), "text_tag": range(500), "text": texts})
     (stretches,) = substring_dedup._stretches(13, 2, [batch])
     assert len(stretches) < 500 * 100 / 3
     assert max(Counter(stretches["anchor"].to_pylist()).values()) == 1
 
+    ticking = pa.record_batch({"doc_id": [1], "text_tag": [1], "text": texts[-1:], "starts": [[0]], "stops": [[900]]})
+    assert sum(map(len, substring_dedup._single_windows(13, [ticking]))) == 2
+
 
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_passages(documents(spark, [])).isEmpty()

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import re
+import shutil
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -54,6 +55,7 @@ def replicas_of(spark, folder, **replicas: dict[str, bytes]) -> dict:
     for replica, files in replicas.items():
         (folder / replica).mkdir()
         for name, content in files.items():
+            (folder / replica / name).parent.mkdir(parents=True, exist_ok=True)
             (folder / replica / name).write_bytes(content)
     return {replica: read_warc(spark, str(folder / replica)) for replica in replicas}
 
@@ -139,3 +141,25 @@ def test_branches_that_agree_are_not_descended(spark, tmp_path, archive, starts)
 def test_no_pages_give_no_findings(spark, tmp_path):
     write_warc(documents(spark, [], PAGES), f"{tmp_path}/warc", CAPTURED)
     assert audit_replicas(dict.fromkeys("ab", read_warc(spark, f"{tmp_path}/warc"))).isEmpty()
+
+
+def test_files_in_subfolders_are_audited_under_their_own_paths(spark, tmp_path, archive, starts):
+    good = {"top": archive, "day=1/a+b 100%": archive, "day=2/a+b 100%": archive, "x/y/z.gz": gzip.compress(archive)}
+    bad = good | {"day=2/a+b 100%": flipped(archive, starts[31] - 9)}
+    report = audit_replicas(replicas_of(spark, tmp_path, good=good, bad=bad), SMALL_TREES)
+    assert set(rows_of(report.select("archive", "status", "offset"))) == {
+        ("top", "intact", None),
+        ("day=1/a+b 100%", "intact", None),
+        ("day=2/a+b 100%", "altered", starts[30]),
+        ("x/y/z.gz", "intact", None),
+    }
+    assert rows_of(read_warc(spark, f"{tmp_path}/good/top").select("archive").distinct()) == [("top",)]
+
+
+def test_damage_is_located_in_a_copy_that_kept_its_checksum_files(spark, tmp_path):
+    pages = [(n, f"https://example.com/{n}", prose(n, 200)) for n in range(60)]
+    write_warc(frame(spark, PAGES, pages).coalesce(1), f"{tmp_path}/good", CAPTURED)
+    file = next(shutil.copytree(tmp_path / "good", tmp_path / "bad").glob("part-*"))
+    file.write_bytes(flipped(file.read_bytes(), file.read_bytes().index(pages[40][2].encode())))
+    report = audit_replicas({name: read_warc(spark, f"{tmp_path}/{name}") for name in ("good", "bad")}, SMALL_TREES)
+    assert rows_of(report.select("status", "target_uri")) == [("altered", pages[40][1])] * 2

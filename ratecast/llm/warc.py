@@ -5,10 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.sources.folders import locate
+
 MARKER = "WARC/1."
 LINE_END = "\r\n"
 SEPARATOR = f"\n{MARKER}"
 RECORDS_PER_FILE = 50_000
+# Hadoop's usual local file system withholds the bytes of a file that no longer fits its checksum file.
+_UNCHECKED_BYTES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def write_warc(pages: DataFrame, folder: str, captured: datetime, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -36,7 +40,7 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, records_per_fi
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The bytes of every ``record`` of the files in a folder, with the file's name as ``archive``.
+    """The bytes of every ``record`` of the files below a folder, with the file's path from there as ``archive``.
 
     A file is cut at every line that begins with the version marker, not by declared lengths. So it
     is read in parallel splits, and damage to one record doesn't hide the next. A block that holds
@@ -44,14 +48,23 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     the records joined by the ``SEPARATOR`` are the file.
 
     Files named ``*.gz`` are unpacked. One that can't be read to its end gives the records before the fault.
+    An error in reading any other file fails the task, so that Spark tries again and no damage is made up.
     """
-    pieces = spark.read.option("ignoreCorruptFiles", True).text(folder, lineSep=SEPARATOR)
-    return pieces.select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS archive"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("ordinal"),
-        F.col("value").cast("binary").alias("record"),
-    )
+    file_system, located = locate(spark, folder)
+    root = f"^[^:/]+:(//[^/]*)?(/[^/]+){{0,{file_system.makeQualified(located).depth()}}}/"
+    archive = F.expr(f"url_decode(replace(regexp_replace(_metadata.file_path, '{root}', ''), '+', '%2B'))")
+
+    def records(compressed: bool) -> DataFrame:
+        reader = spark.read.options(**_UNCHECKED_BYTES, ignoreCorruptFiles=compressed)
+        pieces = reader.text(folder, lineSep=SEPARATOR, recursiveFileLookup=True)
+        return pieces.where(F.col("_metadata.file_name").endswith(".gz") == compressed).select(
+            archive.alias("archive"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("ordinal"),
+            F.col("value").cast("binary").alias("record"),
+        )
+
+    return records(compressed=False).union(records(compressed=True))
 
 
 def header_field(record: Column, name: str) -> Column:

@@ -57,12 +57,14 @@ def format_chats(
     is ``text_start:text_stop`` of the spans that are ``in_loss``, those of the ``loss_roles``.
 
     A conversation of more than ``segment_turns`` comes in several segments, which are rendered by
-    different tasks, each after the two turns before it. Joined in order, they are the whole rendering,
-    provided that the template looks no further back. For one that does, raise ``segment_turns``.
+    different tasks, each between the two turns before it and the two after it. Joined in order, they
+    are the whole rendering, even where history is rewritten, provided that the template looks no further
+    back or ahead. For one that does, raise ``segment_turns``.
     """
 
     def render_segment(roles: list[str], texts: list[str], segment: int) -> tuple:
-        return locate_turns(list(zip(roles, texts)), template, loss_roles, CONTEXT_TURNS if segment else 0)
+        first = CONTEXT_TURNS if segment else 0
+        return locate_turns(list(zip(roles, texts)), template, loss_roles, slice(first, first + segment_turns))
 
     if segment_turns < CONTEXT_TURNS:
         raise ValueError(f"A segment needs at least {CONTEXT_TURNS} turns.")
@@ -73,27 +75,32 @@ def format_chats(
 
 
 def locate_turns(
-    turns: Sequence[Turn], template: Template, loss_roles: Collection[str], context: int = 0
+    turns: Sequence[Turn], template: Template, loss_roles: Collection[str], own: slice = slice(None)
 ) -> tuple[str, bool, list[tuple]]:
-    """The fields of ``RENDERED`` for the turns after the first ``context`` ones."""
-    before = output = template(turns[:context]) if context else ""
-    bounds, text_spans, rewrites = [len(before)], [], False
-    for count in range(context + 1, len(turns) + 1):
+    """The fields of ``RENDERED`` for the ``own`` turns; those around them are only context."""
+    first, stop, _ = own.indices(len(turns))
+    output = template(turns[:first]) if first else ""
+    bounds, text_spans, rewrites = [len(output)], [], False
+    for count in range(first + 1, len(turns) + 1):
         previous, output = output, template(turns[:count])
         rewrites |= not output.startswith(previous)
         bounds.append(len(output))
         text_spans.append(_text_span(turns[:count], count - 1, template, output, previous))
 
-    turn_spans, skipped = list(pairwise(bounds)), len(before)
+    turn_spans, begin, end = list(pairwise(bounds)), bounds[0], bounds[stop - first]
     if rewrites:
-        text_spans = [_text_span(turns, place, template, output) for place in range(context, len(turns))]
+        text_spans = [_text_span(turns, place, template, output) for place in range(first, stop)]
         turn_spans = [(None, None)] * len(text_spans)
-        skipped = _text_span(turns, context - 1, template, output)[1] if context else 0
+        begin, end = (_end_of_turns(turns, count, template, output) for count in (first, stop))
+
+    def within(place: int | None) -> int | None:
+        return None if place is None else min(max(place, begin), end) - begin
+
     spans = [
-        (role, *(place and max(place - skipped, 0) for place in turn_span + text_span), role in loss_roles)
-        for (role, _), turn_span, text_span in zip(turns[context:], turn_spans, text_spans)
+        (role, *map(within, turn_span + text_span), role in loss_roles)
+        for (role, _), turn_span, text_span in zip(turns[own], turn_spans, text_spans)
     ]
-    return output[skipped:], rewrites, spans
+    return output[begin:end], rewrites, spans
 
 
 def chat_digests(chats: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def chat_digests(chats: DataFrame) -> DataFrame:
 
 
 def _segmented(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Each ``message`` with its segment; the last ones of a segment come again as the context of the next."""
+    """Each ``message`` with its segment; those at either end of one come again as its neighbour's context."""
     message = F.struct(F.isnull("turn"), "turn", F.expr("coalesce(role, '') AS role"), whole_text().alias("text"))
     conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
     rows = turns.select(conversation.alias("conversation"), message.alias("message"))
@@ -126,7 +133,8 @@ def _segmented(turns: DataFrame, segment_turns: int) -> DataFrame:
     section = F.expr(f"struct(message.turn IS NULL, message.turn DIV {TURN_NUMBERS_PER_TASK})")
     long = rows.where("length IS NOT NULL").withColumn("section", section)
     numbered = with_total_before(long, F.lit(1), "place", group=["conversation"], section="section", order=["message"])
-    segments = f"sequence(place DIV {segment_turns}, least(place + {CONTEXT_TURNS}, length - 1) DIV {segment_turns})"
+    earliest, latest = f"greatest(place - {CONTEXT_TURNS}, 0)", f"least(place + {CONTEXT_TURNS}, length - 1)"
+    segments = f"sequence({earliest} DIV {segment_turns}, {latest} DIV {segment_turns})"
     return short.union(numbered.selectExpr("conversation", "message", f"explode({segments})", "false"))
 
 
@@ -139,6 +147,22 @@ def _text_span(turns: Sequence[Turn], place: int, template: Template, output: st
     return start, len(output) - len(commonprefix([variant[start:][::-1] for variant in outputs]))
 
 
+def _end_of_turns(turns: Sequence[Turn], count: int, template: Template, output: str) -> int:
+    """Where the first ``count`` turns end in the ``output`` of all, although later ones may have rewritten them.
+
+    That is after their last text which still shows, and after the markers that closed it when it was new.
+    """
+    if count in (0, len(turns)):
+        return len(output) if count else 0
+    for place in reversed(range(count)):
+        start, stop = _text_span(turns, place, template, output)
+        if start < len(output):
+            when_new = template(turns[: place + 1])
+            closing = when_new[_text_span(turns[: place + 1], place, template, when_new)[1] :]
+            return stop + len(commonprefix([closing, output[stop:]]))
+    return len(commonprefix([template([]), output]))
+
+
 def _digest(segments: Iterator[dict]) -> tuple:
     all_turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

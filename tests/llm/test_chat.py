@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratecast.llm.chat import chat_digests, format_chats, locate_turns
+from ratecast.llm.chat import CONTEXT_TURNS, chat_digests, format_chats, locate_turns
 from ratecast.llm.chat_template import escape, parse, render, unescape
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -25,6 +25,11 @@ def forgetful(turns) -> str:
     return "".join(f"{role}: {text}\n" for (role, _), text in zip(turns, texts))
 
 
+def without_old_results(turns) -> str:
+    """A template that leaves out a tool's turn as soon as another follows."""
+    return render([turn for turn in turns[:-1] if turn[0] != "tool"] + list(turns[-1:]))
+
+
 def digests_of(turns: list[tuple[str, str]]) -> tuple:
     everything = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
@@ -63,6 +68,31 @@ def test_a_template_that_rewrites_history_is_reported_and_masked_by_its_last_out
     assert [formatted[start:stop] for *_, start, stop, in_loss in spans if in_loss] == ["So.", "(well) Yes."]
 
 
+def loss_texts(formatted: str, spans) -> list[str]:
+    return [formatted[start:stop] for *_, start, stop, in_loss in spans if in_loss]
+
+
+@pytest.mark.parametrize("template", [forgetful, without_old_results, render])
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*CHAT, ("tool", "42"), ("assistant", "")]), max_size=12), st.integers(2, 4))
+def test_segments_join_to_the_whole_rendering_even_where_history_is_rewritten(template, turns, size):
+    segments = []
+    for first in range(0, len(turns), size):
+        before = min(first, CONTEXT_TURNS)
+        seen = turns[first - before : first + size + CONTEXT_TURNS]
+        segments.append(locate_turns(seen, template, ["assistant"], slice(before, before + size)))
+    whole, _, spans = locate_turns(turns, template, ["assistant"])
+    assert "".join(formatted for formatted, _, _ in segments) == whole
+    assert [text for formatted, _, own in segments for text in loss_texts(formatted, own)] == loss_texts(whole, spans)
+
+
+def test_the_end_of_a_segment_is_not_rendered_as_the_end_of_the_conversation(spark):
+    turns = documents(spark, [(1, n, *turn) for n, turn in enumerate(CHAT * 3)], TURNS)
+    segments = sorted(format_chats(turns, lambda some: f"{render(some)}<end>", segment_turns=4).collect())
+    assert [len(segment.spans) for segment in segments] == [4, 4, 4]
+    assert "".join(segment.formatted for segment in segments) == f"{render(CHAT * 3)}<end>"
+
+
 @pytest.mark.parametrize("segment_turns", [64, 3])
 def test_odd_and_very_long_conversations_read_back_whole(spark, segment_turns):
     long = [(("user", "assistant")[n % 2], f"</s> {n}") for n in range(701)]

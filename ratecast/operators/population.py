@@ -6,7 +6,7 @@ multiply rows nor pile up in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import all_present, weighted_mean
@@ -45,9 +45,7 @@ def weighted_rates(
     keys = [*within, *SERIES]
     series = yearly_series(rows.where(all_present(keys)), keys, years)
     return (
-        series_points(series.join(population_series(population, years), COUNTY_AND_STRATUM), years)
-        .withColumn("people", F.expr(f"populations[year - {years.first}]"))
-        .where("people IS NOT NULL")
+        _with_people(series, population, years)
         .groupBy(*within, *CAUSE_AND_STRATUM, "year")
         .agg(
             F.count("*").alias("county_count"),
@@ -72,24 +70,9 @@ def standardized_rates(
     have a rate. Unless all have, ``standardized_rate`` is null, since it couldn't be compared.
     A stratum belongs to the category if most of its rows say so.
     """
-    in_category = F.col("stratificationcategory1") == category
-    votes = rows.groupBy("stratification1").agg(F.avg(in_category.cast("int")).alias("share_in_category"))
-    whole_standard = Window.partitionBy()
-    standard = (
-        population_series(population, YearRange(years.first, years.first))
-        .groupBy("stratification1")
-        .agg(F.expr("sum(CAST(populations[0] AS DOUBLE)) AS people"))
-        .join(votes.where("share_in_category > 0.5"), "stratification1", "left_semi")
-        .select(
-            "stratification1",
-            (F.col("people") / F.sum("people").over(whole_standard)).alias("standard_share"),
-            F.count("*").over(whole_standard).alias("standard_strata"),
-        )
-    )
     is_complete = F.count("*") == F.max("standard_strata")
     return (
-        weighted_rates(rows.where(in_category), population, within, years)
-        .join(standard, "stratification1")
+        _stratum_rates(rows, population, within, category, years)
         .groupBy(*within, "topic", "year")
         .agg(
             F.count("*").alias("strata"),
@@ -101,6 +84,74 @@ def standardized_rates(
     )
 
 
+def decomposed_change(
+    rows: DataFrame,
+    population: DataFrame,
+    within: Sequence[str],
+    category: str = AGE_CATEGORY,
+    years: YearRange = OBSERVED,
+) -> DataFrame:
+    """Why each area's crude rate per cause changed from the first year to the last (Kitagawa 1955).
+
+    ``rate_effect`` comes from the rates within the strata of the category, and ``mix_effect`` from
+    their shares of the people, as by ageing. Together they are ``last_rate - first_rate``. ``strata``
+    counts those with a rate in both years; unless all have one, the four figures are null.
+    """
+    at_ends = [
+        F.max(F.when(F.col("year") == year, F.col(column))).alias(f"{end}_{column}")
+        for end, year in (("first", years.first), ("last", years.last))
+        for column in ("weighted_rate", "population")
+    ]
+    strata = (
+        _stratum_rates(rows, population, within, category, years)
+        .groupBy(*within, *CAUSE_AND_STRATUM, "standard_strata")
+        .agg(*at_ends)
+    )
+    compared = F.count_if(all_present(["first_weighted_rate", "last_weighted_rate"]))
+
+    def crude(rates: str, mix: str) -> Column:
+        mean = weighted_mean(f"{rates}_weighted_rate", f"{mix}_population")
+        return F.when(compared == F.max("standard_strata"), mean)
+
+    change, swapped = crude("last", "last") - crude("first", "first"), crude("last", "first") - crude("first", "last")
+    return strata.groupBy(*within, "topic").agg(
+        compared.alias("strata"),
+        crude("first", "first").alias("first_rate"),
+        crude("last", "last").alias("last_rate"),
+        ((change + swapped) / 2).alias("rate_effect"),
+        ((change - swapped) / 2).alias("mix_effect"),
+    )
+
+
+def inequality(rows: DataFrame, counties: DataFrame, population: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
+    """Per cause, stratum and year: Theil's index of the counties' rates, and its parts between and within states.
+
+    The index is 0 where everyone runs the same risk, and null where nobody died. It covers the county
+    points that aren't negative and have a population and a registered state.
+    """
+    states = counties.where("locationabbr IS NOT NULL").select("locationid", "locationabbr")
+    series = yearly_series(rows.where(all_present(SERIES)), SERIES, years).join(states, "locationid")
+    by_state = (
+        _with_people(series, population, years)
+        .where("rate >= 0")
+        .groupBy(*CAUSE_AND_STRATUM, "year", "locationabbr")
+        .agg(
+            F.count("*").alias("county_count"),
+            F.expr("sum(CAST(people AS DOUBLE)) AS people"),
+            F.expr("sum(people * rate) AS burden"),
+            F.expr("sum(people * rate * ln(rate)) AS log_burden"),
+        )
+    )
+    mean_rate, state_log_burden = "sum(burden) / sum(people)", "sum(burden * ln(burden / people))"
+    return by_state.groupBy(*CAUSE_AND_STRATUM, "year").agg(
+        F.sum("county_count").alias("county_count"),
+        F.expr(f"{mean_rate} AS weighted_rate"),
+        F.expr(f"try_divide(sum(log_burden), sum(burden)) - ln({mean_rate}) AS theil_index"),
+        F.expr(f"try_divide({state_log_burden}, sum(burden)) - ln({mean_rate}) AS between_states"),
+        F.expr(f"try_divide(sum(log_burden) - {state_log_burden}, sum(burden)) AS within_states"),
+    )
+
+
 def bottom_up_forecast(
     rows: DataFrame,
     counties: DataFrame,
@@ -128,3 +179,33 @@ def bottom_up_forecast(
             F.expr(f"sum(predicted_rate * people) / {RATE_BASE} AS expected_deaths"),
         )
     )
+
+
+def _with_people(series: DataFrame, population: DataFrame, years: YearRange) -> DataFrame:
+    """The points of county series that have a population, with it as ``people``."""
+    return (
+        series_points(series.join(population_series(population, years), COUNTY_AND_STRATUM), years)
+        .withColumn("people", F.expr(f"populations[year - {years.first}]"))
+        .where("people IS NOT NULL")
+    )
+
+
+def _stratum_rates(
+    rows: DataFrame, population: DataFrame, within: Sequence[str], category: str, years: YearRange
+) -> DataFrame:
+    """The ``weighted_rates`` of a category's strata, with their ``standard_share`` and number ``standard_strata``."""
+    in_category = F.col("stratificationcategory1") == category
+    votes = rows.groupBy("stratification1").agg(F.avg(in_category.cast("int")).alias("share_in_category"))
+    whole_standard = Window.partitionBy()
+    standard = (
+        population_series(population, YearRange(years.first, years.first))
+        .groupBy("stratification1")
+        .agg(F.expr("sum(CAST(populations[0] AS DOUBLE)) AS people"))
+        .join(votes.where("share_in_category > 0.5"), "stratification1", "left_semi")
+        .select(
+            "stratification1",
+            (F.col("people") / F.sum("people").over(whole_standard)).alias("standard_share"),
+            F.count("*").over(whole_standard).alias("standard_strata"),
+        )
+    )
+    return weighted_rates(rows.where(in_category), population, within, years).join(standard, "stratification1")

@@ -65,6 +65,18 @@ def age_standardized_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.standardized_rates(clean_rows(spark, data_dir), people, STATE)
 
 
+def rate_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each state's change per cause from 2010 to 2020 came from ageing, and how much from the rates."""
+    people = read_table(spark, data_dir, "county_population")
+    return population.decomposed_change(clean_rows(spark, data_dir), people, STATE)
+
+
+def county_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequal the counties' rates are per cause, group and year, between states and within them."""
+    counties, people = (read_table(spark, data_dir, name) for name in ("counties", "county_population"))
+    return population.inequality(clean_rows(spark, data_dir), counties, people)
+
+
 def geographic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates on a grid of one degree, ready to be drawn as a map."""
     return geography.cell_distribution(clean_rows(spark, data_dir))

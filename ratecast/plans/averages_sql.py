@@ -62,12 +62,12 @@ SELECT topic, stratification1, year, count(*) AS county_count, sum(weight)::BIGI
        sum(rate * weight) / sum(weight) AS weighted_rate, avg(rate) AS plain_rate
 FROM points JOIN weights USING (locationid, year, stratification1) WHERE weight > 0 GROUP BY ALL"""
 
-AGE_STANDARDIZED_RATES = f"""
-WITH {clean()}, by_age AS (FROM clean WHERE stratificationcategory1 = 'Age group'),
-{points(f"locationabbr, {SERIES}", source="by_age")},
-weights AS (
+_WEIGHTS = """weights AS (
     SELECT locationid, year, stratification1, max(population) AS weight FROM county_population
-    GROUP BY ALL HAVING weight > 0),
+    GROUP BY ALL HAVING weight > 0)"""
+
+_AGE_GROUPS = f"""{clean()}, by_age AS (FROM clean WHERE stratificationcategory1 = 'Age group'),
+{points(f"locationabbr, {SERIES}", source="by_age")}, {_WEIGHTS},
 ages AS (
     SELECT stratification1 FROM clean GROUP BY ALL
     HAVING 2 * count(*) FILTER (stratificationcategory1 = 'Age group') > count(stratificationcategory1)),
@@ -76,7 +76,10 @@ standard AS (
     WHERE year = 2010 GROUP BY ALL),
 groups AS (
     SELECT locationabbr, topic, year, stratification1, sum(weight) AS people, sum(rate * weight) AS deaths
-    FROM points JOIN weights USING (locationid, year, stratification1) GROUP BY ALL)
+    FROM points JOIN weights USING (locationid, year, stratification1) GROUP BY ALL)"""
+
+AGE_STANDARDIZED_RATES = f"""
+WITH {_AGE_GROUPS}
 SELECT locationabbr, topic, year, count(*) AS strata,
        sum(standard) / (SELECT sum(standard) FROM standard) AS covered_share,
        sum(people)::BIGINT AS population, sum(deaths) / sum(people) AS crude_rate,
@@ -84,6 +87,41 @@ SELECT locationabbr, topic, year, count(*) AS strata,
             THEN sum(deaths / people * standard) / sum(standard) END AS standardized_rate
 FROM groups JOIN standard USING (stratification1) GROUP BY locationabbr, topic, year"""
 
+RATE_CHANGE_DECOMPOSITION = f"""
+WITH {_AGE_GROUPS},
+shares AS (
+    SELECT *, deaths / people AS rate, people / sum(people) OVER (PARTITION BY locationabbr, topic, year) AS share
+    FROM groups JOIN standard USING (stratification1)),
+changes AS (
+    SELECT locationabbr, topic, count(*) AS strata,
+           sum(a.rate * a.share) AS first_rate, sum(b.rate * b.share) AS last_rate,
+           sum((b.rate - a.rate) * (a.share + b.share) / 2) AS rate_effect,
+           sum((b.share - a.share) * (a.rate + b.rate) / 2) AS mix_effect
+    FROM shares a JOIN shares b USING (locationabbr, topic, stratification1)
+    WHERE a.year = 2010 AND b.year = 2020 GROUP BY ALL),
+complete AS (SELECT * EXCLUDE (strata) FROM changes WHERE strata = (SELECT count(*) FROM standard))
+SELECT * REPLACE (coalesce(strata, 0) AS strata)
+FROM (SELECT DISTINCT locationabbr, topic FROM shares)
+LEFT JOIN (SELECT locationabbr, topic, strata FROM changes) USING (locationabbr, topic)
+LEFT JOIN complete USING (locationabbr, topic)"""
+
+COUNTY_INEQUALITY = f"""
+WITH {clean()}, {points(SERIES)}, {_WEIGHTS},
+compared AS (
+    SELECT topic, stratification1, year, rate,
+           sum(rate * weight) OVER nation / sum(weight) OVER nation AS nation_rate,
+           sum(rate * weight) OVER state / sum(weight) OVER state AS state_rate,
+           nullif(rate, 0) * weight / sum(rate * weight) OVER nation AS share
+    FROM points JOIN weights USING (locationid, year, stratification1) JOIN counties USING (locationid)
+    WHERE rate >= 0 AND locationabbr IS NOT NULL
+    WINDOW nation AS (PARTITION BY topic, stratification1, year),
+           state AS (PARTITION BY topic, stratification1, year, locationabbr))
+SELECT topic, stratification1, year, count(*) AS county_count, max(nation_rate) AS weighted_rate,
+       sum(share * ln(nullif(rate, 0) / nation_rate)) AS theil_index,
+       sum(share * ln(nullif(state_rate, 0) / nation_rate)) AS between_states,
+       sum(share * ln(nullif(rate, 0) / state_rate)) AS within_states
+FROM compared GROUP BY ALL"""
+
 GEOGRAPHIC_DISTRIBUTION = f"""
 WITH {clean()}
 SELECT CASE WHEN located THEN floor(longitude) END::INT AS cell_lon,

@@ -41,8 +41,48 @@ TABLES = {
     "rate_revisions": [message(1, datetime(2021, 4, 1), None)],
 }
 
+# County, age group, rates and people. AA ages while its rates fall by a fifth; BB lacks a rate for its old in 2020.
+AGEING = [
+    ("AA", 1, "Young", {2010: 100, 2020: 80}, {2010: 300, 2020: 200}),
+    ("AA", 1, "Old", {2010: 500, 2020: 400}, {2010: 100, 2020: 200}),
+    ("BB", 3, "Young", {2010: 100, 2020: 100}, {2010: 100, 2020: 100}),
+    ("BB", 3, "Old", {2010: 500, 2020: "~"}, {2010: 100, 2020: 100}),
+]
+
 # Per query: the tables that differ from TABLES, a condition on the rows to look at, and those rows.
 CASES = {
+    "rate_change_decomposition": (
+        {
+            "mortality_rates": [
+                row
+                for state, county, ages, rates, _ in AGEING
+                for row in series(state, county, rates, stratification1=ages, stratificationcategory1="Age group")
+            ],
+            "county_population": [
+                (county, year, ages, count) for _, county, ages, _, people in AGEING for year, count in people.items()
+            ],
+        },
+        "true",
+        [("AA", "Stroke", 2, 200, 240, -50, 90), ("BB", "Stroke", 1, None, None, None, None)],
+    ),
+    "county_inequality": (
+        {
+            "mortality_rates": series("AA", 1, {2014: 0, 2015: 0, 2016: 0})
+            + series("AA", 2, {2014: 200, 2015: 0, 2016: -1})
+            + series("BB", 3, {2014: 100, 2015: 100})
+            + series("BB", 4, {2014: 900}),
+            "counties": [(n, state, None, None, None) for n, state in enumerate(["AA", "AA", "BB", None], start=1)],
+            "county_population": [
+                (n, year, "Overall", 200 if n == 3 else 100) for n in range(1, 5) for year in (2014, 2015, 2016)
+            ],
+        },
+        "true",
+        [
+            (*GROUP, 2014, 3, 100, math.log(2) / 2, 0, math.log(2) / 2),
+            (*GROUP, 2015, 3, 50, math.log(2), math.log(2), 0),
+            (*GROUP, 2016, 1, 0, None, None, None),
+        ],
+    ),
     "state_rank_shift": ({}, "true", [("AA", 130, RISING_2030, 1, 1, 0), ("BB", 130, 130, 1, 2, -1)]),
     "state_holdout_backtest": (
         {},

@@ -27,6 +27,8 @@ from ratecast.settings import (
 COUNTY_AND_STRATUM = ["locationid", "stratification1"]
 # Rates are deaths per this many people.
 RATE_BASE = 100_000
+# The places of the first and the last year in an array by year.
+_ENDS = {"first": 1, "last": -1}
 
 
 def population_series(population: DataFrame, years: YearRange = OBSERVED) -> DataFrame:
@@ -70,9 +72,11 @@ def standardized_rates(
     have a rate. Unless all have, ``standardized_rate`` is null, since it couldn't be compared.
     A stratum belongs to the category if most of its rows say so.
     """
+    in_category = F.col("stratificationcategory1") == category
     is_complete = F.count("*") == F.max("standard_strata")
     return (
-        _stratum_rates(rows, population, within, category, years)
+        weighted_rates(rows.where(in_category), population, within, years)
+        .join(_standard_mix(rows, population, in_category, years.first), "stratification1")
         .groupBy(*within, "topic", "year")
         .agg(
             F.count("*").alias("strata"),
@@ -94,28 +98,37 @@ def decomposed_change(
     """Why each area's crude rate per cause changed from the first year to the last (Kitagawa 1955).
 
     ``rate_effect`` comes from the rates within the strata of the category, and ``mix_effect`` from
-    their shares of the people, as by ageing. Together they are ``last_rate - first_rate``. ``strata``
-    counts those with a rate in both years; unless all have one, the four figures are null.
+    their shares of the people, as by ageing. Together they are ``last_rate - first_rate``. Only the
+    counties with a rate and a population for every stratum in both years count, since a figure withheld
+    in one year would pass for a change in the mix. An area without such a county has no row.
     """
-    at_ends = [
-        F.max(F.when(F.col("year") == year, F.col(column))).alias(f"{end}_{column}")
-        for end, year in (("first", years.first), ("last", years.last))
-        for column in ("weighted_rate", "population")
-    ]
-    strata = (
-        _stratum_rates(rows, population, within, category, years)
-        .groupBy(*within, *CAUSE_AND_STRATUM, "standard_strata")
-        .agg(*at_ends)
+    keys, in_category = [*within, *SERIES], F.col("stratificationcategory1") == category
+    at_ends = F.col("year").isin(years.first, years.last)
+    figures = {
+        f"{end}_{column}": F.element_at(column, place)
+        for end, place in _ENDS.items()
+        for column in ("rates", "populations")
+    }
+    complete = (
+        yearly_series(rows.where(in_category & at_ends & all_present(keys)), keys, years)
+        .join(population_series(population.where(at_ends), years), COUNTY_AND_STRATUM)
+        .join(_standard_mix(rows, population, in_category, years.first), "stratification1")
+        .withColumns(figures)
+        .where(all_present(list(figures)))
+        .withColumn("strata", F.count("*").over(Window.partitionBy(*within, *COUNTY_AND_CAUSE)))
+        .where("strata = standard_strata")
+    )
+    strata = complete.groupBy(*within, *CAUSE_AND_STRATUM).agg(
+        F.count("*").alias("county_count"),
+        *(weighted_mean(f"{end}_rates", f"{end}_populations").alias(f"{end}_rate") for end in _ENDS),
+        *(F.expr(f"sum(CAST({end}_populations AS DOUBLE)) AS {end}_people") for end in _ENDS),
     )
-    compared = F.count_if(all_present(["first_weighted_rate", "last_weighted_rate"]))
 
     def crude(rates: str, mix: str) -> Column:
-        mean = weighted_mean(f"{rates}_weighted_rate", f"{mix}_population")
-        return F.when(compared == F.max("standard_strata"), mean)
+        return weighted_mean(f"{rates}_rate", f"{mix}_people")
 
     change, swapped = crude("last", "last") - crude("first", "first"), crude("last", "first") - crude("first", "last")
-    return strata.groupBy(*within, "topic").agg(
-        compared.alias("strata"),
+    return strata.groupBy(*within, "topic", "county_count").agg(
         crude("first", "first").alias("first_rate"),
         crude("last", "last").alias("last_rate"),
         ((change + swapped) / 2).alias("rate_effect"),
@@ -190,15 +203,12 @@ def _with_people(series: DataFrame, population: DataFrame, years: YearRange) ->
     )
 
 
-def _stratum_rates(
-    rows: DataFrame, population: DataFrame, within: Sequence[str], category: str, years: YearRange
-) -> DataFrame:
-    """The ``weighted_rates`` of a category's strata, with their ``standard_share`` and number ``standard_strata``."""
-    in_category = F.col("stratificationcategory1") == category
+def _standard_mix(rows: DataFrame, population: DataFrame, in_category: Column, year: int) -> DataFrame:
+    """A category's strata, with their ``standard_share`` of a year's people, and their number ``standard_strata``."""
     votes = rows.groupBy("stratification1").agg(F.avg(in_category.cast("int")).alias("share_in_category"))
     whole_standard = Window.partitionBy()
-    standard = (
-        population_series(population, YearRange(years.first, years.first))
+    return (
+        population_series(population, YearRange(year, year))
         .groupBy("stratification1")
         .agg(F.expr("sum(CAST(populations[0] AS DOUBLE)) AS people"))
         .join(votes.where("share_in_category > 0.5"), "stratification1", "left_semi")
@@ -208,4 +218,3 @@ def _stratum_rates(
             F.count("*").over(whole_standard).alias("standard_strata"),
         )
     )
-    return weighted_rates(rows.where(in_category), population, within, years).join(standard, "stratification1")

@@ -89,21 +89,20 @@ FROM groups JOIN standard USING (stratification1) GROUP BY locationabbr, topic,
 
 RATE_CHANGE_DECOMPOSITION = f"""
 WITH {_AGE_GROUPS},
+complete AS (
+    FROM points JOIN weights USING (locationid, year, stratification1) JOIN standard USING (stratification1)
+    WHERE year IN (2010, 2020)
+    QUALIFY count(*) OVER (PARTITION BY locationabbr, topic, locationid) = 2 * (SELECT count(*) FROM standard)),
 shares AS (
-    SELECT *, deaths / people AS rate, people / sum(people) OVER (PARTITION BY locationabbr, topic, year) AS share
-    FROM groups JOIN standard USING (stratification1)),
-changes AS (
-    SELECT locationabbr, topic, count(*) AS strata,
-           sum(a.rate * a.share) AS first_rate, sum(b.rate * b.share) AS last_rate,
-           sum((b.rate - a.rate) * (a.share + b.share) / 2) AS rate_effect,
-           sum((b.share - a.share) * (a.rate + b.rate) / 2) AS mix_effect
-    FROM shares a JOIN shares b USING (locationabbr, topic, stratification1)
-    WHERE a.year = 2010 AND b.year = 2020 GROUP BY ALL),
-complete AS (SELECT * EXCLUDE (strata) FROM changes WHERE strata = (SELECT count(*) FROM standard))
-SELECT * REPLACE (coalesce(strata, 0) AS strata)
-FROM (SELECT DISTINCT locationabbr, topic FROM shares)
-LEFT JOIN (SELECT locationabbr, topic, strata FROM changes) USING (locationabbr, topic)
-LEFT JOIN complete USING (locationabbr, topic)"""
+    SELECT locationabbr, topic, year, stratification1, count(*) AS counties, sum(rate * weight) / sum(weight) AS rate,
+           sum(weight) / sum(sum(weight)) OVER (PARTITION BY locationabbr, topic, year) AS share
+    FROM complete GROUP BY locationabbr, topic, year, stratification1)
+SELECT locationabbr, topic, max(a.counties) AS county_count,
+       sum(a.rate * a.share) AS first_rate, sum(b.rate * b.share) AS last_rate,
+       sum((b.rate - a.rate) * (a.share + b.share) / 2) AS rate_effect,
+       sum((b.share - a.share) * (a.rate + b.rate) / 2) AS mix_effect
+FROM shares a JOIN shares b USING (locationabbr, topic, stratification1)
+WHERE a.year = 2010 AND b.year = 2020 GROUP BY ALL"""
 
 COUNTY_INEQUALITY = f"""
 WITH {clean()}, {points(SERIES)}, {_WEIGHTS},

@@ -41,10 +41,12 @@ TABLES = {
     "rate_revisions": [message(1, datetime(2021, 4, 1), None)],
 }
 
-# County, age group, rates and people. AA ages while its rates fall by a fifth; BB lacks a rate for its old in 2020.
+# County, age group, rates and people. County 1 ages while its rates fall by a fifth; 2 and 3 each lack a figure.
 AGEING = [
     ("AA", 1, "Young", {2010: 100, 2020: 80}, {2010: 300, 2020: 200}),
     ("AA", 1, "Old", {2010: 500, 2020: 400}, {2010: 100, 2020: 200}),
+    ("AA", 2, "Young", {2010: 100, 2020: 100}, {2010: 900, 2020: None}),
+    ("AA", 2, "Old", {2010: 500, 2020: 500}, {2010: 900, 2020: 900}),
     ("BB", 3, "Young", {2010: 100, 2020: 100}, {2010: 100, 2020: 100}),
     ("BB", 3, "Old", {2010: 500, 2020: "~"}, {2010: 100, 2020: 100}),
 ]
@@ -63,7 +65,7 @@ CASES = {
             ],
         },
         "true",
-        [("AA", "Stroke", 2, 200, 240, -50, 90), ("BB", "Stroke", 1, None, None, None, None)],
+        [("AA", "Stroke", 1, 200, 240, -50, 90)],
     ),
     "county_inequality": (
         {

@@ -1,8 +1,36 @@
 """The MLlib estimators that the models share."""
 
+import json
+import time
+import uuid
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.settings import FOREST, ForestSettings
+from ratecast.sources.workspace import scratch_folder
+
+# A node as MLlib saves it. Predictions and feature importances need no variance, which is left unknown.
+_SAVED_NODE = """named_struct(
+    'id', int(id), 'prediction', total / draws,
+    'impurity', double('NaN'), 'impurityStats', array(draws, total, double('NaN')), 'rawCount', bigint(draws),
+    'gain', coalesce(gain, -1), 'leftChild', int(coalesce(left_id, -1)), 'rightChild', int(coalesce(left_id + 1, -1)),
+    'split', named_struct(
+        'featureIndex', int(coalesce(feature, -1)),
+        'leftCategoriesOrThreshold', array_compact(array(threshold)),
+        'numCategories', -1))"""
+
+
+@dataclass(frozen=True)
+class ForestPlan:
+    """A forest's feature columns, its size, and the least share of the examples that a leaf rests on."""
+
+    features: tuple[str, ...]
+    forest: ForestSettings
+    least_leaf_share: float
 
 
 class _ForestModel(RandomForestRegressionModel):
@@ -26,6 +54,48 @@ def random_forest(settings: ForestSettings = FOREST) -> RandomForestRegressor:
     return _Forest(numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed)
 
 
+def forest_of_nodes(spark: SparkSession, nodes: pa.Table, plan: ForestPlan) -> RandomForestRegressionModel:
+    """MLlib's model of trees that were grown elsewhere, by way of its format for saved models.
+
+    A node has its ``tree``, an ``id`` that counts from the root, its ``draws`` and the ``total`` of their labels.
+    Unless it is a leaf, it has a ``gain``, and sends rows whose ``feature`` is at most ``threshold`` to
+    ``left_id`` and the others to the id after that.
+    """
+
+    def metadata(model: str, **params) -> str:
+        return json.dumps(
+            {
+                "class": f"org.apache.spark.ml.regression.{model}",
+                "timestamp": int(time.time() * 1000),
+                "sparkVersion": spark.version,
+                "uid": f"{model}_{uuid.uuid4().hex[:12]}",
+                "paramMap": {
+                    "impurity": "variance",
+                    "maxDepth": plan.forest.depth,
+                    "seed": plan.forest.seed,
+                    "minWeightFractionPerNode": float(plan.least_leaf_share),
+                    **params,
+                },
+                "defaultParamMap": {},
+                "numFeatures": len(plan.features),
+                **params,
+            }
+        )
+
+    forest = F.lit(metadata("RandomForestRegressionModel", numTrees=plan.forest.trees))
+    trees = spark.range(plan.forest.trees, numPartitions=1).select(
+        F.col("id").cast("int").alias("treeID"),
+        F.lit(metadata("DecisionTreeRegressionModel")).alias("metadata"),
+        F.lit(1.0).alias("weights"),
+    )
+    saved_nodes = spark.createDataFrame(nodes).selectExpr("int(tree) AS treeID", f"{_SAVED_NODE} AS nodeData")
+    with scratch_folder(spark, "forest") as folder:
+        spark.range(1, numPartitions=1).select(forest).write.text(f"{folder}/metadata")
+        trees.write.parquet(f"{folder}/treesMetadata")
+        saved_nodes.coalesce(1).write.parquet(f"{folder}/data")
+        return RandomForestRegressionModel.load(folder)
+
+
 def least_squares() -> LinearRegression:
     """Exact linear regression, without a penalty."""
     return LinearRegression(solver="normal")

@@ -11,21 +11,22 @@ slips from dominating and can be undone exactly.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import groupby, product
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions.arrays import array_mean
 from ratecast.functions.columns import computed_once
-from ratecast.models.mllib import random_forest
+from ratecast.models.mllib import ForestPlan, random_forest
+from ratecast.models.summed_forest import CELL, bin_edges, cell_encoder, grow_forests
 from ratecast.operators.forecasts import each_year
+from ratecast.operators.lookups import lookup
 from ratecast.session import run_together
-from ratecast.settings import FOREST, OBSERVED, SERIES, ForestSettings, YearRange
-from ratecast.sources.workspace import fixed_layout
+from ratecast.settings import FIGURE, FOREST, OBSERVED, SERIES, ForestSettings, YearRange
+from ratecast.sources.workspace import checkpoint, fixed_layout
 
 YEARS_AHEAD = 2
 # Features look back over this many points, so that a long history looks like the shorter ones in training.
@@ -34,6 +35,8 @@ RECENT_POINTS = 5
 SMALL_CHANGE = 0.02
 # A pass over the examples grows only as many nodes as fit a processor's cache, which is several times faster.
 NODE_MEMORY_MB = 2
+# MLlib stores a count per example and tree, and reads them all many times. Beyond this, growing from sums is faster.
+MOST_MLLIB_EXAMPLES = 100_000
 MODEL_FOLDER, ENCODER_FOLDER = "forest_model", "forest_features"
 
 _PAST = ("years_ahead", "last_change", "mean_change", "spread")
@@ -75,9 +78,35 @@ class PooledForest:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted rate to rows of ``examples``."""
-        predicted = self.model.transform(self.encoder.transform(rows))
-        change = F.signum("prediction") * F.expm1(F.abs("prediction")) * SMALL_CHANGE * F.col("scale")
-        return predicted.select(*rows.columns, (F.col("baseline") + change).alias(name))
+        return _predict_together(rows, {name: self})
+
+
+def _predict_together(rows: DataFrame, forests: Mapping[str, PooledForest]) -> DataFrame:
+    """Add the rates predicted by forests whose encoders differ only in the last stage, which picks the features.
+
+    Forests that were grown from sums predict the same change for all rows of a cell, so they are asked once per cell.
+    """
+    encoded = PipelineModel(next(iter(forests.values())).encoder.stages[:-1]).transform(rows)
+
+    def with_changes(frame: DataFrame) -> DataFrame:
+        for name, forest in forests.items():
+            predicted = forest.model.transform(forest.encoder.stages[-1].transform(frame))
+            frame = predicted.drop("features").withColumnRenamed("prediction", f"change_by_{name}")
+        return frame
+
+    changes = {name: F.col(f"change_by_{name}") for name in forests}
+    if CELL in encoded.columns:
+        features = {name for forest in forests.values() for name in forest.encoder.stages[-1].getInputCols()}
+        cells = encoded.groupBy(CELL).agg(*(F.min(name).alias(name) for name in sorted(features)))
+        by_cell = with_changes(cells.sortWithinPartitions(CELL)).select(CELL, *changes.values())
+        changed = lookup(encoded, checkpoint(by_cell), [CELL], "left")
+    else:
+        changed = with_changes(encoded)
+    rates = (
+        (F.col("baseline") + F.signum(change) * F.expm1(F.abs(change)) * SMALL_CHANGE * F.col("scale")).alias(name)
+        for name, change in changes.items()
+    )
+    return changed.select(*rows.columns, *rates)
 
 
 def _change(rate: Column, start: Column) -> Column:
@@ -94,69 +123,109 @@ def examples(series: DataFrame, origins: Iterable[int], years: YearRange = OBSER
     ``actual`` is that year's point, if there is one. The ``baseline`` is the median of the last three
     points, which a single mistyped value can't move; changes are relative to it.
     """
-    known = F.slice("rates", 1, F.greatest(F.col("origin") - years.first + 1, F.lit(0)))
-    past, baseline = F.col("past"), F.col("baseline")
-    latest_first = F.slice(F.reverse(F.array_compact(known)), 1, RECENT_POINTS)
-    latest, recent_median = F.get(past, 0), F.get(F.sort_array(F.slice(past, 1, 3)), 1)
+    # Array functions with a lambda would keep Spark from generating code for any of these steps.
+    rates = {year: F.get("rates", slot) for slot, year in enumerate(years)}
+    points = F.concat(*(F.when(rate.isNotNull(), F.array(rate)).otherwise(F.array()) for rate in rates.values()))
+    known = sum((rate.isNotNull() & (F.col("origin") >= year)).cast("int") for year, rate in rates.items())
+    past = [F.get("points", F.col("known") - back) for back in range(1, RECENT_POINTS + 1)]
+    latest, second, third = past[:3]
+    recent_median = F.greatest(F.least(latest, second), F.least(F.greatest(latest, second), third))
+    recent_mean = F.try_divide(sum(F.coalesce(rate, F.lit(0.0)) for rate in past), F.least("known", F.lit(len(past))))
     features = computed_once(
-        _change(latest, baseline).alias("last_change"),
-        _change(array_mean(past), baseline).alias("mean_change"),
-        _change(F.array_max(past), F.array_min(past)).alias("spread"),
+        _change(latest, F.col("baseline")).alias("last_change"),
+        _change(recent_mean, F.col("baseline")).alias("mean_change"),
+        _change(F.greatest(*past), F.least(*past)).alias("spread"),
     )
     return (
-        series.withColumn("origin", each_year(origins))
-        .select("*", computed_once(latest_first.alias("past")))
-        .where(F.size(past) > 0)
-        .withColumn("baseline", F.when(F.size(past) >= 3, recent_median).otherwise(latest))
-        .withColumn("scale", F.greatest(F.abs(baseline), F.lit(1.0)))
+        series.select("*", computed_once(points.alias("points")))
+        .withColumn("origin", each_year(origins))
+        .select("*", computed_once(known.alias("known")))
+        .where("known > 0")
+        .withColumn("baseline", F.when(F.col("known") >= 3, recent_median).otherwise(latest))
+        .withColumn("scale", F.greatest(F.abs("baseline"), F.lit(1.0)))
         .select("*", features)
         .withColumn("years_ahead", each_year(range(1, YEARS_AHEAD + 1)))
         .withColumn("year", F.col("origin") + F.col("years_ahead"))
         .withColumn("actual", F.get("rates", F.col("year") - years.first))
-        .drop("rates", "past")
+        .drop("rates", "points", "known")
     )
 
 
 def training_examples(series: DataFrame, last_year: int, years: YearRange = OBSERVED) -> DataFrame:
-    """One row per example among the points up to ``last_year``, laid out so that training repeats."""
-    labelled = (
+    """One row per example among the points up to ``last_year``."""
+    return (
         examples(series, range(last_year - YEARS_AHEAD, years.first - 1, -YEARS_AHEAD), years)
         .where("actual IS NOT NULL")
         .select(*SERIES, "year", *_PAST, _change(F.col("actual"), F.col("baseline")).alias("label"))
     )
+
+
+def _laid_out(training: DataFrame) -> DataFrame:
+    """The examples in a layout with which MLlib's draws repeat."""
     # Similar examples lie side by side, so that one after another they take the same paths through the trees.
     alike = ["topic", "stratification1", "years_ahead", F.rint("mean_change"), F.rint("last_change"), "spread"]
-    laid_out, count = fixed_layout(labelled, [*SERIES, "year"], alike)
+    laid_out, count = fixed_layout(training, FIGURE, alike)
     if count:
         return laid_out
     # No series shows a change yet. One neutral example gives a forest that predicts none.
     neutral = [f"0D AS {name}" for name in (*_PAST, "label")]
-    return series.sparkSession.range(1).selectExpr("'' AS topic", "'' AS stratification1", *neutral)
+    return training.sparkSession.range(1).selectExpr("'' AS topic", "'' AS stratification1", *neutral)
 
 
-def train(training: DataFrame, candidate: Candidate = Candidate()) -> PooledForest:
-    """Fit a forest to the output of ``training_examples``.
+def _group_codes(training: DataFrame) -> PipelineModel:
+    """Each cause and stratum gets a code of its own, and all unseen ones a further code.
 
-    Each cause and stratum gets a code of its own, and all unseen ones a further code. The codes are
-    plain numbers, because MLlib refuses a categorical feature with more values than examples.
+    The codes are plain numbers, because MLlib refuses a categorical feature with more values than examples.
     """
     indexer = StringIndexer(
         inputCols=["topic", "stratification1"], outputCols=["topic_no", "stratum_no"], handleInvalid="keep"
     )
-    stages = [
-        indexer,
-        SQLTransformer(statement="SELECT *, topic_no + 0 AS topic_code, stratum_no + 0 AS stratum_code FROM __THIS__"),
-        VectorAssembler(inputCols=list(FEATURE_SETS[candidate.features]), outputCol="features"),
-    ]
-    encoder = Pipeline(stages=stages).fit(training)
-    forest = random_forest(candidate.forest).setMinWeightFractionPerNode(candidate.least_leaf_share)
-    return PooledForest(encoder, forest.setMaxMemoryInMB(NODE_MEMORY_MB).fit(encoder.transform(training)))
+    as_numbers = "SELECT *, topic_no + 0 AS topic_code, stratum_no + 0 AS stratum_code FROM __THIS__"
+    return Pipeline(stages=[indexer, SQLTransformer(statement=as_numbers)]).fit(training)
+
+
+def _encoder(stages: Sequence[Transformer], plan: ForestPlan) -> PipelineModel:
+    return PipelineModel([*stages, VectorAssembler(inputCols=list(plan.features), outputCol="features")])
+
+
+def _train_by_mllib(training: DataFrame, plans: Sequence[ForestPlan]) -> list[PooledForest]:
+    laid_out = _laid_out(training)
+    codes = _group_codes(laid_out)
+    coded = codes.transform(laid_out)
+
+    def fit(plan: ForestPlan) -> PooledForest:
+        encoder = _encoder(codes.stages, plan)
+        forest = random_forest(plan.forest).setMinWeightFractionPerNode(plan.least_leaf_share)
+        return PooledForest(encoder, forest.setMaxMemoryInMB(NODE_MEMORY_MB).fit(encoder.stages[-1].transform(coded)))
+
+    return run_together(training.sparkSession, [partial(fit, plan) for plan in plans], 4)
+
+
+def _train_from_sums(training: DataFrame, plans: Sequence[ForestPlan]) -> list[PooledForest]:
+    codes = _group_codes(training)
+    coded = codes.transform(training)
+    edges = bin_edges(coded, list(dict.fromkeys(name for plan in plans for name in plan.features)))
+    stages = [*codes.stages, *cell_encoder(edges).stages]
+    models = grow_forests(coded, FIGURE, edges, plans)
+    return [PooledForest(_encoder(stages, plan), model) for plan, model in zip(plans, models)]
+
+
+def train_all(training: DataFrame, candidates: Sequence[Candidate]) -> list[PooledForest]:
+    """Fit each candidate to all of the output of ``training_examples``: by MLlib if they are few, else from sums."""
+    plans = [ForestPlan(FEATURE_SETS[c.features], c.forest, c.least_leaf_share) for c in candidates]
+    are_few = training.offset(MOST_MLLIB_EXAMPLES).isEmpty()
+    return _train_by_mllib(training, plans) if are_few else _train_from_sums(training, plans)
+
+
+def train(training: DataFrame, candidate: Candidate = Candidate()) -> PooledForest:
+    """Fit one forest to the output of ``training_examples``."""
+    return train_all(training, [candidate])[0]
 
 
 def score(later: DataFrame, forests: Mapping[str, PooledForest]) -> DataFrame:
     """``actual`` for each row of ``examples``, and each forest's prediction under its name."""
-    for name, forest in forests.items():
-        later = forest.predict(later, name)
+    for _, alike in groupby(forests.items(), lambda named: named[1].encoder.stages[:-1]):
+        later = _predict_together(later, dict(alike))
     return later.select(*SERIES, "year", "actual", *forests)
 
 
@@ -175,8 +244,7 @@ def validate(
     series: DataFrame, last_year: int, candidates: Sequence[Candidate] = CANDIDATES, years: YearRange = OBSERVED
 ) -> list[dict]:
     """Train each candidate up to ``last_year``, then measure them all in one pass over the years that follow."""
-    training = training_examples(series, last_year, years)
-    trained = run_together(series.sparkSession, [partial(train, training, candidate) for candidate in candidates], 4)
+    trained = train_all(training_examples(series, last_year, years), candidates)
     forests = {f"pred{index}": forest for index, forest in enumerate(trained)}
     scored = score(examples(series, [last_year], years).where("actual IS NOT NULL"), forests)
     scores = scored.agg(*(F.struct(*accuracy(name)).alias(name) for name in forests)).first()

@@ -84,6 +84,10 @@ def locate_turns(
     for count in range(first + 1, len(turns) + 1):
         previous, output = output, template(turns[:count])
         rewrites |= not output.startswith(previous)
+        if output == previous:
+            # The turn may have taken the place of an equal one, which shows once its text differs.
+            role, text = turns[count - 1]
+            rewrites |= not template([*turns[: count - 1], (role, f"{text}?")]).startswith(previous)
         bounds.append(len(output))
         text_spans.append(_text_span(turns[:count], count - 1, template, output, previous))
 

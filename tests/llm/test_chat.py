@@ -86,6 +86,13 @@ def test_segments_join_to_the_whole_rendering_even_where_history_is_rewritten(te
     assert [text for formatted, _, own in segments for text in loss_texts(formatted, own)] == loss_texts(whole, spans)
 
 
+def test_a_turn_that_replaces_an_equal_one_counts_as_a_rewrite():
+    # Made up for the test.
+    turns = [("user", "Why?"), *[("tool", "42")] * 3]
+    formatted, rewrites, _ = locate_turns(turns, without_old_results, ["assistant"], slice(0, 2))
+    assert (formatted, rewrites) == (render(turns[:1]), True)
+
+
 def test_the_end_of_a_segment_is_not_rendered_as_the_end_of_the_conversation(spark):
     turns = documents(spark, [(1, n, *turn) for n, turn in enumerate(CHAT * 3)], TURNS)
     segments = sorted(format_chats(turns, lambda some: f"{render(some)}<end>", segment_turns=4).collect())

@@ -8,10 +8,11 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from ratecast.jobs import forest_training
-from ratecast.models import summed_forest
+from ratecast.models import pooled_forest, summed_forest
 from ratecast.models.mllib import ForestPlan
 from ratecast.models.pooled_forest import Candidate, PooledForest
-from ratecast.settings import ForestSettings
+from ratecast.operators.series import yearly_series
+from ratecast.settings import FIGURE, SERIES, ForestSettings
 
 FEATURES = ("a", "b", "c", "constant")
 COUNTIES = 20_000
@@ -88,3 +89,17 @@ def test_tuning_on_many_examples_stores_only_their_sums(spark, many_rows, tmp_pa
     assert strong.chosen and strong.mae < weak.mae
     assert PooledForest.load(str(tmp_path)).model.getNumTrees == 10
     assert spark.read.parquet(str(tmp_path / "forest_outlook")).count() == 2 * COUNTIES
+
+
+def test_a_holdout_on_many_examples_gives_each_row_the_saved_forests_own_prediction(many_rows, tmp_path):
+    rows = many_rows.withColumn("data_value", true_rate() + F.hash("locationid", "year") / 2**31)
+    scored = forest_training.run_holdout(rows, str(tmp_path), Candidate(forest=ForestSettings(10, 3)))
+
+    forest = PooledForest.load(str(tmp_path))
+    later = pooled_forest.examples(yearly_series(rows, SERIES), [2018])
+    each = forest.model.transform(forest.encoder.transform(later)).select(*FIGURE, "baseline", "scale", "prediction")
+    both = scored.toPandas().merge(each.toPandas())
+    change = np.sign(both["prediction"]) * np.expm1(both["prediction"].abs()) * pooled_forest.SMALL_CHANGE
+    assert len(both) == 2 * COUNTIES
+    np.testing.assert_allclose(both["pred"], both["baseline"] + change * both["scale"], rtol=1e-12)
+    assert (both["pred"] - both["actual"]).abs().mean() < (both["baseline"] - both["actual"]).abs().mean()

@@ -103,3 +103,11 @@ def test_a_holdout_on_many_examples_gives_each_row_the_saved_forests_own_predict
     assert len(both) == 2 * COUNTIES
     np.testing.assert_allclose(both["pred"], both["baseline"] + change * both["scale"], rtol=1e-12)
     assert (both["pred"] - both["actual"]).abs().mean() < (both["baseline"] - both["actual"]).abs().mean()
+
+
+def test_an_outlook_from_many_examples_continues_rises_and_falls(many_rows, tmp_path):
+    outlook = forest_training.run_outlook(many_rows, str(tmp_path), Candidate("past", ForestSettings(10, 3)))
+    found = outlook.withColumn("truth", true_rate()).toPandas()
+    assert found.groupby("year")["locationid"].nunique().to_dict() == {2021: COUNTIES, 2022: COUNTIES}
+    assert len(found) == 2 * COUNTIES
+    assert (found["pred"] / found["truth"] - 1).abs().mean() < 0.04

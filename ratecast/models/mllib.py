@@ -54,6 +54,13 @@ def random_forest(settings: ForestSettings = FOREST) -> RandomForestRegressor:
     return _Forest(numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed)
 
 
+def load_forest(folder: str) -> RandomForestRegressionModel:
+    """A saved forest, whose trees are wrapped only on demand."""
+    model = _ForestModel(RandomForestRegressionModel.read()._jread.load(folder))
+    model._transfer_params_from_java()
+    return model
+
+
 def forest_of_nodes(spark: SparkSession, nodes: pa.Table, plan: ForestPlan) -> RandomForestRegressionModel:
     """MLlib's model of trees that were grown elsewhere, by way of its format for saved models.
 
@@ -93,7 +100,7 @@ def forest_of_nodes(spark: SparkSession, nodes: pa.Table, plan: ForestPlan) -> R
         spark.range(1, numPartitions=1).select(forest).write.text(f"{folder}/metadata")
         trees.write.parquet(f"{folder}/treesMetadata")
         saved_nodes.coalesce(1).write.parquet(f"{folder}/data")
-        return RandomForestRegressionModel.load(folder)
+        return load_forest(folder)
 
 
 def least_squares() -> LinearRegression:

@@ -13,19 +13,19 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, product
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import computed_once
-from ratecast.models.mllib import ForestPlan, random_forest
+from ratecast.models.mllib import ForestPlan, load_forest, random_forest
 from ratecast.models.summed_forest import CELL, bin_edges, cell_encoder, grow_forests
 from ratecast.operators.forecasts import each_year
 from ratecast.operators.lookups import lookup
 from ratecast.session import run_together
-from ratecast.settings import FIGURE, FOREST, OBSERVED, SERIES, ForestSettings, YearRange
+from ratecast.settings import CAUSE_AND_STRATUM, FIGURE, FOREST, OBSERVED, SERIES, ForestSettings, YearRange
 from ratecast.sources.workspace import checkpoint, fixed_layout
 
 YEARS_AHEAD = 2
@@ -39,8 +39,9 @@ NODE_MEMORY_MB = 2
 MOST_MLLIB_EXAMPLES = 100_000
 MODEL_FOLDER, ENCODER_FOLDER = "forest_model", "forest_features"
 
-_PAST = ("years_ahead", "last_change", "mean_change", "spread")
-FEATURE_SETS = {"past": _PAST, "past_and_group": (*_PAST, "topic_code", "stratum_code")}
+_CHANGES, _CODES = ("last_change", "mean_change", "spread"), ("topic_code", "stratum_code")
+_PAST = ("years_ahead", *_CHANGES)
+FEATURE_SETS = {"past": _PAST, "past_and_group": (*_PAST, *_CODES)}
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class PooledForest:
     def load(cls, folder: str) -> "PooledForest":
         """The forest that a folder holds."""
         encoder = PipelineModel.load(f"{folder}/{ENCODER_FOLDER}")
-        return cls(encoder, RandomForestRegressionModel.load(f"{folder}/{MODEL_FOLDER}"))
+        return cls(encoder, load_forest(f"{folder}/{MODEL_FOLDER}"))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted rate to rows of ``examples``."""
@@ -126,28 +127,32 @@ def examples(series: DataFrame, origins: Iterable[int], years: YearRange = OBSER
     # Array functions with a lambda would keep Spark from generating code for any of these steps.
     rates = {year: F.get("rates", slot) for slot, year in enumerate(years)}
     points = F.concat(*(F.when(rate.isNotNull(), F.array(rate)).otherwise(F.array()) for rate in rates.values()))
+    gaps = sum(rate.isNull().cast("int") for rate in rates.values())
     known = sum((rate.isNotNull() & (F.col("origin") >= year)).cast("int") for year, rate in rates.items())
-    past = [F.get("points", F.col("known") - back) for back in range(1, RECENT_POINTS + 1)]
+    recent = {f"recent_point{back}": F.get("points", F.col("known") - back) for back in range(1, RECENT_POINTS + 1)}
+    past = [F.col(name) for name in recent]
     latest, second, third = past[:3]
     recent_median = F.greatest(F.least(latest, second), F.least(F.greatest(latest, second), third))
     recent_mean = F.try_divide(sum(F.coalesce(rate, F.lit(0.0)) for rate in past), F.least("known", F.lit(len(past))))
-    features = computed_once(
+    # As plain columns, the features cost nothing in a pass that doesn't read them.
+    features = (
         _change(latest, F.col("baseline")).alias("last_change"),
         _change(recent_mean, F.col("baseline")).alias("mean_change"),
         _change(F.greatest(*past), F.least(*past)).alias("spread"),
     )
     return (
-        series.select("*", computed_once(points.alias("points")))
+        series.select("*", computed_once(F.when(gaps == 0, F.col("rates")).otherwise(points).alias("points")))
         .withColumn("origin", each_year(origins))
-        .select("*", computed_once(known.alias("known")))
+        .withColumn("known", known)
         .where("known > 0")
+        .withColumns(recent)
         .withColumn("baseline", F.when(F.col("known") >= 3, recent_median).otherwise(latest))
         .withColumn("scale", F.greatest(F.abs("baseline"), F.lit(1.0)))
-        .select("*", features)
+        .select("*", *features)
         .withColumn("years_ahead", each_year(range(1, YEARS_AHEAD + 1)))
         .withColumn("year", F.col("origin") + F.col("years_ahead"))
         .withColumn("actual", F.get("rates", F.col("year") - years.first))
-        .drop("rates", "points", "known")
+        .drop("rates", "points", "known", *recent)
     )
 
 
@@ -172,16 +177,25 @@ def _laid_out(training: DataFrame) -> DataFrame:
     return training.sparkSession.range(1).selectExpr("'' AS topic", "'' AS stratification1", *neutral)
 
 
-def _group_codes(training: DataFrame) -> PipelineModel:
-    """Each cause and stratum gets a code of its own, and all unseen ones a further code.
+def _group_sizes(training: DataFrame) -> DataFrame:
+    """The ``count`` of examples by cause, stratum and ``years_ahead``."""
+    return checkpoint(training.groupBy(*CAUSE_AND_STRATUM, "years_ahead").count())
+
+
+def _group_codes(sizes: DataFrame) -> PipelineModel:
+    """Each cause and stratum gets a code of its own, the commonest first, and all unseen ones a further code.
 
     The codes are plain numbers, because MLlib refuses a categorical feature with more values than examples.
     """
-    indexer = StringIndexer(
-        inputCols=["topic", "stratification1"], outputCols=["topic_no", "stratum_no"], handleInvalid="keep"
-    )
+
+    def indexer(column: str, number: str) -> StringIndexerModel:
+        counted = sizes.dropna(subset=column).groupBy(column).agg(F.sum("count").alias("count"))
+        labels = [label for label, _ in counted.orderBy(F.desc("count"), column).collect()]
+        return StringIndexerModel.from_labels(labels, column, number, "keep")
+
+    indexers = map(indexer, CAUSE_AND_STRATUM, ("topic_no", "stratum_no"))
     as_numbers = "SELECT *, topic_no + 0 AS topic_code, stratum_no + 0 AS stratum_code FROM __THIS__"
-    return Pipeline(stages=[indexer, SQLTransformer(statement=as_numbers)]).fit(training)
+    return PipelineModel([*indexers, SQLTransformer(statement=as_numbers)])
 
 
 def _encoder(stages: Sequence[Transformer], plan: ForestPlan) -> PipelineModel:
@@ -190,7 +204,7 @@ def _encoder(stages: Sequence[Transformer], plan: ForestPlan) -> PipelineModel:
 
 def _train_by_mllib(training: DataFrame, plans: Sequence[ForestPlan]) -> list[PooledForest]:
     laid_out = _laid_out(training)
-    codes = _group_codes(laid_out)
+    codes = _group_codes(_group_sizes(laid_out))
     coded = codes.transform(laid_out)
 
     def fit(plan: ForestPlan) -> PooledForest:
@@ -201,20 +215,21 @@ def _train_by_mllib(training: DataFrame, plans: Sequence[ForestPlan]) -> list[Po
     return run_together(training.sparkSession, [partial(fit, plan) for plan in plans], 4)
 
 
-def _train_from_sums(training: DataFrame, plans: Sequence[ForestPlan]) -> list[PooledForest]:
-    codes = _group_codes(training)
-    coded = codes.transform(training)
-    edges = bin_edges(coded, list(dict.fromkeys(name for plan in plans for name in plan.features)))
+def _train_from_sums(training: DataFrame, sizes: DataFrame, plans: Sequence[ForestPlan]) -> list[PooledForest]:
+    codes = _group_codes(sizes)
+    found = bin_edges(training, _CHANGES) | bin_edges(codes.transform(sizes), ("years_ahead", *_CODES), F.col("count"))
+    edges = {name: found[name] for plan in plans for name in plan.features}
     stages = [*codes.stages, *cell_encoder(edges).stages]
-    models = grow_forests(coded, FIGURE, edges, plans)
+    models = grow_forests(codes.transform(training), FIGURE, edges, plans)
     return [PooledForest(_encoder(stages, plan), model) for plan, model in zip(plans, models)]
 
 
 def train_all(training: DataFrame, candidates: Sequence[Candidate]) -> list[PooledForest]:
     """Fit each candidate to all of the output of ``training_examples``: by MLlib if they are few, else from sums."""
     plans = [ForestPlan(FEATURE_SETS[c.features], c.forest, c.least_leaf_share) for c in candidates]
-    are_few = training.offset(MOST_MLLIB_EXAMPLES).isEmpty()
-    return _train_by_mllib(training, plans) if are_few else _train_from_sums(training, plans)
+    sizes = _group_sizes(training)
+    are_few = (sizes.agg(F.sum("count")).first()[0] or 0) <= MOST_MLLIB_EXAMPLES
+    return _train_by_mllib(training, plans) if are_few else _train_from_sums(training, sizes, plans)
 
 
 def train(training: DataFrame, candidate: Candidate = Candidate()) -> PooledForest:

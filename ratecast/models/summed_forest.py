@@ -4,7 +4,8 @@ A tree splits only between the bins of a feature, so it can't tell apart the exa
 those that share their bin in every feature. Every tree draws every example a Poisson number of
 times, and a split then needs no more than each cell's number of draws and the sum of the drawn labels.
 So after one pass over the examples, each level of the trees takes one pass over these sums, and
-gives the splits that the drawn examples themselves would give.
+gives the splits that the drawn examples themselves would give. The few examples of a thin cell are far
+smaller than its sums for all trees, so they are kept as they are, and drawn alike in each pass.
 
 The rules are those of MLlib's ``RandomForestRegressor``, and the result is its model.
 """
@@ -12,13 +13,14 @@ The rules are those of MLlib's ``RandomForestRegressor``, and the result is its
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.models.mllib import ForestPlan, forest_of_nodes
@@ -29,12 +31,23 @@ BINS = 32
 CELL = "forest_cell"
 # The edges of bins are looked for among the multiples of this.
 EDGE_STEP = 2**-10
-# So many examples are drawn at a time, which keeps their draws in a processor's cache.
-EXAMPLES_AT_ONCE = 512
+# So many of each meet all trees at a time, which keeps the work in a processor's cache.
+EXAMPLES_AT_ONCE, RUNS_AT_ONCE, CELLS_AT_ONCE = 256, 24, 64
+# Drawing fewer examples than this again is faster than reading their sums.
+LEAST_SUMMED_EXAMPLES = 16
+# A task sorts up to about this many examples at a time.
+EXAMPLES_TO_SORT = 1_000_000
+# The examples behind one stored row. Their draws fit 16 bits.
+EXAMPLES_PER_BLOCK = 7000
+_FEW_BLOCKS_AT_ONCE = {
+    "spark.sql.parquet.columnarReaderBatchSize": "2",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+}
 # The Poisson count, with a mean of one, that each value of 16 random bits stands for.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]), (np.arange(2**16) + 0.5) / 2**16
 ).astype(np.uint8)
+_EXAMPLE = np.dtype([("cell", "i8"), ("hash", "i8"), ("label", "f8")])
 # Node n of a tree has the children 2n + 1 and 2n + 2. A leaf has no gain, and sends all cells to the left.
 _NODE = np.dtype([("draws", "f8"), ("total", "f8"), ("gain", "f8"), ("feature", "i8"), ("last_left_bin", "u1")])
 _SPLITS = (
@@ -61,14 +74,21 @@ def grow_forests(
             for features, share in {(plan.features, plan.least_leaf_share) for plan in seeded}:
                 alike = [plan for plan in seeded if (plan.features, plan.least_leaf_share) == (features, share)]
                 trees, depth = max(plan.forest.trees for plan in alike), max(plan.forest.depth for plan in alike)
-                nodes |= dict.fromkeys(alike, _grow(sums, features, trees, depth, seed, share * count))
+                digits = [list(edges).index(name) for name in features]
+                with session_settings(spark, _FEW_BLOCKS_AT_ONCE):
+                    nodes |= dict.fromkeys(alike, _grow(sums, digits, trees, depth, seed, share * count))
     return run_together(spark, [partial(forest_of_nodes, spark, _node_table(nodes[p], p, edges), p) for p in plans], 4)
 
 
-def bin_edges(examples: DataFrame, features: Sequence[str]) -> dict[str, np.ndarray]:
-    """For each feature, the values between its bins, which hold about equally many of all examples."""
-    steps = examples.select(F.posexplode(F.array(*(F.floor(F.col(name) / EDGE_STEP) for name in features))))
-    counts = steps.groupBy("pos", "col").count().toArrow().to_pandas().sort_values("col")
+def bin_edges(examples: DataFrame, features: Sequence[str], weight: Column | None = None) -> dict[str, np.ndarray]:
+    """For each feature, the values between its bins, which hold about equally many of all examples.
+
+    A row stands for ``weight`` examples, or else for one.
+    """
+    steps = F.posexplode(F.array(*(F.floor(F.col(name) / EDGE_STEP) for name in features)))
+    count = F.count("*") if weight is None else F.sum(weight)
+    counted = examples.select("*", steps).groupBy("pos", "col").agg(count.alias("count"))
+    counts = counted.toArrow().to_pandas().sort_values("col")
     edges = {}
     for place, own in counts.groupby("pos"):
         values, sizes = own["col"].to_numpy(float), own["count"].to_numpy()
@@ -95,55 +115,72 @@ def cell_encoder(edges: Mapping[str, np.ndarray]) -> PipelineModel:
 def draw_counts(hashes: np.ndarray, trees: int) -> np.ndarray:
     """How often each tree (row) draws each example (column), from a SplitMix64 stream per example's hash."""
     steps = np.arange(1, math.ceil(trees / 4) + 1, dtype=np.uint64)
-    bits = hashes.view(np.uint64) + steps[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    bits = hashes.view(np.uint64)[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         bits ^= bits >> np.uint64(shift)
         bits *= np.uint64(factor)
     bits ^= bits >> np.uint64(31)
-    quarters = bits.view(np.uint16).reshape(len(bits), -1, 4).transpose(0, 2, 1)
-    return _POISSON.take(quarters, mode="wrap").reshape(-1, len(hashes))[:trees]
+    return _take(_POISSON, bits.view(np.uint16)).T[:trees]
 
 
 def cell_sums(
     examples: DataFrame, keys: Sequence[str], edges: Mapping[str, np.ndarray], trees: int, seed: int
 ) -> DataFrame:
-    """Each cell's bins and number of ``examples``, and per tree its ``draws`` and the ``totals`` of their labels.
+    """One row per block of ``examples``, with packed arrays.
 
-    A crowded cell is spread over several tasks and has several rows, which add up.
+    These are its crowded ``cells``, with their ``draws`` and the ``totals`` of the drawn labels by tree, and the
+    ``thin`` rest as the cell, hash and label of each example. A cell may lie in several blocks, which add up.
     """
-    features = list(edges)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), EXAMPLES_AT_ONCE):
-                cells, hashes, labels = (column.to_numpy() for column in batch.slice(first, EXAMPLES_AT_ONCE).columns)
-                if not np.isfinite(labels).all():
-                    raise ValueError("Labels must be finite.")
-                starts = np.flatnonzero(np.diff(cells, prepend=-1))
-                drawn = draw_counts(hashes, trees)
-                columns = {name: cells[starts] // BINS**place % BINS for place, name in enumerate(features)}
-                columns["examples"] = np.diff(starts, append=len(cells))
-                columns["draws"] = _packed(np.add.reduceat(drawn, starts, axis=1, dtype=np.uint16).T)
-                columns["totals"] = _packed(np.add.reduceat(drawn * labels, starts, axis=1).T)
-                yield pa.record_batch(columns)
-
-    schema = ", ".join(f"{name} long" for name in (*features, "examples")) + ", draws binary, totals binary"
+        for ordered in _sorted_by_cell(batches):
+            for first in range(0, len(ordered), EXAMPLES_PER_BLOCK):
+                yield _block(ordered[first : first + EXAMPLES_PER_BLOCK], trees)
+
     return (
         cell_encoder(edges)
         .transform(examples)
         .select(CELL, F.xxhash64(F.lit(seed), *keys).alias("hash"), "label")
         .hint("rebalance", CELL)
-        .sortWithinPartitions(CELL)
-        .mapInArrow(add_up, schema)
+        .mapInArrow(add_up, "examples long, cells binary, draws binary, totals binary, thin binary")
     )
 
 
-def _packed(rows: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in np.ascontiguousarray(rows)], pa.binary())
-
-
-def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
+def _sorted_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All rows as arrays of ``_EXAMPLE``, each of bounded length and sorted in itself."""
+    for first in batches:
+        gathered = pa.Table.from_batches([first, *islice(batches, EXAMPLES_TO_SORT // max(len(first), 1))])
+        examples = np.empty(len(gathered), _EXAMPLE)
+        for name, column in zip(_EXAMPLE.names, gathered.columns):
+            examples[name] = column.to_numpy()
+        yield examples.take(examples["cell"].argsort())
+
+
+def _block(examples: np.ndarray, trees: int) -> pa.RecordBatch:
+    """The row of ``cell_sums`` for examples that are sorted by cell."""
+    if not np.isfinite(examples["label"]).all():
+        raise ValueError("Labels must be finite.")
+    _, sizes = np.unique(examples["cell"], return_counts=True)
+    is_thin = np.repeat(sizes < LEAST_SUMMED_EXAMPLES, sizes)
+    cells, draws, totals = _drawn_sums(examples.compress(~is_thin), trees)
+    arrays = {"cells": cells, "draws": draws.astype(np.uint16), "totals": totals, "thin": examples.compress(is_thin)}
+    return pa.record_batch({"examples": [len(examples)]} | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _drawn_sums(examples: np.ndarray, trees: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of examples that share a cell: that cell, and by tree the draws and the total of their labels."""
+    starts_run = np.diff(examples["cell"], prepend=-1) != 0
+    runs = starts_run.cumsum() - 1
+    sums = np.zeros((2 * starts_run.sum(), trees))
+    # The product below grows with examples times runs, so a step takes few of either.
+    steps = np.union1d(np.flatnonzero(starts_run)[::RUNS_AT_ONCE], np.arange(0, len(runs), EXAMPLES_AT_ONCE))
+    for first, end in pairwise([*steps.tolist(), len(runs)]):
+        part, rows = examples[first:end], 2 * (runs[first:end] - runs[first])
+        # A run has one row that counts its examples and one that adds their labels.
+        adders, columns = np.zeros((rows[-1] + 2, len(rows))), np.arange(len(rows))
+        adders[rows, columns], adders[rows + 1, columns] = 1, part["label"]
+        sums[2 * runs[first] :][: len(adders)] += adders @ draw_counts(part["hash"], trees).T.astype(np.float64)
+    return examples["cell"][starts_run], sums[::2], sums[1::2]
 
 
 def offered_features(features: int, trees: int, level: int, seed: int) -> np.ndarray:
@@ -152,19 +189,22 @@ def offered_features(features: int, trees: int, level: int, seed: int) -> np.nda
     return chances.argsort()[..., : math.ceil(features / 3) if trees > 1 else features]
 
 
-def _grow(sums: DataFrame, features: Sequence[str], trees: int, depth: int, seed: int, least_draws: float) -> np.ndarray:
-    """A ``_NODE`` by tree and node. Tasks add their cells to histograms, which meet by tree to be split."""
+def _grow(sums: DataFrame, digits: Sequence[int], trees: int, depth: int, seed: int, least_draws: float) -> np.ndarray:
+    """A ``_NODE`` by tree and node, over the features whose bins are these ``digits`` of a cell.
+
+    Tasks add their cells to histograms, which meet by tree to be split.
+    """
     nodes = np.zeros((trees, 2 ** (depth + 2)), _NODE)
     nodes["last_left_bin"] = BINS
-    cells = sums.select(*features, "draws", "totals").coalesce(sums.sparkSession.sparkContext.defaultParallelism)
+    cells = sums.drop("examples").coalesce(sums.sparkSession.sparkContext.defaultParallelism)
     for level in range(max(depth, 1)):
-        offered = offered_features(len(features), trees, level, seed)
+        offered = offered_features(len(digits), trees, level, seed)
 
         def best_splits(histograms: pa.Table) -> pa.Table:
             return _best_splits(histograms, offered, max(least_draws, 1))
 
         splits = (
-            cells.mapInArrow(partial(_histograms, nodes[:, : 2**level], offered), "tree long, histogram binary")
+            cells.mapInArrow(partial(_histograms, digits, nodes[:, : 2**level], offered), "tree long, histogram binary")
             .groupBy("tree")
             .applyInArrow(best_splits, _SPLITS)
             .toArrow()
@@ -178,34 +218,56 @@ def _grow(sums: DataFrame, features: Sequence[str], trees: int, depth: int, seed
     return nodes
 
 
-def _histograms(upper: np.ndarray, offered: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_sums(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``_drawn_sums`` of the thin and of the crowded cells in rows of ``cell_sums``."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            yield _drawn_sums(np.frombuffer(block["thin"], _EXAMPLE), trees)
+            if len(cells := np.frombuffer(block["cells"], np.int64)):
+                draws, totals = np.frombuffer(block["draws"], np.uint16), np.frombuffer(block["totals"])
+                yield cells, draws.reshape(len(cells), -1)[:, :trees], totals.reshape(len(cells), -1)[:, :trees]
+
+
+def _histograms(
+    digits: Sequence[int], upper: np.ndarray, offered: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per tree, the draws and the totals by offered feature, node and bin, on the level below the ``upper`` nodes."""
     trees, width, choices = offered.shape
-    histograms = np.zeros((trees, 2, choices, width * BINS))
-    for batch in batches:
-        *columns, draws, totals = batch.columns
-        bins = np.column_stack([column.to_numpy() for column in columns]).astype(np.uint8).ravel()
-        row_starts = np.arange(len(batch)) * len(columns)
-        amounts = _unpacked(draws, np.uint16), _unpacked(totals, np.float64)
-        for tree in range(trees):
-            feature, last_left_bin = upper["feature"][tree], upper["last_left_bin"][tree]
-            node = np.zeros(len(batch), np.intp)
-            for _ in range(width.bit_length() - 1):
-                node += node + 1 + (bins.take(row_starts + feature.take(node)) > last_left_bin.take(node))
-            node -= width - 1
-            weights = [amount[:, tree].astype(np.float64) for amount in amounts]
-            for choice in range(choices):
-                slots = node * BINS + bins.take(row_starts + offered[tree, :, choice].take(node))
-                for kind, weight in enumerate(weights):
-                    histograms[tree, kind, choice] += np.bincount(slots, weight, width * BINS)
-    for tree in range(trees):
-        yield pa.record_batch({"tree": [tree], "histogram": _packed(histograms[tree : tree + 1])})
+    # The nodes of a level are numbered through all trees, so that node n has the children 2n and 2n + 1.
+    levels = [upper[:, 2**level - 1 : 2 ** (level + 1) - 1] for level in range(width.bit_length() - 1)]
+    splits = [(level["feature"].ravel(), level["last_left_bin"].ravel()) for level in levels]
+    offers = np.ascontiguousarray(offered.reshape(-1, choices).T)
+    row_starts, roots = np.mgrid[: CELLS_AT_ONCE * len(digits) : len(digits), :trees]
+    # Draws are the real part and totals the imaginary one, so that one step adds both.
+    histograms, buffer = np.zeros((choices, trees * width * BINS), complex), np.empty(roots.shape, complex)
+    for cells, draws, totals in _all_sums(batches, trees):
+        all_bins = (cells[:, None] // BINS ** np.array(digits) % BINS).astype(np.uint8)
+        for first in range(0, len(cells), CELLS_AT_ONCE):
+            part = slice(first, first + CELLS_AT_ONCE)
+            bins = all_bins[part]
+            starts, node, amounts = row_starts[: len(bins)], roots[: len(bins)].copy(), buffer[: len(bins)]
+            amounts.real, amounts.imag = draws[part], totals[part]
+            for feature, last_left_bin in splits:
+                goes_right = _take(bins, _take(feature, node) + starts) > _take(last_left_bin, node)
+                node += node
+                node += goes_right
+            first_slots = node * BINS
+            for histogram, offer in zip(histograms, offers):
+                slots = first_slots + _take(bins, _take(offer, node) + starts)
+                np.add.at(histogram, slots.ravel(), amounts.ravel())
+    for tree, own in enumerate(histograms.reshape(choices, trees, -1).swapaxes(0, 1)):
+        yield pa.record_batch({"tree": [tree], "histogram": [np.array([own.real, own.imag]).tobytes()]})
+
+
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """NumPy's fastest way to the values at valid flat places."""
+    return values.take(places, mode="clip")
 
 
 def _best_splits(histograms: pa.Table, offered: np.ndarray, least_draws: float) -> pa.Table:
     """For each node on one level of one tree, the split that lowers the variance most."""
     tree, (_, width, choices) = histograms["tree"][0].as_py(), offered.shape
-    summed = _unpacked(histograms["histogram"], np.float64).sum(axis=0).reshape(2, choices, width, BINS)
+    summed = sum(map(np.frombuffer, histograms["histogram"].to_pylist())).reshape(2, choices, width, BINS)
     left_draws, left_total = summed.cumsum(axis=3).transpose(0, 2, 1, 3).reshape(2, width, -1)
     draws, total = left_draws[:, -1:], left_total[:, -1:]
     right_draws, right_total = draws - left_draws, total - left_total

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -82,6 +82,41 @@ def test_forests_grown_together_equal_those_grown_alone_in_any_layout(examples):
     assert [(model.numFeatures, len(model.trees)) for model in together] == [(4, 2), (2, 9), (2, 3)]
 
 
+def test_the_sums_of_thin_cells_are_no_larger_than_their_examples(examples):
+    edges = summed_forest.bin_edges(examples, FEATURES)
+    sums = summed_forest.cell_sums(examples, ["id"], edges, trees=200, seed=42).toArrow()
+    assert sum(sums["examples"].to_pylist()) == 4000
+    assert sums.nbytes <= examples.toArrow().nbytes
+
+
+@pytest.mark.parametrize("kept", ["true", "id % 2 = 0", "id % 2 = 1"], ids=["mixed", "crowded", "thin"])
+def test_every_leaf_of_every_tree_predicts_the_mean_of_its_own_draws(examples, kept):
+    rows = examples.where(kept).withColumn("hash", F.xxhash64(F.lit(42), "id"))
+    (forest,) = grow(rows, [ForestPlan(FEATURES, ForestSettings(trees=5, depth=3, seed=42), 0.01)])
+    encoded = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    for number, tree in enumerate(forest.trees):
+        found = tree.transform(encoded).select("hash", "label", "prediction").toPandas()
+        draws = summed_forest.draw_counts(found["hash"].to_numpy(), 5)[number]
+        means = found.loc[found.index.repeat(draws)].groupby("prediction")["label"].mean()
+        np.testing.assert_allclose(means, means.index)
+
+
+def test_bins_from_counted_rows_are_those_of_the_rows_themselves(examples):
+    coarse = examples.select(F.round("label", 1).alias("label"))
+    counted = summed_forest.bin_edges(coarse.groupBy("label").count(), ["label"], F.col("count"))
+    np.testing.assert_equal(counted, summed_forest.bin_edges(coarse, ["label"]))
+
+
+def test_groups_get_the_codes_of_mllibs_indexer(spark):
+    strata = ["Women", "Men", "Overall", "Overall", "", None, "\uff21", "\U0001d400"]
+    rows = [(n, "Stroke", stratum, 2012, 1 + n % 2, 0.0, 0.0, 0.0, 0.0) for n, stratum in enumerate(strata)]
+    training = spark.createDataFrame(rows, [*FIGURE, *pooled_forest.FEATURE_SETS["past"], "label"])
+    indexer = StringIndexer(inputCol="stratification1", outputCol="expected", handleInvalid="keep").fit(training)
+    encoder = pooled_forest.train(training, Candidate(forest=ForestSettings(1, 1))).encoder
+    both = indexer.transform(encoder.transform(training)).select("stratum_code", "expected").toPandas()
+    assert both["stratum_code"].tolist() == both["expected"].tolist()
+
+
 def test_tuning_on_many_examples_stores_only_their_sums(spark, many_rows, tmp_path):
     candidates = (Candidate("past", ForestSettings(2, 1)), Candidate("past", ForestSettings(10, 3)))
     weak, strong = forest_training.run_tuning(many_rows, str(tmp_path), candidates).orderBy("trees").collect()

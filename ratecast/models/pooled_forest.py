@@ -16,7 +16,7 @@ from itertools import groupby, product
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import computed_once
@@ -68,14 +68,16 @@ class PooledForest:
 
     def save(self, folder: str) -> None:
         """Write all that scoring needs into a folder, in place of an earlier forest."""
-        self.encoder.write().overwrite().save(f"{folder}/{ENCODER_FOLDER}")
-        self.model.write().overwrite().save(f"{folder}/{MODEL_FOLDER}")
+        parts = {ENCODER_FOLDER: self.encoder, MODEL_FOLDER: self.model}
+        saves = [partial(part.write().overwrite().save, f"{folder}/{name}") for name, part in parts.items()]
+        run_together(SparkSession.active(), saves)
 
     @classmethod
     def load(cls, folder: str) -> "PooledForest":
         """The forest that a folder holds."""
-        encoder = PipelineModel.load(f"{folder}/{ENCODER_FOLDER}")
-        return cls(encoder, load_forest(f"{folder}/{MODEL_FOLDER}"))
+        loaders = {ENCODER_FOLDER: PipelineModel.load, MODEL_FOLDER: load_forest}
+        loads = [partial(loader, f"{folder}/{name}") for name, loader in loaders.items()]
+        return cls(*run_together(SparkSession.active(), loads))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted rate to rows of ``examples``."""

@@ -1,8 +1,11 @@
 """Forests that are grown from sums, against MLlib and as the jobs use them. All rows are made up for the tests."""
 
+from threading import Barrier
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
@@ -140,6 +143,26 @@ def test_a_holdout_on_many_examples_gives_each_row_the_saved_forests_own_predict
     assert (both["pred"] - both["actual"]).abs().mean() < (both["baseline"] - both["actual"]).abs().mean()
 
 
+def test_a_saved_forest_and_its_encoder_load_side_by_side(many_rows, tmp_path, monkeypatch):
+    training = pooled_forest.training_examples(yearly_series(many_rows, SERIES), 2020)
+    forest = pooled_forest.train(training, Candidate(forest=ForestSettings(trees=3, depth=1, seed=7)))
+    forest.save(str(tmp_path))
+    both_begun = Barrier(2, timeout=20)
+
+    def waiting(load):
+        def load_once_both_begun(folder):
+            both_begun.wait()
+            return load(folder)
+
+        return load_once_both_begun
+
+    monkeypatch.setattr(PipelineModel, "load", waiting(PipelineModel.load))
+    monkeypatch.setattr(pooled_forest, "load_forest", waiting(pooled_forest.load_forest))
+    model = PooledForest.load(str(tmp_path)).model
+    assert described(model) == described(forest.model)
+    assert (len(model.trees), model.getMaxDepth(), model.getSeed()) == (3, 1, 7)
+
+
 def test_an_outlook_from_many_examples_continues_rises_and_falls(many_rows, tmp_path):
     outlook = forest_training.run_outlook(many_rows, str(tmp_path), Candidate("past", ForestSettings(10, 3)))
     found = outlook.withColumn("truth", true_rate()).toPandas()

Rank nearest counties where they meet in county_hot_spots

Symptom: county_hot_spots shuffled 515 MB for 61 MB of input.
Evidence: Bounding the searches sent every county through all 27 grid levels (203 MB), pairing them took 134 MB, and the pairs and neighbour lists then moved three more times (166 MB).
Fix: Bound each search by the counties beside it in grid order, fetch candidates once per cube of searches, and rank the pairs in the task that forms them; dense cubes and crowded positions are still salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1228 -> 677 s, shuffle 7.82 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 512 -> 145 MB; at 6 GB of input CPU 5042 -> 1854 s, shuffle 46.21 -> 4.41 GB, spill 4.12 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 973 -> 344 MB; with hot keys, at 1 GB of input CPU 1230 -> 608 s, shuffle 7.79 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 512 -> 145 MB.

@@ -1,9 +1,10 @@
 """The exact nearest neighbours of counties on the sphere, and how far their neighbourhoods stand out.
 
 Positions are points of the unit sphere in grids of cubes, each level half as wide as the one before,
-so poles and the date line need no care. The finest cube around a position that holds enough counties
-bounds its search, which then joins only the cubes of that level within reach. Few positions can
-settle on any one cube, so the pairs stay in proportion to the counties however unevenly they lie.
+so poles and the date line need no care. When the points are listed cube by cube, those beside a point
+in the list bound its search. The searches then settle in cubes a few times as wide as their reach, and
+each such *home* fetches the points around it once. Few searches can settle on any one cube, so the
+pairs stay in proportion to the counties however unevenly they lie.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,12 @@ NEIGHBOURS = 8
 COMPARED_DECIMALS = 6
 # Level 0 is one cube around the whole sphere, and the cubes of this level are 40 cm wide.
 FINEST_LEVEL = 26
+# All points are shuffled once for each level that has a home, so only every second level gets any.
+LEVEL_STEP = 2
+# A home with more pairs than this is dealt over several tasks.
+MOST_PAIRS = 250_000
+# A search is few bytes and much work, so tasks are sized by their searches and not by their input.
+SEARCHES_PER_TASK = 10_000
 
 _AXES = {
     "x": "1 + cos(radians(latitude)) * cos(radians(longitude))",
@@ -33,6 +40,7 @@ _POSITION = ("longitude", "latitude")
 _CUBE = ("level", *(f"cube_{axis}" for axis in _AXES))
 # A search reaches 6 mm further than it must, so that it finds all ties.
 _MARGIN = 1e-9
+_DIAMETER = 2
 
 
 def hot_spots(rows: DataFrame, counties: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -59,61 +67,131 @@ def hot_spots(rows: DataFrame, counties: DataFrame, neighbours: int = NEIGHBOURS
 def with_nearest(counties: DataFrame, group: Sequence[str], neighbours: int) -> DataFrame:
     """Add ``nearest``: the ``km``, ``locationid`` and ``rate`` of the closest other counties of the same ``group``.
 
-    ``counties`` should be stored. Those that share a position search once, and only the first few of
-    them can be found, since ties go to the smaller id.
+    ``counties`` should be stored. A crowd at one position, enough for a whole neighbourhood, searches
+    once, and only the first few of it can be found, since ties go to the smaller id.
     """
     place, wanted = [*group, *_POSITION], neighbours + 1
-    numbered = counties.withColumn("number", F.row_number().over(Window.partitionBy(*place).orderBy("locationid")))
-    points = numbered.where(F.col("number") <= wanted).withColumns({axis: F.expr(at) for axis, at in _AXES.items()})
+    same_place = Window.partitionBy(*place)
+    points = (
+        counties.where(all_present(place))
+        .withColumn("number", F.row_number().over(same_place.orderBy("locationid")))
+        .where(F.col("number") <= wanted)
+        .withColumn("crowded", F.max("number").over(same_place) == wanted)
+    )
     points = checkpoint(points)
     searches = checkpoint(_searches(points, group, wanted))
-    levels = searches.agg(F.collect_set("level")).first()[0]
 
-    cubes = searches.selectExpr(*group, "level", "reach", *(f"{name} AS own_{name}" for name in (*_POSITION, *_AXES)))
-    for axis in _AXES:
-        span = F.sequence(_cube_of(f"own_{axis} - reach"), _cube_of(f"own_{axis} + reach"))
-        cubes = cubes.withColumn(f"cube_{axis}", F.explode(span))
-    chord = f"sqrt({' + '.join(f'pow({axis} - own_{axis}, 2)' for axis in _AXES)})"
-    pairs = salted_join(_in_cubes(points, levels), cubes, [*group, *_CUBE]).where(f"{chord} <= reach")
-
-    found = F.struct(F.round("km", COMPARED_DECIMALS), "locationid", "km", "rate").alias("found")
-    closest = (
-        pairs.withColumn("km", _great_circle_km())
-        .select(*group, *(F.col(f"own_{name}").alias(name) for name in _POSITION), found)
-        .withColumn("number", F.row_number().over(Window.partitionBy(*place).orderBy("found")))
-        .where(F.col("number") <= wanted)
-        .groupBy(*place)
-        .agg(F.sort_array(F.collect_list("found")).alias("nearest"))
-    )
+    answered = _with_closest(searches.where("NOT crowded"), points, group, wanted).select(*counties.columns, "nearest")
+    crowds = searches.where("crowded AND number = 1")
+    if not crowds.isEmpty():
+        closest = _with_closest(crowds, points, group, wanted).select(*place, "nearest")
+        answered = answered.unionByName(salted_join(counties, closest, place))
     others = F.expr(f"slice(filter(nearest, other -> other.locationid != locationid), 1, {neighbours})")
-    return salted_join(counties, closest, place).withColumn("nearest", others)
+    return answered.select(*place, *counties.drop(*place).columns, others.alias("nearest"))
+
 
+def _tasks_for(searches: DataFrame) -> int:
+    return searches.count() // SEARCHES_PER_TASK + 1
 
-def _cube_of(coordinate: str) -> Column:
-    return F.expr(f"floor(({coordinate}) / 4 * shiftleft(1L, level))")
+
+def _cube_of(coordinate: str, level: int | str = "level") -> Column:
+    return F.expr(f"floor(({coordinate}) / 4 * shiftleft(1L, {level}))")
+
+
+def _with_cube(points: DataFrame) -> DataFrame:
+    """Add the cube that each point lies in at its ``level``."""
+    return points.withColumns({f"cube_{axis}": _cube_of(at) for axis, at in _AXES.items()})
 
 
 def _in_cubes(points: DataFrame, levels: Sequence[int]) -> DataFrame:
     """Each point once for every level, with its cube there."""
-    by_level = points.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
-    return by_level.withColumns({f"cube_{axis}": _cube_of(axis) for axis in _AXES})
+    return _with_cube(points.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>"))))
 
 
 def _searches(points: DataFrame, group: Sequence[str], wanted: int) -> DataFrame:
-    """For each position, the finest ``level`` whose cube holds enough points, and a ``reach`` that covers them."""
-    in_cubes = _in_cubes(points, range(FINEST_LEVEL + 1))
-    box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    cubes = in_cubes.groupBy(*group, *_CUBE).agg(F.count("*").alias("held"), *box)
-    corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
+    """Add a ``reach`` within which each point finds enough points, and the ``level`` and cube of its home.
+
+    Any ``wanted`` points of the group give a safe reach, so where the list is cut changes no result.
+    """
+    # A digit per level tells which eighth of its cube a point lies in, so the points of any cube sort together.
+    x, y, z = (F.bin(_cube_of(at, FINEST_LEVEL)).cast(f"decimal({FINEST_LEVEL})") for at in _AXES.values())
+    path = 4 * x + 2 * y + z
+    sections = points.repartitionByRange(_tasks_for(points), *group, path).withColumn("section", F.spark_partition_id())
+    beside = Window.partitionBy(*group, "section").orderBy(path).rowsBetween(-wanted, wanted)
+    chords = f"sort_array(transform(beside, other -> 2 * {_half_chord('other.')}))"
+    # The finest level whose cubes are at least twice as wide as the reach.
+    fitting = f"greatest(least(floor(log2(2 / reach)), {FINEST_LEVEL}), 0)"
+    return _with_cube(
+        sections.withColumn("beside", F.collect_list(F.struct(*_POSITION)).over(beside))
+        .withColumn("reach", F.expr(f"coalesce(try_element_at({chords}, {wanted}), {_DIAMETER}) + {_MARGIN}"))
+        .withColumn("level", F.expr(f"CAST({fitting} DIV {LEVEL_STEP} * {LEVEL_STEP} AS INT)"))
+        .drop("section", "beside")
+    )
+
+
+def _candidates(searches: DataFrame, points: DataFrame, group: Sequence[str]) -> DataFrame:
+    """For each home, its ``search_count`` and the ``other_`` points in the box around all that its searches reach."""
+    levels = searches.agg(F.collect_set("level")).first()[0]
+    lows = [F.expr(f"min({at} - reach) AS low_{axis}") for axis, at in _AXES.items()]
+    highs = [F.expr(f"max({at} + reach) AS high_{axis}") for axis, at in _AXES.items()]
+    homes = searches.groupBy(*group, *_CUBE).agg(F.count("*").alias("search_count"), *lows, *highs)
+    boxes = homes.withColumn("home", F.struct(*_CUBE))
+    for axis in _AXES:
+        span = F.sequence(_cube_of(f"low_{axis}"), _cube_of(f"high_{axis}"))
+        boxes = boxes.withColumn(f"cube_{axis}", F.explode(span))
+    others = [f"{name} AS other_{name}" for name in ("locationid", "rate", *_POSITION)]
+    return (
+        salted_join(_in_cubes(points, levels), boxes, [*_CUBE, *group])
+        .where(" AND ".join(f"{at} BETWEEN low_{axis} AND high_{axis}" for axis, at in _AXES.items()))
+        .selectExpr(*group, "home.*", "search_count", *others)
+    )
+
+
+def _with_closest(searches: DataFrame, points: DataFrame, group: Sequence[str], wanted: int) -> DataFrame:
+    """Add the ``nearest`` points to each search, which may find itself.
+
+    A home's pairs are ranked in the task that forms them. Only a home with too many of them, as
+    beside a dense cluster, is dealt over many tasks, whose best pairs then meet by a further shuffle.
+    """
+    home, tasks = [*_CUBE, *group], _tasks_for(searches)
+
+    def ranked_at_home(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.repartition(tasks, *home).join(searches.repartition(tasks, *home).hint("merge"), home)
+        return _ranked(pairs, home, wanted)
+
+    candidates = checkpoint(_candidates(searches, points, group))
+    sizes = candidates.groupBy(*home).agg(F.sum("search_count").alias("pair_count"))
+    dense = checkpoint(sizes.where(F.col("pair_count") > MOST_PAIRS))
+    if dense.isEmpty():
+        return ranked_at_home(candidates)
+    marked = lookup(candidates, dense, home, "left")
+    dealt = salted_join(marked.where("pair_count IS NOT NULL"), searches, home)
+    return ranked_at_home(marked.where("pair_count IS NULL")).unionByName(_ranked(dealt, home, wanted))
+
+
+def _ranked(pairs: DataFrame, home: Sequence[str], wanted: int) -> DataFrame:
+    """A row per search, with the ``nearest`` of the points that it is paired with."""
+    search = Window.partitionBy("locationid", *_POSITION, "number", *home)
+    found = F.expr("struct(compared, other_locationid AS locationid, km, other_rate AS rate)")
     return (
-        salted_join(in_cubes.where("number = 1"), cubes.where(f"held >= {wanted} OR level = 0"), [*group, *_CUBE])
-        .groupBy(*group, *_POSITION, *_AXES)
-        .agg(F.max("level").alias("level"), F.expr(f"sqrt(min({corner})) + {_MARGIN} AS reach"))
+        # A chord spans at most 90 degrees per unit of its length, which spares many pairs the haversines.
+        pairs.where(f"abs(other_latitude - latitude) <= 90 * reach AND 2 * {_half_chord('other_')} <= reach")
+        .withColumn("km", _great_circle_km())
+        .withColumn("compared", F.round("km", COMPARED_DECIMALS))
+        .withColumn("rank", F.row_number().over(search.orderBy("compared", "other_locationid", "km", "other_rate")))
+        .where(F.col("rank") <= wanted)
+        .withColumn("nearest", F.collect_list(found).over(search))
+        .where("rank = 1")
+        .withColumn("nearest", F.sort_array("nearest"))
     )
 
 
+def _half_chord(other: str) -> str:
+    """Half the straight line, by haversines, from a row's position to the one whose names begin with ``other``."""
+    north, east = (f"pow(sin(radians({other}{name} - {name}) / 2), 2)" for name in ("latitude", "longitude"))
+    return f"sqrt({north} + cos(radians({other}latitude)) * cos(radians(latitude)) * {east})"
+
+
 def _great_circle_km() -> Column:
-    """The haversine distance between a pair's ``own_`` position and its other one."""
-    north, east = (f"pow(sin(radians({name} - own_{name}) / 2), 2)" for name in ("latitude", "longitude"))
-    half_chord = f"sqrt({north} + cos(radians(latitude)) * cos(radians(own_latitude)) * {east})"
-    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(least({half_chord}, 1))")
+    """The distance between a pair's own position and its ``other_`` one."""
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(least({_half_chord('other_')}, 1))")

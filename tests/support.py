@@ -1,7 +1,8 @@
 """Helpers for building small frames and comparing results."""
 
 import io
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
@@ -87,6 +88,16 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(steps: Iterable[DataFrame]) -> list[int]:
+    """Compute frames anew, and list how many rows each of their shuffles moves, to three digits."""
+    counts = []
+    for step in steps:
+        again = step.select("*")
+        again.collect()
+        counts += re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", physical_plan(again))
+    return [round(float(count)) for count in counts]
+
+
 @contextmanager
 def computed_frames() -> Iterator[list[DataFrame]]:
     """A list that gains every frame which is written, checkpointed or collected during a block."""

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from ratecast.operators.lookups import BROADCAST_LIMIT_SETTING, lookup
+from ratecast.operators.neighbours import with_nearest
 from ratecast.plans.catalog import QUERIES
 from ratecast.session import session_settings
 from ratecast.sources.tables import read_table
 from tests import made_up_tables
-from tests.support import computed_frames, physical_plan
+from tests.support import computed_frames, physical_plan, shuffled_rows
 
 SERIES_COLUMNS = {"year", "data_value", "locationid", "topic", "stratification1"}
 # Per query: the only columns that it may read, and the most shuffles that it may need.
@@ -99,3 +100,12 @@ def test_top_counties_filter_in_the_scan_and_limit_before_the_ranking(spark, tab
     assert re.search(r"PushedFilters: .*EqualTo\(stratification1,Overall\)", plan)
     operators = operators_of(plan)
     assert operators[operators.index("WindowGroupLimit") + 1] == "Exchange"
+
+
+def test_a_neighbour_search_shuffles_neither_its_pairs_nor_every_level_of_the_grid(spark):
+    position = "20 * rand(1) AS longitude", "30 + 20 * rand(2) AS latitude"
+    ids = spark.range(2000, numPartitions=2)
+    counties = ids.selectExpr("id AS locationid", "'Stroke' AS topic", "1D AS rate", *position)
+    with computed_frames() as steps:
+        steps.append(with_nearest(counties, ["topic"], 8))
+    assert 2000 < sum(shuffled_rows(steps)) < 20 * 2000

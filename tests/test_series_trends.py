@@ -13,7 +13,7 @@ from ratecast.models.partial_pooling import pooled_trends
 from ratecast.operators import neighbours
 from ratecast.operators.series import yearly_series
 from ratecast.settings import SERIES
-from tests.support import frame
+from tests.support import frame, rows_of
 
 KEYS = list(SERIES)
 
@@ -146,3 +146,25 @@ def test_nearest_neighbours_are_exact_at_poles_date_line_crowds_and_islands(spar
     np.fill_diagonal(distances, np.inf)
     assert [ids for (ids,) in found.collect()] == np.argsort(distances, kind="stable")[:, :8].tolist()
     assert max(pairs.count() for pairs in joined) < len(positions) ** 2 / 10
+
+
+@pytest.mark.parametrize("limits", [{}, {"MOST_PAIRS": 100, "SEARCHES_PER_TASK": 12}], ids=["together", "dealt"])
+def test_nearest_neighbours_keep_repeated_ids_and_small_groups_and_drop_null_keys(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(neighbours, name, limit)
+    # Made-up counties on the equator, where distances follow the longitudes. Twelve share a position, and so do three.
+    longitudes = [n * n / 64 for n in range(40)] + [3.0] * 12 + [20.0] * 3
+    located = [("Stroke", n, east) for n, east in enumerate(longitudes)]
+    located += [located[5], located[40], located[48], ("Stroke", 6, 50.0), ("Alone", 1, 0.0)]
+    located += [("Few", n, 45.0 * n) for n in range(4)]
+    rows = [(*county, 0.0, 1.0) for county in [*located, (None, 1, 0.0), ("Stroke", 99, None)]]
+    counties = frame(spark, "topic string, locationid bigint, longitude double, latitude double, rate double", rows)
+
+    def nearest(topic: str, own: int, longitude: float) -> list[int]:
+        closest = sorted((abs(east - longitude), n) for group, n, east in located if group == topic)[:9]
+        return [n for _, n in closest if n != own][:8]
+
+    found = neighbours.with_nearest(counties, ["topic"], 8)
+    expected = sorted((*county, nearest(*county)) for county in located)
+    assert rows_of(found.select("topic", "locationid", "longitude", "nearest.locationid")) == expected
+    assert neighbours.with_nearest(counties.limit(0), ["topic"], 8).isEmpty()

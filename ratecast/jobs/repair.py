Merge repeated figures by one sort in rate_repair_job

Symptom: rate_repair_job held nearly all its rows in hash tables, which spill to disk on large tables.
Evidence: Grouping by figure and value removed almost no rows, yet took 151 MB in a task; 4.4 million rows were shuffled three times, and spellings were counted per series.
Fix: Keep no hash table per figure or series: count labels and counties apart, deal rows out once by county into partitions sized by the row count, and merge them in sort order; oversized counties are still grouped first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1044 -> 784 s, shuffle 3.70 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.11 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 872 -> 102 MB; at 6 GB of input CPU 3797 -> 3419 s, shuffle 22.48 -> 4.95 GB, spill 0.97 -> 0.00 GB, read 6.79 -> 6.62 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 969 -> 767 s, shuffle 3.21 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.37 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 839 -> 151 MB.

@@ -1,17 +1,22 @@
 """Repairing misspelt labels and stray state codes, so that every figure has one row and one rate."""
 
+import math
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, whitespace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import all_present
 from ratecast.operators.cleaning import clean, is_clean
 from ratecast.operators.lookups import lookup
+from ratecast.session import shuffle_partitions
 from ratecast.settings import CAUSE_AND_STRATUM, FIGURE, OBSERVED, SERIES, YearRange
 from ratecast.sources.sinks import publish_tables
-from ratecast.sources.workspace import checkpoint
+from ratecast.sources.workspace import MOST_ROWS_PER_PARTITION, checkpoint
+
+# A county with more rows than this is merged by many tasks.
+MOST_ROWS_PER_COUNTY = MOST_ROWS_PER_PARTITION // 10
 
 
 def repair_rates(
@@ -25,7 +30,10 @@ def repair_rates(
     aren't clean or lack a part of their series' key go to the quarantine unchanged.
     """
     used = clean(rates, years).where(all_present(SERIES))
-    counts = checkpoint(used.groupBy(*SERIES, "locationabbr").agg(F.count("*").alias("row_count")))
+    # Labels and counties are counted apart, since together they have a group for every series.
+    county_and_code = ("locationid", "locationabbr")
+    groups = used.groupingSets([CAUSE_AND_STRATUM, county_and_code], *CAUSE_AND_STRATUM, *county_and_code)
+    counts = checkpoint(groups.agg(F.count("*").alias("row_count")))
     repairs = {label: _repairs(counts, label) for label in CAUSE_AND_STRATUM}
     listed = state_codes.groupBy(_gist("locationabbr")).agg(F.min("locationabbr").alias("replacement"))
     repairs["locationabbr"] = _repairs(counts, "locationabbr", listed)
@@ -35,12 +43,8 @@ def repair_rates(
         return matched.withColumn(column, F.col("replacement")).drop("replacement")
 
     codes = repaired(counts, "locationabbr").where("locationabbr IS NOT NULL")
-    figures = (
-        reduce(repaired, CAUSE_AND_STRATUM, used.select(*FIGURE, "data_value"))
-        .groupBy(*FIGURE)
-        .agg(F.expr("avg(DISTINCT data_value) AS rate"), F.count("*").alias("row_count"))
-        .join(_commonest(codes, "locationabbr", "locationid"), "locationid", "left")
-    )
+    relabelled = reduce(repaired, CAUSE_AND_STRATUM, used.select(*FIGURE, "data_value"))
+    figures = _figures(relabelled, _commonest(codes, "locationabbr", "locationid"), counts)
     reports = [rows.selectExpr(f"'{name}' AS column_name", "*") for name, rows in repairs.items()]
     tables = {
         "repaired_rates": figures.select(*FIGURE, "locationabbr", "rate", "row_count"),
@@ -50,6 +54,45 @@ def repair_rates(
     return publish_tables(tables, out_dir)
 
 
+def _figures(rows: DataFrame, states: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each figure's ``rate`` and ``row_count``, with its county's code from ``states``.
+
+    Few figures have a second row, so grouping would hold nearly all rows in hash tables, before and
+    after each shuffle. It pays only in oversized counties. The others are dealt out once, by county.
+    """
+    sizes = counts.where(all_present(["locationid"])).groupBy("locationid").agg(F.sum("row_count").alias("county_rows"))
+    total, largest = (number or 0 for number in sizes.agg(F.sum("county_rows"), F.max("county_rows")).first())
+    partitions = max(shuffle_partitions(rows.sparkSession), math.ceil(total / MOST_ROWS_PER_PARTITION))
+
+    def by_county(own_rows: DataFrame) -> DataFrame:
+        return _merged_in_order(own_rows.repartition(partitions, "locationid")).join(states, "locationid", "left")
+
+    if largest <= MOST_ROWS_PER_COUNTY:
+        return by_county(rows)
+    oversized = checkpoint(sizes.where(F.col("county_rows") > MOST_ROWS_PER_COUNTY))
+    marked = lookup(rows, oversized, ["locationid"], "left")
+    grouped = (
+        marked.where("county_rows IS NOT NULL")
+        .groupBy(*FIGURE)
+        .agg(F.expr("avg(DISTINCT data_value) AS rate"), F.count("*").alias("row_count"))
+        .join(states, "locationid", "left")
+    )
+    return by_county(marked.where("county_rows IS NULL")).unionByName(grouped)
+
+
+def _merged_in_order(rows: DataFrame) -> DataFrame:
+    """Each figure's ``rate`` and ``row_count``, by one sort that puts the copies of a value side by side."""
+    in_order = Window.partitionBy(*FIGURE).orderBy("data_value")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = {"rate": F.avg(F.nullif("data_value", "previous")).over(whole), "row_count": F.count("*").over(whole)}
+    return (
+        rows.withColumn("previous", F.lag("data_value").over(in_order))
+        .withColumns(merged)
+        .where("previous IS NULL")
+        .select(*FIGURE, *merged)
+    )
+
+
 def _gist(column: str) -> Column:
     """What the spellings of a label have in common. The characters without a counterpart are deleted."""
     variants = f"{ascii_uppercase}\N{EN DASH}{whitespace}\N{NO-BREAK SPACE}"

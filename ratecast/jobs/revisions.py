Shuffle whole series in refresh_series_forecasts

Symptom: refresh_series_forecasts shuffled 265 MB for 70 MB of input.
Evidence: Figures moved one row per year, each with its series' keys: 61 MB on the way to their buckets, 35 MB to meet the corrections and 35 MB more to be refitted.
Fix: Move a series as one row with a slot per year and unfold it after the shuffle, both when it is stored and when it meets its corrections; the stored layout is unchanged and no further table is broadcast.
Effect: at 1 GB of input CPU 919 -> 782 s, shuffle 3.55 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 508 -> 403 MB; at 6 GB of input CPU 2658 -> 2734 s, shuffle 21.63 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.15 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 795 -> 717 s, shuffle 3.19 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.92 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 440 -> 352 MB.

@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import all_present
 from ratecast.operators import revisions
 from ratecast.operators.cleaning import clean
 from ratecast.operators.forecasts import line_value
-from ratecast.operators.series import series_points, yearly_series
+from ratecast.operators.series import per_year, series_points, yearly_series
 from ratecast.session import run_together
 from ratecast.settings import FIGURE, OBSERVED, SERIES, TARGET_YEAR, YearRange
 from ratecast.sources.batch_tables import BatchLedger, KeyedTable
@@ -40,11 +40,12 @@ class RateStore:
     def start(self, rates: DataFrame) -> None:
         """Store the figures of the raw ``rates``, unless the store has been started before.
 
-        A series' figures are written side by side, so a later fit shrinks them before its shuffle.
+        A series moves to its bucket as one row. Its figures are written side by side, so a later fit
+        shrinks them before its shuffle.
         """
         series = yearly_series(clean(rates, self.years).where(all_present(SERIES)), SERIES, self.years)
         unrevised = {"revision_id": F.lit(None).cast("bigint"), "published_at": F.lit(None).cast("timestamp_ntz")}
-        self.figures.create(series_points(series, self.years).withColumns(unrevised))
+        self.figures.create(series, unfold=lambda dealt: series_points(dealt, self.years).withColumns(unrevised))
 
     def merge(self, messages: DataFrame, batch: int | None = None) -> int:
         """Apply raw messages as a batch, and return its number. Applying them again changes nothing.
@@ -96,7 +97,8 @@ class ForecastStore:
             self.rates.apply(messages, batch)
             touched = revisions.usable_revisions(messages, self.rates.years).select(*SERIES)
             # Withdrawn figures take part with a null rate, so a series that lost all its years is refitted too.
-            self.forecasts.upsert(self._fit(self.rates.figures.read_matching(touched, up_to=batch)), batch)
+            figures = self.rates.figures.read_matching(touched, up_to=batch, fold=self._latest_points)
+            self.forecasts.upsert(self._fit(figures), batch)
         return batch
 
     def report(self, batch: int, since: int | None = None) -> DataFrame:
@@ -111,6 +113,13 @@ class ForecastStore:
             "new.predicted_rate AS new_pred",
         )
 
+    def _latest_points(self, stored: DataFrame) -> Column:
+        """Aggregate: a series' latest ``rate`` in each ``year`` that is stored, even by a run for other years."""
+        first, last = stored.agg(F.min("year"), F.max("year")).first()
+        years = OBSERVED if first is None else YearRange(first, last)
+        points = F.arrays_zip(F.lit(list(years)), per_year("max_by(rate, batch)", years))
+        return points.cast("array<struct<year int, rate double>>")
+
     def _fit(self, figures: DataFrame) -> DataFrame:
         return figures.groupBy(*SERIES).agg(
             F.count("rate").cast("int").alias("year_count"), line_value(self.target_year).alias("predicted_rate")

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratecast.operators.lookups import lookup, measure
-from ratecast.session import shuffle_partitions
+from ratecast.functions.columns import all_present
+from ratecast.operators.lookups import lookup, may_broadcast, measure
+from ratecast.session import session_settings, shuffle_partitions
 from ratecast.sources.folders import make_folder, matching_paths
 from ratecast.sources.workspace import checkpoint
 
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 Part = tuple[int, int]
 
 _LEAVE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+# Spark can't tell that unfolded rows are still in order. It sorts them again unless a task may keep several files open.
+_WRITE_AS_ORDERED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class AppendTable:
@@ -114,9 +117,16 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
         self._bucket_rule = bucket
 
-    def create(self, rows: DataFrame) -> bool:
-        """Store the starting rows as batch 0, unless that was done before. Upserts then count from 1."""
-        return self._write(self.snapshots, rows, 0)
+    def create(self, rows: DataFrame, unfold: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+        """Store the starting rows as batch 0, unless that was done before. Upserts then count from 1.
+
+        With ``unfold``, each of ``rows`` stands for several that share a bucket and their first keys. It
+        travels to that bucket in one piece, where ``unfold`` expands it and keeps its other columns.
+        """
+        if unfold is None:
+            return self._write(self.snapshots, rows, 0)
+        with session_settings(self.spark, _WRITE_AS_ORDERED):
+            return self.snapshots.append(unfold(self._in_buckets(rows)), 0, ["bucket"])
 
     def has(self, batch: int) -> bool:
         """Whether the upsert of a batch is finished."""
@@ -143,14 +153,36 @@ class KeyedTable:
         rows = self._overlay(up_to, None if near is None else self._buckets_of(near))
         return rows if with_deleted else rows.where(f"NOT ({self.deleted_when})")
 
-    def read_matching(self, wanted: DataFrame, up_to: int | None = None) -> DataFrame:
+    def read_matching(
+        self, wanted: DataFrame, up_to: int | None = None, fold: Callable[[DataFrame], Column] | None = None
+    ) -> DataFrame:
         """The rows, deleted ones too, that agree with a row of ``wanted`` in the key columns that it has.
 
         Only their buckets are read, and narrowed on the spot, so a few wanted keys shuffle no bucket.
+
+        With ``fold``, the stored rows that match a wanted row meet their changes as one row. Given the stored
+        rows, it returns an aggregate: an array of structs, with the needed columns of each key's latest ``batch``.
         """
-        wanted = checkpoint(wanted.distinct())
-        narrow = partial(lookup, table=wanted, keys=wanted.columns, how="left_semi", table_bytes=measure(wanted))
-        return self._overlay(up_to, self._buckets_of(wanted), narrow)
+        wanted, keys = checkpoint(wanted.distinct()), wanted.columns
+        wanted_bytes, buckets = measure(wanted), self._buckets_of(wanted)
+        narrow = partial(lookup, table=wanted, keys=keys, how="left_semi", table_bytes=wanted_bytes)
+        if fold is None:
+            return self._overlay(up_to, buckets, narrow)
+
+        snapshots, pending = self._parts(up_to, buckets)
+        stored, changes = self.snapshots.read_parts(snapshots), self.changes.read_parts(pending)
+        # Here a change only blanks out the stored row that it replaces.
+        versions = stored.unionByName(changes.select(*self.keys, "batch"), allowMissingColumns=True)
+        folded = fold(stored).alias("folded")
+        if may_broadcast(self.spark, wanted_bytes):
+            groups = narrow(versions).groupBy(*keys).agg(folded)
+        else:
+            # The wanted keys mark their groups, since a join would shuffle the stored rows one by one.
+            marks = wanted.where(all_present(keys)).withColumn("is_wanted", F.lit(True))
+            marked = versions.unionByName(marks, allowMissingColumns=True)
+            groups = marked.groupBy(*keys).agg(folded, F.expr("any(is_wanted) AS is_wanted")).where("is_wanted")
+        unchanged = groups.select(*keys, F.inline("folded"))
+        return unchanged.unionByName(self._latest(narrow(changes), pending).select(unchanged.columns))
 
     def superseded(self) -> list[str]:
         """The folders that only reads of earlier states need. Whoever owns the table may remove them.
@@ -179,10 +211,15 @@ class KeyedTable:
         return set(rows.agg(F.collect_set(self._bucket)).first()[0])
 
     def _write(self, table: AppendTable, rows: DataFrame, batch: int) -> bool:
+        return table.append(self._in_buckets(rows), batch, ["bucket"])
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt by their ``bucket`` and ordered by the keys that they have."""
         rows = rows.withColumn("bucket", self._bucket)
         if self._bucket_rule:
-            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
-        return table.append(rows, batch, ["bucket"])
+            keys = [key for key in self.keys if key in rows.columns]
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *keys)
+        return rows
 
     def _parts(self, up_to: int | None = None, buckets: set[int] | None = None) -> tuple[list[Part], list[Part]]:
         """The last snapshot of each bucket that has one, and the changes since."""
@@ -211,10 +248,12 @@ class KeyedTable:
         changes = narrow(self.changes.read_parts(pending))
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
         unchanged = stored.alias("stored").join(changes.alias("changed"), same_key, "left_anti")
-        latest = self._latest(changes) if max(layers.values()) > 1 else changes.drop("batch")
-        return rows.unionByName(unchanged).unionByName(latest)
+        return rows.unionByName(unchanged).unionByName(self._latest(changes, pending))
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
+    def _latest(self, changes: DataFrame, parts: Collection[Part]) -> DataFrame:
+        """Each key's latest row among the ``changes`` of some ``parts``. A lone part of a bucket has no others."""
+        if len({bucket for _, bucket in parts}) == len(parts):
+            return changes.drop("batch")
         values = [name for name in self.changes.schema.names if name not in self.keys]
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
         return latest.select(*self.keys, "latest.*")

@@ -10,14 +10,27 @@ from ratecast.jobs import outputs, requests
 from ratecast.jobs.forecast import UnfinishedRunError, read_forecast, run_forecast
 from ratecast.jobs.revisions import ForecastStore, RateStore
 from ratecast.operators.cleaning import clean
+from ratecast.operators.lookups import BROADCAST_LIMIT_BYTES, BROADCAST_LIMIT_SETTING
 from ratecast.plans import national
 from ratecast.plans.catalog import QUERIES
+from ratecast.session import session_settings
+from ratecast.settings import OBSERVED, YearRange
 from ratecast.sources.batch_tables import AppendTable
 from ratecast.sources.sinks import CsvOutput
 from ratecast.sources.tables import SCHEMAS, read_table, table_path
 from tests import made_up_tables
 from tests.made_up_tables import message
-from tests.support import Stopped, assert_same_rows, frame, rows_of, stop_at, write_files, written_lines
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    computed_frames,
+    frame,
+    rows_of,
+    shuffled_rows,
+    stop_at,
+    write_files,
+    written_lines,
+)
 
 # Small enough to check by hand. AK has one year, AZ two rows, and the last five rows are unusable or unnamed.
 EXTRACT = """Year,LocationAbbr,Data_Value,Stratification1
@@ -244,3 +257,45 @@ def test_refresh_writes_only_touched_series_and_resumes_after_a_stop(spark, tmp_
         store.refresh(messages, 1)
         assert rows_of(store.forecasts.read().select("locationid", "predicted_rate")) == [(1, 30.0), (3, 10.0)]
     assert rows_of(store.forecasts.changes.read().select("locationid")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(("limit", "refitted_rows"), [(BROADCAST_LIMIT_BYTES, 20 + 20), (0, 100 + 20 + 20)])
+def test_a_series_is_shuffled_as_one_row_when_stored_and_when_refitted(spark, tmp_path, limit, refitted_rows):
+    """A refit moves stored and changed series. Without a broadcast, it moves all stored ones and the wanted keys."""
+
+    def largest_shuffle(steps: list, column: str) -> int:
+        return max(shuffled_rows(step for step in steps if {"bucket", column} <= set(step.columns)))
+
+    store = ForecastStore(spark, str(tmp_path))
+    with computed_frames() as started:
+        store.start(published(spark, {(county, year): 10 for county in range(100) for year in OBSERVED}).coalesce(1))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}), computed_frames() as refreshed:
+        store.refresh(feed(spark, *(message(county, MAY, "11", locationid=county) for county in range(20))))
+    assert largest_shuffle(started, "rate") == 100
+    assert largest_shuffle(refreshed, "predicted_rate") == refitted_rows
+
+
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 0])
+def test_a_refit_takes_the_latest_of_all_stored_years_despite_copies_and_null_keys(spark, tmp_path, limit):
+    rates = published(spark, {(county, year): 10 for county in (1, 2, 3, None) for year in (2014, 2015)})
+    ForecastStore(spark, str(tmp_path), 2016).start(rates.union(rates).union(published(spark, {(4, 2015): 10})))
+    store = ForecastStore(spark, str(tmp_path), 2016, YearRange(2015, 2020))
+
+    def report(*messages: dict) -> list[tuple]:
+        with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+            return rows_of(store.report(store.refresh(feed(spark, *messages))).drop("topic", "stratification1"))
+
+    raised, unnamed = message(1, JANUARY, "20"), message(2, JANUARY, "20", locationid=None)
+    withdrawn = [message(10 + county, JANUARY, None, locationid=county) for county in (2, 4, 5)]
+    assert report(raised, raised, unnamed, *withdrawn) == [
+        (1, 2, 2, 10.0, 30.0),
+        (2, 2, 1, 10.0, None),
+        (4, 1, 0, None, None),
+        (5, 0, 0, None, None),
+    ]
+    assert report(message(3, MAY, None), message(4, MAY, "5", locationid=2)) == [
+        (1, 2, 1, 30.0, None),
+        (2, 1, 2, None, 0.0),
+    ]
+    assert report() == []
+    assert rows_of(store.forecasts.read().select("locationid", "predicted_rate")) == [(2, 0.0), (3, 10.0)]
